@@ -17,6 +17,7 @@ from fluewatch.functions.emission import emission_rate
 from fluewatch.functions.values import SUM_TYPE, mean_of
 from fluewatch.operators.catalog import is_flow, is_pollutant
 from fluewatch.operators.readings import has_key, with_value
+from fluewatch.settings import METRICS
 
 HOURLY = ("hour_start",)
 # The columns that identify one hourly series. The calendar bounds its length, however many plants there are.
@@ -59,6 +60,16 @@ def measured(means: DataFrame) -> DataFrame:
     return means.where(F.col("device_no").isNotNull() & F.col("mean_value").isNotNull())
 
 
+def metrics_side_by_side(means: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per hour and `keys`, with each metric's pooled mean in a column of the metric's name."""
+
+    def mean(metric: str) -> Column:
+        total, count = (F.sum(F.when(F.col("metric") == metric, F.col(name))) for name in ("value_sum", "n_valid"))
+        return mean_of(total, count).alias(metric)
+
+    return means.groupBy("hour_start", *keys).agg(*map(mean, METRICS))
+
+
 def device_flows(totals: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each stack's mean `flow` in the hours that have one, pooled over sensors and customers."""
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fluewatch.functions.clock import HOUR, MICROS, micros_between, period_number, seconds_between, utc_date
 from fluewatch.functions.values import has_value, mean_of
 from fluewatch.operators.catalog import linked
-from fluewatch.operators.hourly import SERIES, measured
+from fluewatch.operators.hourly import SERIES, measured, metrics_side_by_side
 from fluewatch.operators.readings import has_key, samples, valid_readings
 from fluewatch.plans.joins import ROWS_PER_TASK, lookup_join, size_limit
 from fluewatch.plans.lineage import checkpoint, written
@@ -173,11 +173,6 @@ def parallel_sensor_agreement(totals: DataFrame, sensors: DataFrame) -> DataFram
 def metric_correlation(means: DataFrame, min_hours: int = 24) -> DataFrame:
     """The Pearson correlation between each two of a device's four metrics, over their common hours."""
     device = ["customer_id", "device_no"]
-    side_by_side = (
-        measured(means)
-        .groupBy(*device, "hour_start")
-        .agg(*(F.max(F.when(F.col("metric") == name, F.col("mean_value"))).alias(name) for name in METRICS))
-    )
     pairs = [
         F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.col(a).alias("a"), F.col(b).alias("b"))
         for a, b in combinations(sorted(METRICS), 2)
@@ -185,7 +180,8 @@ def metric_correlation(means: DataFrame, min_hours: int = 24) -> DataFrame:
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
-        side_by_side.select(*device, F.inline(F.array(*pairs)))
+        metrics_side_by_side(measured(means), device)
+        .select(*device, F.inline(F.array(*pairs)))
         .dropna(subset=["a", "b"])
         .groupBy(*device, "metric_a", "metric_b")
         .agg(F.count("*").alias("n_hours"), F.when(both_vary, correlation).alias("correlation"))
