@@ -43,7 +43,7 @@ def signal_traits(readings: DataFrame, min_readings: int) -> DataFrame:
     )
 
 
-def with_log_odds(examples: DataFrame, traits: Column, labels: Sequence[object]) -> DataFrame:
+def with_label_scores(examples: DataFrame, traits: Column, labels: Sequence[object]) -> DataFrame:
     """Add `scores`, each label's log posterior up to a constant, learned from all other examples.
 
     `traits` maps a trait's name to its step. A label that no other example has scores null.
@@ -92,8 +92,8 @@ def classify_metrics(
     )
     traits = F.create_map(F.lit("level"), "level", F.lit("spread"), "spread")
     best = F.array_position("scores", F.array_max("scores")).cast("int")
-    predicted = F.element_at(F.lit(list(METRICS)), best).alias("predicted")
-    return with_log_odds(examples, traits, METRICS).select("signal_no", "n_valid", "label", predicted)
+    predicted = F.get(F.lit(list(METRICS)), best - 1).alias("predicted")
+    return with_label_scores(examples, traits, METRICS).select("signal_no", "n_valid", "label", predicted)
 
 
 def inlet_scores(
@@ -108,7 +108,7 @@ def inlet_scores(
     )
     examples = signal_traits(readings, min_readings).join(named, "signal_no")
     # A level means something only next to sensors of the same pollutant, so that names the trait.
-    judged = with_log_odds(examples, F.create_map("metric", "level"), [True, False])
+    judged = with_label_scores(examples, F.create_map("metric", "level"), [True, False])
     inlet, outlet = F.col("scores")[0], F.col("scores")[1]
     one_sided = F.when(inlet.isNotNull(), 1.0).when(outlet.isNotNull(), 0.0).otherwise(0.5)
     probability = F.coalesce(1 / (1 + F.exp(outlet - inlet)), one_sided)

@@ -17,6 +17,7 @@ from fluewatch.functions.emission import emission_rate
 from fluewatch.functions.values import SUM_TYPE, mean_of
 from fluewatch.operators.catalog import is_flow, is_pollutant
 from fluewatch.operators.readings import has_key, with_value
+from fluewatch.plans.joins import broadcast_if_small
 from fluewatch.settings import METRICS
 
 HOURLY = ("hour_start",)
@@ -51,7 +52,7 @@ def signal_totals(readings: DataFrame, clock: ReportClock = DEFAULT_CLOCK) -> Da
 
 def device_means(totals: DataFrame, sensors: DataFrame, period: Sequence[str] = HOURLY) -> DataFrame:
     """Per period and series: the pooled totals of its sensors, and their `mean_value`."""
-    pooled = totals.join(sensors, "signal_no").groupBy(*period, *SERIES).agg(*merged_totals())
+    pooled = totals.join(broadcast_if_small(sensors), "signal_no").groupBy(*period, *SERIES).agg(*merged_totals())
     return pooled.withColumn("mean_value", mean_of(F.col("value_sum"), F.col("n_valid")))
 
 
@@ -73,7 +74,7 @@ def metrics_side_by_side(means: DataFrame, keys: Sequence[str]) -> DataFrame:
 def device_flows(totals: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each stack's mean `flow` in the hours that have one, pooled over sensors and customers."""
     return (
-        totals.join(sensors.where(is_flow()), "signal_no")
+        totals.join(broadcast_if_small(sensors.where(is_flow())), "signal_no")
         .groupBy("hour_start", "device_no")
         .agg(mean_of(F.sum("value_sum"), F.sum("n_valid")).alias("flow"))
         .where(F.col("flow").isNotNull())

@@ -130,7 +130,7 @@ def latest_per_second(readings: DataFrame) -> DataFrame:
     second = F.timestamp_seconds(F.unix_seconds("ts")).alias("ts")
     return (
         readings.where(has_key())
-        .groupBy("signal_no", second)
+        .groupBy(second, "signal_no")
         .agg(F.max(F.struct("stored_at", "val")).alias("latest"), F.count("*").alias("n_versions"))
         .select("signal_no", "ts", "latest.val", "latest.stored_at", "n_versions")
     )
@@ -151,4 +151,5 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 def samples(readings: DataFrame) -> DataFrame:
     """One valid `value` per sensor and instant: the last to arrive, and of those the greatest."""
     latest = F.max(F.struct("stored_at", "value"))["value"]
-    return valid_readings(readings).groupBy("signal_no", "ts").agg(latest.alias("value"))
+    # This aggregate sorts by its keys, which is quickest with the time first: the feed is nearly in that order.
+    return valid_readings(readings).groupBy("ts", "signal_no").agg(latest.alias("value"))

@@ -20,6 +20,15 @@ def size_limit(rows: DataFrame, setting: tuple[str, int]) -> int:
     return int(rows.sparkSession.conf.get(name, str(default)))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """`rows`, computed once and marked for broadcast if their measured size allows; otherwise they shuffle.
+
+    Spark's own estimate for the result of a join is far too high to choose by.
+    """
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", history: DataFrame | None = None
 ) -> DataFrame:
@@ -30,16 +39,16 @@ def lookup_join(
     `history`, a batch view of the same feed.
     """
     lookup = checkpoint(lookup)
-    if _size_in_bytes(lookup) <= size_limit(facts, BROADCAST_BYTES):
+    if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(facts, lookup, list(keys), how, facts if history is None else history)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """About what a table of flat columns takes up in a hash table."""
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Measures about what a table of flat columns takes up in a hash table."""
     text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(text, F.lit(32 + 16 * len(rows.columns)).cast("long"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= size_limit(rows, BROADCAST_BYTES)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, history: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def open_store(spark: SparkSession, output_dir: str | None) -> Store:
 
 
 class Views:
-    """The usual intermediate results over one folder of inputs. They are plans: nothing is computed or kept."""
+    """The usual intermediate results over one folder of inputs. Only the catalog is computed ahead of use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.inputs = Inputs(spark, data_dir)

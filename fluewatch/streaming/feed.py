@@ -1,9 +1,10 @@
 """The live feed as a stream, with saved progress and a clock that follows arrivals."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +13,7 @@ from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.schemas import INPUT_SCHEMAS
 from fluewatch.sources.store import Store
 
+_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
 _END_FOLDER = "end-of-feed"
 # Where the arrival clock jumps to when the feed ends, in epoch seconds: beyond the year 30000.
 _END_OF_TIME = 10**12
@@ -20,6 +22,18 @@ _END_OF_TIME = 10**12
 BatchStep = Callable[[DataFrame, Mapping[str, int]], None]
 
 
+@contextmanager
+def _adaptive_execution(session: SparkSession, like: SparkSession) -> Iterator[None]:
+    """A stateful stream turns adaptive execution off, but the batch work on its output needs it for skew."""
+    setting = "spark.sql.adaptive.enabled"
+    for_the_stream = session.conf.get(setting)
+    session.conf.set(setting, like.conf.get(setting))
+    try:
+        yield
+    finally:
+        session.conf.set(setting, for_the_stream)
+
+
 @dataclass(frozen=True)
 class Feed:
     """One streaming job's view of the files that arrive in the readings table.
@@ -60,22 +74,30 @@ class Feed:
         """Watermark `time` in `rows`, which derive from `readings`, by when readings arrive.
 
         A plain watermark would follow the fastest sensor clock, and close hours for everyone too early.
-        Spark goes by the slowest of a query's watermarks, so a second one on `stored_at`, whose rows
-        are dropped right behind it, holds the first back. Files must arrive in `stored_at` order.
+        But Spark goes by the slowest of a query's watermarks. So filler rows, dropped right behind the
+        watermarks, push the one on `time` out of the way and move a second one along with `stored_at`.
+        Files must arrive in `stored_at` order.
         """
-        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
-        progress = Folder(self.inputs.spark, self.progress_dir)
+        spark = self.inputs.spark
+        if spark.conf.get(_WATERMARK_POLICY).lower() != "min":
+            raise ValueError(f"{_WATERMARK_POLICY} must be left at min")
+        progress = Folder(spark, self.progress_dir)
         progress.make_folder(_END_FOLDER)
+        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
+        # Nothing here may be a constant: Spark would simplify a batch of nothing but fillers, and so
+        # change the layout of its saved state.
+        end = spark.readStream.text(f"{progress.path}/{_END_FOLDER}").select(F.when(F.col("value") != "", end_of_time))
+        arrivals = readings.select("stored_at").union(end)
 
-        def ticks(source: DataFrame, moment: Column) -> DataFrame:
-            filler = {f.name: F.lit(0).cast(f.dataType) for f in rows.schema} | {time: moment}
-            return source.select(*(value.alias(name) for name, value in filler.items()))
+        def fillers(moment: Column) -> DataFrame:
+            values = {f.name: F.lit(0).cast(f.dataType) for f in rows.schema} | {time: moment}
+            arrived = F.unix_seconds("stored_at") <= _END_OF_TIME
+            return arrivals.select(*(F.when(arrived, value).alias(name) for name, value in values.items()))
 
-        end = ticks(self.inputs.spark.readStream.text(f"{progress.path}/{_END_FOLDER}"), end_of_time)
         delay = f"{delay_seconds} seconds"
-        own_clock = rows.unionByName(end).withWatermark(time, delay)
-        arrival_clock = ticks(readings, F.col("stored_at")).unionByName(end).withWatermark(time, delay)
-        return own_clock.where(F.col(time) < end_of_time).unionByName(arrival_clock.where(F.col(time) > end_of_time))
+        marked = rows.unionByName(fillers(end_of_time)).withWatermark(time, delay)
+        clock = fillers(F.col("stored_at")).withWatermark(time, delay)
+        return marked.where(F.col(time) < end_of_time).unionByName(clock.where(F.col(time) > end_of_time))
 
     def append_to_files(self, rows: DataFrame, folder: str) -> DataFrame:
         """Run the job into Spark's exactly-once Parquet sink, and return all that it holds."""
@@ -88,7 +110,8 @@ class Feed:
         def apply_once(batch: DataFrame, number: int) -> None:
             job = f"stream:{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
             if number > store.progress.get(job, -1):
-                step(batch, {job: number})
+                with _adaptive_execution(batch.sparkSession, like=self.inputs.spark):
+                    step(batch, {job: number})
             else:
                 # Spark saves its own state for a batch only when that batch is read to the end.
                 batch.write.format("noop").mode("append").save()

@@ -1,15 +1,24 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from fluewatch.session import local_session
+from fluewatch.sources.files import Folder
 
 
 @pytest.fixture(scope="session")
 def spark():
     # A zone with a quarter-hour offset and daylight saving exposes any result that depends on the session's.
-    session = local_session(4, {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.driver.memory": "6g"})
+    settings = {
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "8g",
+    }
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -32,8 +41,32 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield set_options
-    for name, value in originals.items():
+    for name, value in reversed(originals.items()):
         if value is None:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_at_commit():
+    """A block whose job must die at its nth commit, when its files are written but not yet visible.
+
+    With `after`, it dies just after that commit instead.
+    """
+
+    @contextmanager
+    def stopping(nth: int, after: bool = False):
+        create_text, commits = Folder.create_text, count(1)
+
+        def unreliable(folder, name, text):
+            dies = name.endswith(".json") and next(commits) == nth
+            if after or not dies:
+                create_text(folder, name, text)
+            if dies:
+                raise RuntimeError("stopped by the test")
+
+        with patch.object(Folder, "create_text", unreliable), pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+    return stopping

@@ -14,6 +14,15 @@ from fluewatch.sources.schemas import INPUT_SCHEMAS
 STACK = 1539730750575002
 SO2, NOX, TDC, FLOW = 17, 18, 19, 113
 
+# Session settings under which small tables take the paths meant for very large and lopsided ones.
+AS_IF_HUGE = {
+    "spark.fluewatch.broadcastBytes": "-1",
+    "spark.fluewatch.rowsPerTask": "40",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
