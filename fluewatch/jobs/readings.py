@@ -1,8 +1,11 @@
 """Moving readings between the key-value store's layout, the live feed and a table divided by date."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluewatch.functions.clock import within
 from fluewatch.operators.readings import (
     decode_cells,
     encode_cells,
@@ -13,12 +16,12 @@ from fluewatch.operators.readings import (
     with_status,
 )
 from fluewatch.sources.schemas import INPUT_SCHEMAS
-from fluewatch.sources.store import Store, Table, by_day
+from fluewatch.sources.store import Store, Table, by_day, days_between
 
 _READING = INPUT_SCHEMAS["readings"]
 
 # One row per sensor and second. `stored_at` is that of the winning feed row, and null for an exported one.
-STORED_READINGS = Table("stored_readings", _READING, by_day("ts"))
+STORED_READINGS = Table("stored_readings", _READING, by_day("ts"), sorted_by=("ts",))
 REJECTED_CELLS = Table("rejected_cells", f"{INPUT_SCHEMAS['exceed']}, status string")
 REJECTED_READINGS = Table("rejected_readings", f"{_READING}, status string", by_day("stored_at"))
 
@@ -33,6 +36,14 @@ def ingest_raw_cells(store: Store, raw_cells: DataFrame) -> None:
     )
 
 
+def stored_readings(store: Store, start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
+    """The stored readings from `start` up to but excluding `stop`. Other dates are not even listed."""
+    if not store.has(STORED_READINGS):
+        raise FileNotFoundError(f"{store.root} holds no ingested readings")
+    days = days_between(store.partitions(STORED_READINGS), start, stop)
+    return store.read(STORED_READINGS, days).where(within("ts", start, stop))
+
+
 def quarantine_invalid_readings(store: Store, readings: DataFrame) -> None:
     """Set aside the unusable readings, with their original text and the reason."""
     store.commit(REJECTED_READINGS.append(store.unseen(REJECTED_READINGS, invalid_readings(readings))))

@@ -12,7 +12,7 @@ from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, epoch_se
 from fluewatch.jobs.catalog import REJECTED_DEVICES
 from fluewatch.operators.catalog import Catalog, registered_devices, rejected_devices
 from fluewatch.operators.hourly import counted_readings, signal_totals
-from fluewatch.operators.messages import report_messages
+from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
 from fluewatch.operators.readings import is_late
 from fluewatch.operators.reports import (
     STACKED_COLUMNS,
@@ -72,7 +72,7 @@ def publish_reports(
     reports: DataFrame,
     hours: Iterable[int] = (),
     *other_writes: Write,
-    topic_prefix: str = "",
+    messages: MessageFormat = WHOLE_MESSAGES,
     progress: Mapping[str, Any] | None = None,
 ) -> None:
     """Store stacked reports and their messages in one commit, so readers never see a mix of old and new.
@@ -82,8 +82,7 @@ def publish_reports(
     hours = list(hours)
     with cached(reports):
         writes = [table.replace(one_report(reports, name), hours) for name, table in REPORT_TABLES.items()]
-        messages = OUTBOX.replace(report_messages(reports, topic_prefix), hours)
-        store.commit(*writes, messages, *other_writes, progress=progress)
+        store.commit(*writes, OUTBOX.replace(messages.render(reports), hours), *other_writes, progress=progress)
 
 
 def run_hour(
@@ -92,13 +91,13 @@ def run_hour(
     catalog: Catalog,
     as_of: datetime,
     clock: ReportClock = DEFAULT_CLOCK,
-    topic_prefix: str = "",
+    messages: MessageFormat = WHOLE_MESSAGES,
 ) -> int:
     """Report the clock hour before the one holding `as_of`, and return the epoch at which it starts."""
     hour = epoch_seconds(clock.hour_before(as_of))
     reports = all_reports(signal_totals(readings.where(in_hours([hour], clock)), clock), catalog)
     quarantine = REJECTED_DEVICES.overwrite(rejected_devices(catalog))
-    publish_reports(store, reports, [hour], quarantine, topic_prefix=topic_prefix)
+    publish_reports(store, reports, [hour], quarantine, messages=messages)
     return hour
 
 
@@ -111,7 +110,7 @@ def backfill(
     recompute: bool = False,
     hours_per_commit: int = 168,
     clock: ReportClock = DEFAULT_CLOCK,
-    topic_prefix: str = "",
+    messages: MessageFormat = WHOLE_MESSAGES,
 ) -> list[int]:
     """Report the hours from `start` up to but excluding `stop`, and return the epochs of those done now.
 
@@ -138,16 +137,18 @@ def backfill(
             finished.update(hours)
             step = totals.where(F.unix_seconds("hour_start").between(hours[0], hours[-1]))
             progress = {_FINISHED_HOURS: sorted(finished)}
-            publish_reports(store, all_reports(step, catalog), hours, topic_prefix=topic_prefix, progress=progress)
+            publish_reports(store, all_reports(step, catalog), hours, messages=messages, progress=progress)
     return pending
 
 
-def catch_up(store: Store, readings: DataFrame, catalog: Catalog, runs: DataFrame, topic_prefix: str = "") -> list[int]:
+def catch_up(
+    store: Store, readings: DataFrame, catalog: Catalog, runs: DataFrame, messages: MessageFormat = WHOLE_MESSAGES
+) -> list[int]:
     """Report the hours that the schedule skipped, list its irregular hours, and return the skipped epochs."""
     with cached(irregular_hours(runs)) as irregular:
         missed = [int(hour) for hour in REPORT_TABLES["factory"].partitions_of(irregular.where("n_runs = 0"))]
         reports = all_reports(signal_totals(readings.where(in_hours(missed))), catalog)
-        publish_reports(store, reports, missed, IRREGULAR_HOURS.overwrite(irregular), topic_prefix=topic_prefix)
+        publish_reports(store, reports, missed, IRREGULAR_HOURS.overwrite(irregular), messages=messages)
     return missed
 
 

@@ -1,16 +1,16 @@
 """Keeping hourly summaries, so that raw readings need not be read again or kept for ever."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import DAY, HOUR, epoch_seconds, from_epoch, utc_date, within
+from fluewatch.functions.clock import DAY, HOUR, epoch_seconds, utc_date, within
 from fluewatch.operators.readings import has_key
 from fluewatch.operators.rollups import archive_summaries, merge_rollups, rollup_by_arrival_day
 from fluewatch.plans.lineage import cached
 from fluewatch.sources.schemas import INPUT_SCHEMAS
-from fluewatch.sources.store import Store, Table, by_day
+from fluewatch.sources.store import Store, Table, by_day, days_between
 
 _TOTALS = "n_rows bigint, n_valid bigint, value_sum decimal(38,6)"
 
@@ -65,8 +65,7 @@ def downsample(store: Store, cutoff: datetime) -> None:
     """
     if epoch_seconds(cutoff) % HOUR:
         raise ValueError("the cutoff must be a full UTC hour, or that hour would be archived in two parts")
-    last_day = (from_epoch(epoch_seconds(cutoff)) - timedelta(seconds=1)).date().isoformat()
-    days = [day for day in store.partitions(RAW_READINGS) if day <= last_day]
+    days = days_between(store.partitions(RAW_READINGS), None, cutoff)
     old = store.read(RAW_READINGS, days)
     retired = has_key() & within("ts", None, cutoff)
     store.commit(ARCHIVE.append(archive_summaries(old.where(retired))), RAW_READINGS.replace(old.where(~retired), days))

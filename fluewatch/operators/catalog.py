@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluewatch.functions.labels import is_named_inlet, metric_of_category
+from fluewatch.plans.joins import left_join_spreading_nulls, lookup_join
 from fluewatch.settings import DEFAULT_CODES, FLOW, CatalogCodes
 
 DEVICE_ATTRIBUTES = ("device_name", "branch_factory", "customer_id", "type_id")
@@ -53,8 +54,8 @@ def registered_devices(catalog: Catalog) -> DataFrame:
 
 def rejected_devices(catalog: Catalog) -> DataFrame:
     """The device rows that `registered_devices` leaves out, with the reason."""
-    conflicts = listed_devices(catalog).where(~F.col("is_registered"))
-    conflicting = catalog.devices.join(conflicts, "device_no", "left_semi")
+    conflicts = listed_devices(catalog).where(~F.col("is_registered")).select("device_no")
+    conflicting = lookup_join(catalog.devices, conflicts, ["device_no"], "left_semi")
     nameless = catalog.devices.where(F.col("device_no").isNull())
     return conflicting.withColumn("reason", F.lit("conflicting_rows")).unionByName(
         nameless.withColumn("reason", F.lit("no_device"))
@@ -98,7 +99,8 @@ def with_devices(signals: DataFrame, links: DataFrame) -> DataFrame:
 
 def without_flow_off_stacks(sensors: DataFrame, stack_devices: DataFrame) -> DataFrame:
     """Drop flow sensors on anything but a stack. Pollutant sensors count on any device."""
-    marked = sensors.join(stack_devices.withColumn("on_stack", F.lit(True)), "device_no", "left")
+    on_stack = stack_devices.withColumn("on_stack", F.lit(True))
+    marked = left_join_spreading_nulls(sensors, on_stack, "device_no", spread_by=["signal_no"])
     return marked.where(is_pollutant() | F.col("on_stack")).select(*SENSOR_COLUMNS)
 
 

@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import HOUR, ceil_hour, period_number, plus_seconds, seconds_between
-from fluewatch.functions.emission import exact_sum
+from fluewatch.functions.clock import (
+    HOUR,
+    ceil_hour,
+    is_valid_at,
+    period_number,
+    plus_seconds,
+    seconds_between,
+    utc_date,
+)
+from fluewatch.functions.emission import DIVISOR, exact_sum
 from fluewatch.functions.labels import metric_of_category
 from fluewatch.operators.catalog import Catalog, inlet_sensors, is_pollutant, linked, outlet_sensors
-from fluewatch.operators.devices import is_valid_at
-from fluewatch.operators.hourly import SERIES, device_means, measured
+from fluewatch.operators.hourly import SERIES, device_means, measured, metrics_side_by_side
 from fluewatch.operators.trends import peak_hour
-from fluewatch.settings import DEFAULT_CODES, CatalogCodes
+from fluewatch.settings import DEFAULT_CODES, FLOW, POLLUTANTS, RUNNING_FLOW, CatalogCodes
 
 
 def hourly_limits(limits: DataFrame, codes: CatalogCodes = DEFAULT_CODES) -> DataFrame:
@@ -96,6 +103,30 @@ def alerts_from_events(events: DataFrame) -> DataFrame:
     )
 
 
+def unmonitored_operation(means: DataFrame, sensors: DataFrame, threshold: float = RUNNING_FLOW) -> DataFrame:
+    """Per UTC day, stack and pollutant that it has a sensor for: the running hours without a usable mean.
+
+    The reports show nothing for such hours. `unreported_emission` is what they come to at the mean
+    concentration of the day's other running hours, and null if there are none.
+    """
+    flow, concentration = F.col(FLOW), F.col("concentration")
+    equipped = linked(sensors).select("device_no", "metric").distinct()
+    return (
+        metrics_side_by_side(linked(means), ["device_no"])
+        .where(flow > threshold)
+        .unpivot(["hour_start", "device_no", FLOW], list(POLLUTANTS), "metric", "concentration")
+        .groupBy(utc_date("hour_start").alias("day"), "device_no", "metric")
+        .agg(
+            F.count("*").alias("running_hours"),
+            F.count_if(concentration.isNull()).alias("unmonitored_hours"),
+            (F.avg(concentration) * F.sum(F.when(concentration.isNull(), flow)) / DIVISOR).alias("unreported_emission"),
+        )
+        .where(F.col("unmonitored_hours") > 0)
+        .join(equipped, ["device_no", "metric"])
+        .select("day", "device_no", "metric", "running_hours", "unmonitored_hours", "unreported_emission")
+    )
+
+
 def cleaning_sensors(catalog: Catalog) -> DataFrame:
     """The pollutant sensors on both sides of each device's gas cleaning, told apart by `is_inlet`."""
     inlets = inlet_sensors(catalog).withColumn("is_inlet", F.lit(True))

@@ -85,7 +85,7 @@ def with_flow(means: DataFrame, period: Sequence[str] = HOURLY) -> DataFrame:
     """The pollutant means, each beside its device's mean `flow`, pooled over customers."""
     # The unlinked sensors of all customers share the null device, which is therefore split by customer.
     unlinked_customer = F.when(F.col("device_no").isNull(), F.col("customer_id"))
-    device_hour = Window.partitionBy(*period, "device_no", "_unlinked_customer")
+    device_hour = Window.partitionBy("device_no", *period, "_unlinked_customer")
     total, count = (F.sum(F.when(is_flow(), F.col(name))).over(device_hour) for name in ("value_sum", "n_valid"))
     return (
         means.withColumn("_unlinked_customer", unlinked_customer)

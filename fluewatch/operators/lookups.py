@@ -2,17 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import DEFAULT_CLOCK, ReportClock
+from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, is_valid_at, period_number
 from fluewatch.functions.emission import exact_sum
 from fluewatch.functions.labels import first_that_applies
 from fluewatch.operators.catalog import Catalog, is_pollutant, outlet_signals
 from fluewatch.operators.readings import has_key
 from fluewatch.operators.reports import EMISSION_COLUMNS
 from fluewatch.plans.joins import lookup_join
-from fluewatch.plans.ordering import with_preceding
 
 # The route under which each report is requested.
 ROUTES = {"device": "bydevice", "branch": "bysubfactory", "factory": "byfactory"}
@@ -44,14 +43,28 @@ def requested_rows(reports: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def with_current_run(requests: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add `run`, the (fired_at, run_id) of the last run fired at or before each request."""
-    firings = runs.select(F.col("fired_at").alias("requested_at"), F.struct("fired_at", "run_id").alias("firing"))
-    timeline = requests.unionByName(firings, allowMissingColumns=True)
-    firing = F.col("firing")
-    answered = with_preceding(
-        timeline, "run", firing, keys=[], micros=F.unix_micros("requested_at"), ties=[firing.isNull(), firing]
+    """Add `run_id` and `fired_at` of the last run fired at or before each request; null if there is none.
+
+    Requests are never put in order. Each hour in which any was made is divided among the runs that can
+    be current in it: those of that hour, and those of the last earlier hour that had one.
+    """
+    firings = runs.groupBy("fired_at", period_number("fired_at", HOUR).alias("run_hour")).agg(
+        F.max("run_id").alias("run_id")
+    )
+    dated = requests.withColumn("hour", period_number("requested_at", HOUR))
+    last_earlier = F.array_max(F.filter("run_hours", lambda run_hour: run_hour < F.col("hour")))
+    periods = (
+        dated.select("hour")
+        .distinct()
+        .withColumn("run_hours", firings.agg(F.collect_set("run_hour")).scalar())
+        .select("hour", F.explode(F.array("hour", last_earlier)).alias("run_hour"))
+        .join(firings, "run_hour", "left")
+        .select("hour", "run_id", F.col("fired_at").alias("valid_from"))
+        .distinct()
+        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("hour").orderBy("valid_from")))
     )
-    return answered.where(firing.isNull()).drop("firing")
+    current = lookup_join(dated, periods, ["hour"]).where(is_valid_at(F.col("requested_at")))
+    return current.select(*requests.columns, "run_id", F.col("valid_from").alias("fired_at"))
 
 
 def answer_lookups(
@@ -61,11 +74,11 @@ def answer_lookups(
     asked = with_current_run(requests.distinct(), runs).withColumn("report", requested_report())
     refusals = {
         "bad_request": F.col("report").isNull() | F.col("customer_id").isNull() | (F.col("customer_id") < 0),
-        "not_ready": F.col("run").isNull(),
+        "not_ready": F.col("run_id").isNull(),
     }
     ok = F.col("status") == "ok"
     judged = asked.withColumn("status", first_that_applies(refusals, otherwise="ok")).withColumns(
-        {"run_id": F.when(ok, F.col("run.run_id")), "hour_start": F.when(ok, clock.previous_hour("run.fired_at"))}
+        {"run_id": F.when(ok, F.col("run_id")), "hour_start": F.when(ok, clock.previous_hour("fired_at"))}
     )
     keys = ["run_id", "report", "customer_id"]
     answers = run_reports.groupBy(*keys).agg(

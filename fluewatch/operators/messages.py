@@ -6,6 +6,7 @@ joins text. A message grows with its customer's devices; `paged_messages` bounds
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,22 @@ SUCCESS_MESSAGE = "成功"
 _MESSAGE = ("report", "hour_start", "customer_id")
 
 
+@dataclass(frozen=True)
+class MessageFormat:
+    """How jobs publish: what topics begin with, and whether a large customer's message is cut into pages."""
+
+    topic_prefix: str = ""
+    records_per_page: int | None = None
+
+    def render(self, reports: DataFrame) -> DataFrame:
+        if self.records_per_page is None:
+            return report_messages(reports, self.topic_prefix)
+        return paged_messages(reports, self.records_per_page, self.topic_prefix)
+
+
+WHOLE_MESSAGES = MessageFormat()
+
+
 def _record_arrays(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of stacked report rows: `n_records`, and `records` as a JSON array in key order."""
     record = F.coalesce(

@@ -13,6 +13,7 @@ from fluewatch.functions.emission import exact_sum
 from fluewatch.functions.labels import first_that_applies
 from fluewatch.operators.catalog import Catalog, counted_sensors, registered_devices
 from fluewatch.operators.hourly import HOURLY, SERIES, device_emissions, device_means, zero_filled
+from fluewatch.plans.joins import left_join_spreading_nulls
 from fluewatch.settings import POLLUTANTS
 
 EMISSION_COLUMNS = tuple(f"{pollutant}_emission" for pollutant in POLLUTANTS)
@@ -34,7 +35,8 @@ def emissions_from_totals(totals: DataFrame, catalog: Catalog, period: Sequence[
 def with_device_attributes(rows: DataFrame, devices: DataFrame, *attributes: str) -> DataFrame:
     """Add the registered device's `device_name`, `branch_factory` or `owner_id`; null if unregistered."""
     described = devices.withColumnRenamed("customer_id", "owner_id").select("device_no", *attributes)
-    return rows.join(described, "device_no", "left")
+    spread_by = [name for name in ("hour_start", "customer_id", "signal_no") if name in rows.columns]
+    return left_join_spreading_nulls(rows, described, "device_no", spread_by)
 
 
 def _pollutant_sums() -> list[Column]:

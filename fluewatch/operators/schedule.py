@@ -1,13 +1,16 @@
 """What the firings of the hourly schedule covered, saw and missed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, plus_seconds
 from fluewatch.operators.catalog import Catalog
 from fluewatch.operators.hourly import counted_readings, value_totals
+from fluewatch.operators.readings import is_late
 from fluewatch.operators.reports import STACKED_COLUMNS, all_reports
-from fluewatch.plans.joins import lookup_join
+from fluewatch.plans.joins import broadcast_if_small, lookup_join
 
 
 def with_reported_hour(runs: DataFrame, clock: ReportClock = DEFAULT_CLOCK) -> DataFrame:
@@ -28,6 +31,38 @@ def run_reports(
     return all_reports(totals, catalog, period).select("run_id", "report", "hour_start", *STACKED_COLUMNS)
 
 
+def run_ranges(readings: DataFrame, runs: DataFrame, clock: ReportClock = DEFAULT_CLOCK) -> DataFrame:
+    """Each run with the range that it reads, and `n_readings`, how many the feed now holds in that range."""
+    per_hour = counted_readings(readings, clock).groupBy("hour_start").agg(F.count("*").alias("n_readings"))
+    ranges = with_reported_hour(runs, clock)
+    return ranges.join(per_hour, "hour_start", "left").select(*ranges.columns, "n_readings").fillna({"n_readings": 0})
+
+
+def grace_period_tradeoff(readings: DataFrame, sensors: DataFrame, grace_periods: Sequence[int]) -> DataFrame:
+    """Per customer and grace period in seconds: the readings and device-hours that would still be late.
+
+    A device-hour is late if any reading of its counted sensors is. Each reading is looked at once, for
+    the number of grace periods that it outlasts.
+    """
+    graces = sorted(set(grace_periods))
+    outlasted = sum((is_late(grace).cast("int") for grace in graces), F.lit(0)).alias("outlasted")
+    arrivals = counted_readings(readings).groupBy("signal_no", "hour_start", outlasted).count()
+    late_counts = [F.sum(F.when(F.col("outlasted") > n, F.col("count")).otherwise(0)) for n in range(len(graces))]
+    return (
+        arrivals.join(broadcast_if_small(sensors.drop("metric").distinct()), "signal_no")
+        .groupBy("customer_id", "device_no", "hour_start")
+        .agg(F.sum("count").alias("n_readings"), F.array(*late_counts).alias("late_counts"))
+        .select("customer_id", "n_readings", F.posexplode("late_counts").alias("position", "n_late"))
+        .groupBy("customer_id", F.get(F.lit(graces), "position").alias("grace_seconds"))
+        .agg(
+            F.sum("n_readings").alias("n_readings"),
+            F.sum("n_late").alias("n_late_readings"),
+            F.count("*").alias("n_device_hours"),
+            F.count_if(F.col("n_late") > 0).alias("n_late_device_hours"),
+        )
+    )
+
+
 def irregular_hours(runs: DataFrame, clock: ReportClock = DEFAULT_CLOCK) -> DataFrame:
     """The hours between the first and last reported one whose `n_runs` is not exactly one."""
     reported = runs.select(F.unix_seconds(clock.previous_hour("fired_at")).alias("hour"), "run_id")

@@ -77,7 +77,7 @@ def audit_sample(readings: DataFrame, sensors: DataFrame, size: int = 5, seed: i
     lots only the lowest `size` can win, and those are drawn directly, each as the one before plus
     an exponential step divided by the number of copies left.
     """
-    group = ["day", "device_no", "metric"]
+    group = ["device_no", "metric", "day"]
     reading = ["signal_no", "ts", "value"]
     distinct_rows = (
         tag_valid_readings(readings, linked(sensors).drop("customer_id"))
@@ -98,5 +98,5 @@ def audit_sample(readings: DataFrame, sensors: DataFrame, size: int = 5, seed: i
         .withColumn("draw", F.row_number().over(Window.partitionBy(*group).orderBy("lot", *reading)))
         .where(F.col("draw") <= size)
         .join(populations, group)
-        .select(*group, "draw", "n_population", *reading)
+        .select("day", "device_no", "metric", "draw", "n_population", *reading)
     )

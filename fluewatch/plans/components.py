@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluewatch.plans.joins import lookup_join
 from fluewatch.plans.lineage import written
 
 
@@ -27,14 +28,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours onto its least neighbour."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least")).withColumnRenamed("node", "parent")
-    return edges.join(least, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    joined = lookup_join(edges, least, ["parent"], "left")
+    return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours onto the least of them."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("parent"))
+    return lookup_join(edges, least, ["node"]).select(moved.alias("node"), F.col("least").alias("parent"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

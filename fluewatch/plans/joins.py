@@ -1,4 +1,4 @@
-"""Joining raw rows, of which one key may hold a large share, to a table of a few rows per key."""
+"""Joining rows, of which one key may hold a large share, to a table of a few rows per key."""
 
 from collections.abc import Sequence
 
@@ -44,6 +44,15 @@ def lookup_join(
     return _salted_join(facts, lookup, list(keys), how, facts if history is None else history)
 
 
+def left_join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """A left join in which the rows without a key, which match nothing, do not all meet in one task."""
+
+    def spread(side: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return side.withColumn("_spread", F.when(F.col(key).isNull(), F.hash(*columns)).otherwise(0))
+
+    return spread(rows, spread_by).join(spread(other, [key]), [key, "_spread"], "left").drop("_spread")
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Measures about what a table of flat columns takes up in a hash table."""
     text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
@@ -71,7 +80,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str,
         return rows.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # The salt comes from the row's content, so a task that is run again deals its rows the same way.
-    dealt = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    # The partition number parts identical rows. Unlike a random salt, it is the same when a task is run again.
+    dealt = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts))
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

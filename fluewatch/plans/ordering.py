@@ -13,24 +13,18 @@ from fluewatch.functions.clock import HOUR, MICROS, period_number
 
 
 def with_preceding(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    keys: Sequence[str],
-    micros: Column,
-    ties: Sequence[Column] = (),
-    slice_seconds: int = HOUR,
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], micros: Column, slice_seconds: int = HOUR
 ) -> DataFrame:
     """Add as `name` the last non-null `value` of the rows before each row, or null if there is none.
 
-    Rows of the same non-null `keys` are ordered by `micros`, a time in microseconds, and then `ties`.
-    Negate `micros` to look ahead.
+    Rows of the same non-null `keys` are ordered by `micros`, a time in microseconds that no two of
+    them share. Negate it to look ahead.
     """
     sliced = rows.withColumn("_slice", F.floor(micros / (slice_seconds * MICROS)))
-    position = F.when(value.isNotNull(), F.struct(micros, *ties))
+    position = F.when(value.isNotNull(), micros)
     earlier = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(micros, *ties).rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(micros).rowsBetween(*earlier)
     handed_on = (
         sliced.groupBy(*keys, "_slice")
         .agg(F.max_by(value, position).alias("_last"))

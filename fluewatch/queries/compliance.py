@@ -47,6 +47,12 @@ def operating_time(spark: SparkSession, data_dir: str, *, threshold: float = RUN
     return trends.operating_time(Views(spark, data_dir).flows, threshold)
 
 
+def unmonitored_operation(spark: SparkSession, data_dir: str, *, threshold: float = RUNNING_FLOW) -> DataFrame:
+    """The hours in which a stack ran while a pollutant went unmeasured, and the emission they may hide."""
+    views = Views(spark, data_dir)
+    return compliance.unmonitored_operation(views.means, pollutant_sensors(views.catalog), threshold)
+
+
 def limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a device's mean concentration was above its permitted limit."""
     views = Views(spark, data_dir)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fluewatch.functions.clock import HOUR, ReportClock
-from fluewatch.operators import quality, resampling, sketches
+from fluewatch.functions.clock import DAY, HOUR, MINUTE, ReportClock
+from fluewatch.operators import quality, resampling, schedule, sketches
 from fluewatch.operators.hourly import signal_totals
 from fluewatch.queries.views import Views, open_store
 from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.store import Table
 
+GRACE_PERIODS = (0, MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 6 * HOUR, DAY)
 ACTIVE_SIGNAL_SKETCHES = Table("active_signal_sketches", "customer_id bigint, day date, sketch binary")
 
 
@@ -70,6 +71,12 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.arrival_delays(Inputs(spark, data_dir).readings())
 
 
+def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer's reports would still miss if the hourly job waited from 0 seconds to a day."""
+    views = Views(spark, data_dir)
+    return schedule.grace_period_tradeoff(views.readings, views.sensors, GRACE_PERIODS)
+
+
 def approx_active_signals(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """About how many sensors report per customer and day, and across them, from stored sketches."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fluewatch.functions.clock import ReportClock
 from fluewatch.jobs import reports as jobs
+from fluewatch.jobs import retention
 from fluewatch.jobs.catalog import read_snapshot
-from fluewatch.operators import devices, messages, reports, schedule
+from fluewatch.jobs.readings import stored_readings
+from fluewatch.operators import devices, reports, schedule
 from fluewatch.operators.catalog import Catalog
 from fluewatch.operators.hourly import signal_totals
+from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
 from fluewatch.operators.readings import exported_readings
 from fluewatch.plans.lineage import checkpoint
 from fluewatch.queries.views import Views, open_store
@@ -27,6 +30,12 @@ def _catalog(inputs: Inputs, snapshot_dir: str | None) -> Catalog:
     return inputs.catalog() if snapshot_dir is None else read_snapshot(Store(inputs.spark, snapshot_dir))
 
 
+def _readings(inputs: Inputs, ingested_dir: str | None, start: datetime | None, stop: datetime | None) -> DataFrame:
+    if ingested_dir is None:
+        return exported_readings(inputs.raw_cells())
+    return stored_readings(Store(inputs.spark, ingested_dir), start, stop)
+
+
 def emissions_by_device(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The SO2, NOx and dust that each device emitted in each hour, stored by hour."""
     views = Views(spark, data_dir)
@@ -64,11 +73,11 @@ def emission_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_reports(
-    spark: SparkSession, data_dir: str, *, topic_prefix: str = "", output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, messages: MessageFormat = WHOLE_MESSAGES, output_dir: str | None = None
 ) -> DataFrame:
     """Store and publish all three reports for every hour of the feed, in one pass and one commit."""
     views, store = Views(spark, data_dir), open_store(spark, output_dir)
-    jobs.publish_reports(store, reports.all_reports(views.totals, views.catalog), topic_prefix=topic_prefix)
+    jobs.publish_reports(store, reports.all_reports(views.totals, views.catalog), messages=messages)
     return jobs.read_reports(store)
 
 
@@ -79,17 +88,21 @@ def hourly_emission_run(
     as_of: datetime = datetime(2024, 2, 26, 11, 0, 7, tzinfo=timezone.utc),
     time_zone: str = "UTC",
     include_last_second: bool = False,
-    topic_prefix: str = "",
+    messages: MessageFormat = WHOLE_MESSAGES,
+    ingested_dir: str | None = None,
     snapshot_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The hourly job: from the previous hour's raw cells to three stored reports and their messages.
 
-    The catalog comes from the input folder, or from the snapshot in `snapshot_dir`.
+    Raw cells are keyed by sensor, so finding an hour takes a scan of them all. With `ingested_dir`, the
+    output of `ingest_raw_cells`, only that hour's date is read. With `snapshot_dir`, the catalog comes
+    from the output of `snapshot_catalog`.
     """
     inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
-    readings, clock = exported_readings(inputs.raw_cells()), ReportClock(time_zone, include_last_second)
-    hour = jobs.run_hour(store, readings, _catalog(inputs, snapshot_dir), as_of, clock, topic_prefix)
+    clock = ReportClock(time_zone, include_last_second)
+    readings = _readings(inputs, ingested_dir, clock.hour_before(as_of), clock.hour_holding(as_of))
+    hour = jobs.run_hour(store, readings, _catalog(inputs, snapshot_dir), as_of, clock, messages)
     return jobs.read_reports(store, [hour])
 
 
@@ -100,23 +113,37 @@ def backfill_reports(
     start: datetime | None = None,
     stop: datetime | None = None,
     recompute: bool = False,
-    topic_prefix: str = "",
+    messages: MessageFormat = WHOLE_MESSAGES,
+    ingested_dir: str | None = None,
     snapshot_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the three reports for a range of past hours from raw cells, resuming after a stop."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
-    readings = exported_readings(inputs.raw_cells())
-    jobs.backfill(store, readings, _catalog(inputs, snapshot_dir), start, stop, recompute, topic_prefix=topic_prefix)
+    readings = _readings(inputs, ingested_dir, start, stop)
+    jobs.backfill(store, readings, _catalog(inputs, snapshot_dir), start, stop, recompute, messages=messages)
     return jobs.read_reports(store)
 
 
+def reports_from_rollup(
+    spark: SparkSession, data_dir: str, *, arrived_before: datetime | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """All three reports under today's catalog, from the stored per-sensor rollup instead of raw readings.
+
+    This is how history is recomputed after a catalog correction. Days that the rollup in `output_dir`
+    lacks are merged into it first, as by `refresh_signal_rollup`.
+    """
+    inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
+    retention.refresh_rollup(store, inputs.readings(), arrived_before)
+    return reports.all_reports(store.read(retention.SIGNAL_ROLLUP), inputs.catalog())
+
+
 def catch_up_missed_hours(
-    spark: SparkSession, data_dir: str, *, topic_prefix: str = "", output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, messages: MessageFormat = WHOLE_MESSAGES, output_dir: str | None = None
 ) -> DataFrame:
     """Find the hours that the schedule skipped, and store their reports."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
-    missed = jobs.catch_up(store, inputs.readings(), inputs.catalog(), inputs.job_runs(), topic_prefix)
+    missed = jobs.catch_up(store, inputs.readings(), inputs.catalog(), inputs.job_runs(), messages)
     return jobs.read_reports(store, missed)
 
 
@@ -156,7 +183,7 @@ def report_messages(
     """Every hour's reports as JSON messages, one per report and customer, written to an outbox."""
     views = Views(spark, data_dir)
     stacked = reports.all_reports(views.totals, views.catalog)
-    return _stored(messages.report_messages(stacked, topic_prefix), jobs.OUTBOX, output_dir)
+    return _stored(MessageFormat(topic_prefix).render(stacked), jobs.OUTBOX, output_dir)
 
 
 def paged_report_messages(
@@ -165,4 +192,4 @@ def paged_report_messages(
     """The report messages cut into pages, for brokers that limit a message's size."""
     views = Views(spark, data_dir)
     stacked = checkpoint(reports.all_reports(views.totals, views.catalog))
-    return messages.paged_messages(stacked, records_per_page, topic_prefix)
+    return MessageFormat(topic_prefix, records_per_page).render(stacked)

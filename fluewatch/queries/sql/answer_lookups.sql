@@ -1,7 +1,7 @@
 -- uses: scheduled_run_reports, requests
 WITH asked AS (
     SELECT *, (SELECT first(run_id ORDER BY fired_at DESC, run_id DESC)
-               FROM previous_hour_bounds WHERE fired_at <= requested_at) AS current_run
+               FROM runs WHERE fired_at <= requested_at) AS current_run
     FROM requests
 ), judged AS (
     SELECT *, CASE WHEN report IS NULL OR customer_id IS NULL OR customer_id < 0 THEN 'bad_request'
@@ -13,6 +13,6 @@ SELECT request_id, status, b.run_id, b.hour_start, CASE WHEN status = 'ok' THEN
        sum(nox_emission::DECIMAL(38, 4))::DOUBLE AS nox_emission,
        sum(tdc_emission::DECIMAL(38, 4))::DOUBLE AS tdc_emission
 FROM judged j
-LEFT JOIN previous_hour_bounds b ON b.run_id = CASE WHEN status = 'ok' THEN current_run END
+LEFT JOIN runs b ON b.run_id = CASE WHEN status = 'ok' THEN current_run END
 LEFT JOIN scheduled_run_reports r ON r.run_id = b.run_id AND r.report = j.report AND r.customer_id = j.customer_id
 GROUP BY 1, 2, 3, 4

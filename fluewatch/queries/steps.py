@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fluewatch.functions.row_keys import encode_key, is_encodable
 from fluewatch.operators import catalog, hourly, readings, reports
 from fluewatch.operators.hourly import SERIES
-from fluewatch.operators.schedule import with_reported_hour
+from fluewatch.operators.schedule import run_ranges
 from fluewatch.queries.views import Views
 from fluewatch.sources.inputs import Database, Inputs
 
@@ -54,8 +54,9 @@ def flow_signals_on_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def previous_hour_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range of time that each scheduled run reads."""
-    return with_reported_hour(Inputs(spark, data_dir).job_runs())
+    """The range of time that each scheduled run reads, and how many readings lie in it."""
+    inputs = Inputs(spark, data_dir)
+    return run_ranges(inputs.readings(), inputs.job_runs())
 
 
 def reading_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:

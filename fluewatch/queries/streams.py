@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fluewatch.functions.clock import HOUR, MINUTE
 from fluewatch.jobs.reports import REPORT_TABLES, read_reports
 from fluewatch.operators.compliance import alerts_from_events
+from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
 from fluewatch.queries.views import open_store
 from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.store import Store
@@ -46,12 +47,12 @@ def stream_hourly_reports(
     data_dir: str,
     *,
     grace_seconds: int = 0,
-    topic_prefix: str = "",
+    messages: MessageFormat = WHOLE_MESSAGES,
     options: StreamOptions = _TO_THE_END,
 ) -> DataFrame:
     """Publish each hour's three reports and their messages once, when the hour closes."""
     feed, store = options.open(spark, data_dir, "hourly_reports")
-    reports.publish_closed_hours(feed, store, grace_seconds, topic_prefix)
+    reports.publish_closed_hours(feed, store, grace_seconds, messages)
     return read_reports(store)
 
 

@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +16,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The jobs share most of their stages, and a stage's code is only fast once it has been in use for a while.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keeps stream state on disk, so that a long backlog need not fit the executors' heaps.
+    _STATE_PROVIDER: f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -32,6 +37,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        _STATE_PROVIDER: f"{_STATE_PACKAGE}.HDFSBackedStateStoreProvider",
         # Listing local folders is quicker than starting a job to list them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }

@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, datetime, timezone
 from functools import partial
 from typing import Any
 
@@ -51,6 +52,13 @@ def by_day(time_column: str) -> Partitioning:
     return Partitioning("utc_date", time_column, utc_date)
 
 
+def days_between(labels: Iterable[str], start: datetime | None, stop: datetime | None) -> list[str]:
+    """Those `by_day` labels whose date overlaps the time from `start` up to but excluding `stop`."""
+    first = start.astimezone(timezone.utc).date() if start else date.min
+    last = (stop.astimezone(timezone.utc) - datetime.resolution).date() if stop else date.max
+    return [label for label in labels if first.isoformat() <= label <= last.isoformat()]
+
+
 @dataclass(frozen=True)
 class Table:
     """An output table. `sorted_by` orders rows within files, so that filters on it skip pages."""
@@ -138,11 +146,11 @@ class Store:
         return self.read(table, table.partitions_of(rows) if is_divided else None)
 
     def unseen(self, table: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """The rows whose `keys`, by default all columns, are not in the table yet. Null equals null."""
+        """The rows that are not in the table yet, going by its unique `keys` or else by all columns, nulls too."""
         if not self.partitions(table):
             return rows
-        key = F.struct(*(keys or table.columns))
-        seen = self.read_overlap(table, rows).select(key.alias("_seen")).distinct()
+        key, stored = F.struct(*(keys or table.columns)), self.read_overlap(table, rows)
+        seen = (stored if keys else stored.distinct()).select(key.alias("_seen"))
         return rows.join(seen, key == F.col("_seen"), "left_anti")
 
     def commit(self, *writes: Write, progress: Mapping[str, Any] | None = None) -> None:

@@ -9,6 +9,7 @@ from fluewatch.functions.clock import DEFAULT_CLOCK, hour_deadline
 from fluewatch.jobs.reports import REPORT_TABLES, publish_reports
 from fluewatch.operators.catalog import counted_sensors
 from fluewatch.operators.hourly import counted_readings, merged_totals, signal_totals, value_totals
+from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
 from fluewatch.operators.readings import has_key, is_late, is_valid
 from fluewatch.operators.reports import all_reports, emissions_from_totals, factory_report
 from fluewatch.plans.joins import lookup_join
@@ -37,14 +38,16 @@ def closed_hour_totals(feed: Feed, grace_seconds: int = 0) -> DataFrame:
     return clocked.groupBy("closes_at", "hour_start", "signal_no").agg(*value_totals()).drop("closes_at")
 
 
-def publish_closed_hours(feed: Feed, store: Store, grace_seconds: int = 0, topic_prefix: str = "") -> None:
+def publish_closed_hours(
+    feed: Feed, store: Store, grace_seconds: int = 0, messages: MessageFormat = WHOLE_MESSAGES
+) -> None:
     """Publish each hour's reports and messages when it closes, under the catalog as it stands then."""
 
     def publish(totals: DataFrame, progress: Mapping[str, int]) -> None:
         with cached(totals):
             if totals.count():
                 reports = all_reports(totals, feed.inputs.catalog())
-                publish_reports(store, reports, topic_prefix=topic_prefix, progress=progress)
+                publish_reports(store, reports, messages=messages, progress=progress)
 
     feed.apply_batches(closed_hour_totals(feed, grace_seconds), store, publish)
 

@@ -14,6 +14,7 @@ from fluewatch.jobs import reports as report_jobs
 from fluewatch.jobs import retention
 from fluewatch.operators.devices import current_devices
 from fluewatch.operators.hourly import signal_totals
+from fluewatch.operators.messages import MessageFormat
 from fluewatch.operators.readings import decode_cells, exported_readings, merge_actions
 from fluewatch.operators.reports import all_reports
 from fluewatch.operators.rollups import archived_totals
@@ -74,6 +75,20 @@ def test_hourly_run_in_a_half_hour_zone_from_a_catalog_snapshot(spark, tmp_path,
     assert ("device", at("09:30"), 1, None, "D1", 504.5, 40.0, 5.0) in rows(result)
 
 
+def test_hourly_run_from_ingested_readings_with_a_paged_outbox(spark, inputs, output_dir, reopen):
+    readings.ingest_raw_cells(spark, inputs.folder, output_dir=output_dir)
+    paged = MessageFormat(records_per_page=1)
+    result = reports.hourly_emission_run(
+        spark, inputs.folder, messages=paged, ingested_dir=output_dir, output_dir=output_dir
+    )
+    assert_matches_sql(result, inputs.folder, "hourly_emission_run")
+    outbox = reopen().read(report_jobs.OUTBOX)
+    assert outbox.select("topic", "key").distinct().count() == outbox.agg(F.sum("n_records")).first()[0] == result.count()
+    midnight = datetime(2024, 2, 27, tzinfo=timezone.utc)
+    files = reading_jobs.stored_readings(reopen(), midnight - timedelta(hours=1), midnight).inputFiles()
+    assert files and all("2024-02-26" in file for file in files)
+
+
 def test_backfill_resumes_after_a_stop_and_skips_finished_hours(inputs, reopen, stop_at_commit):
     arguments = exported_readings(inputs.raw_cells()), inputs.catalog()
     start = datetime(2024, 2, 27, 2, tzinfo=timezone.utc)

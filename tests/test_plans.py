@@ -14,7 +14,7 @@ from fluewatch.cli import all_queries
 from fluewatch.operators import quality, resampling
 from fluewatch.plans import lineage
 from fluewatch.plans.components import connected_components
-from fluewatch.plans.joins import lookup_join
+from fluewatch.plans.joins import left_join_spreading_nulls, lookup_join
 from fluewatch.plans.medians import with_median_of_large_groups, with_median_of_small_groups
 from fluewatch.plans.ordering import with_preceding
 from fluewatch.queries.views import Views
@@ -42,11 +42,20 @@ def test_salted_lookup_join_equals_a_plain_join(lopsided, configure, how):
     assert rows(lookup_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
 
 
-def test_salting_spreads_the_large_key_over_the_tasks(lopsided, configure):
+def largest_task_share(result) -> float:
+    per_task = Counter(row[0] for row in rows(result, F.spark_partition_id(), "*"))
+    return max(per_task.values()) / per_task.total()
+
+
+def test_large_keys_identical_rows_and_null_keys_are_spread_over_the_tasks(lopsided, configure):
+    facts, lookup = lopsided
     configure(AS_IF_HUGE | {"spark.sql.shuffle.partitions": "16"})
-    joined = lookup_join(*lopsided, ["key"], "left_semi")
-    per_task = Counter(rows(joined, F.spark_partition_id()))
-    assert max(per_task.values()) < 2 * per_task.total() / 16
+    assert largest_task_share(facts.join(lookup, "key", "left_semi")) > 1 / 3
+    assert largest_task_share(lookup_join(facts, lookup, ["key"], "left_semi")) < 2 / 16
+    copies = facts.repartition(40, "id").drop("id")
+    assert largest_task_share(lookup_join(copies, lookup, ["key"], "left_semi")) < 2 / 16
+    keyless = facts.withColumn("key", F.nullif("key", F.lit(0)))
+    assert largest_task_share(left_join_spreading_nulls(keyless, lookup, "key", ["id"])) < 2 / 16
 
 
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(lopsided, configure):
