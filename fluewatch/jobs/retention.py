@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import DAY, HOUR, epoch_seconds, utc_date, within
+from fluewatch.functions.clock import DAY, HOUR, ReportClock, epoch_seconds, utc_date, within
+from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.readings import has_key
 from fluewatch.operators.rollups import archive_summaries, merge_rollups, rollup_by_arrival_day
 from fluewatch.plans.lineage import cached
@@ -70,3 +71,10 @@ def downsample(store: Store, cutoff: datetime) -> None:
     retired = has_key() & within("ts", None, cutoff)
     store.commit(ARCHIVE.append(archive_summaries(old.where(retired))), RAW_READINGS.replace(old.where(~retired), days))
     store.discard_own_superseded(RAW_READINGS)
+
+
+def retained_totals(store: Store, include_last_second: bool = False) -> DataFrame:
+    """Per-sensor totals for the reports over the whole history: from the archive, and from what is still raw."""
+    archived = store.read(ARCHIVE).where(~F.col("last_second") | F.lit(include_last_second))
+    recent = signal_totals(store.read(RAW_READINGS), ReportClock(include_last_second=include_last_second))
+    return recent.unionByName(archived.select(*recent.columns))

@@ -30,6 +30,10 @@ def _clipped(value: Column, bound: float) -> Column:
     return F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(bound)), F.lit(-bound))
 
 
+def _calendar(cutoff: datetime) -> dict[str, Column]:
+    return {"is_training": F.col("hour_start") < instant(cutoff), "hour_of_day": utc_hour_of_day("hour_start")}
+
+
 def emission_examples(emissions: DataFrame, cutoff: datetime, min_hours: int = 24) -> DataFrame:
     """One example per hourly figure of each device and pollutant with enough figures before `cutoff`.
 
@@ -57,7 +61,7 @@ def emission_examples(emissions: DataFrame, cutoff: datetime, min_hours: int = 2
     return (
         sum_emissions(linked(emissions), ["device_no"])
         .withColumnRenamed("emission", "actual")
-        .withColumns({"is_training": F.col("hour_start") < instant(cutoff), "hour_of_day": utc_hour_of_day("hour_start")})
+        .withColumns(_calendar(cutoff))
         .withColumns(
             {
                 "n_known": F.count(known).over(series),
@@ -99,7 +103,7 @@ def flow_examples(means: DataFrame, cutoff: datetime, min_hours: int = 24) -> Da
     return (
         metrics_side_by_side(measured(means), ["device_no"])
         .withColumnRenamed(FLOW, "actual")
-        .withColumns({"is_training": F.col("hour_start") < instant(cutoff), "hour_of_day": utc_hour_of_day("hour_start")})
+        .withColumns(_calendar(cutoff))
         .withColumn("known", F.when(F.col("is_training"), F.col("actual")))
         .withColumn("running", F.when(known > RUNNING_FLOW, known))
         .withColumns(

@@ -79,25 +79,25 @@ def anomaly_scores(means: DataFrame, min_hours: int = 24) -> DataFrame:
     device = ("customer_id", "device_no")
 
     @F.pandas_udf("array<struct<anomaly_score: double, hour: int, blamed: int>>")
-    def judge(series: pd.DataFrame) -> pd.Series:
-        def judge_one(running, *metrics) -> list[dict]:
+    def ranked(series: pd.DataFrame) -> pd.Series:
+        def rank_hours(running, *metrics) -> list[dict]:
             scores, blamed = kernels.joint_outliers(pd.DataFrame(metrics).to_numpy(dtype=float).T, running)
             order = (-scores).argsort(kind="stable").tolist()
             return [{"anomaly_score": scores[hour], "hour": hour, "blamed": blamed[hour]} for hour in order]
 
-        return pd.Series([judge_one(*row) for row in series.itertuples(index=False)])
+        return pd.Series([rank_hours(*row) for row in series.itertuples(index=False)])
 
     hours = metrics_side_by_side(measured(means), device)
     marked = hours.withColumn("running", F.coalesce(F.col(FLOW) > RUNNING_FLOW, F.lit(True)))
     return (
         _as_arrays(marked, device, "running", *METRICS)
         .where(F.size(F.array_remove("running", False)) >= min_hours)
-        .select(*device, "hour_start", F.posexplode(judge(F.struct("running", *METRICS))).alias("rank", "verdict"))
+        .select(*device, "hour_start", F.posexplode(ranked(F.struct("running", *METRICS))).alias("rank", "scored"))
         .select(
-            F.get("hour_start", "verdict.hour").alias("hour_start"),
+            F.get("hour_start", "scored.hour").alias("hour_start"),
             *device,
-            "verdict.anomaly_score",
-            F.get(F.lit(list(METRICS)), "verdict.blamed").alias("main_metric"),
+            "scored.anomaly_score",
+            F.get(F.lit(list(METRICS)), "scored.blamed").alias("main_metric"),
             (F.col("rank") + 1).alias("position"),
         )
     )

@@ -43,8 +43,3 @@ def archive_summaries(readings: DataFrame) -> DataFrame:
             F.max(reading)["value"].alias("last_value"),
         )
     )
-
-
-def archived_totals(archive: DataFrame, include_last_second: bool = False) -> DataFrame:
-    """The archive as per-sensor totals for the reports."""
-    return archive if include_last_second else archive.where(~F.col("last_second"))

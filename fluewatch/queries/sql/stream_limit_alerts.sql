@@ -10,5 +10,6 @@ WITH recoveries AS (
 SELECT t.customer_id, t.device_no, t.metric, min(t.hour_start) AS raised_hour, r.hour_start AS cleared_hour,
        arg_min(t.mean_value, t.hour_start) AS raised_mean
 FROM third_hours t ASOF LEFT JOIN recoveries r
-    ON r.customer_id = t.customer_id AND r.device_no = t.device_no AND r.metric = t.metric AND r.hour_start > t.hour_start
+    ON r.customer_id = t.customer_id AND r.device_no = t.device_no AND r.metric = t.metric
+   AND r.hour_start > t.hour_start
 GROUP BY 1, 2, 3, 5

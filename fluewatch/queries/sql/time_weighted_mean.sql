@@ -1,6 +1,7 @@
 -- uses: samples
 WITH standing AS (
-    SELECT *, least(lead(ts) OVER (PARTITION BY signal_no ORDER BY ts), ts + INTERVAL 1 HOUR) AS stood_until FROM samples
+    SELECT *, least(lead(ts) OVER (PARTITION BY signal_no ORDER BY ts), ts + INTERVAL 1 HOUR) AS stood_until
+    FROM samples
 ), parts AS (
     SELECT signal_no, hour_start, value,
            epoch_us(least(stood_until, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(ts, hour_start)) AS micros

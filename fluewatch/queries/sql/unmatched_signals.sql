@@ -1,6 +1,7 @@
 -- uses: feed, signal_catalog
 WITH spellings AS (
-    SELECT signal_no, translate(trim(signal_no, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose
+    SELECT signal_no,
+           translate(trim(signal_no, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS loose
     FROM (SELECT signal_no FROM t_signal UNION SELECT signal_no FROM feed)
 ), likely AS (
     SELECT loose, min(signal_no) AS likely_signal_no FROM spellings SEMI JOIN t_signal USING (signal_no) GROUP BY loose

@@ -1,7 +1,6 @@
 """The report calculation stopped after each of its steps, for tracing a figure back to its source."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fluewatch.functions.row_keys import encode_key, is_encodable
 from fluewatch.operators import catalog, hourly, readings, reports

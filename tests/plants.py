@@ -86,7 +86,15 @@ def untidy_plant(seed: int) -> dict[str, list]:
 
     def signal_row(signal_no: str) -> tuple:
         name = pick(["出口", "出口", "inlet", "進口", "", "脱硫进口", "入口"])
-        return signal_no, maybe(name), maybe(pick([1, 1, 2])), maybe(1), maybe(pick([SO2, SO2, NOX, TDC, FLOW, FLOW, 9]))
+        categories = [SO2, SO2, NOX, TDC, FLOW, FLOW, 9]
+        return signal_no, maybe(name), maybe(pick([1, 1, 2])), maybe(1), maybe(pick(categories))
+
+    def request(request_id: int) -> tuple:
+        return request_id, pick([moment(70), pick(firings)]), maybe(pick(routes)), maybe(pick([1, 2, 4, 9, -1]))
+
+    def limit() -> tuple:
+        subject = maybe(pick(devices)), maybe(pick([SO2, NOX, TDC, FLOW]))
+        return *subject, maybe(pick([3.0, 12.5, 500.0, float("nan")])), pick([None, moment()]), pick([None, moment()])
 
     def feed_row(signal_no: str, choices: list) -> tuple:
         ts = moment(pick([5, 60, 110]))
@@ -127,15 +135,7 @@ def untidy_plant(seed: int) -> dict[str, list]:
         "readings": with_repeats(feed),
         "exceed": list(cells.items()),
         "job_runs": list(enumerate(firings)),
-        "lookup_requests": with_repeats(
-            [(n, pick([moment(70), pick(firings)]), maybe(pick(routes)), maybe(pick([1, 2, 4, 9, -1]))) for n in range(300)]
-        ),
+        "lookup_requests": with_repeats([request(n) for n in range(300)]),
         "device_changes": with_repeats([change(n) for n in range(80)]),
-        "emission_limits": with_repeats(
-            [
-                (maybe(pick(devices)), maybe(pick([SO2, NOX, TDC, FLOW])), maybe(pick([3.0, 12.5, 500.0, float("nan")])))
-                + (pick([None, moment()]), pick([None, moment()]))
-                for _ in range(90)
-            ]
-        ),
+        "emission_limits": with_repeats([limit() for _ in range(90)]),
     }

@@ -13,11 +13,9 @@ from fluewatch.jobs import readings as reading_jobs
 from fluewatch.jobs import reports as report_jobs
 from fluewatch.jobs import retention
 from fluewatch.operators.devices import current_devices
-from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.messages import MessageFormat
 from fluewatch.operators.readings import decode_cells, exported_readings, merge_actions
 from fluewatch.operators.reports import all_reports
-from fluewatch.operators.rollups import archived_totals
 from fluewatch.queries import catalog, readings, reports
 from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.store import Store
@@ -83,7 +81,8 @@ def test_hourly_run_from_ingested_readings_with_a_paged_outbox(spark, inputs, ou
     )
     assert_matches_sql(result, inputs.folder, "hourly_emission_run")
     outbox = reopen().read(report_jobs.OUTBOX)
-    assert outbox.select("topic", "key").distinct().count() == outbox.agg(F.sum("n_records")).first()[0] == result.count()
+    assert outbox.select("topic", "key").distinct().count() == result.count()
+    assert outbox.agg(F.sum("n_records")).first()[0] == result.count()
     midnight = datetime(2024, 2, 27, tzinfo=timezone.utc)
     files = reading_jobs.stored_readings(reopen(), midnight - timedelta(hours=1), midnight).inputFiles()
     assert files and all("2024-02-26" in file for file in files)
@@ -104,9 +103,10 @@ def test_backfill_resumes_after_a_stop_and_skips_finished_hours(inputs, reopen,
 
 
 def test_recomputing_clears_an_hour_that_lost_its_readings(spark, tmp_path, output_dir):
-    before = rows(reports.backfill_reports(spark, write_inputs(tmp_path / "in", **small_plant()), output_dir=output_dir))
+    data_dir, silent_dir = write_inputs(tmp_path / "in", **small_plant()), write_inputs(tmp_path / "silent")
+    before = rows(reports.backfill_reports(spark, data_dir, output_dir=output_dir))
     after = reports.backfill_reports(
-        spark, write_inputs(tmp_path / "none"), start=at("10:00"), stop=at("11:00"), recompute=True, output_dir=output_dir
+        spark, silent_dir, start=at("10:00"), stop=at("11:00"), recompute=True, output_dir=output_dir
     )
     assert rows(after) == [row for row in before if row[1] != at("10:00")] != []
 
@@ -119,7 +119,8 @@ def test_catch_up_adds_only_the_missed_hour(spark, tmp_path, output_dir, reopen)
         added = rows(reports.catch_up_missed_hours(spark, data_dir, output_dir=output_dir))
     assert {row[1] for row in added} == {at("10:00")}
     assert sorted(rows(report_jobs.read_reports(reopen())), key=repr) == sorted(published + added, key=repr)
-    assert rows(reopen().read(report_jobs.IRREGULAR_HOURS)) == [(at("09:00"), 2, "repeated"), (at("10:00"), 0, "missed")]
+    irregular = reopen().read(report_jobs.IRREGULAR_HOURS)
+    assert rows(irregular) == [(at("09:00"), 2, "repeated"), (at("10:00"), 0, "missed")]
 
 
 def test_restating_rewrites_only_changed_hours_and_only_once(spark, tmp_path, output_dir, reopen):
@@ -161,7 +162,8 @@ def test_merging_the_feed_in_any_batches_gives_the_same_table(inputs, reopen):
         reading_jobs.merge_feed(reopen(), feed.where(F.pmod(F.hash(*feed.columns), F.lit(2)) == part))
     assert_matches_sql(merge_actions(before, reopen().read(table)), inputs.folder, "merge_readings")
     assert reopen().folders(table, ["2024-02-26"]) == untouched != []
-    assert reopen().read(reading_jobs.REJECTED_READINGS).count() == feed.where("signal_no IS NULL OR ts IS NULL").count()
+    keyless = feed.where("signal_no IS NULL OR ts IS NULL")
+    assert rows(reopen().read(reading_jobs.REJECTED_READINGS).drop("status")) == rows(keyless)
 
 
 def test_bulk_load_files_are_sorted_disjoint_and_decode_back(spark, sample_root, output_dir, configure):
@@ -187,7 +189,7 @@ def test_rollup_resumes_counts_each_day_once_and_supports_the_reports(inputs, re
     assert_matches_sql(all_reports(rollup, inputs.catalog()), inputs.folder, "write_reports")
 
 
-def test_downsampling_in_steps_loses_no_reading_and_supports_the_reports(spark, inputs, output_dir, reopen, stop_at_commit):
+def test_downsampling_in_steps_keeps_all_readings_and_reports(spark, inputs, output_dir, reopen, stop_at_commit):
     early = datetime(2024, 2, 28, 7, tzinfo=timezone.utc)
     readings.downsample_old_readings(spark, inputs.folder, cutoff=early, output_dir=output_dir)
     assert reopen().superseded(retention.RAW_READINGS) == []
@@ -198,7 +200,7 @@ def test_downsampling_in_steps_loses_no_reading_and_supports_the_reports(spark,
     raw = reopen().read(retention.RAW_READINGS)
     assert_matches_sql(archive, inputs.folder, "downsample_old_readings")
     assert archive.agg(F.sum("n_rows")).first()[0] + raw.count() == inputs.readings().count()
-    totals = signal_totals(raw).unionByName(archived_totals(archive), allowMissingColumns=True)
+    totals = retention.retained_totals(reopen())
     assert_matches_sql(all_reports(totals, inputs.catalog()), inputs.folder, "write_reports")
 
 
@@ -207,7 +209,8 @@ def test_older_or_replayed_device_changes_undo_nothing(inputs, reopen):
     is_recent = F.col("changed_at") >= F.lit(datetime(2024, 2, 29, tzinfo=timezone.utc))
     for batch in (changes.where(is_recent), changes.where(~is_recent), changes.where(~is_recent)):
         catalog_jobs.merge_device_changes(reopen(), inputs.catalog(), batch)
-    assert_matches_sql(current_devices(reopen().read(catalog_jobs.DEVICE_STATES)), inputs.folder, "merge_device_changes")
+    states = reopen().read(catalog_jobs.DEVICE_STATES)
+    assert_matches_sql(current_devices(states), inputs.folder, "merge_device_changes")
     unusable = changes.where("device_no IS NULL OR op NOT IN ('upsert', 'delete')").distinct()
     assert rows(reopen().read(catalog_jobs.REJECTED_CHANGES).drop("reason")) == rows(unusable) != []
 

@@ -138,7 +138,8 @@ def test_catalog_codes_can_be_changed(report):
 
 def test_lookups_serve_the_newest_hour_and_nothing_for_unknown_or_silent_customers(spark, tmp_path, plant):
     data_dir = write_inputs(tmp_path, **plant)
-    assert rows(customers.customer_factory_report(spark, data_dir, customer_id=1)) == [(at("11:00"), 1, 0.0, None, None)]
+    newest = customers.customer_factory_report(spark, data_dir, customer_id=1)
+    assert rows(newest) == [(at("11:00"), 1, 0.0, None, None)]
     assert rows(customers.customer_branch_report(spark, data_dir, customer_id=2)) == []
     assert rows(customers.customer_device_report(spark, data_dir, customer_id=42)) == []
 
