@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.values import mean_of
 from fluewatch.operators.catalog import Catalog, distinct_links, metric_signals, registered_devices
+from fluewatch.plans.joins import broadcast_if_small
 from fluewatch.plans.lineage import checkpoint, written
 
 _BLOCK = ["customer_id", "stem"]
@@ -23,9 +24,7 @@ _HASH_TABLES = 8
 _HASH_BITS = 24
 
 
-def suggest_links(
-    totals: DataFrame, catalog: Catalog, min_hours: int = 12, devices_per_bucket: int = 32
-) -> DataFrame:
+def suggest_links(totals: DataFrame, catalog: Catalog, min_hours: int = 12, devices_per_bucket: int = 32) -> DataFrame:
     """For each unlinked metric sensor: the likeliest device, or null if nothing speaks for any.
 
     Half of `score` is for a shared `name_stem` and half for the `correlation` over at least `min_hours`.
@@ -45,7 +44,7 @@ def suggest_links(
     )
 
     bits = F.least(F.greatest(F.ceil(F.log2(F.count("*") / devices_per_bucket)), F.lit(0)), F.lit(_HASH_BITS))
-    blocks = homes.groupBy(*_BLOCK).agg(bits.cast("int").alias("bits"))
+    blocks = broadcast_if_small(homes.groupBy(*_BLOCK).agg(bits.cast("int").alias("bits")))
     candidates = checkpoint(
         _in_buckets(seekers, blocks, sensor_series, "signal_no")
         .join(_in_buckets(homes, blocks, device_series, "device_no"), [*_BLOCK, "hash_table", "bucket"])
@@ -103,8 +102,10 @@ def _in_buckets(members: DataFrame, blocks: DataFrame, series: DataFrame, key: s
         projection = F.sum((2 * F.getbit("signs", F.lit(bit)) - 1) * F.col("rank"))
         return (projection > 0).cast("int").cast("string")
 
+    # Constant series rank 0 throughout. They correlate with nothing, and would all share one bucket.
     signatures = (
-        series.join(in_large_blocks, key, "left_semi")
+        series.where(F.col("rank") != 0)
+        .join(in_large_blocks, key, "left_semi")
         .select("*", tables)
         .withColumn("signs", F.xxhash64("hash_table", "hour_start"))
         .groupBy(key, "hash_table")

@@ -11,6 +11,7 @@ from fluewatch.operators import readings
 from fluewatch.operators.catalog import metric_signals
 from fluewatch.plans.lineage import new_folder, written
 from fluewatch.queries.views import Views, open_store
+from fluewatch.settings import METRICS
 from fluewatch.sources.inputs import Inputs
 
 
@@ -38,6 +39,8 @@ def signal_range_scan(
     stop: datetime = datetime(2024, 2, 29, 1, 59, 59, tzinfo=timezone.utc),
 ) -> DataFrame:
     """The raw readings of all sensors of one metric within a time range."""
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {', '.join(METRICS)}")
     inputs = Inputs(spark, data_dir)
     wanted = metric_signals(inputs.table("t_signal")).where(F.col("metric") == metric)
     return readings.range_scan(inputs.readings().drop("stored_at"), wanted, start, stop)

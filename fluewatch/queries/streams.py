@@ -1,8 +1,9 @@
 """The streaming jobs. Each runs over the files of the readings table and returns what it has stored.
 
-`progress_dir` is where a job resumes from; it defaults to a folder inside `output_dir`. By default
-the feed is taken to end with the files that are there. With `keep_open` a later run goes on with new
-files, and with `every_seconds` the job keeps watching for them.
+A job works through the files that are there, or with `every_seconds` keeps watching for more. A later
+run resumes from `progress_dir`, which defaults to a folder inside `output_dir`. `end_feed` says that no
+more files will come, and closes all open hours for good; so does a run without an `output_dir`, which
+could never be resumed.
 """
 
 from dataclasses import dataclass
@@ -28,14 +29,14 @@ class StreamOptions:
     progress_dir: str | None = None
     files_per_batch: int | None = None
     every_seconds: int | None = None
-    keep_open: bool = False
+    end_feed: bool = False
 
     def open(self, spark: SparkSession, data_dir: str, job: str) -> tuple[Feed, Store]:
         if self.progress_dir and not self.output_dir:
             raise ValueError("saved progress is only of use together with the output_dir it belongs to")
         store = open_store(spark, self.output_dir)
         progress_dir = self.progress_dir or f"{store.root}/_progress/{job}"
-        is_final = not self.keep_open and self.every_seconds is None
+        is_final = self.end_feed or (self.output_dir is None and self.every_seconds is None)
         return Feed(Inputs(spark, data_dir), progress_dir, self.files_per_batch, self.every_seconds, is_final), store
 
 

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fluewatch.sources.files import Folder
 from fluewatch.sources.inputs import Inputs
@@ -14,6 +15,7 @@ from fluewatch.sources.schemas import INPUT_SCHEMAS
 from fluewatch.sources.store import Store
 
 _WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+_CHECK_SECONDS = 10
 _END_FOLDER = "end-of-feed"
 # Where the arrival clock jumps to when the feed ends, in epoch seconds: beyond the year 30000.
 _END_OF_TIME = 10**12
@@ -22,6 +24,22 @@ _END_OF_TIME = 10**12
 BatchStep = Callable[[DataFrame, Mapping[str, int]], None]
 
 
+class FeedOutOfOrder(RuntimeError):
+    """Readings came in after the arrival clock had passed them, and could not be counted."""
+
+
+def _supervise(query: StreamingQuery) -> None:
+    """Wait for the query to end. A feed in order loses no row to a watermark, so any loss is raised."""
+    try:
+        ended = False
+        while not ended:
+            ended = query.awaitTermination(_CHECK_SECONDS)
+            if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+                raise FeedOutOfOrder("files arrived out of order or after the feed had ended; recompute their hours")
+    finally:
+        query.stop()
+
+
 @contextmanager
 def _adaptive_execution(session: SparkSession, like: SparkSession) -> Iterator[None]:
     """A stateful stream turns adaptive execution off, but the batch work on its output needs it for skew."""
@@ -55,15 +73,16 @@ class Feed:
 
     def readings(self) -> DataFrame:
         reader = self.inputs.spark.readStream.schema(INPUT_SCHEMAS["readings"])
-        reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, recursiveFileLookup=True)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         folder, name = self.inputs.path("readings").rsplit("/", 1)
         # Given as a pattern, the table may be a single file as well as a folder.
-        return reader.parquet(f"{folder}/{{{name}}}").select(*self.history().columns)
+        return reader.parquet(f"{folder}/{{{name}}}").select(*self.history.columns)
 
+    @cached_property
     def history(self) -> DataFrame:
-        """The readings that have arrived so far, as a batch. Reading them checks their columns."""
+        """The readings that had arrived when the job started, as a batch. Reading them checks their columns."""
         folder, name = self.inputs.path("readings").rsplit("/", 1)
         tables = Folder(self.inputs.spark, folder)
         if tables.exists(name) and not tables.children(name):
@@ -125,6 +144,6 @@ class Feed:
         if self.is_final and not progress.exists(marker):
             if self.files_per_batch is not None:
                 # The end must not overtake files that are still waiting for their batch.
-                writer.start().awaitTermination()
+                _supervise(writer.start())
             progress.create_text(marker, "ended\n")
-        writer.start().awaitTermination()
+        _supervise(writer.start())

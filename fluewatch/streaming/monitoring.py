@@ -31,7 +31,7 @@ def sliding_means(
     readings = feed.readings()
     sensors = linked(pollutant_sensors(feed.inputs.catalog())).select("signal_no", *_PLACE).distinct()
     timely = (
-        with_value(lookup_join(readings.where(is_valid()), sensors, ["signal_no"], history=feed.history()))
+        with_value(lookup_join(readings.where(is_valid()), sensors, ["signal_no"], history=feed.history))
         .withColumn("window", F.window("ts", f"{length_seconds} seconds", f"{step_seconds} seconds"))
         .withColumn("deadline", plus_seconds("window.end", grace_seconds))
         .where(F.col("stored_at") < F.col("deadline"))
@@ -80,7 +80,7 @@ def inlet_outlet_pairs(feed: Feed, within_seconds: int = 5 * MINUTE, max_delay_s
     sensors = cleaning_sensors(feed.inputs.catalog()).select("signal_no", *_PLACE, "is_inlet").distinct()
     two_sided = sensors.groupBy(*_PLACE).agg(F.count_distinct("is_inlet").alias("sides")).where("sides = 2")
     timely = readings.where(is_valid() & (F.col("stored_at") <= plus_seconds("ts", max_delay_seconds)))
-    tagged = lookup_join(timely, sensors.join(two_sided, _PLACE, "left_semi"), ["signal_no"], history=feed.history())
+    tagged = lookup_join(timely, sensors.join(two_sided, _PLACE, "left_semi"), ["signal_no"], history=feed.history)
     time_slice = period_number("ts", within_seconds)
 
     def side(name: str, rows: DataFrame) -> DataFrame:

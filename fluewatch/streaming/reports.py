@@ -56,7 +56,7 @@ def late_readings(feed: Feed, grace_seconds: int = 0) -> DataFrame:
     """A stream of the readings that missed their hour: by how long, and whether they would have counted."""
     late = has_key() & is_late(grace_seconds)
     counted = counted_sensors(feed.inputs.catalog()).select("signal_no", F.lit(True).alias("is_counted")).distinct()
-    marked = lookup_join(feed.readings().where(late), counted, ["signal_no"], "left", feed.history().where(late))
+    marked = lookup_join(feed.readings().where(late), counted, ["signal_no"], "left", feed.history.where(late))
     return marked.withColumns(
         {
             "hour_start": DEFAULT_CLOCK.hour_start("ts"),

@@ -26,7 +26,7 @@ def test_options_reach_the_hourly_job(run, tmp_path):
 
 
 def test_stream_options_are_options_too(run, tmp_path):
-    result = run("stream_hourly_reports", "--keep-open", "--progress-dir", str(tmp_path / "progress"))
+    result = run("stream_hourly_reports", "--progress-dir", str(tmp_path / "progress"))
     assert {row[1] for row in result} == {at("09:00"), at("10:00")}
     assert (tmp_path / "progress" / "checkpoint").is_dir()
 

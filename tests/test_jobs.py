@@ -102,6 +102,22 @@ def test_backfill_resumes_after_a_stop_and_skips_finished_hours(inputs, reopen,
     assert_matches_sql(report_jobs.read_reports(reopen()), inputs.folder, "backfill_reports")
 
 
+def test_a_job_survives_the_loss_of_all_cached_blocks_and_shuffle_files(spark, inputs, reopen, monkeypatch):
+    commit, context = Store.commit, spark.sparkContext._jsc
+
+    def commit_then_lose_the_executor(store, *writes, **notes):
+        commit(store, *writes, **notes)
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for number in context.getPersistentRDDs():
+            environment.blockManager().removeRdd(number)
+
+    monkeypatch.setattr(Store, "commit", commit_then_lose_the_executor)
+    report_jobs.backfill(reopen(), exported_readings(inputs.raw_cells()), inputs.catalog(), hours_per_commit=15)
+    assert reopen().version > 1
+    assert_matches_sql(report_jobs.read_reports(reopen()), inputs.folder, "backfill_reports")
+
+
 def test_recomputing_clears_an_hour_that_lost_its_readings(spark, tmp_path, output_dir):
     data_dir, silent_dir = write_inputs(tmp_path / "in", **small_plant()), write_inputs(tmp_path / "silent")
     before = rows(reports.backfill_reports(spark, data_dir, output_dir=output_dir))

@@ -11,6 +11,7 @@ from fluewatch.jobs.reports import OUTBOX
 from fluewatch.queries import streams
 from fluewatch.queries.streams import StreamOptions
 from fluewatch.sources.store import Store
+from fluewatch.streaming.feed import FeedOutOfOrder
 from fluewatch.streaming.monitoring import ALERT_LOG
 from tests.plants import single_stack, untidy_plant
 from tests.support import SO2, STACK, assert_matches_sql, at, hour, reading, rows, write_inputs, write_table
@@ -32,7 +33,7 @@ class LiveJob:
     def __init__(self, spark, folder: Path, name: str, tables: dict, **arguments):
         self.spark, self.query, self.arguments = spark, getattr(streams, name), arguments
         self.data_dir = write_inputs(folder / "in", **tables | {"readings": []})
-        self.options = StreamOptions(str(folder / "out"), str(folder / "progress"), keep_open=True)
+        self.options = StreamOptions(str(folder / "out"), str(folder / "progress"))
         self.feed_dir = folder / "in" / "readings.parquet"
         os.utime(self.feed_dir / "part-0.parquet", (0, 1_700_000_000))
 
@@ -67,7 +68,7 @@ def test_batches_restarts_and_a_replay_change_nothing(spark, tmp_path, stop_at_c
             job.run()
     else:
         job.run()
-    result = job.deliver(*parts[1]).deliver(*parts[2]).run(files_per_batch=1, keep_open=False)
+    result = job.deliver(*parts[1]).deliver(*parts[2]).run(files_per_batch=1, end_feed=True)
     assert_matches_sql(result, job.data_dir, name)
     assert not result.isEmpty()
 
@@ -89,10 +90,20 @@ def test_an_hour_closes_on_the_arrival_clock_and_is_never_revised(spark, tmp_pat
     assert job.state_rows() == 1
 
     job.deliver(reading("so2", at("10:15"), 400, at("11:30")))
-    assert branches(job.run(keep_open=False)) == [(at("10:00"), "moved", 30.0), (at("15:00"), "moved", 0.0)]
+    assert branches(job.run(end_feed=True)) == [(at("10:00"), "moved", 30.0), (at("15:00"), "moved", 0.0)]
     assert (job.state_rows(), job.stored(OUTBOX).count()) == (0, 6)
 
 
+def test_a_timely_reading_that_cannot_be_counted_is_never_dropped_in_silence(spark, tmp_path):
+    job = LiveJob(spark, tmp_path, "stream_hourly_reports", single_stack())
+    job.deliver(reading("so2", at("12:10"), 10)).run()
+    with pytest.raises(FeedOutOfOrder):
+        job.deliver(reading("so2", at("10:10"), 10)).run()
+    assert job.run(end_feed=True).count() == job.run(end_feed=True).count() == 3
+    with pytest.raises(FeedOutOfOrder):
+        job.deliver(reading("so2", at("13:10"), 10)).run()
+
+
 def test_a_late_flow_revises_the_live_report(spark, tmp_path):
     job = LiveJob(spark, tmp_path, "stream_revised_reports", single_stack())
     assert rows(job.deliver(reading("so2", at("10:10"), 10)).run(), "so2_emission") == [(0.0,)]
@@ -123,7 +134,7 @@ def test_streaks_and_open_alerts_survive_restarts(spark, tmp_path):
 
     assert run({0: 50, 2: 50, 3: 50, 4: 60}) == []
     assert run({5: "ERR", 8: 50, 9: 35}) == [(hour(4), None, 60.0)]
-    assert run({10: 50, 11: 50, 12: 70}, keep_open=False) == [(hour(4), hour(9), 60.0), (hour(12), None, 70.0)]
+    assert run({10: 50, 11: 50, 12: 70}, end_feed=True) == [(hour(4), hour(9), 60.0), (hour(12), None, 70.0)]
     assert rows(job.stored(ALERT_LOG), "hour_start", "event") == [
         (hour(4), "raised"),
         (hour(9), "cleared"),
