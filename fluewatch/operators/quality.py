@@ -10,7 +10,7 @@ from fluewatch.functions.clock import HOUR, MICROS, micros_between, period_numbe
 from fluewatch.functions.values import has_value, mean_of
 from fluewatch.operators.catalog import linked
 from fluewatch.operators.hourly import SERIES, measured, metrics_side_by_side
-from fluewatch.operators.readings import has_key, samples, valid_readings
+from fluewatch.operators.readings import has_key, sliced_samples, valid_readings
 from fluewatch.plans.joins import ROWS_PER_TASK, lookup_join, size_limit
 from fluewatch.plans.lineage import checkpoint, written
 from fluewatch.plans.medians import with_median_of_large_groups, with_median_of_small_groups
@@ -70,9 +70,7 @@ def signal_gaps(readings: DataFrame, longer_than_seconds: int = 2 * HOUR) -> Dat
     )
 
 
-def stuck_signals(
-    readings: DataFrame, min_samples: int = 5, min_seconds: int = 3 * HOUR, slice_seconds: int = HOUR
-) -> DataFrame:
+def stuck_signals(readings: DataFrame, min_samples: int = 5, min_seconds: int = 3 * HOUR) -> DataFrame:
     """The runs in which a sensor repeats one value other than 0 for long.
 
     Runs are first found within slices of time. Only those that touch a slice's edge, or are long
@@ -80,28 +78,31 @@ def stuck_signals(
     """
     long_enough = micros_between("run_start", "run_end") >= min_seconds * MICROS
     in_slice = Window.partitionBy("signal_no", "slice").orderBy("ts")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    differs_from_previous = ~F.col("value").eqNullSafe(F.lag("value").over(in_slice))
     pieces = (
-        samples(readings)
-        .withColumn("slice", period_number("ts", slice_seconds))
+        sliced_samples(readings)
         .withColumns(
             {
-                "is_change": F.lag("value").over(in_slice) != F.col("value"),
-                "ends_slice": F.lead("ts").over(in_slice).isNull(),
+                "rank": F.row_number().over(in_slice),
+                "starts_piece": differs_from_previous,
+                "next_value": F.lead("value").over(in_slice),
             }
         )
-        .withColumn("piece", F.count_if("is_change").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("signal_no", "slice", "piece", "value")
-        .agg(
-            F.min("ts").alias("run_start"),
-            F.max("ts").alias("run_end"),
-            F.count("*").alias("n_samples"),
-            F.bool_or("ends_slice").alias("ends_slice"),
+        .withColumns(
+            {
+                "first_rank": F.max(F.when(F.col("starts_piece"), F.col("rank"))).over(so_far),
+                "run_start": F.max(F.when(F.col("starts_piece"), F.col("ts"))).over(so_far),
+                "run_end": F.col("ts"),
+            }
         )
-        .where((F.col("piece") == 0) | F.col("ends_slice") | long_enough)
+        .where(~F.col("value").eqNullSafe(F.col("next_value")))
+        .where((F.col("first_rank") == 1) | F.col("next_value").isNull() | long_enough)
+        .withColumn("n_samples", F.col("rank") - F.col("first_rank") + 1)
     )
     timeline = Window.partitionBy("signal_no").orderBy("run_start")
     return (
-        pieces.withColumn("is_change", (F.col("piece") > 0) | (F.lag("value").over(timeline) != F.col("value")))
+        pieces.withColumn("is_change", (F.col("first_rank") > 1) | (F.lag("value").over(timeline) != F.col("value")))
         .withColumn("run", F.count_if("is_change").over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("signal_no", "run", "value")
         .agg(

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluewatch.functions import row_keys
-from fluewatch.functions.clock import hour_deadline, within
+from fluewatch.functions.clock import HOUR, floor_time, hour_deadline, within
 from fluewatch.functions.labels import first_that_applies
 from fluewatch.functions.values import has_value, reading_value
 from fluewatch.plans.joins import lookup_join
+from fluewatch.plans.ordering import hourly_counts, slice_length
 
 
 def has_key() -> Column:
@@ -148,8 +149,14 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(original, ["signal_no", "ts"], "left").select("signal_no", "ts", "val", action)
 
 
-def samples(readings: DataFrame) -> DataFrame:
-    """One valid `value` per sensor and instant: the last to arrive, and of those the greatest."""
-    latest = F.max(F.struct("stored_at", "value"))["value"]
-    # This aggregate sorts by its keys, which is quickest with the time first: the feed is nearly in that order.
-    return valid_readings(readings).groupBy("ts", "signal_no").agg(latest.alias("value"))
+def sliced_samples(readings: DataFrame) -> DataFrame:
+    """One valid `value` per sensor and instant: the last to arrive, and of those the greatest.
+
+    `slice` is the start of a part of the hour that is short enough for one task to order a sensor's samples.
+    """
+    seconds = slice_length(hourly_counts(readings, "signal_no", "ts"))
+    values = valid_readings(readings).withColumn("slice", floor_time("ts", seconds))
+    if seconds == HOUR:
+        # No sensor is too busy, copies included, so one shuffle can serve both this step and the ordering.
+        values = values.repartition("signal_no", "slice")
+    return values.groupBy("signal_no", "slice", "ts").agg(F.max(F.struct("stored_at", "value"))["value"].alias("value"))

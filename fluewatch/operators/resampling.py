@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fluewatch.functions.clock import (
     HOUR,
     MICROS,
-    floor_time,
     hour_deadline,
     micros_between,
     plus_seconds,
@@ -17,8 +16,10 @@ from fluewatch.functions.emission import DIVISOR
 from fluewatch.functions.values import mean_of
 from fluewatch.operators.catalog import is_flow, is_pollutant, linked
 from fluewatch.operators.hourly import SERIES, measured
-from fluewatch.operators.readings import samples, tag_valid_readings
-from fluewatch.plans.ordering import as_of_join
+from fluewatch.operators.readings import sliced_samples, tag_valid_readings
+from fluewatch.plans.joins import broadcast_if_small
+from fluewatch.plans.lineage import checkpoint
+from fluewatch.plans.ordering import as_of_join, hourly_counts, slice_length
 
 
 def _weighted(value: str, micros: str) -> Column:
@@ -26,18 +27,15 @@ def _weighted(value: str, micros: str) -> Column:
     return F.col(value) * F.col(micros).cast("decimal(10,0)")
 
 
-def time_weighted_mean(readings: DataFrame, slice_seconds: int = HOUR) -> DataFrame:
+def time_weighted_mean(readings: DataFrame) -> DataFrame:
     """Per sensor and hour: the mean of its values, each weighted by how long it stood in that hour.
 
     A value stands until the next sample, for an hour at most. Samples are ordered within slices of an
     hour or a fraction of one; only each slice's last sample has to look beyond its slice.
     """
-    if HOUR % slice_seconds:
-        raise ValueError("slice_seconds must divide an hour")
     in_slice = Window.partitionBy("signal_no", "slice").orderBy("ts")
     slices = (
-        samples(readings)
-        .withColumn("slice", floor_time("ts", slice_seconds))
+        sliced_samples(readings)
         .withColumn("micros", micros_between("ts", F.coalesce(F.lead("ts").over(in_slice), "ts")))
         .groupBy("signal_no", "slice")
         .agg(
@@ -74,15 +72,20 @@ def time_weighted_mean(readings: DataFrame, slice_seconds: int = HOUR) -> DataFr
     )
 
 
-def paired_sample_emissions(
-    readings: DataFrame, sensors: DataFrame, max_age_seconds: int = HOUR, slice_seconds: int = HOUR
-) -> DataFrame:
+def paired_sample_emissions(readings: DataFrame, sensors: DataFrame, max_age_seconds: int = HOUR) -> DataFrame:
     """Per hour and series: the mean emission when each sample is multiplied by the flow of its moment."""
-    concentrations = (
-        tag_valid_readings(readings, linked(sensors).where(is_pollutant()))
-        .groupBy(*SERIES, "ts")
-        .agg(F.count("*").alias("n_samples"), F.sum("value").cast("double").alias("value_sum"))
-    )
+    sensors = checkpoint(linked(sensors))
+    per_sensor = hourly_counts(readings, "signal_no", "ts").join(broadcast_if_small(sensors), "signal_no")
+    slice_seconds = slice_length(per_sensor.groupBy("device_no", "hour").agg(F.sum("count").alias("count")))
+    tagged = tag_valid_readings(readings, sensors.where(is_pollutant()))
+    value = F.col("value").cast("double")
+    if slice_seconds == HOUR:
+        concentrations = tagged.select(*SERIES, "ts", F.lit(1).alias("n_samples"), value.alias("value_sum"))
+    else:
+        # A device may be this busy with copies of one instant, which no slicing would part.
+        concentrations = tagged.groupBy(*SERIES, "ts").agg(
+            F.count("*").alias("n_samples"), F.sum(value).alias("value_sum")
+        )
     flow_sensors = sensors.where(is_flow()).select("signal_no", "device_no").distinct()
     flows = tag_valid_readings(readings, flow_sensors).withColumn("flow", F.col("value").cast("double"))
     paired = as_of_join(concentrations, flows, ["device_no"], "ts", "flow", max_age_seconds, slice_seconds)

@@ -10,6 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import HOUR, MICROS, period_number
+from fluewatch.plans.joins import ROWS_PER_TASK, size_limit
+
+
+def hourly_counts(rows: DataFrame, key: str, time: str) -> DataFrame:
+    return rows.dropna(subset=[key, time]).groupBy(key, period_number(time, HOUR).alias("hour")).count()
+
+
+def slice_length(counts: DataFrame) -> int:
+    """The seconds per slice at which the largest of `hourly_counts` fits a task: an hour, or a whole part of one."""
+    largest = counts.agg(F.max("count")).first()[0] or 1
+    longest = HOUR * size_limit(counts, ROWS_PER_TASK) // largest
+    return max((seconds for seconds in range(1, min(longest, HOUR) + 1) if HOUR % seconds == 0), default=1)
 
 
 def with_preceding(

@@ -24,11 +24,9 @@ def signal_gaps(spark: SparkSession, data_dir: str, *, longer_than_seconds: int
     return quality.signal_gaps(Inputs(spark, data_dir).readings(), longer_than_seconds)
 
 
-def stuck_signals(
-    spark: SparkSession, data_dir: str, *, min_samples: int = 5, min_seconds: int = 3 * HOUR, slice_seconds: int = HOUR
-) -> DataFrame:
+def stuck_signals(spark: SparkSession, data_dir: str, *, min_samples: int = 5, min_hours: int = 3) -> DataFrame:
     """The periods in which a sensor was frozen on one value, a sign of failure or tampering."""
-    return quality.stuck_signals(Inputs(spark, data_dir).readings(), min_samples, min_seconds, slice_seconds)
+    return quality.stuck_signals(Inputs(spark, data_dir).readings(), min_samples, min_hours * HOUR)
 
 
 def reading_spikes(spark: SparkSession, data_dir: str, *, min_readings: int = 12, deviations: int = 10) -> DataFrame:
@@ -48,17 +46,15 @@ def metric_correlation(spark: SparkSession, data_dir: str, *, min_hours: int = 2
     return quality.metric_correlation(Views(spark, data_dir).means, min_hours)
 
 
-def time_weighted_mean(spark: SparkSession, data_dir: str, *, slice_seconds: int = HOUR) -> DataFrame:
+def time_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's hourly mean weighted by how long each value stood, which uneven sampling cannot bias."""
-    return resampling.time_weighted_mean(Inputs(spark, data_dir).readings(), slice_seconds)
+    return resampling.time_weighted_mean(Inputs(spark, data_dir).readings())
 
 
-def paired_sample_emissions(
-    spark: SparkSession, data_dir: str, *, max_age_seconds: int = HOUR, slice_seconds: int = HOUR
-) -> DataFrame:
+def paired_sample_emissions(spark: SparkSession, data_dir: str, *, max_age_seconds: int = HOUR) -> DataFrame:
     """Emissions from each sample and the flow at its moment, as a check on the product of hourly means."""
     views = Views(spark, data_dir)
-    return resampling.paired_sample_emissions(views.readings, views.sensors, max_age_seconds, slice_seconds)
+    return resampling.paired_sample_emissions(views.readings, views.sensors, max_age_seconds)
 
 
 def fill_missing_hours(spark: SparkSession, data_dir: str, *, max_hours: int = 6) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fluewatch.functions.clock import utc_date
+from fluewatch.functions.clock import utc_date, utc_hour
 from fluewatch.plans.concurrency import side_by_side
 from fluewatch.sources.files import Folder
 
@@ -41,6 +41,11 @@ class Partitioning:
     def column(self) -> Column:
         return self.label(self.time_column).alias(self.name)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Label the rows for writing. A large hour is spread over many tasks, and a small one stays in one file."""
+        by_hour_of_row = rows.withColumn("_hour", utc_hour(self.time_column)).hint("rebalance", "_hour")
+        return by_hour_of_row.select(*rows.columns, self.column())
+
 
 def by_hour(time_column: str = "hour_start") -> Partitioning:
     """Partitions labelled with the epoch seconds at which the hour starts."""
@@ -172,12 +177,10 @@ class Store:
 
     def _write_files(self, write: Write) -> dict[str, str]:
         """Write to a folder that did not exist before, and return its partitions' folders by label."""
-        table, partitioning = write.table, write.table.partitioning
+        table, rows = write.table, write.rows.select(*write.table.columns)
         folder = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
-        divided_by = [partitioning.name] if partitioning else []
-        rows = write.rows.select(*table.columns, *([partitioning.column()] if partitioning else []))
-        # Rebalancing spreads a large partition over many tasks and gives a small one a single file.
-        rows = rows.hint("rebalance", *divided_by)
+        divided_by = [table.partitioning.name] if table.partitioning else []
+        rows = table.partitioning.arrange(rows) if table.partitioning else rows.hint("rebalance")
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*divided_by, *table.sorted_by)
         rows.write.partitionBy(*divided_by).parquet(f"{self.root}/{folder}")

@@ -11,13 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fluewatch.cli import all_queries
-from fluewatch.operators import quality, resampling
 from fluewatch.plans import lineage
 from fluewatch.plans.components import connected_components
 from fluewatch.plans.joins import left_join_spreading_nulls, lookup_join
 from fluewatch.plans.medians import with_median_of_large_groups, with_median_of_small_groups
-from fluewatch.plans.ordering import with_preceding
-from fluewatch.queries.views import Views
+from fluewatch.plans.ordering import hourly_counts, slice_length, with_preceding
 from tests.plants import untidy_plant
 from tests.support import AS_IF_HUGE, assert_matches_sql, rows, write_inputs
 
@@ -104,14 +102,19 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, configure):
     assert rows(connected_components(edges)) == sorted(expected)
 
 
-def test_the_length_of_time_slices_changes_no_result(spark, tmp_path):
+@pytest.mark.parametrize("rows_per_task, seconds", [(6000, 3600), (5999, 1800), (100, 60), (1, 1)])
+def test_slices_get_shorter_until_the_busiest_hour_fits_a_task(spark, configure, rows_per_task, seconds):
+    configure({"spark.fluewatch.rowsPerTask": str(rows_per_task)})
+    busy = spark.range(6000).select(F.lit("fast").alias("key"), F.timestamp_millis(F.col("id") * 600).alias("ts"))
+    assert slice_length(hourly_counts(busy, "key", "ts")) == seconds
+
+
+@pytest.mark.parametrize("rows_per_task", ["1", "7"])
+@pytest.mark.parametrize("name", ["time_weighted_mean", "stuck_signals", "paired_sample_emissions"])
+def test_the_length_of_time_slices_changes_no_result(spark, tmp_path, configure, name, rows_per_task):
+    configure({"spark.fluewatch.rowsPerTask": rows_per_task})
     data_dir = write_inputs(tmp_path, **untidy_plant(seed=4))
-    views = Views(spark, data_dir)
-    assert_matches_sql(resampling.time_weighted_mean(views.readings, slice_seconds=300), data_dir, "time_weighted_mean")
-    for seconds in (420, 200_000):
-        assert_matches_sql(quality.stuck_signals(views.readings, slice_seconds=seconds), data_dir, "stuck_signals")
-        paired = resampling.paired_sample_emissions(views.readings, views.sensors, slice_seconds=seconds)
-        assert_matches_sql(paired, data_dir, "paired_sample_emissions")
+    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, name)
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, configure):
@@ -145,7 +148,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         "time_weighted_mean",
     ],
 )
-def test_readings_are_scanned_once_and_reduced_before_they_are_shuffled(spark, sample_root, name):
+def test_a_busy_sensors_readings_are_reduced_before_they_are_shuffled(spark, sample_root, configure, name):
+    configure({"spark.fluewatch.rowsPerTask": "40"})
     lines = final_plan(all_queries()[name](spark, str(sample_root / "sf0.01"))).splitlines()
     scans = [number for number, line in enumerate(lines) if "FileScan" in line and "readings.parquet" in line]
     assert len(scans) == 1

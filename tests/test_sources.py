@@ -11,7 +11,7 @@ from fluewatch.functions.clock import epoch_seconds
 from fluewatch.operators.catalog import counted_sensors
 from fluewatch.sources.inputs import CATALOG_TABLES, Database, Inputs
 from fluewatch.sources.schemas import SchemaMismatch
-from fluewatch.sources.store import Store, Table, by_hour
+from fluewatch.sources.store import Store, Table, by_day, by_hour
 from tests.plants import small_plant
 from tests.support import hour, rows, write_inputs
 
@@ -83,6 +83,14 @@ def test_append_adds_and_overwrite_replaces_everything(store, notes):
     assert (stored_notes(store), stored_notes(store, PLAIN)) == (["a", "a", "b", "c"], [])
 
 
+def test_files_are_sorted_as_the_table_asks(store, notes):
+    ordered = Table("ordered", HOURLY.schema, by_day("hour_start"), sorted_by=("note",))
+    store.commit(ordered.append(notes(*((n % 3, f"{n * 37 % 100:02d}") for n in range(100)))))
+    (folder,) = store.folders(ordered, ["2024-01-01"])
+    files = [pq.read_table(file)["note"].to_pylist() for file in Path(folder).glob("*.parquet")]
+    assert sum(map(len, files)) == 100 and all(file == sorted(file) for file in files)
+
+
 def test_unseen_drops_stored_rows_and_matches_nulls(store, notes):
     store.commit(HOURLY.append(notes((0, None))))
     assert rows(store.unseen(HOURLY, notes((0, None), (0, "a"), (1, "a")))) == [(hour(1), "a")]
