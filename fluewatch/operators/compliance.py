@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import (
+    DEFAULT_CLOCK,
     HOUR,
     ceil_hour,
     is_valid_at,
@@ -14,8 +15,9 @@ from fluewatch.functions.clock import (
 )
 from fluewatch.functions.emission import DIVISOR, exact_sum
 from fluewatch.functions.labels import metric_of_category
+from fluewatch.functions.values import mean_of
 from fluewatch.operators.catalog import Catalog, inlet_sensors, is_pollutant, linked, outlet_sensors
-from fluewatch.operators.hourly import SERIES, device_means, measured, metrics_side_by_side
+from fluewatch.operators.hourly import SERIES, device_means, measured, metrics_side_by_side, value_totals
 from fluewatch.operators.trends import peak_hour
 from fluewatch.settings import DEFAULT_CODES, FLOW, POLLUTANTS, RUNNING_FLOW, CatalogCodes
 
@@ -64,6 +66,25 @@ def exceedance_episodes(emissions: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
+def spike_driven_exceedances(totals: DataFrame, spikes: DataFrame, sensors: DataFrame, limits: DataFrame) -> DataFrame:
+    """The exceedances that would not be any without the readings in `spikes`.
+
+    Totals add up, so the spikes' own totals are subtracted and the other readings are not read again.
+    `mean_without_spikes` is null for an hour that has nothing else.
+    """
+    keys = ["hour_start", *SERIES]
+    counted_spikes = spikes.where(DEFAULT_CLOCK.counts("ts")).withColumn("hour_start", DEFAULT_CLOCK.hour_start("ts"))
+    spike_totals = device_means(counted_spikes.groupBy("signal_no", "hour_start").agg(*value_totals()), sensors)
+    in_spikes = spike_totals.select(*keys, F.col("n_valid").alias("n_spikes"), F.col("value_sum").alias("spike_sum"))
+    remainder = mean_of(F.col("value_sum") - F.col("spike_sum"), F.col("n_valid") - F.col("n_spikes"))
+    return (
+        limit_exceedances(device_means(totals, sensors), limits)
+        .join(in_spikes, keys)
+        .select(*keys, "limit_value", "mean_value", "n_spikes", remainder.alias("mean_without_spikes"))
+        .where(~(F.col("mean_without_spikes") > F.col("limit_value")).eqNullSafe(True))
+    )
+
+
 def follow_alerts(states: DataFrame, means: DataFrame, limits: DataFrame, hours_to_raise: int = 3) -> DataFrame:
     """Continue each series' alert state through new hourly means. Reads `means` twice.
 

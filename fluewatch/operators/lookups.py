@@ -5,7 +5,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, is_valid_at, period_number
+from fluewatch.functions.clock import (
+    DEFAULT_CLOCK,
+    HOUR,
+    ReportClock,
+    is_valid_at,
+    period_number,
+    seconds_between,
+    utc_date,
+)
 from fluewatch.functions.emission import exact_sum
 from fluewatch.functions.labels import first_that_applies
 from fluewatch.operators.catalog import Catalog, is_pollutant, outlet_signals
@@ -67,24 +75,43 @@ def with_current_run(requests: DataFrame, runs: DataFrame) -> DataFrame:
     return current.select(*requests.columns, "run_id", F.col("valid_from").alias("fired_at"))
 
 
-def answer_lookups(
-    requests: DataFrame, runs: DataFrame, run_reports: DataFrame, clock: ReportClock = DEFAULT_CLOCK
-) -> DataFrame:
-    """Each request's status, and the size and totals of its answer from the run that was current."""
+def with_outcome(requests: DataFrame, runs: DataFrame, clock: ReportClock = DEFAULT_CLOCK) -> DataFrame:
+    """Each distinct request with its `report` and `status`, and if that is ok the `run_id` and `hour_start` served."""
     asked = with_current_run(requests.distinct(), runs).withColumn("report", requested_report())
     refusals = {
         "bad_request": F.col("report").isNull() | F.col("customer_id").isNull() | (F.col("customer_id") < 0),
         "not_ready": F.col("run_id").isNull(),
     }
-    ok = F.col("status") == "ok"
-    judged = asked.withColumn("status", first_that_applies(refusals, otherwise="ok")).withColumns(
-        {"run_id": F.when(ok, F.col("run_id")), "hour_start": F.when(ok, clock.previous_hour("fired_at"))}
-    )
+    served = {"run_id": F.col("run_id"), "hour_start": clock.previous_hour("fired_at")}
+    with_status = asked.withColumn("status", first_that_applies(refusals, otherwise="ok"))
+    return with_status.withColumns({name: F.when(_is_ok(), value) for name, value in served.items()})
+
+
+def _is_ok() -> Column:
+    return F.col("status") == "ok"
+
+
+def answer_lookups(outcomes: DataFrame, run_reports: DataFrame) -> DataFrame:
+    """The size and totals of each request's answer, from the reports of the run that served it."""
     keys = ["run_id", "report", "customer_id"]
     answers = run_reports.groupBy(*keys).agg(
         F.count("*").alias("n_records"), *(exact_sum(name).alias(name) for name in EMISSION_COLUMNS)
     )
-    n_records = F.when(ok, F.coalesce("n_records", F.lit(0))).alias("n_records")
-    return lookup_join(judged, answers, keys, "left").select(
+    n_records = F.when(_is_ok(), F.coalesce("n_records", F.lit(0))).alias("n_records")
+    return lookup_join(outcomes, answers, keys, "left").select(
         "request_id", "status", "run_id", "hour_start", n_records, *EMISSION_COLUMNS
     )
+
+
+def lookup_freshness(outcomes: DataFrame, clock: ReportClock = DEFAULT_CLOCK) -> DataFrame:
+    """Per UTC day and customer: how many answers were not of the hour that had last ended, and how far behind."""
+    hours_behind = (seconds_between("hour_start", clock.previous_hour("requested_at")) / HOUR).cast("long")
+    return (
+        outcomes.where(_is_ok())
+        .groupBy(utc_date("requested_at").alias("day"), "customer_id")
+        .agg(
+            F.count("*").alias("n_answered"),
+            F.count_if(hours_behind > 0).alias("n_stale"),
+            F.max(hours_behind).alias("max_hours_behind"),
+        )
+    )

@@ -13,7 +13,7 @@ from fluewatch.functions.clock import (
     utc_date,
     utc_hour_of_day,
 )
-from fluewatch.functions.emission import exact, exact_sum
+from fluewatch.functions.emission import emission_rate, exact, exact_sum
 from fluewatch.functions.values import mean_of
 from fluewatch.operators.catalog import linked
 from fluewatch.operators.hourly import SERIES, measured
@@ -46,6 +46,27 @@ def daily_emission_totals(emissions: DataFrame, time_zone: str) -> DataFrame:
     return to_date.withColumn("day_total", F.col("day_total").cast("double"))
 
 
+def substituted_totals(emissions: DataFrame, flow_estimates: DataFrame) -> DataFrame:
+    """Each factory's emissions per UTC day and pollutant, as reported and with missing flows estimated.
+
+    `flow_estimates` holds an `estimate` per hour and device. `n_uncovered` counts the device-hours
+    that have a concentration but neither a flow nor an estimate, and so still stand at 0.
+    """
+    lacks_flow = F.col("mean_value").isNotNull() & F.col("flow").isNull()
+    substitute = F.when(lacks_flow, emission_rate(F.col("mean_value"), F.col("estimate")))
+    keys = ["hour_start", "device_no"]
+    return (
+        emissions.join(flow_estimates.select(*keys, "estimate"), keys, "left")
+        .groupBy(utc_date("hour_start").alias("day"), "customer_id", "metric")
+        .agg(
+            exact_sum("emission").alias("reported_total"),
+            exact_sum(F.coalesce(substitute, "emission")).alias("substituted_total"),
+            F.count(substitute).alias("n_substituted"),
+            F.count_if(lacks_flow & F.col("estimate").isNull()).alias("n_uncovered"),
+        )
+    )
+
+
 def top_emitters(emissions: DataFrame, devices: DataFrame, places: int = 5) -> DataFrame:
     """The devices that emitted most per UTC day, factory and pollutant, with their share of its total.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fluewatch.operators import compliance, sketches, trends
-from fluewatch.operators.catalog import pollutant_sensors
+from fluewatch.operators.catalog import linked, pollutant_sensors
+from fluewatch.operators.quality import reading_spikes
 from fluewatch.operators.reports import in_branches
 from fluewatch.queries.views import Views
 from fluewatch.settings import RUNNING_FLOW
@@ -65,6 +66,13 @@ def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.exceedance_episodes(views.emissions, views.limits)
 
 
+def spike_driven_exceedances(spark: SparkSession, data_dir: str, *, deviations: int = 10) -> DataFrame:
+    """The hours that are above the limit only because of single spikes, and so point at the sensor."""
+    views = Views(spark, data_dir)
+    spikes, sensors = reading_spikes(views.readings, deviations=deviations), linked(pollutant_sensors(views.catalog))
+    return compliance.spike_driven_exceedances(views.totals, spikes, sensors, views.limits)
+
+
 def removal_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each pollutant the gas cleaning removes, from the inlet sensors that reports leave out."""
     views = Views(spark, data_dir)

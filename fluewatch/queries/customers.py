@@ -7,6 +7,7 @@ from fluewatch.operators import lookups
 from fluewatch.operators.reports import one_report
 from fluewatch.operators.schedule import run_reports
 from fluewatch.queries.views import Views, open_store
+from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.store import Store
 
 
@@ -70,4 +71,10 @@ def answer_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     views = Views(spark, data_dir)
     runs = views.inputs.job_runs()
     published = run_reports(views.readings, runs, views.catalog)
-    return lookups.answer_lookups(views.inputs.lookup_requests(), runs, published)
+    return lookups.answer_lookups(lookups.with_outcome(views.inputs.lookup_requests(), runs), published)
+
+
+def lookup_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each customer was served an outdated hour, because a run was late or never fired."""
+    inputs = Inputs(spark, data_dir)
+    return lookups.lookup_freshness(lookups.with_outcome(inputs.lookup_requests(), inputs.job_runs()))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluewatch.models import forecasts, links, profiles, regression, sensors, series
+from fluewatch.operators.hourly import device_emissions
+from fluewatch.operators.trends import substituted_totals
 from fluewatch.plans.lineage import checkpoint
 from fluewatch.queries.views import Views, open_store
 from fluewatch.sources.inputs import Inputs
@@ -67,6 +69,15 @@ def estimate_missing_flow(
     )
 
 
+def substituted_emissions(
+    spark: SparkSession, data_dir: str, *, cutoff: datetime = _CUTOFF, train: bool = True, output_dir: str | None = None
+) -> DataFrame:
+    """Each factory's daily emissions as reported, and as they come out when missing flows are estimated."""
+    means = checkpoint(Views(spark, data_dir).means)
+    estimates = _scored(forecasts.flow_examples(means, cutoff), "estimate", forecasts.FLOW_FEATURES, train, output_dir)
+    return substituted_totals(device_emissions(means), estimates.where(F.col("actual").isNull()))
+
+
 def classify_signal_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each sensor seems to measure, going by its readings alone, so uncategorised ones can be placed."""
     inputs = Inputs(spark, data_dir)
