@@ -1,9 +1,11 @@
-"""What customers are served: always the newest reported hour, and never an older one."""
+"""Getting stored reports to their readers: the newest hour to customers, and every hour to a broker."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluewatch.jobs.reports import REPORT_TABLES, in_hours, publish_reports, read_reports
+from fluewatch.jobs.reports import OUTBOX, REPORT_TABLES, in_hours, publish_reports, read_reports
 from fluewatch.operators.catalog import Catalog
 from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.lookups import newest_reported_hour
@@ -17,6 +19,8 @@ DOCUMENTS = Table(
     sorted_by=("customer_id",),
 )
 
+_DELIVERED = "delivered_folders"
+
 
 def publish_newest_hour(store: Store, readings: DataFrame, catalog: Catalog) -> None:
     """Find the last hour that has report rows, and publish it."""
@@ -44,3 +48,19 @@ def refresh_documents(store: Store, customers: DataFrame) -> None:
     """Replace the serving table, as a whole, with these customers' documents for the newest stored hour."""
     hour_start = F.timestamp_seconds(F.lit(max(_newest_stored_hour(store), default=None)).cast("long"))
     store.commit(DOCUMENTS.overwrite(customer_documents(latest_reports(store), customers, hour_start)))
+
+
+def deliver_outbox(store: Store, receipts: Store, sink: str, options: Mapping[str, str]) -> list[int]:
+    """Append the hours that are new or were published again to a Spark sink such as kafka, and return their epochs.
+
+    What was sent is noted in `receipts`, so this can run beside the job that writes to `store`. After a
+    stop an hour may be sent twice; a message's topic and key say which earlier one it replaces.
+    """
+    delivered = receipts.progress.get(_DELIVERED, {})
+    current = {hour: store.folders(OUTBOX, [hour]) for hour in store.partitions(OUTBOX)}
+    due = [hour for hour, folders in current.items() if delivered.get(hour) != folders]
+    if due:
+        messages = store.read(OUTBOX, due).select("topic", "key", "value")
+        messages.write.format(sink).options(**options).mode("append").save()
+        receipts.commit(progress={_DELIVERED: current})
+    return [int(hour) for hour in due]

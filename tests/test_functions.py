@@ -16,6 +16,7 @@ from fluewatch.functions.emission import emission_rate, exact_sum
 from fluewatch.functions.values import has_value, reading_value
 from tests.support import at, rows
 
+# Spellings made up for the test, the damaged ones included.
 NUMBERS = {
     "12.5": "12.5",
     " +12.50 ": "12.5",

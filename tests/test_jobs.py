@@ -11,7 +11,7 @@ from fluewatch.functions.clock import epoch_seconds
 from fluewatch.jobs import catalog as catalog_jobs
 from fluewatch.jobs import readings as reading_jobs
 from fluewatch.jobs import reports as report_jobs
-from fluewatch.jobs import retention
+from fluewatch.jobs import retention, serving
 from fluewatch.operators.devices import current_devices
 from fluewatch.operators.messages import MessageFormat
 from fluewatch.operators.readings import decode_cells, exported_readings, merge_actions
@@ -88,6 +88,20 @@ def test_hourly_run_from_ingested_readings_with_a_paged_outbox(spark, inputs, ou
     assert files and all("2024-02-26" in file for file in files)
 
 
+def test_each_publication_of_an_hour_is_delivered_once(spark, tmp_path, output_dir, reopen):
+    data_dir, sent_dir = write_inputs(tmp_path / "in", **small_plant()), str(tmp_path / "sent")
+
+    def deliver():
+        return serving.deliver_outbox(reopen(), Store(spark, str(tmp_path / "receipts")), "json", {"path": sent_dir})
+
+    reports.backfill_reports(spark, data_dir, output_dir=output_dir)
+    assert (len(deliver()), deliver()) == (3, [])
+    columns = "topic", "key", "value"
+    assert rows(spark.read.json(sent_dir), *columns) == rows(reopen().read(report_jobs.OUTBOX), *columns)
+    reports.hourly_emission_run(spark, data_dir, as_of=at("11:00"), output_dir=output_dir)
+    assert deliver() == [epoch_seconds(at("10:00"))]
+
+
 def test_backfill_resumes_after_a_stop_and_skips_finished_hours(inputs, reopen, stop_at_commit):
     arguments = exported_readings(inputs.raw_cells()), inputs.catalog()
     start = datetime(2024, 2, 27, 2, tzinfo=timezone.utc)
