@@ -46,9 +46,13 @@ def written(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share `rows` between the actions of a block. Lost blocks are recomputed from their lineage."""
+    """Share `rows` between the actions of a block. Lost blocks are recomputed from their lineage.
+
+    They are computed at once, or actions that start side by side would each compute them.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -58,7 +58,7 @@ def raise_limit_alerts(feed: Feed, store: Store, grace_seconds: int = 0, hours_t
 
     def follow(totals: DataFrame, progress: Mapping[str, int]) -> None:
         with cached(totals):
-            if not totals.count():
+            if totals.isEmpty():
                 return
             catalog = feed.inputs.catalog()
             means = device_means(totals, linked(pollutant_sensors(catalog)))

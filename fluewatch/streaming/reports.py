@@ -45,7 +45,7 @@ def publish_closed_hours(
 
     def publish(totals: DataFrame, progress: Mapping[str, int]) -> None:
         with cached(totals):
-            if totals.count():
+            if not totals.isEmpty():
                 reports = all_reports(totals, feed.inputs.catalog())
                 publish_reports(store, reports, messages=messages, progress=progress)
 
