@@ -41,7 +41,7 @@ def lookup_join(
     lookup = checkpoint(lookup)
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, list(keys), how, facts if history is None else history)
+    return salted_join(facts, lookup, keys, how, history)
 
 
 def left_join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
@@ -55,18 +55,20 @@ def left_join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str, sprea
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Measures about what a table of flat columns takes up in a hash table."""
-    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_bytes = sum(text, F.lit(32 + 16 * len(rows.columns)).cast("long"))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= size_limit(rows, BROADCAST_BYTES)
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, history: DataFrame) -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", history: DataFrame | None = None
+) -> DataFrame:
     """Deal a large key's facts out over several salts, and repeat its lookup rows once per salt.
 
     Keys are counted by their hash, which gives the broadcast list a fixed size and lets null keys be
     spread too. Keys that are not on the list join in the ordinary way, so the result is always whole.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash, history = F.xxhash64(*keys), facts if history is None else history
     large_keys = checkpoint(
         history.groupBy(key_hash.alias("_key_hash"))
         .agg(F.ceil(F.count("*") / size_limit(facts, ROWS_PER_TASK)).alias("_salts"))
