@@ -16,6 +16,17 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme and authority, for readers that do not know the session's defaults."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
+    def claim(self) -> None:
+        """Create the folder for a new output. One that already holds anything is refused."""
+        if self.children(""):
+            raise FileExistsError(f"{self.path} is not empty")
+        self.make_folder("")
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -36,11 +47,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft, target = self._at(f"_draft-{uuid.uuid4().hex}"), self._at(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._fs.mkdirs(target.getParent())
