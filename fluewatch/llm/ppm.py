@@ -75,10 +75,10 @@ class ContextTree:
         for depth, level in reversed(list(enumerate(self._levels))):
             here = np.flatnonzero(is_open)
             context, is_known = _find(level.contexts, grams[here] >> 8 & _last_bytes(depth))
-            offers_more = is_known & (level.kinds[context] > excluded_kinds[here])
-            here, context = here[offers_more], context[offers_more]
+            here, context = here[is_known], context[is_known]
             gram, is_seen = _find(level.grams, grams[here] & _last_bytes(depth + 1))
-            escapes = level.kinds[context] - excluded_kinds[here]
+            # Where all of a context's bytes are excluded, the escape is all that is left and costs nothing.
+            escapes = np.maximum(level.kinds[context] - excluded_kinds[here], 1)
             total = level.totals[context] - excluded[here] + escapes
             bits[here] -= np.log2(np.where(is_seen, level.counts[gram], escapes) / total)
             is_open[here], excluded[here], excluded_kinds[here] = ~is_seen, level.shadow[context], level.kinds[context]
