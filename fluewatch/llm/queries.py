@@ -98,7 +98,7 @@ def page_archives(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write the pages as WARC files, and list each page as it is read back from them."""
     folder = output_dir or new_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), folder)
-    return archived_pages(read_archives(spark, folder)).drop("html")
+    return archived_pages(read_archives(spark, folder)).drop("url", "html")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

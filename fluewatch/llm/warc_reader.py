@@ -49,7 +49,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 8 << 20)
     """
     ship_code(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    files = files.select("path", "length").where("length > 0")
+    files = files.select(F.col("_metadata.file_path").alias("path"), "length").where("length > 0")
     n_splits = F.ceil(F.col("length") / split_bytes)
     total, most = (n or 0 for n in files.agg(F.sum(n_splits), F.max(n_splits)).first())
     n_tasks = max(-(-total // _SPLITS_PER_TASK), min(total, spark.sparkContext.defaultParallelism), 1)
