@@ -5,7 +5,7 @@ its new content is empty. So every write goes to a new folder, and a small commi
 the folders that make up each table. A job that stops before the commit has changed nothing.
 
     <root>/<table>/<write id>/<partition>=<value>/*.parquet
-    <root>/_commits/<version>.json
+    <root>/_commits/v000/v000/v000/v001.json   (the version, three digits to a level)
 
 A store takes one writer at a time, and any number of readers.
 """
@@ -16,9 +16,10 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import partial
+from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,10 @@ from fluewatch.sources.files import Folder
 
 _COMMITS = "_commits"
 _WHOLE_TABLE = ""
+_FOLDERS_PER_MERGE = 16
+
+# The label that Spark gives the partition of rows without a time.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -83,24 +88,56 @@ class Table:
         return sorted(label for (label,) in labels.select(F.col(self.partitioning.name).cast("string")).collect())
 
     def append(self, rows: DataFrame) -> "Write":
-        return Write(self, rows, keeps=lambda label, written: True)
+        return self.substitute(rows, folders=())
 
     def overwrite(self, rows: DataFrame) -> "Write":
-        return Write(self, rows, keeps=lambda label, written: False)
+        return Write(self, rows, keeps=lambda label, folder, written: False)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> "Write":
         """Replace the partitions that `rows` fall in, and `partitions` even if no row falls in them."""
         cleared = {str(label) for label in partitions}
-        return Write(self, rows, keeps=lambda label, written: label not in written and label not in cleared)
+        return Write(self, rows, keeps=lambda label, folder, written: label not in written and label not in cleared)
+
+    def substitute(self, rows: DataFrame, folders: Iterable[str]) -> "Write":
+        """Put `rows` in the place of some of `Store.folders`."""
+        replaced = set(folders)
+        return Write(self, rows, keeps=lambda label, folder, written: folder not in replaced)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows, divided_by = rows.select(*self.columns), [self.partitioning.name] if self.partitioning else []
+        rows = self.partitioning.arrange(rows) if self.partitioning else rows.hint("rebalance")
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*divided_by, *self.sorted_by)
+        return rows.write.partitionBy(*divided_by)
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for a table. `keeps` says whether a stored partition stays, given the ones just written."""
+    """Rows for a table. `keeps` says whether a partition's stored folder stays, given the partitions just written."""
 
     table: Table
     rows: DataFrame
-    keeps: Callable[[str, Mapping[str, str]], bool]
+    keeps: Callable[[str, str, Mapping[str, str]], bool]
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A write whose files exist, by partition label, but which no reader sees yet."""
+
+    write: Write
+    folders: Mapping[str, str]
+
+
+def _commit_file(version: int) -> str:
+    return "/v".join([_COMMITS, *f"{version:015,d}".split(",")]) + ".json"
+
+
+def _newest_commit(root: Folder, name: str = _COMMITS) -> str | None:
+    """Follows the last entry of each level, so a long history is never listed."""
+    if name.endswith(".json"):
+        return name
+    found = (_newest_commit(root, f"{name}/{child}") for child in reversed(root.children(name)))
+    return next(filter(None, found), None)
 
 
 class Store:
@@ -114,8 +151,9 @@ class Store:
         self.spark = spark
         self._root = Folder(spark, root)
         self._own_folders: set[str] = set()
-        commits = self._root.children(_COMMITS)
-        state = json.loads(self._root.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {}
+        self._own_tables: set[Table] = set()
+        newest = _newest_commit(self._root)
+        state = json.loads(self._root.read_text(newest)) if newest else {}
         self.version: int = state.get("version", 0)
         self.progress: dict[str, Any] = state.get("progress", {})
         self._tables: dict[str, dict[str, list[str]]] = state.get("tables", {})
@@ -139,7 +177,12 @@ class Store:
 
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """The table, or only some of its partitions. A table never written is empty."""
-        folders = self.folders(table, partitions)
+        return self._read_folders(table, self.folders(table, partitions))
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self._read_folders(staged.write.table, [f"{self.root}/{name}" for name in staged.folders.values()])
+
+    def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(table.schema))
             return self.spark.range(0).select(*nulls).where(F.lit(False))
@@ -158,35 +201,49 @@ class Store:
         seen = (stored if keys else stored.distinct()).select(key.alias("_seen"))
         return rows.join(seen, key == F.col("_seen"), "left_anti")
 
-    def commit(self, *writes: Write, progress: Mapping[str, Any] | None = None) -> None:
+    def commit(self, *writes: Write | Staged, progress: Mapping[str, Any] | None = None) -> None:
         """Write the rows, then make all of them visible at once, together with the progress notes.
 
         Raises FileExistsError if another writer has committed since this store was opened.
         """
         tables = dict(self._tables)
-        results = side_by_side(self.spark, [partial(self._write_files, write) for write in writes])
-        for write, written in zip(writes, results):
-            stored = tables.get(write.table.name, {})
-            kept = {label: folders for label, folders in stored.items() if write.keeps(label, written)}
-            added = {label: [*kept.get(label, []), folder] for label, folder in written.items()}
-            tables[write.table.name] = kept | added
+        staged = side_by_side(self.spark, [partial(self.stage, write) for write in writes if isinstance(write, Write)])
+        for each in staged + [write for write in writes if isinstance(write, Staged)]:
+            name, keeps = each.write.table.name, each.write.keeps
+            kept = {
+                label: [folder for folder in folders if keeps(label, f"{self.root}/{folder}", each.folders)]
+                for label, folders in tables.get(name, {}).items()
+            }
+            added = {label: [*kept.get(label, []), folder] for label, folder in each.folders.items()}
+            tables[name] = {label: folders for label, folders in (kept | added).items() if folders}
         version, notes = self.version + 1, {**self.progress, **(progress or {})}
         state = {"version": version, "progress": notes, "tables": tables}
-        self._root.create_text(f"{_COMMITS}/{version:012d}.json", json.dumps(state))
+        self._root.create_text(_commit_file(version), json.dumps(state))
         self.version, self.progress, self._tables = version, notes, tables
 
-    def _write_files(self, write: Write) -> dict[str, str]:
-        """Write to a folder that did not exist before, and return its partitions' folders by label."""
-        table, rows = write.table, write.rows.select(*write.table.columns)
-        folder = f"{table.name}/{self.version + 1:012d}-{uuid.uuid4().hex}"
-        divided_by = [table.partitioning.name] if table.partitioning else []
-        rows = table.partitioning.arrange(rows) if table.partitioning else rows.hint("rebalance")
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(*divided_by, *table.sorted_by)
-        rows.write.partitionBy(*divided_by).parquet(f"{self.root}/{folder}")
-        written = self._partition_folders(table, folder)
+    def stage(self, write: Write, writer: DataFrameWriter | None = None, merges: int = 0) -> Staged:
+        """Write to a folder that did not exist before. A `writer` of the rows may lay out the files its own way."""
+        folder = f"{write.table.name}/{self.version + 1:012d}-m{merges}-{uuid.uuid4().hex}"
+        (writer or write.table.writer(write.rows)).parquet(f"{self.root}/{folder}")
+        written = self._partition_folders(write.table, folder)
         self._own_folders.update(written.values())
-        return written
+        self._own_tables.add(write.table)
+        return Staged(write, written)
+
+    def merge_appends(self) -> None:
+        """Merge the folders that frequent appends have piled up, which keeps the commit file small.
+
+        Only folders that have been merged equally often go together, so a row is rewritten rarely.
+        """
+        for table in list(self._own_tables):
+            for merges in count():
+                mark = f"-m{merges}-"
+                piles = ([name for name in names if mark in name] for names in self._tables[table.name].values())
+                folders = [f"{self.root}/{name}" for pile in piles if len(pile) >= _FOLDERS_PER_MERGE for name in pile]
+                if not folders:
+                    break
+                merged = table.substitute(self._read_folders(table, folders), folders)
+                self.commit(self.stage(merged, merges=merges + 1))
 
     def _partition_folders(self, table: Table, folder: str) -> dict[str, str]:
         if table.partitioning is None:
@@ -208,6 +265,7 @@ class Store:
 
     def discard_own_superseded(self, table: Table) -> None:
         """Delete the superseded folders that this object wrote itself. Other runs' files stay."""
-        for folder in self._own_folders.intersection(self.superseded(table)):
+        own = {folder for folder in self._own_folders if folder.startswith(f"{table.name}/")}
+        for folder in own.difference(*self._tables.get(table.name, {}).values()):
             self._root.remove(folder)
             self._own_folders.remove(folder)
