@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import HOUR, MICROS, period_number
 from fluewatch.plans.joins import ROWS_PER_TASK, size_limit
+from fluewatch.plans.lineage import checkpoint
 
 
 def hourly_counts(rows: DataFrame, key: str, time: str) -> DataFrame:
@@ -50,6 +51,19 @@ def with_preceding(
     )
 
 
+def with_running_total(rows: DataFrame, name: str, amount: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add as `name` the sum of `amount` up to and including each row, among the rows of its non-null `keys`.
+
+    The slices here are sampled ranges of the order, which must have no ties, so any order will do.
+    """
+    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_total")
+    totals = sliced.groupBy(*keys, "_slice").agg(F.sum(amount).alias("_total"))
+    in_slice = F.sum(amount).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    joined = sliced.join(totals.withColumn("_before", before), [*keys, "_slice"])
+    return joined.select(*rows.columns, (F.col("_before") + in_slice).alias(name))
+
+
 def as_of_join(
     left: DataFrame,
     right: DataFrame,
