@@ -3,9 +3,10 @@
 Plants name a sensor after its production unit, as they do the device, and all sensors of a unit rise
 and fall with its load. So a device is likely if the two names begin alike and the readings correlate.
 
-Sensors meet only devices of their own customer, in blocks: one per name stem, and one for all. A
-large block is split further by SimHash (Charikar, 2002) of the hourly series, with more bits the
-larger it is, so the work grows with the sensors and not with sensors times devices.
+Sensors meet only devices of their own customer, in blocks: one per name stem, and one for all. In a block
+of any size a sensor gets the same bounded number of candidates. By name, which needs no readings, they are
+the first two devices of its stem. By readings they are its nearest devices in the order of a SimHash of the
+hourly series (Charikar, 2002), under each of several hashes.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,18 +14,19 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.values import mean_of
 from fluewatch.operators.catalog import Catalog, distinct_links, metric_signals, registered_devices
-from fluewatch.plans.joins import broadcast_if_small
+from fluewatch.plans.joins import lookup_join
 from fluewatch.plans.lineage import checkpoint, written
+from fluewatch.plans.ordering import with_running_total
 
 _BLOCK = ["customer_id", "stem"]
 _SENSOR = ["signal_no", "customer_id", "metric"]
 # Shorter common beginnings, such as a bare unit number, say nothing.
 _MIN_STEM = 3
 _HASH_TABLES = 8
-_HASH_BITS = 24
+_HASH_BITS = 32
 
 
-def suggest_links(totals: DataFrame, catalog: Catalog, min_hours: int = 12, devices_per_bucket: int = 32) -> DataFrame:
+def suggest_links(totals: DataFrame, catalog: Catalog, min_hours: int = 12, neighbours: int = 8) -> DataFrame:
     """For each unlinked metric sensor: the likeliest device, or null if nothing speaks for any.
 
     Half of `score` is for a shared `name_stem` and half for the `correlation` over at least `min_hours`.
@@ -43,14 +45,13 @@ def suggest_links(totals: DataFrame, catalog: Catalog, min_hours: int = 12, devi
         ranks.join(links, "signal_no").groupBy("device_no", "hour_start").agg(F.avg("rank").cast("long").alias("rank"))
     )
 
-    bits = F.least(F.greatest(F.ceil(F.log2(F.count("*") / devices_per_bucket)), F.lit(0)), F.lit(_HASH_BITS))
-    blocks = broadcast_if_small(homes.groupBy(*_BLOCK).agg(bits.cast("int").alias("bits")))
-    candidates = checkpoint(
-        _in_buckets(seekers, blocks, sensor_series, "signal_no")
-        .join(_in_buckets(homes, blocks, device_series, "device_no"), [*_BLOCK, "hash_table", "bucket"])
-        .groupBy(*_SENSOR, "device_no")
-        .agg(F.nullif(F.max("stem"), F.lit("")).alias("name_stem"))
+    by_readings = _nearest_devices(
+        _signed(seekers, sensor_series, "signal_no"), _signed(homes, device_series, "device_no"), neighbours
     )
+    pairs = _first_of_stem(seekers, homes).select(*_SENSOR, "device_no").union(by_readings).distinct()
+    shared_stems = pairs.join(seekers, _SENSOR).join(homes, [*_BLOCK, "device_no"])
+    name_stem = F.nullif(F.max("stem"), F.lit("")).alias("name_stem")
+    candidates = checkpoint(shared_stems.groupBy(*_SENSOR, "device_no").agg(name_stem))
     correlation = F.try_divide(F.covar_pop("own", "rank"), F.stddev_pop("own") * F.stddev_pop("rank"))
     correlations = (
         candidates.select("signal_no", "device_no")
@@ -92,28 +93,41 @@ def _hourly_ranks(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("n_valid") > 0).select("signal_no", "hour_start", rank.cast("long").alias("rank"))
 
 
-def _in_buckets(members: DataFrame, blocks: DataFrame, series: DataFrame, key: str) -> DataFrame:
-    """Each block member once per hash table, with its `bucket` there. A small block is one bucket."""
-    placed = members.join(blocks, _BLOCK)
-    in_large_blocks = placed.where(F.col("bits") > 0)
+def _first_of_stem(seekers: DataFrame, homes: DataFrame) -> DataFrame:
+    """A name cannot tell a stem's devices apart, so the first stands for them, and the second shows the tie."""
+    place = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("device_no"))
+    return lookup_join(seekers, homes.where("stem != ''").withColumn("place", place).where("place <= 2"), _BLOCK)
+
+
+def _nearest_devices(sensors: DataFrame, devices: DataFrame, neighbours: int) -> DataFrame:
+    """Each sensor with so many devices on either side of it, in the order of their signatures."""
+    line, order = [*_BLOCK, "hash_table"], ["signature", "device_no", "signal_no", "metric"]
+    is_device = F.col("device_no").isNotNull()
+    both = written(sensors.unionByName(devices, allowMissingColumns=True))
+    placed = written(with_running_total(both, "place", is_device.cast("int"), line, order))
+    around = F.explode(F.sequence(F.col("place") - neighbours + 1, F.col("place") + neighbours))
+    seeking = placed.where(~is_device).drop("device_no").withColumn("place", around)
+    found = lookup_join(seeking, placed.where(is_device).select(*line, "place", "device_no"), [*line, "place"])
+    return found.select(*_SENSOR, "device_no")
+
+
+def _signed(members: DataFrame, series: DataFrame, key: str) -> DataFrame:
+    """The block members whose readings vary, once per hash table, with their `signature` there."""
     tables = F.explode(F.sequence(F.lit(1), F.lit(_HASH_TABLES))).alias("hash_table")
 
     def side_of_plane(bit: int) -> Column:
         projection = F.sum((2 * F.getbit("signs", F.lit(bit)) - 1) * F.col("rank"))
         return (projection > 0).cast("int").cast("string")
 
-    # Constant series rank 0 throughout. They correlate with nothing, and would all share one bucket.
+    # Constant series rank 0 throughout. They correlate with nothing.
     signatures = (
         series.where(F.col("rank") != 0)
-        .join(in_large_blocks, key, "left_semi")
         .select("*", tables)
         .withColumn("signs", F.xxhash64("hash_table", "hour_start"))
         .groupBy(key, "hash_table")
         .agg(F.concat(*map(side_of_plane, range(_HASH_BITS))).alias("signature"))
     )
-    split = in_large_blocks.join(signatures, key).withColumn("bucket", F.left(F.col("signature"), F.col("bits")))
-    whole = placed.where(F.col("bits") == 0).withColumns({"hash_table": F.lit(0), "bucket": F.lit("")})
-    return whole.unionByName(split.drop("signature")).drop("bits")
+    return members.join(signatures, key)
 
 
 def _best_per_sensor(candidates: DataFrame) -> DataFrame:
