@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import seconds_between, utc_date, utc_hour
+from fluewatch.functions.clock import HOUR, floor_time, seconds_between, utc_date, utc_hour
 from fluewatch.operators.catalog import linked
-from fluewatch.operators.readings import is_late, is_valid, tag_valid_readings
+from fluewatch.operators.readings import is_late, is_valid, tag_valid_readings, with_value
+from fluewatch.plans.joins import lookup_join
+from fluewatch.plans.lineage import written
+from fluewatch.plans.ordering import slice_length
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # 2**14 registers give distinct counts a standard error of 0.8% in at most 16 kB.
@@ -72,31 +75,50 @@ def busiest_signals(readings: DataFrame, min_percent: int = 2) -> DataFrame:
 def audit_sample(readings: DataFrame, sensors: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
     """A uniform sample without replacement of each device's readings per metric and UTC day.
 
-    Every row draws a lot from a hash of its content, and the lowest lots win, so order and
-    partitioning play no part. Identical rows need different lots: of their independent exponential
-    lots only the lowest `size` can win, and those are drawn directly, each as the one before plus
-    an exponential step divided by the number of copies left.
+    The readings are first only counted, per sensor and slice of time. Each draw is a place in its group's
+    order by sensor, time and value, so every copy of a row has the chance of any other row, and the layout
+    of the input plays no part. Only the slices that hold a drawn place are then shuffled and put in order.
     """
-    group = ["device_no", "metric", "day"]
-    reading = ["signal_no", "ts", "value"]
-    distinct_rows = (
-        tag_valid_readings(readings, linked(sensors).drop("customer_id"))
-        .withColumn("day", utc_date("ts"))
-        .groupBy(*group, *reading)
-        .agg(F.count("*").alias("copies"))
+    group, cell = ["device_no", "metric", "day"], ["signal_no", "slice"]
+    placed = linked(sensors).groupBy("signal_no", "device_no", "metric").agg(F.count("*").alias("weight"))
+    valid = readings.where(is_valid()).withColumn("slice", utc_hour("ts"))
+    counts = written(valid.groupBy(*cell).count())
+    if (seconds := slice_length(counts)) < HOUR:
+        valid = valid.withColumn("slice", floor_time("ts", seconds))
+        counts = valid.groupBy(*cell).count()
+
+    # A sensor with several customers brings each of its readings that many times.
+    n_rows, whole = F.col("count") * F.col("weight"), Window.partitionBy(*group)
+    draws = F.posexplode(_distinct_places(F.xxhash64(F.lit(seed), *group), F.col("n_population"), size))
+    picks = written(
+        counts.join(placed, "signal_no")
+        .withColumn("day", utc_date("slice"))
+        .withColumn("n_population", F.sum(n_rows).over(whole))
+        .withColumn("before", F.sum(n_rows).over(whole.orderBy(*cell)) - n_rows)
+        .select("*", draws.alias("draw", "place"))
+        .where(F.col("place").between(F.col("before"), F.col("before") + n_rows - 1))
+        .selectExpr(*group, *cell, "draw + 1 AS draw", "n_population", "(place - before) div weight AS place")
     )
-
-    def step(earlier_copies: int) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(earlier_copies), *group, *reading), 12)
-        exponential = -F.log((bits + 0.5) / 2**52)
-        return F.when(F.col("copy") > earlier_copies, exponential / (F.col("copies") - earlier_copies)).otherwise(0)
-
-    populations = distinct_rows.groupBy(*group).agg(F.sum("copies").alias("n_population"))
+    drawn_from = with_value(lookup_join(valid, picks.select(*cell).distinct(), cell, "left_semi"))
+    if seconds == HOUR:
+        # No slice is too large, copies included, so one shuffle can serve both the counting and the ordering.
+        drawn_from = drawn_from.repartition(*cell)
     return (
-        distinct_rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)).cast("int"))))
-        .withColumn("lot", sum(step(earlier_copies) for earlier_copies in range(size)))
-        .withColumn("draw", F.row_number().over(Window.partitionBy(*group).orderBy("lot", *reading)))
-        .where(F.col("draw") <= size)
-        .join(populations, group)
-        .select("day", "device_no", "metric", "draw", "n_population", *reading)
+        drawn_from.groupBy(*cell, "ts", "value")
+        .count()
+        .withColumn("reached", F.sum("count").over(Window.partitionBy(*cell).orderBy("ts", "value")))
+        .join(picks, cell)
+        .where("place < reached AND place >= reached - count")
+        .select("day", "device_no", "metric", "draw", "n_population", "signal_no", "ts", "value")
     )
+
+
+def _distinct_places(seed: Column, population: Column, size: int) -> Column:
+    """Up to `size` different numbers below `population`. Each is drawn among the rest and steps over those taken."""
+
+    def draw(taken: Column, n_taken: Column) -> Column:
+        among_rest = F.pmod(F.xxhash64(seed, n_taken), population - n_taken)
+        place = F.aggregate(F.sort_array(taken), among_rest, lambda at, other: at + (at >= other).cast("long"))
+        return F.array_append(taken, place)
+
+    return F.aggregate(F.sequence(F.lit(0), F.least(population, F.lit(size)) - 1), F.array().cast("array<long>"), draw)
