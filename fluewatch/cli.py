@@ -43,7 +43,10 @@ def _keywords(target: Callable) -> list[inspect.Parameter]:
 def _options(query: Query) -> Iterator[inspect.Parameter]:
     """The query's keyword arguments, with a dataclass among them replaced by its fields."""
     for keyword in _keywords(query):
-        yield from _keywords(keyword.annotation) if dataclasses.is_dataclass(keyword.annotation) else [keyword]
+        if dataclasses.is_dataclass(keyword.annotation):
+            yield from (own.replace(default=getattr(keyword.default, own.name)) for own in _keywords(keyword.annotation))
+        else:
+            yield keyword
 
 
 def _arguments(target: Callable, given: argparse.Namespace) -> dict[str, object]:

@@ -97,11 +97,6 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return micros_between(earlier, later) / MICROS
 
 
-def hour_deadline(ts: Column | str, grace_seconds: int = 0) -> Column:
-    """When the UTC hour of `ts` closes. A reading that arrives then or later is late."""
-    return plus_seconds(utc_hour(ts), HOUR + grace_seconds)
-
-
 @dataclass(frozen=True)
 class ReportClock:
     """Which clock hours the reports cover.
@@ -132,6 +127,10 @@ class ReportClock:
         """Whether a reading at `ts` counts towards its hour."""
         return self._second_of_hour(ts) < self.counted_seconds
 
+    def deadline(self, ts: Column | str, grace_seconds: int = 0) -> Column:
+        """When the clock hour of `ts` closes. A reading that arrives then or later is late."""
+        return plus_seconds(self.hour_start(ts), HOUR + grace_seconds)
+
     def previous_hour(self, ts: Column | str) -> Column:
         """The start of the hour that a run at `ts` reports."""
         return self.hour_start(plus_seconds(self.hour_start(ts), -1))

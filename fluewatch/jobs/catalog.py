@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 
 from fluewatch.operators.catalog import Catalog, registered_devices, rejected_devices
 from fluewatch.operators.devices import change_states, device_history, initial_states, latest_states, rejected_changes
-from fluewatch.settings import DEFAULT_CODES, CatalogCodes
-from fluewatch.sources.inputs import CATALOG_TABLES
+from fluewatch.sources.inputs import SNAPSHOT_TABLES
 from fluewatch.sources.schemas import INPUT_SCHEMAS
 from fluewatch.sources.store import Store, Table
 
 _DEVICE = INPUT_SCHEMAS["t_device"]
 
-SNAPSHOT_TABLES = tuple(Table(name, INPUT_SCHEMAS[name]) for name in CATALOG_TABLES)
 DEVICE_REGISTER = Table("device_register", f"{_DEVICE}, is_stack boolean")
 REJECTED_DEVICES = Table("rejected_devices", f"{_DEVICE}, reason string")
 DEVICE_STATES = Table("device_states", f"{_DEVICE}, changed_at timestamp, change_id bigint, is_deleted boolean")
@@ -25,12 +23,6 @@ def snapshot_catalog(store: Store, catalog: Catalog) -> None:
     store.commit(*(table.overwrite(rows) for table, rows in zip(SNAPSHOT_TABLES, sources)))
 
 
-def read_snapshot(store: Store, codes: CatalogCodes = DEFAULT_CODES) -> Catalog:
-    if not all(store.has(table) for table in SNAPSHOT_TABLES):
-        raise FileNotFoundError(f"{store.root} holds no catalog snapshot")
-    return Catalog(*(store.read(table) for table in SNAPSHOT_TABLES), codes=codes)
-
-
 def register_devices(store: Store, catalog: Catalog) -> None:
     """Store the registered devices, and set aside the rows that were refused."""
     register = DEVICE_REGISTER.overwrite(registered_devices(catalog))

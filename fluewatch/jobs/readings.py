@@ -9,12 +9,12 @@ from fluewatch.functions.clock import within
 from fluewatch.operators.readings import (
     decode_cells,
     encode_cells,
-    exported_readings,
     has_key,
     invalid_readings,
     latest_per_second,
     with_status,
 )
+from fluewatch.plans.lineage import cached, written
 from fluewatch.sources.schemas import INPUT_SCHEMAS
 from fluewatch.sources.store import Store, Table, by_day, days_between
 
@@ -26,14 +26,19 @@ REJECTED_CELLS = Table("rejected_cells", f"{INPUT_SCHEMAS['exceed']}, status str
 REJECTED_READINGS = Table("rejected_readings", f"{_READING}, status string", by_day("stored_at"))
 
 
-def ingest_raw_cells(store: Store, raw_cells: DataFrame) -> None:
-    """Add an export's readings that are not stored yet, and set aside undecodable rows with their bytes."""
-    accepted = exported_readings(raw_cells).withColumn("stored_at", F.lit(None).cast("timestamp"))
-    rejected = decode_cells(raw_cells).where(F.col("status").isin("bad_key", "bad_cell"))
+def ingest_raw_cells(store: Store, raw_cells: DataFrame) -> DataFrame:
+    """Add an export's readings that are not stored yet, and set aside undecodable rows with their bytes.
+
+    The export is read and decoded once. Returns its `decode_cells` rows, with the cells of only those set aside.
+    """
+    is_rejected = F.col("status").isin("bad_key", "bad_cell")
+    decoded = written(decode_cells(raw_cells).withColumn("cells", F.when(is_rejected, F.col("cells"))))
+    accepted = decoded.where(has_key()).withColumn("stored_at", F.lit(None).cast("timestamp"))
     store.commit(
         STORED_READINGS.append(store.unseen(STORED_READINGS, accepted, ["signal_no", "ts"])),
-        REJECTED_CELLS.append(store.unseen(REJECTED_CELLS, rejected, ["row_key"])),
+        REJECTED_CELLS.append(store.unseen(REJECTED_CELLS, decoded.where(is_rejected), ["row_key"])),
     )
+    return decoded
 
 
 def stored_readings(store: Store, start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
@@ -54,10 +59,11 @@ def merge_feed(store: Store, feed: DataFrame) -> None:
 
     Stored rows compete under the same rule as new ones, so batches may come in any order, or twice.
     """
-    keyed = feed.where(has_key())
-    merged = latest_per_second(store.read_overlap(STORED_READINGS, keyed).unionByName(keyed))
-    rejected = store.unseen(REJECTED_READINGS, with_status(feed.where(~has_key())))
-    store.commit(STORED_READINGS.replace(merged), REJECTED_READINGS.append(rejected))
+    with cached(feed):
+        keyed = feed.where(has_key())
+        merged = latest_per_second(store.read_overlap(STORED_READINGS, keyed).unionByName(keyed))
+        rejected = store.unseen(REJECTED_READINGS, with_status(feed.where(~has_key())))
+        store.commit(STORED_READINGS.replace(merged), REJECTED_READINGS.append(rejected))
 
 
 def write_bulk_load(keyed: DataFrame, folder: str) -> None:

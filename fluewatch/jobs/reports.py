@@ -1,6 +1,7 @@
-"""Storing and publishing the three reports: hour by hour, in backfills, and after the fact."""
+"""Storing and publishing the three reports: hour by hour, in backfills, and where the schedule skipped."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import reduce
 from typing import Any
@@ -10,29 +11,21 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, epoch_seconds, from_epoch, within
 from fluewatch.jobs.catalog import REJECTED_DEVICES
-from fluewatch.operators.catalog import Catalog, registered_devices, rejected_devices
-from fluewatch.operators.hourly import counted_readings, signal_totals
+from fluewatch.operators.catalog import Catalog, rejected_devices
+from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
-from fluewatch.operators.readings import is_late
-from fluewatch.operators.reports import (
-    STACKED_COLUMNS,
-    all_reports,
-    device_report,
-    emissions_from_totals,
-    one_report,
-    report_changes,
-)
+from fluewatch.operators.reports import STACKED_COLUMNS, all_reports, one_report
 from fluewatch.operators.schedule import irregular_hours
 from fluewatch.plans.lineage import cached
-from fluewatch.sources.store import Store, Table, Write, by_day, by_hour
+from fluewatch.sources.store import Store, Table, Write, by_hour
 
-_EMISSIONS = "so2_emission double, nox_emission double, tdc_emission double"
+EMISSION_FIELDS = "so2_emission double, nox_emission double, tdc_emission double"
 REPORT_TABLES = {
     report: Table(f"{report}_report", f"hour_start timestamp, {columns}", by_hour(), sorted_by=("customer_id",))
     for report, columns in {
-        "device": f"device_no string, {_EMISSIONS}, customer_id bigint",
-        "branch": f"branch_factory string, {_EMISSIONS}, customer_id bigint",
-        "factory": f"customer_id bigint, {_EMISSIONS}",
+        "device": f"device_no string, {EMISSION_FIELDS}, customer_id bigint",
+        "branch": f"branch_factory string, {EMISSION_FIELDS}, customer_id bigint",
+        "factory": f"customer_id bigint, {EMISSION_FIELDS}",
     }.items()
 }
 OUTBOX = Table(
@@ -41,13 +34,45 @@ OUTBOX = Table(
     by_hour(),
 )
 IRREGULAR_HOURS = Table("irregular_hours", "hour_start timestamp, n_runs bigint, fault string")
-RESTATEMENTS = Table(
-    "restatements",
-    "hour_start timestamp, device_no string, metric string, published double, restated double, change string",
-    by_day("hour_start"),
-)
 
 _FINISHED_HOURS = "backfilled_hours"
+_CLOCK = "report_clock"
+
+
+@dataclass(frozen=True)
+class ClockChoice:
+    """The clock that a job asks for. What it leaves open is as the store's reports have it, or else the default."""
+
+    time_zone: str | None = None
+    include_last_second: bool | None = None
+
+    def for_store(self, store: Store) -> ReportClock:
+        """A store keeps to one clock, or its hours could overlap. Another is refused."""
+        stored = store.progress.get(_CLOCK, {})
+        asked = {name: value for name, value in asdict(self).items() if value is not None}
+        if stored and stored | asked != stored:
+            raise ValueError(f"the reports in {store.root} follow another clock: {stored}")
+        return ReportClock(**stored | asked)
+
+
+STORE_CLOCK = ClockChoice()
+
+
+def clock_note(clock: ReportClock) -> dict[str, Any]:
+    """The progress note that goes with every write of reports."""
+    return {_CLOCK: asdict(clock)}
+
+
+def is_published_to(store: Store) -> bool:
+    """Whether a job has stored reports here, or has started and will."""
+    return _CLOCK in store.progress or any(map(store.has, REPORT_TABLES.values()))
+
+
+def hours_to_clear(store: Store, readings: DataFrame, clock: ReportClock) -> list[str]:
+    """The hours that the readings cover. A rerun replaces them all, also those that now come to no rows."""
+    if not is_published_to(store):
+        return []
+    return OUTBOX.partitions_of(readings.where(clock.counts("ts")).select(clock.hour_start("ts").alias("hour_start")))
 
 
 def in_hours(hours: Iterable[int | str], clock: ReportClock = DEFAULT_CLOCK) -> Column:
@@ -70,19 +95,23 @@ def read_reports(store: Store, hours: Iterable[int | str] | None = None) -> Data
 def publish_reports(
     store: Store,
     reports: DataFrame,
-    hours: Iterable[int] = (),
+    hours: Iterable[int | str] = (),
     *other_writes: Write,
-    messages: MessageFormat = WHOLE_MESSAGES,
+    clock: ReportClock = DEFAULT_CLOCK,
+    messages: MessageFormat | None = WHOLE_MESSAGES,
     progress: Mapping[str, Any] | None = None,
 ) -> None:
     """Store stacked reports and their messages in one commit, so readers never see a mix of old and new.
 
-    The hours that `reports` holds are replaced, and so are `hours` if they have no rows any more.
+    The hours that `reports` holds are replaced, and so are `hours` if they have no rows any more. Without
+    `messages` there is no outbox.
     """
     hours = list(hours)
     with cached(reports):
         writes = [table.replace(one_report(reports, name), hours) for name, table in REPORT_TABLES.items()]
-        store.commit(*writes, OUTBOX.replace(messages.render(reports), hours), *other_writes, progress=progress)
+        if messages is not None:
+            writes.append(OUTBOX.replace(messages.render(reports), hours))
+        store.commit(*writes, *other_writes, progress={**clock_note(clock), **(progress or {})})
 
 
 def run_hour(
@@ -97,7 +126,7 @@ def run_hour(
     hour = epoch_seconds(clock.hour_before(as_of))
     reports = all_reports(signal_totals(readings.where(in_hours([hour], clock)), clock), catalog)
     quarantine = REJECTED_DEVICES.overwrite(rejected_devices(catalog))
-    publish_reports(store, reports, [hour], quarantine, messages=messages)
+    publish_reports(store, reports, [hour], quarantine, clock=clock, messages=messages)
     return hour
 
 
@@ -137,44 +166,21 @@ def backfill(
             finished.update(hours)
             step = totals.where(F.unix_seconds("hour_start").between(hours[0], hours[-1]))
             progress = {_FINISHED_HOURS: sorted(finished)}
-            publish_reports(store, all_reports(step, catalog), hours, messages=messages, progress=progress)
+            publish_reports(store, all_reports(step, catalog), hours, clock=clock, messages=messages, progress=progress)
     return pending
 
 
 def catch_up(
-    store: Store, readings: DataFrame, catalog: Catalog, runs: DataFrame, messages: MessageFormat = WHOLE_MESSAGES
+    store: Store,
+    readings: DataFrame,
+    catalog: Catalog,
+    runs: DataFrame,
+    clock: ReportClock = DEFAULT_CLOCK,
+    messages: MessageFormat = WHOLE_MESSAGES,
 ) -> list[int]:
     """Report the hours that the schedule skipped, list its irregular hours, and return the skipped epochs."""
-    with cached(irregular_hours(runs)) as irregular:
+    with cached(irregular_hours(runs, clock)) as irregular:
         missed = [int(hour) for hour in REPORT_TABLES["factory"].partitions_of(irregular.where("n_runs = 0"))]
-        reports = all_reports(signal_totals(readings.where(in_hours(missed))), catalog)
-        publish_reports(store, reports, missed, IRREGULAR_HOURS.overwrite(irregular), messages=messages)
+        reports = all_reports(signal_totals(readings.where(in_hours(missed, clock)), clock), catalog)
+        publish_reports(store, reports, missed, IRREGULAR_HOURS.overwrite(irregular), clock=clock, messages=messages)
     return missed
-
-
-def _device_report(readings: DataFrame, catalog: Catalog) -> DataFrame:
-    return device_report(emissions_from_totals(signal_totals(readings), catalog), registered_devices(catalog))
-
-
-def store_timely_device_report(store: Store, readings: DataFrame, catalog: Catalog) -> None:
-    """Store the device report as it stood when each hour ended, unless the store has a device report."""
-    table = REPORT_TABLES["device"]
-    if not store.has(table):
-        store.commit(table.overwrite(_device_report(readings.where(~is_late()), catalog)))
-
-
-def restate(store: Store, readings: DataFrame, catalog: Catalog) -> None:
-    """Correct the stored device report with late readings, and log every figure that changes.
-
-    Only hours with a late reading are recomputed, and only those in which a figure changed are rewritten.
-    """
-    table = REPORT_TABLES["device"]
-    suspect = table.partitions_of(counted_readings(readings.where(is_late())))
-    with (
-        cached(_device_report(readings.where(in_hours(suspect)), catalog)) as restated,
-        cached(report_changes(store.read(table, suspect), restated)) as changes,
-    ):
-        changed = [int(hour) for hour in table.partitions_of(changes)]
-        if changed:
-            rows = restated.where(F.unix_seconds("hour_start").isin(changed))
-            store.commit(table.replace(rows, changed), RESTATEMENTS.append(changes))

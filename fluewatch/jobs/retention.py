@@ -1,78 +1,136 @@
-"""Keeping hourly summaries, so that raw readings need not be read again or kept for ever."""
+"""Keeping hourly summaries, so that raw readings need not be read again or kept for ever.
 
-from datetime import datetime
+The feed only grows, so a job notes how many rows it has taken from each UTC date of arrival. A date
+that has more by the next run is taken again as a whole. Dates that have left the feed stay as stored.
+"""
+
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import DAY, HOUR, ReportClock, epoch_seconds, utc_date, within
+from fluewatch.functions.clock import HOUR, ReportClock, epoch_seconds, from_epoch, period_number, utc_date, within
+from fluewatch.operators import rollups
 from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.readings import has_key
-from fluewatch.operators.rollups import archive_summaries, merge_rollups, rollup_by_arrival_day
 from fluewatch.plans.lineage import cached
 from fluewatch.sources.schemas import INPUT_SCHEMAS
-from fluewatch.sources.store import Store, Table, by_day, days_between
+from fluewatch.sources.store import UNDATED, Store, Table, by_day, days_between
 
 _TOTALS = "n_rows bigint, n_valid bigint, value_sum decimal(38,6)"
+_EXTREMES = "min_value decimal(24,6), max_value decimal(24,6)"
+_RANKED = "struct<rank bigint, stored_at timestamp, value decimal(24,6)>"
 
 SIGNAL_ROLLUP = Table(
     "signal_rollup",
-    f"signal_no string, hour_start timestamp, {_TOTALS}, "
-    "min_value decimal(24,6), max_value decimal(24,6), last_batch date",
+    f"signal_no string, hour_start timestamp, {_TOTALS}, {_EXTREMES}, last_batch date, "
+    f"parts array<struct<arrival_day string, {_TOTALS}, {_EXTREMES}>>",
     by_day("hour_start"),
 )
 RAW_READINGS = Table("raw_readings", INPUT_SCHEMAS["readings"], by_day("ts"))
 ARCHIVE = Table(
     "reading_archive",
     f"signal_no string, hour_start timestamp, last_second boolean, {_TOTALS}, "
-    "first_value decimal(24,6), last_value decimal(24,6)",
+    "first_value decimal(24,6), last_value decimal(24,6), "
+    f"parts array<struct<arrival_day string, {_TOTALS}, earliest {_RANKED}, latest {_RANKED}>>",
     by_day("hour_start"),
 )
 
-_APPLIED_BATCHES = "rollup_batches"
+_ROLLED_UP, _ADOPTED, _RETIRED_BEFORE = "rolled_up_rows", "adopted_rows", "retired_before"
 
 
-def refresh_rollup(store: Store, readings: DataFrame, arrived_before: datetime | None = None) -> list[str]:
-    """Merge each day's arrivals into the rollup, one commit per day, and return the days applied now.
+def _grown_days(readings: DataFrame, taken: dict[str, int]) -> dict[str, int]:
+    """The days of arrival that have more rows than were taken, with their rows now. Reads one column."""
+    counts = readings.groupBy(rollups.arrival_day()).count().collect()
+    return {day: count for day, count in sorted(counts) if count > taken.get(day, 0)}
 
-    A day is applied once and for all. While the feed is live, pass the last UTC midnight as
-    `arrived_before` to leave the unfinished day for the next run.
-    """
-    if arrived_before is not None and epoch_seconds(arrived_before) % DAY:
-        raise ValueError("arrived_before must be a UTC midnight")
-    applied = list(store.progress.get(_APPLIED_BATCHES, []))
-    is_new = within("stored_at", None, arrived_before) & ~utc_date("stored_at").cast("string").isin(applied)
-    batch = F.col("last_batch").cast("string")
-    with cached(rollup_by_arrival_day(readings.where(is_new))) as arrivals:
-        touched = arrivals.select(batch.alias("batch"), utc_date("hour_start").cast("string").alias("day")).distinct()
-        days_by_batch = dict(touched.groupBy("batch").agg(F.collect_list("day")).collect())
-        for name, days in sorted(days_by_batch.items()):
-            applied.append(name)
-            merged = merge_rollups(store.read(SIGNAL_ROLLUP, days).unionByName(arrivals.where(batch == name)))
-            store.commit(SIGNAL_ROLLUP.replace(merged), progress={_APPLIED_BATCHES: sorted(applied)})
-    return sorted(days_by_batch)
+
+def _arrived_on(readings: DataFrame, days: list[str]) -> DataFrame:
+    """The outer range of the days reaches the scan."""
+    first, last = (datetime.fromisoformat(day).replace(tzinfo=timezone.utc) for day in (min(days), max(days)))
+    return readings.where(within("stored_at", first, last + timedelta(days=1)) & rollups.arrival_day().isin(days))
+
+
+def refresh_rollup(store: Store, readings: DataFrame, arrived_before: datetime | None = None) -> list[str]:
+    """Merge each new or grown day of arrivals into the rollup, one commit per day, and return those days."""
+    readings, taken = readings.where(within("stored_at", None, arrived_before)), store.progress.get(_ROLLED_UP, {})
+    grown = _grown_days(readings, taken)
+    if not grown:
+        return []
+    with cached(rollups.rollup_parts(_arrived_on(readings, list(grown)))) as arrivals:
+        touched = arrivals.select("arrival_day", utc_date("hour_start").cast("string").alias("day")).distinct()
+        dates = dict(touched.groupBy("arrival_day").agg(F.collect_list("day")).collect())
+        for day, count in grown.items():
+            others = rollups.parts_of(store.read(SIGNAL_ROLLUP, dates.get(day, [])), rollups.ROLLUP_KEY, [day])
+            merged = rollups.rollup_of(others.unionByName(arrivals.where(F.col("arrival_day") == day)))
+            taken = taken | {day: count}
+            store.commit(SIGNAL_ROLLUP.replace(merged), progress={_ROLLED_UP: taken})
+    return list(grown)
+
+
+def read_rollup(store: Store) -> DataFrame:
+    return store.read(SIGNAL_ROLLUP).drop("parts")
 
 
 def adopt_readings(store: Store, readings: DataFrame) -> None:
-    """Make the copy of the readings that `downsample` works on, unless the store has one."""
-    if not store.has(RAW_READINGS):
-        store.commit(RAW_READINGS.overwrite(readings))
+    """Bring the copy of the readings that `downsample` works on up to date with the feed.
+
+    What had been taken from a day that has grown since, be it raw or archived, makes way for all of that day.
+    """
+    taken = store.progress.get(_ADOPTED, {})
+    grown = _grown_days(readings, taken)
+    if not grown:
+        return
+    arrivals, retaken = _arrived_on(readings, list(grown)), [day for day in grown if day in taken]
+    writes = [RAW_READINGS.append(arrivals)]
+    if retaken:
+        dates = [*RAW_READINGS.partitions_of(_arrived_on(readings, retaken)), UNDATED]
+        raw = store.read(RAW_READINGS, dates).where(~rollups.arrival_day().isin(retaken))
+        archived = rollups.parts_of(store.read(ARCHIVE, dates), rollups.ARCHIVE_KEY, retaken)
+        writes = [
+            RAW_READINGS.substitute(raw.unionByName(arrivals), store.folders(RAW_READINGS, dates)),
+            ARCHIVE.replace(rollups.archive_of(archived), dates),
+        ]
+    store.commit(*writes, progress={_ADOPTED: taken | grown})
+
+
+def load_by_arrival_hour(store: Store, readings: DataFrame) -> None:
+    """Make the first copy of the readings with each hour's arrivals in files of their own, as hourly loads do."""
+    load = period_number("stored_at", HOUR).alias("load")
+    rows = readings.select("*", RAW_READINGS.partitioning.column(), load).hint("rebalance", "load")
+    staged = store.stage(RAW_READINGS.append(readings), rows.write.partitionBy(RAW_READINGS.partitioning.name, "load"))
+    store.commit(staged, progress={_ADOPTED: _grown_days(readings, {})})
 
 
 def downsample(store: Store, cutoff: datetime) -> None:
-    """Replace the stored raw readings from before `cutoff` by hourly summaries.
+    """Replace the stored raw readings from before `cutoff`, or before an earlier run's later one, by summaries.
 
-    Archiving and removing are one commit, so a stop can neither lose a reading nor count it twice.
+    Late readings join the hours that are archived already. Archiving and removing are one commit, so a
+    stop can neither lose a reading nor count it twice.
     """
     if epoch_seconds(cutoff) % HOUR:
         raise ValueError("the cutoff must be a full UTC hour, or that hour would be archived in two parts")
-    days = days_between(store.partitions(RAW_READINGS), None, cutoff)
-    old = store.read(RAW_READINGS, days)
-    retired = has_key() & within("ts", None, cutoff)
-    store.commit(ARCHIVE.append(archive_summaries(old.where(retired))), RAW_READINGS.replace(old.where(~retired), days))
+    cutoff = max(cutoff, retired_before(store) or cutoff)
+    is_retired = has_key() & within("ts", None, cutoff)
+    old = store.read(RAW_READINGS, days_between(store.partitions(RAW_READINGS), None, cutoff))
+    dates = RAW_READINGS.partitions_of(old.where(is_retired))
+    raw, archived = store.read(RAW_READINGS, dates), rollups.parts_of(store.read(ARCHIVE, dates), rollups.ARCHIVE_KEY)
+    store.commit(
+        ARCHIVE.replace(rollups.archive_of(archived.unionByName(rollups.archive_parts(raw.where(is_retired))))),
+        RAW_READINGS.replace(raw.where(~is_retired), dates),
+        progress={_RETIRED_BEFORE: epoch_seconds(cutoff)},
+    )
     store.discard_own_superseded(RAW_READINGS)
 
 
+def retired_before(store: Store) -> datetime | None:
+    return from_epoch(store.progress[_RETIRED_BEFORE]) if _RETIRED_BEFORE in store.progress else None
+
+
+def read_archive(store: Store) -> DataFrame:
+    return store.read(ARCHIVE).drop("parts")
+
+
 def retained_totals(store: Store, include_last_second: bool = False) -> DataFrame:
     """Per-sensor totals for the reports over the whole history: from the archive, and from what is still raw."""
     archived = store.read(ARCHIVE).where(~F.col("last_second") | F.lit(include_last_second))

@@ -1,16 +1,16 @@
-"""Getting stored reports to their readers: the newest hour to customers, and every hour to a broker."""
-
-from collections.abc import Mapping
+"""Serving stored reports to customers. Nothing here changes a store that has reports."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluewatch.jobs.reports import OUTBOX, REPORT_TABLES, in_hours, publish_reports, read_reports
+from fluewatch.functions.clock import ReportClock
+from fluewatch.jobs.reports import REPORT_TABLES, STORE_CLOCK, in_hours, publish_reports, read_reports
 from fluewatch.operators.catalog import Catalog
 from fluewatch.operators.hourly import signal_totals
-from fluewatch.operators.lookups import newest_reported_hour
+from fluewatch.operators.lookups import newest_reported_hour, published_answers, requests_by_served_hour
 from fluewatch.operators.messages import customer_documents
 from fluewatch.operators.reports import all_reports
+from fluewatch.plans.lineage import checkpoint
 from fluewatch.sources.store import Store, Table
 
 DOCUMENTS = Table(
@@ -19,19 +19,18 @@ DOCUMENTS = Table(
     sorted_by=("customer_id",),
 )
 
-_DELIVERED = "delivered_folders"
-
 
-def publish_newest_hour(store: Store, readings: DataFrame, catalog: Catalog) -> None:
-    """Find the last hour that has report rows, and publish it."""
-    hour = newest_reported_hour(readings, catalog)
+def store_newest_hour(store: Store, readings: DataFrame, catalog: Catalog, clock: ReportClock) -> None:
+    """Give a new store the last hour that has report rows, without messages."""
+    hour = newest_reported_hour(readings, catalog, clock)
     if hour is not None:
-        publish_reports(store, all_reports(signal_totals(readings.where(in_hours([hour]))), catalog), [hour])
+        totals = signal_totals(readings.where(in_hours([hour], clock)), clock)
+        publish_reports(store, all_reports(totals, catalog), clock=clock, messages=None)
 
 
 def _newest_stored_hour(store: Store) -> list[int]:
     """The epoch of the newest stored hour, if any. The commit file tells it without a scan."""
-    return sorted(int(hour) for hour in store.partitions(REPORT_TABLES["factory"]))[-1:]
+    return sorted(int(hour) for table in REPORT_TABLES.values() for hour in store.partitions(table))[-1:]
 
 
 def latest_reports(store: Store) -> DataFrame:
@@ -44,23 +43,15 @@ def customer_report(store: Store, report: str, customer_id: int) -> DataFrame:
     return store.read(REPORT_TABLES[report], _newest_stored_hour(store)).where(F.col("customer_id") == customer_id)
 
 
-def refresh_documents(store: Store, customers: DataFrame) -> None:
-    """Replace the serving table, as a whole, with these customers' documents for the newest stored hour."""
+def refresh_documents(store: Store, serving: Store, customers: DataFrame) -> None:
+    """Replace the table in `serving`, as a whole, with these customers' documents for the newest hour in `store`."""
     hour_start = F.timestamp_seconds(F.lit(max(_newest_stored_hour(store), default=None)).cast("long"))
-    store.commit(DOCUMENTS.overwrite(customer_documents(latest_reports(store), customers, hour_start)))
-
+    serving.commit(DOCUMENTS.overwrite(customer_documents(latest_reports(store), customers, hour_start)))
 
-def deliver_outbox(store: Store, receipts: Store, sink: str, options: Mapping[str, str]) -> list[int]:
-    """Append the hours that are new or were published again to a Spark sink such as kafka, and return their epochs.
 
-    What was sent is noted in `receipts`, so this can run beside the job that writes to `store`. After a
-    stop an hour may be sent twice; a message's topic and key say which earlier one it replaces.
-    """
-    delivered = receipts.progress.get(_DELIVERED, {})
-    current = {hour: store.folders(OUTBOX, [hour]) for hour in store.partitions(OUTBOX)}
-    due = [hour for hour, folders in current.items() if delivered.get(hour) != folders]
-    if due:
-        messages = store.read(OUTBOX, due).select("topic", "key", "value")
-        messages.write.format(sink).options(**options).mode("append").save()
-        receipts.commit(progress={_DELIVERED: current})
-    return [int(hour) for hour in due]
+def answer_requests(store: Store, requests: DataFrame) -> DataFrame:
+    """Answer each request from the newest stored hour that had ended by then. Only the hours served are read."""
+    table = REPORT_TABLES["factory"]
+    hours = list(map(int, store.partitions(table)))
+    asked = checkpoint(requests_by_served_hour(requests, hours, STORE_CLOCK.for_store(store)))
+    return published_answers(asked, read_reports(store, table.partitions_of(asked)))

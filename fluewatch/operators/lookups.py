@@ -1,5 +1,6 @@
 """Customers asking for their reports."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from fluewatch.functions.clock import (
 from fluewatch.functions.emission import exact_sum
 from fluewatch.functions.labels import first_that_applies
 from fluewatch.operators.catalog import Catalog, is_pollutant, outlet_signals
+from fluewatch.operators.messages import with_document
 from fluewatch.operators.readings import has_key
 from fluewatch.operators.reports import EMISSION_COLUMNS
 from fluewatch.plans.joins import lookup_join
@@ -50,6 +52,33 @@ def requested_rows(reports: DataFrame, requests: DataFrame) -> DataFrame:
     return lookup_join(reports, wanted, ["report", "customer_id"], "left_semi").select(*reports.columns)
 
 
+def requests_by_served_hour(requests: DataFrame, stored_hours: Sequence[int], clock: ReportClock) -> DataFrame:
+    """Count the proper requests per report, customer and the newest of these hours that had ended when they came.
+
+    `stored_hours` are epochs. The `hour_start` is null for requests from before the end of the first.
+    """
+    asked = (
+        requests.withColumn("report", requested_report())
+        .where(F.col("report").isNotNull() & (F.col("customer_id") >= 0))
+        .groupBy("report", "customer_id", F.unix_seconds(clock.previous_hour("requested_at")).alias("last_ended"))
+        .agg(F.count_distinct("request_id").alias("n_requests"))
+    )
+    stored = F.from_json(F.lit(str(list(stored_hours))), "array<long>")
+    newest = F.timestamp_seconds(F.array_max(F.filter(stored, lambda hour: hour <= F.col("last_ended"))))
+    served = lookup_join(asked, asked.select("last_ended").distinct().withColumn("hour_start", newest), ["last_ended"])
+    return served.groupBy("report", "hour_start", "customer_id").agg(F.sum("n_requests").alias("n_requests"))
+
+
+def published_answers(asked: DataFrame, reports: DataFrame) -> DataFrame:
+    """The size, totals and document of the stacked report rows that each row of `requests_by_served_hour` gets."""
+    keys = ["report", "hour_start", "customer_id"]
+    wanted = lookup_join(reports, asked.select(*keys), keys, "left_semi")
+    sums = wanted.groupBy(*keys).agg(*(exact_sum(name).alias(name) for name in EMISSION_COLUMNS))
+    document = F.when(F.col("hour_start").isNotNull(), F.col("document")).alias("document")
+    answers = with_document(asked, wanted, keys).join(sums, keys, "left")
+    return answers.select(*keys, "n_requests", "n_records", *EMISSION_COLUMNS, document)
+
+
 def with_current_run(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """Add `run_id` and `fired_at` of the last run fired at or before each request; null if there is none.
 

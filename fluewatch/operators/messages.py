@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fluewatch.functions.labels import first_that_applies
 from fluewatch.operators.reports import REPORT_COLUMNS
 from fluewatch.plans.joins import lookup_join
+from fluewatch.plans.ordering import with_running_total
 
 # The topic of each report, after the caller's prefix.
 TOPICS = {"device": "by_device", "branch": "by_subfactory", "factory": "by_factory"}
@@ -73,38 +74,41 @@ def report_messages(reports: DataFrame, topic_prefix: str = "") -> DataFrame:
 
 
 def paged_messages(reports: DataFrame, records_per_page: int, topic_prefix: str = "") -> DataFrame:
-    """`report_messages`, with a large customer's records spread over pages of about this many.
+    """`report_messages`, with each message's records cut, in their order, into pages of at most this many.
 
-    Records are dealt to pages by hash, since numbering them would need the whole customer in one
-    task. The key ends in page/n_pages, and every page is sent, even an empty one, so a consumer knows
-    when it has them all. Reads `reports` several times.
+    The key ends in the page's number alone, so a page that is published again replaces its predecessor.
+    No task holds a whole customer. Reads `reports` several times.
     """
-    message = ["report", "key"]
+    if records_per_page < 1:
+        raise ValueError("a page holds at least one record")
+    message, order = ["report", "key"], ["device_no", "branch_factory"]
     keyed = reports.select("*", _message_key())
-    sizes = keyed.groupBy("key", *_MESSAGE).agg(F.ceil(F.count("*") / records_per_page).cast("int").alias("n_pages"))
-    large = sizes.where(F.col("n_pages") > 1).select(*message, "n_pages")
-    page = F.pmod(F.xxhash64("device_no", "branch_factory"), F.coalesce("n_pages", F.lit(1))).cast("int") + 1
-    dealt = lookup_join(keyed, large, message, "left").withColumn("page", page)
+    sizes = keyed.groupBy(*message).agg(F.ceil(F.count("*") / records_per_page).cast("int").alias("n_pages"))
+    numbered = with_running_total(keyed, "number", F.lit(1), message, order)
+    dealt = numbered.withColumn("page", F.ceil(F.col("number") / records_per_page).cast("int"))
     return (
-        sizes.withColumn("page", F.explode(F.sequence(F.lit(1), "n_pages")))
-        .join(_record_arrays(dealt, [*message, "page"]), [*message, "page"], "left")
-        .fillna({"n_records": 0, "records": "[]"})
-        .withColumns({"key": F.concat_ws("/", "key", "page", "n_pages"), "value": F.col("records")})
+        lookup_join(_record_arrays(dealt, [*_MESSAGE, "key", "page"]), sizes.where("n_pages > 1"), message, "left")
+        .fillna({"n_pages": 1})
+        .withColumns({"key": F.concat_ws("/", "key", "page"), "value": F.col("records")})
         .select(_topic(topic_prefix), "hour_start", "customer_id", "page", "n_pages", "key", "n_records", "value")
     )
 
 
-def customer_documents(reports: DataFrame, customers: DataFrame, hour_start: Column) -> DataFrame:
-    """A response document per customer and report, from the stacked reports of the hour `hour_start`.
+def with_document(wanted: DataFrame, reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `n_records` and the response `document` of the stacked report rows with each wanted row's `keys`.
 
-    A customer without rows gets a successful answer with no data.
+    Where there are none, that is a successful answer with no data.
     """
     opening = f'{{"code":{SUCCESS_CODE},"msg":{json.dumps(SUCCESS_MESSAGE, ensure_ascii=False)},"data":'
-    wanted = customers.select("customer_id", F.explode(F.lit(list(REPORT_COLUMNS))).alias("report"))
-    keys = ["customer_id", "report"]
-    return wanted.join(_record_arrays(reports, keys), keys, "left").select(
-        *keys,
-        hour_start.alias("hour_start"),
+    return wanted.join(_record_arrays(reports, keys), list(keys), "left").select(
+        *wanted.columns,
         F.coalesce("n_records", F.lit(0)).alias("n_records"),
         F.concat(F.lit(opening), F.coalesce("records", F.lit("[]")), F.lit("}")).alias("document"),
     )
+
+
+def customer_documents(reports: DataFrame, customers: DataFrame, hour_start: Column) -> DataFrame:
+    """A response document per customer and report, from the stacked reports of the hour `hour_start`."""
+    each_report = F.explode(F.lit(list(REPORT_COLUMNS))).alias("report")
+    wanted = customers.select("customer_id", each_report, hour_start.alias("hour_start"))
+    return with_document(wanted, reports, ["customer_id", "report"])

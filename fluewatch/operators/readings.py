@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluewatch.functions import row_keys
-from fluewatch.functions.clock import HOUR, floor_time, hour_deadline, within
+from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, floor_time, within
 from fluewatch.functions.labels import first_that_applies
 from fluewatch.functions.values import has_value, reading_value
 from fluewatch.plans.joins import lookup_join
@@ -23,9 +23,9 @@ def is_valid() -> Column:
     return has_key() & has_value(F.col("val"))
 
 
-def is_late(grace_seconds: int = 0) -> Column:
+def is_late(grace_seconds: int = 0, clock: ReportClock = DEFAULT_CLOCK) -> Column:
     """Whether a reading arrived after the hour in which it was measured had closed."""
-    return F.col("stored_at") >= hour_deadline("ts", grace_seconds)
+    return F.col("stored_at") >= clock.deadline("ts", grace_seconds)
 
 
 def with_value(readings: DataFrame) -> DataFrame:
@@ -83,6 +83,11 @@ def exported_readings(raw_cells: DataFrame) -> DataFrame:
     return accepted.select(*(column.alias(name) for name, column in _decoded_columns().items()))
 
 
+def cells_between(raw_cells: DataFrame, start: datetime | None, stop: datetime | None) -> DataFrame:
+    """The export's rows whose key ends in a time of the range. This test is cheaper than that for a good key."""
+    return raw_cells.withColumn("ts", row_keys.key_time(F.col("row_key"))).where(within("ts", start, stop)).drop("ts")
+
+
 def keyed_readings(readings: DataFrame) -> DataFrame:
     """The feed as the key-value store would hold it: (row_key, val, n_versions), the last version winning."""
     encodable = readings.where(row_keys.is_encodable("ts") & F.col("val").isNotNull())

@@ -25,6 +25,7 @@ REPORT_COLUMNS = {
 }
 # The columns of the three reports stacked into one table, after the report's name and the hour.
 STACKED_COLUMNS = ("customer_id", "branch_factory", "device_no", *EMISSION_COLUMNS)
+STACKED_KEY = ("report", "hour_start", "customer_id", "branch_factory", "device_no")
 
 
 def emissions_from_totals(totals: DataFrame, catalog: Catalog, period: Sequence[str] = HOURLY) -> DataFrame:
@@ -93,6 +94,11 @@ def all_reports(totals: DataFrame, catalog: Catalog, period: Sequence[str] = HOU
     """The three reports from per-sensor totals, stacked and named in `report`, in one aggregation."""
     emissions = emissions_from_totals(totals, catalog, period)
     placed = with_device_attributes(emissions, registered_devices(catalog), "branch_factory", "owner_id")
+    return stacked_reports(placed, period)
+
+
+def stacked_reports(placed: DataFrame, period: Sequence[str] = HOURLY) -> DataFrame:
+    """The three reports from device emissions that carry their device's `branch_factory` and `owner_id`."""
     levels = [["device_no", "owner_id"], ["customer_id", "branch_factory"], ["customer_id"]]
     return (
         placed.groupingSets([[*period, *keys] for keys in levels], *period, *levels[0], *levels[1])
@@ -144,3 +150,15 @@ def report_changes(published: DataFrame, restated: DataFrame) -> DataFrame:
         .where(~F.col("published").eqNullSafe(F.col("restated")))
         .withColumn("change", F.when(F.col("published").isNull(), "added").otherwise("revised"))
     )
+
+
+def compared_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row of two versions of the stacked reports, with the structs `old` and `new` and the kind of `change`."""
+
+    def side(reports: DataFrame, name: str) -> DataFrame:
+        return reports.select(*STACKED_KEY, F.struct(*EMISSION_COLUMNS).alias(name))
+
+    both = side(before, "old").unionByName(side(after, "new"), allowMissingColumns=True)
+    old, new = F.max("old"), F.max("new")
+    change = first_that_applies({"added": old.isNull(), "removed": new.isNull(), "kept": old == new}, "revised")
+    return both.groupBy(*STACKED_KEY).agg(old.alias("old"), new.alias("new"), change.alias("change"))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import (
+    DEFAULT_CLOCK,
     HOUR,
     MICROS,
-    hour_deadline,
     micros_between,
     plus_seconds,
     seconds_between,
@@ -48,7 +48,7 @@ def time_weighted_mean(readings: DataFrame) -> DataFrame:
     next_ts = F.lead("first_ts").over(Window.partitionBy("signal_no").orderBy("slice"))
     tails = (
         slices.withColumn("tail", F.least(micros_between("last_ts", next_ts), F.lit(HOUR * MICROS)))
-        .withColumn("in_hour", F.least("tail", micros_between("last_ts", hour_deadline("slice"))))
+        .withColumn("in_hour", F.least("tail", micros_between("last_ts", DEFAULT_CLOCK.deadline("slice"))))
         .withColumn("carried", F.col("tail") - F.col("in_hour"))
     )
     this_hour = F.struct(
@@ -57,7 +57,7 @@ def time_weighted_mean(readings: DataFrame) -> DataFrame:
         (F.col("inner_sum") + _weighted("last_value", "in_hour")).alias("weighted_sum"),
     )
     next_hour = F.struct(
-        hour_deadline("slice").alias("hour_start"),
+        DEFAULT_CLOCK.deadline("slice").alias("hour_start"),
         F.col("carried").alias("micros"),
         _weighted("last_value", "carried").alias("weighted_sum"),
     )

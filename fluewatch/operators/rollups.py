@@ -1,45 +1,60 @@
-"""Per-sensor hourly summaries that stand in for raw readings. Reports follow from either as from totals."""
+"""Per-sensor hourly summaries that stand in for raw readings. Reports follow from either as from totals.
 
-from pyspark.sql import DataFrame
+A summary keeps its `parts`, one per UTC date on which its readings arrived. When more readings turn up
+for such a date, its parts are simply replaced, so none is lost and none counts twice.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import DEFAULT_CLOCK, utc_date, utc_hour
 from fluewatch.operators.hourly import counted_readings, merged_totals, value_totals
 from fluewatch.operators.readings import with_value
 
+ROLLUP_KEY = ("signal_no", "hour_start")
+ARCHIVE_KEY = (*ROLLUP_KEY, "last_second")
+
+
+def arrival_day() -> Column:
+    return utc_date("stored_at").cast("string").alias("arrival_day")
 
-def rollup_by_arrival_day(readings: DataFrame) -> DataFrame:
-    """Totals and extremes per sensor, hour and `last_batch`, the UTC date on which the readings arrived."""
-    return (
-        counted_readings(readings)
-        .groupBy("signal_no", "hour_start", utc_date("stored_at").alias("last_batch"))
-        .agg(*value_totals(), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
-    )
 
+def rollup_parts(readings: DataFrame) -> DataFrame:
+    """Totals and extremes per sensor, hour and day of arrival."""
+    extremes = F.min("value").alias("min_value"), F.max("value").alias("max_value")
+    return counted_readings(readings).groupBy(*ROLLUP_KEY, arrival_day()).agg(*value_totals(), *extremes)
 
-def merge_rollups(rollups: DataFrame) -> DataFrame:
-    """One row per sensor and hour from any number of partial ones."""
-    return rollups.groupBy("signal_no", "hour_start").agg(
-        *merged_totals(),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        F.max("last_batch").alias("last_batch"),
-    )
 
+def rollup_of(parts: DataFrame) -> DataFrame:
+    extremes = F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")
+    return _summaries(parts, ROLLUP_KEY, *extremes, F.max("arrival_day").cast("date").alias("last_batch"))
 
-def archive_summaries(readings: DataFrame) -> DataFrame:
-    """Totals and the first and last valid reading per sensor and hour.
+
+def archive_parts(readings: DataFrame) -> DataFrame:
+    """Totals and the first and last valid reading per sensor, hour and day of arrival.
 
     The hour's last second is kept apart, so that reports with and without it can both be rebuilt.
     """
-    reading = F.when(F.col("value").isNotNull(), F.struct("ts", "stored_at", "value"))
-    earliest = F.when(F.col("value").isNotNull(), F.struct(-F.unix_micros("ts"), "stored_at", "value"))
-    return (
-        with_value(readings)
-        .groupBy("signal_no", utc_hour("ts").alias("hour_start"), (~DEFAULT_CLOCK.counts("ts")).alias("last_second"))
-        .agg(
-            *value_totals(),
-            F.max(earliest)["value"].alias("first_value"),
-            F.max(reading)["value"].alias("last_value"),
-        )
-    )
+
+    def foremost(rank: Column) -> Column:
+        return F.max(F.when(F.col("value").isNotNull(), F.struct(rank.alias("rank"), "stored_at", "value")))
+
+    keyed = with_value(readings).withColumns({"hour_start": utc_hour("ts"), "last_second": ~DEFAULT_CLOCK.counts("ts")})
+    ends = foremost(-F.unix_micros("ts")).alias("earliest"), foremost(F.unix_micros("ts")).alias("latest")
+    return keyed.groupBy(*ARCHIVE_KEY, arrival_day()).agg(*value_totals(), *ends)
+
+
+def archive_of(parts: DataFrame) -> DataFrame:
+    ends = F.max("earliest")["value"].alias("first_value"), F.max("latest")["value"].alias("last_value")
+    return _summaries(parts, ARCHIVE_KEY, *ends)
+
+
+def parts_of(summaries: DataFrame, key: Sequence[str], without_days: Sequence[str] = ()) -> DataFrame:
+    return summaries.select(*key, F.inline("parts")).where(~F.col("arrival_day").isin(*without_days))
+
+
+def _summaries(parts: DataFrame, key: Sequence[str], *figures: Column) -> DataFrame:
+    part = F.struct(*parts.drop(*key).columns)
+    return parts.groupBy(*key).agg(*merged_totals(), *figures, F.collect_list(part).alias("parts"))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from fluewatch.plans.lineage import checkpoint
 
@@ -29,19 +30,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if _fits_broadcast(rows) else rows
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", history: DataFrame | None = None
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that never sends a large key's facts to a single task.
 
     The lookup table is measured. A small one is broadcast and the facts stay where they are;
-    otherwise the large keys are salted. A stream cannot be counted, so its large keys are taken from
-    `history`, a batch view of the same feed.
+    otherwise the large keys are salted.
     """
     lookup = checkpoint(lookup)
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how, history)
+    return salted_join(facts, lookup, keys, how)
 
 
 def left_join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
@@ -54,12 +52,22 @@ def left_join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str, sprea
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Measures about what a table of flat columns takes up in a hash table."""
-    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(text, F.lit(32 + 16 * len(rows.columns)).cast("long"))
+    """Measures about what a table takes up in a hash table."""
+    row_bytes = sum((_bytes_of(rows[f.name], f.dataType) for f in rows.schema), F.lit(32).cast("long"))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= size_limit(rows, BROADCAST_BYTES)
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StringType | BinaryType):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[f.name], f.dataType) for f in kind), 16)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, F.lit(0).cast("long"), lambda so_far, each: so_far + _bytes_of(each, kind.elementType))
+        return 16 + F.coalesce(total, F.lit(0))
+    return 16
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", history: DataFrame | None = None
 ) -> DataFrame:
@@ -67,6 +75,7 @@ def salted_join(
 
     Keys are counted by their hash, which gives the broadcast list a fixed size and lets null keys be
     spread too. Keys that are not on the list join in the ordinary way, so the result is always whole.
+    They are counted in `history`, if that is given as a cheaper view of the facts' keys.
     """
     key_hash, history = F.xxhash64(*keys), facts if history is None else history
     large_keys = checkpoint(

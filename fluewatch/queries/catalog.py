@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fluewatch.jobs import catalog as jobs
 from fluewatch.operators import catalog, devices
-from fluewatch.queries.views import open_store
-from fluewatch.sources.inputs import Database, Inputs
+from fluewatch.queries.views import CatalogSource, open_store
+from fluewatch.sources.inputs import Inputs
 
 
 def snapshot_catalog(
-    spark: SparkSession, data_dir: str, *, jdbc_url: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    jdbc_url: str | None = None,
+    jdbc_partitions: int = 1,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Copy the catalog, from files or a database, into a snapshot for report runs, and profile the copy."""
     store = open_store(spark, output_dir)
-    jobs.snapshot_catalog(store, Inputs(spark, data_dir, Database(jdbc_url) if jdbc_url else None).catalog())
+    jobs.snapshot_catalog(store, CatalogSource(jdbc_url, jdbc_partitions).inputs(spark, data_dir).catalog())
     profiles = [catalog.column_profile(store.read(table), table.name) for table in jobs.SNAPSHOT_TABLES]
     return reduce(DataFrame.unionByName, profiles)
 

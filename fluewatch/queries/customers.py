@@ -1,8 +1,15 @@
-"""Answers to customers who ask for their reports."""
+"""Answers to customers who ask for their reports.
+
+A lookup only reads the reports in `output_dir`. It opens no readings, and a job that is publishing
+there goes on undisturbed. Where no job has published yet, the lookups of the newest hour work that
+hour out from the feed, in a folder of their own.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fluewatch.jobs import serving
+from fluewatch.jobs.reports import STORE_CLOCK, ClockChoice, is_published_to
+from fluewatch.jobs.restatement import publish_timely_reports
 from fluewatch.operators import lookups
 from fluewatch.operators.reports import one_report
 from fluewatch.operators.schedule import run_reports
@@ -11,59 +18,101 @@ from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.store import Store
 
 
-def _current_store(views: Views, output_dir: str | None) -> Store:
-    store = open_store(views.inputs.spark, output_dir)
-    serving.publish_newest_hour(store, views.readings, views.catalog)
+def _reports(inputs: Inputs, clock: ClockChoice, output_dir: str | None) -> Store:
+    store = open_store(inputs.spark, output_dir)
+    hours = clock.for_store(store)
+    if not is_published_to(store):
+        store = open_store(inputs.spark, None)
+        serving.store_newest_hour(store, inputs.readings(), inputs.catalog(), hours)
     return store
 
 
-def _looked_up(views: Views, report: str, customer_id: int | None, output_dir: str | None) -> DataFrame:
-    store = _current_store(views, output_dir)
+def _looked_up(inputs: Inputs, report: str, customer_id: int | None, clock: ClockChoice, folder: str | None) -> DataFrame:
+    store = _reports(inputs, clock, folder)
     if customer_id is not None:
         return serving.customer_report(store, report, customer_id)
-    return one_report(lookups.requested_rows(serving.latest_reports(store), views.inputs.lookup_requests()), report)
+    return one_report(lookups.requested_rows(serving.latest_reports(store), inputs.lookup_requests()), report)
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def latest_snapshot(
+    spark: SparkSession, data_dir: str, *, clock: ClockChoice = STORE_CLOCK, output_dir: str | None = None
+) -> DataFrame:
     """The three reports of the newest hour, as readers of the stored tables see them."""
-    return serving.latest_reports(_current_store(Views(spark, data_dir), output_dir))
+    return serving.latest_reports(_reports(Inputs(spark, data_dir), clock, output_dir))
 
 
-def latest_customer_reports(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def latest_customer_reports(
+    spark: SparkSession, data_dir: str, *, clock: ClockChoice = STORE_CLOCK, output_dir: str | None = None
+) -> DataFrame:
     """The rows of the newest stored reports that customers have asked for."""
-    views = Views(spark, data_dir)
-    latest = serving.latest_reports(_current_store(views, output_dir))
-    return lookups.requested_rows(latest, views.inputs.lookup_requests())
+    inputs = Inputs(spark, data_dir)
+    return lookups.requested_rows(serving.latest_reports(_reports(inputs, clock, output_dir)), inputs.lookup_requests())
 
 
 def customer_device_report(
-    spark: SparkSession, data_dir: str, *, customer_id: int | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_id: int | None = None,
+    clock: ClockChoice = STORE_CLOCK,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The newest device report of one customer, or of all who have asked for theirs."""
-    return _looked_up(Views(spark, data_dir), "device", customer_id, output_dir)
+    return _looked_up(Inputs(spark, data_dir), "device", customer_id, clock, output_dir)
 
 
 def customer_branch_report(
-    spark: SparkSession, data_dir: str, *, customer_id: int | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_id: int | None = None,
+    clock: ClockChoice = STORE_CLOCK,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The newest branch report of one customer, or of all who have asked for theirs."""
-    return _looked_up(Views(spark, data_dir), "branch", customer_id, output_dir)
+    return _looked_up(Inputs(spark, data_dir), "branch", customer_id, clock, output_dir)
 
 
 def customer_factory_report(
-    spark: SparkSession, data_dir: str, *, customer_id: int | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_id: int | None = None,
+    clock: ClockChoice = STORE_CLOCK,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The newest factory report of one customer, or of all who have asked for theirs."""
-    return _looked_up(Views(spark, data_dir), "factory", customer_id, output_dir)
+    return _looked_up(Inputs(spark, data_dir), "factory", customer_id, clock, output_dir)
 
 
-def customer_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Every customer's ready-to-serve JSON responses for the newest hour, written to a serving table."""
-    views = Views(spark, data_dir)
-    store = _current_store(views, output_dir)
-    customers = lookups.known_customers(views.catalog.signals, views.catalog.devices, views.inputs.lookup_requests())
-    serving.refresh_documents(store, customers)
-    return store.read(serving.DOCUMENTS)
+def customer_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: ClockChoice = STORE_CLOCK,
+    output_dir: str | None = None,
+    serving_dir: str | None = None,
+) -> DataFrame:
+    """Every customer's ready-to-serve JSON responses for the newest hour, written to a serving table.
+
+    That table has a store of its own, in `serving_dir` or else in the folder `serving` inside `output_dir`.
+    """
+    inputs, target = Inputs(spark, data_dir), open_store(spark, serving_dir or output_dir and f"{output_dir}/serving")
+    customers = lookups.known_customers(inputs.table("t_signal"), inputs.table("t_device"), inputs.lookup_requests())
+    serving.refresh_documents(_reports(inputs, clock, output_dir), target, customers)
+    return target.read(serving.DOCUMENTS)
+
+
+def serve_published_reports(
+    spark: SparkSession, data_dir: str, *, clock: ClockChoice = STORE_CLOCK, output_dir: str | None = None
+) -> DataFrame:
+    """Answer the logged lookups with the figures exactly as they were published, each for the hour then newest.
+
+    Only an empty store is first given the reports as they stood when each hour ended.
+    """
+    inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
+    publish_timely_reports(store, inputs, clock.for_store(store), messages=None)
+    return serving.answer_requests(store, inputs.lookup_requests())
 
 
 def answer_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fluewatch.jobs import compaction, retention
 from fluewatch.jobs import readings as jobs
-from fluewatch.jobs import retention
 from fluewatch.operators import readings
 from fluewatch.operators.catalog import metric_signals
 from fluewatch.plans.lineage import new_folder, written
@@ -17,10 +17,8 @@ from fluewatch.sources.inputs import Inputs
 
 def ingest_raw_cells(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Decode the key-value store's export into a table of readings, and say what became of each row."""
-    raw_cells = Inputs(spark, data_dir).raw_cells()
-    jobs.ingest_raw_cells(open_store(spark, output_dir), raw_cells)
-    row_key_hex = F.hex("row_key").alias("row_key_hex")
-    return readings.decode_cells(raw_cells).select(row_key_hex, "signal_no", "ts", "val", "status")
+    decoded = jobs.ingest_raw_cells(open_store(spark, output_dir), Inputs(spark, data_dir).raw_cells())
+    return decoded.select(F.hex("row_key").alias("row_key_hex"), "signal_no", "ts", "val", "status")
 
 
 def validate_readings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -61,10 +59,9 @@ def union_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_readings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Upsert the live feed into the decoded export, keeping one reading per sensor and second."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
-    raw_cells = inputs.raw_cells()
-    jobs.ingest_raw_cells(store, raw_cells)
+    exported = jobs.ingest_raw_cells(store, inputs.raw_cells()).where(readings.has_key())
     jobs.merge_feed(store, inputs.readings())
-    return readings.merge_actions(readings.exported_readings(raw_cells), store.read(jobs.STORED_READINGS))
+    return readings.merge_actions(exported, store.read(jobs.STORED_READINGS))
 
 
 def export_row_keys(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -80,7 +77,7 @@ def refresh_signal_rollup(
     """Merge each day's arrivals into a stored summary per sensor and hour, from which reports can be rebuilt."""
     store = open_store(spark, output_dir)
     retention.refresh_rollup(store, Inputs(spark, data_dir).readings(), arrived_before)
-    return store.read(retention.SIGNAL_ROLLUP)
+    return retention.read_rollup(store)
 
 
 def downsample_old_readings(
@@ -94,4 +91,17 @@ def downsample_old_readings(
     store = open_store(spark, output_dir)
     retention.adopt_readings(store, Inputs(spark, data_dir).readings())
     retention.downsample(store, cutoff)
-    return store.read(retention.ARCHIVE)
+    return retention.read_archive(store)
+
+
+def compact_stored_readings(
+    spark: SparkSession, data_dir: str, *, rows_per_file: int = 1_000_000, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the small files of each day of the stored raw readings, and describe the table afterwards.
+
+    If `output_dir` has no such table yet, the feed is loaded into it first, one hour of arrivals to a file.
+    """
+    store, table = open_store(spark, output_dir), retention.RAW_READINGS
+    if not store.has(table):
+        retention.load_by_arrival_hour(store, Inputs(spark, data_dir).readings())
+    return compaction.compact_days(store, table, rows_per_file)

@@ -1,58 +1,93 @@
-"""The hourly emission reports, and the jobs that store and publish them."""
+"""The hourly emission reports, and the jobs that store and publish them.
 
+Jobs that store reports take a `clock` and a `catalog` source. An output folder keeps the clock of its
+first reports, and later jobs follow it unless they are told another, which is refused.
+"""
+
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import ReportClock
+from fluewatch.functions.clock import ReportClock, within
+from fluewatch.jobs import delivery, restatement, retention
 from fluewatch.jobs import reports as jobs
-from fluewatch.jobs import retention
-from fluewatch.jobs.catalog import read_snapshot
 from fluewatch.jobs.readings import stored_readings
-from fluewatch.operators import devices, reports, schedule
-from fluewatch.operators.catalog import Catalog
+from fluewatch.jobs.reports import STORE_CLOCK, ClockChoice
+from fluewatch.operators import devices, migration, reports, schedule
 from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
-from fluewatch.operators.readings import exported_readings
-from fluewatch.plans.lineage import checkpoint
-from fluewatch.queries.views import Views, open_store
+from fluewatch.operators.readings import cells_between, exported_readings
+from fluewatch.plans.lineage import cached, checkpoint, written
+from fluewatch.queries.views import FROM_FILES, CatalogSource, Views, open_store
 from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.store import Store, Table
 
 
-def _stored(rows: DataFrame, table: Table, output_dir: str | None) -> DataFrame:
-    store = open_store(rows.sparkSession, output_dir)
-    store.commit(table.replace(rows))
+def _stored(
+    inputs: Inputs, compute: Callable[[Views], DataFrame], table: Table, clock: ClockChoice, output_dir: str | None
+) -> DataFrame:
+    """Replace the hours of `table` that the feed covers, and return the whole table."""
+    store = open_store(inputs.spark, output_dir)
+    views = Views.over(inputs, clock.for_store(store))
+    hours = jobs.hours_to_clear(store, views.readings, views.clock)
+    store.commit(table.replace(compute(views), hours), progress=jobs.clock_note(views.clock))
     return store.read(table)
 
 
-def _catalog(inputs: Inputs, snapshot_dir: str | None) -> Catalog:
-    return inputs.catalog() if snapshot_dir is None else read_snapshot(Store(inputs.spark, snapshot_dir))
-
-
 def _readings(inputs: Inputs, ingested_dir: str | None, start: datetime | None, stop: datetime | None) -> DataFrame:
     if ingested_dir is None:
-        return exported_readings(inputs.raw_cells())
+        return exported_readings(cells_between(inputs.raw_cells(), start, stop))
     return stored_readings(Store(inputs.spark, ingested_dir), start, stop)
 
 
-def emissions_by_device(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def emissions_by_device(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    output_dir: str | None = None,
+) -> DataFrame:
     """The SO2, NOx and dust that each device emitted in each hour, stored by hour."""
-    views = Views(spark, data_dir)
-    return _stored(reports.device_report(views.emissions, views.devices), jobs.REPORT_TABLES["device"], output_dir)
 
+    def report(views: Views) -> DataFrame:
+        return reports.device_report(views.emissions, views.devices)
+
+    return _stored(catalog.inputs(spark, data_dir), report, jobs.REPORT_TABLES["device"], clock, output_dir)
 
-def emissions_by_branch(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+
+def emissions_by_branch(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    output_dir: str | None = None,
+) -> DataFrame:
     """The hourly emissions of each customer's branch factories, stored by hour."""
-    views = Views(spark, data_dir)
-    report = reports.branch_report(reports.in_branches(views.emissions, views.devices))
-    return _stored(report, jobs.REPORT_TABLES["branch"], output_dir)
+
+    def report(views: Views) -> DataFrame:
+        return reports.branch_report(reports.in_branches(views.emissions, views.devices))
+
+    return _stored(catalog.inputs(spark, data_dir), report, jobs.REPORT_TABLES["branch"], clock, output_dir)
 
 
-def emissions_by_factory(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def emissions_by_factory(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    output_dir: str | None = None,
+) -> DataFrame:
     """The hourly emissions of each customer's whole factory, stored by hour."""
-    report = reports.factory_report(Views(spark, data_dir).emissions)
-    return _stored(report, jobs.REPORT_TABLES["factory"], output_dir)
+
+    def report(views: Views) -> DataFrame:
+        return reports.factory_report(views.emissions)
+
+    return _stored(catalog.inputs(spark, data_dir), report, jobs.REPORT_TABLES["factory"], clock, output_dir)
 
 
 def device_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +108,20 @@ def emission_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_reports(
-    spark: SparkSession, data_dir: str, *, messages: MessageFormat = WHOLE_MESSAGES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    messages: MessageFormat = WHOLE_MESSAGES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store and publish all three reports for every hour of the feed, in one pass and one commit."""
-    views, store = Views(spark, data_dir), open_store(spark, output_dir)
-    jobs.publish_reports(store, reports.all_reports(views.totals, views.catalog), messages=messages)
+    store = open_store(spark, output_dir)
+    views = Views.over(catalog.inputs(spark, data_dir), clock.for_store(store))
+    stacked = reports.all_reports(views.totals, views.catalog)
+    hours = jobs.hours_to_clear(store, views.readings, views.clock)
+    jobs.publish_reports(store, stacked, hours, clock=views.clock, messages=messages)
     return jobs.read_reports(store)
 
 
@@ -86,24 +130,21 @@ def hourly_emission_run(
     data_dir: str,
     *,
     as_of: datetime = datetime(2024, 2, 26, 11, 0, 7, tzinfo=timezone.utc),
-    time_zone: str = "UTC",
-    include_last_second: bool = False,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
     messages: MessageFormat = WHOLE_MESSAGES,
     ingested_dir: str | None = None,
-    snapshot_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The hourly job: from the previous hour's raw cells to three stored reports and their messages.
 
     Raw cells are keyed by sensor, so finding an hour takes a scan of them all. With `ingested_dir`, the
-    output of `ingest_raw_cells`, only that hour's date is read. With `snapshot_dir`, the catalog comes
-    from the output of `snapshot_catalog`.
+    output of `ingest_raw_cells`, only that hour's date is read.
     """
-    inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
-    clock = ReportClock(time_zone, include_last_second)
-    readings = _readings(inputs, ingested_dir, clock.hour_before(as_of), clock.hour_holding(as_of))
-    hour = jobs.run_hour(store, readings, _catalog(inputs, snapshot_dir), as_of, clock, messages)
-    return jobs.read_reports(store, [hour])
+    inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
+    hours = clock.for_store(store)
+    readings = _readings(inputs, ingested_dir, hours.hour_before(as_of), hours.hour_holding(as_of))
+    return jobs.read_reports(store, [jobs.run_hour(store, readings, inputs.catalog(), as_of, hours, messages)])
 
 
 def backfill_reports(
@@ -113,46 +154,119 @@ def backfill_reports(
     start: datetime | None = None,
     stop: datetime | None = None,
     recompute: bool = False,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
     messages: MessageFormat = WHOLE_MESSAGES,
     ingested_dir: str | None = None,
-    snapshot_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the three reports for a range of past hours from raw cells, resuming after a stop."""
-    inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
-    readings = _readings(inputs, ingested_dir, start, stop)
-    jobs.backfill(store, readings, _catalog(inputs, snapshot_dir), start, stop, recompute, messages=messages)
+    inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
+    readings, hours = _readings(inputs, ingested_dir, start, stop), clock.for_store(store)
+    jobs.backfill(store, readings, inputs.catalog(), start, stop, recompute, clock=hours, messages=messages)
     return jobs.read_reports(store)
 
 
+def migration_differences(spark: SparkSession, data_dir: str, *, catalog: CatalogSource = FROM_FILES) -> DataFrame:
+    """The factory figures that change on moving from legacy rules, which multiply repeated catalog rows."""
+    inputs = catalog.inputs(spark, data_dir)
+    totals = written(signal_totals(exported_readings(inputs.raw_cells())))
+    return migration.migration_differences(totals, inputs.catalog())
+
+
 def reports_from_rollup(
     spark: SparkSession, data_dir: str, *, arrived_before: datetime | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """All three reports under today's catalog, from the stored per-sensor rollup instead of raw readings.
 
-    This is how history is recomputed after a catalog correction. Days that the rollup in `output_dir`
+    This is how history is recomputed after a catalog correction. Readings that the rollup in `output_dir`
     lacks are merged into it first, as by `refresh_signal_rollup`.
     """
     inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
     retention.refresh_rollup(store, inputs.readings(), arrived_before)
-    return reports.all_reports(store.read(retention.SIGNAL_ROLLUP), inputs.catalog())
+    return reports.all_reports(retention.read_rollup(store), inputs.catalog())
+
+
+def reports_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: datetime = datetime(2024, 3, 1, tzinfo=timezone.utc),
+    load_feed: bool = True,
+    catalog: CatalogSource = FROM_FILES,
+    messages: MessageFormat = WHOLE_MESSAGES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild and store all three reports from archived summaries and the raw readings that remain.
+
+    With `load_feed`, the store first takes in what arrived before `cutoff` and then the rest, retiring old
+    readings after each load as `downsample_old_readings` does. Without it the feed is not opened.
+    """
+    inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
+    clock = ClockChoice("UTC").for_store(store)
+    for arrived_before in (cutoff, None) if load_feed else ():
+        retention.adopt_readings(store, inputs.readings().where(within("stored_at", None, arrived_before)))
+        retention.downsample(store, cutoff)
+    with cached(retention.retained_totals(store, clock.include_last_second)) as totals:
+        stacked, hours = reports.all_reports(totals, inputs.catalog()), jobs.OUTBOX.partitions_of(totals)
+        jobs.publish_reports(store, stacked, hours, clock=clock, messages=messages if store.has(jobs.OUTBOX) else None)
+    is_archived = within("hour_start", None, retention.retired_before(store) or cutoff)
+    return jobs.read_reports(store, hours).withColumn("source", F.when(is_archived, "archive").otherwise("raw"))
 
 
 def catch_up_missed_hours(
-    spark: SparkSession, data_dir: str, *, messages: MessageFormat = WHOLE_MESSAGES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    messages: MessageFormat = WHOLE_MESSAGES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Find the hours that the schedule skipped, and store their reports."""
-    inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
-    missed = jobs.catch_up(store, inputs.readings(), inputs.catalog(), inputs.job_runs(), messages)
+    inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
+    hours = clock.for_store(store)
+    missed = jobs.catch_up(store, inputs.readings(), inputs.catalog(), inputs.job_runs(), hours, messages)
     return jobs.read_reports(store, missed)
 
 
-def restate_late_hours(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Correct the published device report with late readings, and list every figure that changed."""
-    views, store = Views(spark, data_dir), open_store(spark, output_dir)
-    jobs.store_timely_device_report(store, views.readings, views.catalog)
-    jobs.restate(store, views.readings, views.catalog)
-    return store.read(jobs.RESTATEMENTS)
+def restate_late_hours(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Correct the published device report with late readings, and list every figure that changed.
+
+    The other two reports and the messages stay as published; `restate_all_reports` keeps them in step.
+    """
+    inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
+    sources = inputs.readings(), inputs.catalog(), clock.for_store(store)
+    restatement.store_timely_device_report(store, *sources)
+    restatement.restate_devices(store, *sources)
+    return store.read(restatement.RESTATEMENTS)
+
+
+def restate_all_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    messages: MessageFormat = WHOLE_MESSAGES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Correct all three published reports and their messages together, after late readings and register edits.
+
+    Returns every row with how it differs from its first publication. An empty store is first given the
+    reports as they stood when each hour ended.
+    """
+    inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
+    for job in (restatement.publish_timely_reports, restatement.restate_all):
+        job(store, inputs, clock.for_store(store), messages)
+    return restatement.changes_since_publication(store)
 
 
 def scheduled_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,16 +288,25 @@ def branch_emissions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch report under the device register as it stood when each hour ended."""
     views = Views(spark, data_dir)
     history = devices.device_history(views.devices, views.inputs.device_changes())
-    return reports.branch_report(devices.branch_emissions_as_of(views.totals, views.catalog, history))
+    emissions = devices.emissions_as_of(views.totals, views.catalog, history)
+    return reports.branch_report(emissions.dropna(subset="branch_factory"))
 
 
 def report_messages(
-    spark: SparkSession, data_dir: str, *, topic_prefix: str = "", output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic_prefix: str = "",
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Every hour's reports as JSON messages, one per report and customer, written to an outbox."""
-    views = Views(spark, data_dir)
-    stacked = reports.all_reports(views.totals, views.catalog)
-    return _stored(MessageFormat(topic_prefix).render(stacked), jobs.OUTBOX, output_dir)
+
+    def messages(views: Views) -> DataFrame:
+        return MessageFormat(topic_prefix).render(reports.all_reports(views.totals, views.catalog))
+
+    return _stored(catalog.inputs(spark, data_dir), messages, jobs.OUTBOX, clock, output_dir)
 
 
 def paged_report_messages(
@@ -193,3 +316,28 @@ def paged_report_messages(
     views = Views(spark, data_dir)
     stacked = checkpoint(reports.all_reports(views.totals, views.catalog))
     return MessageFormat(topic_prefix, records_per_page).render(stacked)
+
+
+def deliver_report_messages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    publish: bool = True,
+    records_per_page: int = 2,
+    output_dir: str | None = None,
+    sink_dir: str | None = None,
+    progress_dir: str | None = None,
+) -> DataFrame:
+    """Send the outbox's new, changed and withdrawn messages to a sink of files, and return the sink's log.
+
+    With `publish`, the two steps of `restate_all_reports` run first, with a delivery after each. Without it
+    the outbox in `output_dir` is only read. The other two folders default to places inside that one.
+    """
+    store = open_store(spark, output_dir)
+    sink = Store(spark, sink_dir or f"{store.root}/sink")
+    receipts = Store(spark, progress_dir or f"{store.root}/_progress/delivery")
+    for job in (restatement.publish_timely_reports, restatement.restate_all):
+        if publish:
+            job(store, Inputs(spark, data_dir), STORE_CLOCK.for_store(store), MessageFormat("", records_per_page))
+        delivery.deliver_outbox(store, receipts, delivery.file_sink(sink))
+    return sink.read(delivery.SINK_LOG)

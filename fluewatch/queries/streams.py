@@ -3,7 +3,7 @@
 A job works through the files that are there, or with `every_seconds` keeps watching for more. A later
 run resumes from `progress_dir`, which defaults to a folder inside `output_dir`. `end_feed` says that no
 more files will come, and closes all open hours for good; so does a run without an `output_dir`, which
-could never be resumed.
+could never be resumed. The catalog is read anew for every batch.
 """
 
 from dataclasses import dataclass
@@ -11,11 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fluewatch.functions.clock import HOUR, MINUTE
-from fluewatch.jobs.reports import REPORT_TABLES, read_reports
+from fluewatch.jobs.reports import REPORT_TABLES, STORE_CLOCK, ClockChoice, read_reports
 from fluewatch.operators.compliance import alerts_from_events
 from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
-from fluewatch.queries.views import open_store
-from fluewatch.sources.inputs import Inputs
+from fluewatch.queries.views import FROM_FILES, CatalogSource, open_store
 from fluewatch.sources.store import Store
 from fluewatch.streaming import ingest, monitoring, presence, reports
 from fluewatch.streaming.feed import Feed
@@ -31,16 +30,20 @@ class StreamOptions:
     every_seconds: int | None = None
     end_feed: bool = False
 
-    def open(self, spark: SparkSession, data_dir: str, job: str) -> tuple[Feed, Store]:
+    def open(
+        self, spark: SparkSession, data_dir: str, job: str, catalog: CatalogSource = FROM_FILES
+    ) -> tuple[Feed, Store]:
         if self.progress_dir and not self.output_dir:
             raise ValueError("saved progress is only of use together with the output_dir it belongs to")
         store = open_store(spark, self.output_dir)
         progress_dir = self.progress_dir or f"{store.root}/_progress/{job}"
         is_final = self.end_feed or (self.output_dir is None and self.every_seconds is None)
-        return Feed(Inputs(spark, data_dir), progress_dir, self.files_per_batch, self.every_seconds, is_final), store
+        inputs = catalog.inputs(spark, data_dir)
+        return Feed(inputs, progress_dir, self.files_per_batch, self.every_seconds, is_final), store
 
 
 _TO_THE_END = StreamOptions()
+_INDIA = ClockChoice("Asia/Kolkata")
 
 
 def stream_hourly_reports(
@@ -48,27 +51,63 @@ def stream_hourly_reports(
     data_dir: str,
     *,
     grace_seconds: int = 0,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
     messages: MessageFormat = WHOLE_MESSAGES,
     options: StreamOptions = _TO_THE_END,
 ) -> DataFrame:
     """Publish each hour's three reports and their messages once, when the hour closes."""
-    feed, store = options.open(spark, data_dir, "hourly_reports")
-    reports.publish_closed_hours(feed, store, grace_seconds, messages)
+    feed, store = options.open(spark, data_dir, "hourly_reports", catalog)
+    reports.publish_closed_hours(feed, store, clock.for_store(store), grace_seconds, messages)
+    return read_reports(store)
+
+
+def stream_live_catalog_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grace_seconds: int = 0,
+    clock: ClockChoice = _INDIA,
+    catalog: CatalogSource = FROM_FILES,
+    messages: MessageFormat = WHOLE_MESSAGES,
+    options: StreamOptions = _TO_THE_END,
+) -> DataFrame:
+    """Publish each hour of the plant's own clock, under the device register as edited up to that hour's end."""
+    feed, store = options.open(spark, data_dir, "hourly_reports", catalog)
+    reports.publish_closed_hours(feed, store, clock.for_store(store), grace_seconds, messages, apply_edits=True)
     return read_reports(store)
 
 
 def stream_late_readings(
-    spark: SparkSession, data_dir: str, *, grace_seconds: int = 0, options: StreamOptions = _TO_THE_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grace_seconds: int = 0,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    options: StreamOptions = _TO_THE_END,
 ) -> DataFrame:
-    """Divert the readings that arrive after their hour was published, so that it can be restated."""
-    feed, store = options.open(spark, data_dir, "late_readings")
-    return feed.append_to_files(reports.late_readings(feed, grace_seconds), f"{store.root}/late_readings")
+    """Divert the readings that arrive after their hour was published, so that it can be restated.
+
+    They get a store of their own inside `output_dir`, so this can run beside the job that publishes there.
+    """
+    feed, store = options.open(spark, data_dir, "late_readings", catalog)
+    late = Store(spark, f"{store.root}/late")
+    reports.divert_late_readings(feed, late, clock.for_store(store), grace_seconds)
+    return late.read(reports.LATE_READINGS)
 
 
-def stream_revised_reports(spark: SparkSession, data_dir: str, *, options: StreamOptions = _TO_THE_END) -> DataFrame:
+def stream_revised_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    options: StreamOptions = _TO_THE_END,
+) -> DataFrame:
     """Keep a live factory report that shows open hours at once and corrects itself for late readings."""
-    feed, store = options.open(spark, data_dir, "revised_reports")
-    reports.revise_factory_report(feed, store)
+    feed, store = options.open(spark, data_dir, "revised_reports", catalog)
+    reports.revise_factory_report(feed, store, clock.for_store(store))
     return store.read(REPORT_TABLES["factory"])
 
 
@@ -76,7 +115,7 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str, *, options: StreamOpt
     """Load the feed into a clean table, dropping resent copies and setting unusable rows aside."""
     feed, store = options.open(spark, data_dir, "ingest_feed")
     ingest.ingest_feed(feed, store)
-    return store.read(ingest.CLEAN_READINGS)
+    return store.read(ingest.CLEAN_READINGS).drop("minute")
 
 
 def stream_signal_status(
@@ -102,8 +141,8 @@ def stream_sliding_means(
 ) -> DataFrame:
     """Each device's trailing one-hour concentration every 15 minutes, as a warning between reports."""
     feed, store = options.open(spark, data_dir, "sliding_means")
-    means = monitoring.sliding_means(feed, grace_seconds=grace_seconds)
-    return feed.append_to_files(means, f"{store.root}/sliding_means")
+    monitoring.track_sliding_means(feed, store, grace_seconds=grace_seconds)
+    return store.read(monitoring.SLIDING_MEANS)
 
 
 def stream_limit_alerts(
@@ -125,5 +164,5 @@ def stream_inlet_outlet_pairs(
 ) -> DataFrame:
     """Match inlet readings with the outlet readings that follow them, to watch the gas cleaning live."""
     feed, store = options.open(spark, data_dir, "inlet_outlet_pairs")
-    pairs = monitoring.inlet_outlet_pairs(feed, within_seconds)
-    return feed.append_to_files(pairs, f"{store.root}/inlet_outlet_pairs")
+    monitoring.pair_inlets_with_outlets(feed, store, within_seconds)
+    return store.read(monitoring.PAIRS)

@@ -1,14 +1,16 @@
 """What many queries start from."""
 
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fluewatch.functions.clock import DEFAULT_CLOCK, ReportClock
 from fluewatch.operators.catalog import Catalog, counted_sensors, linked, pollutant_sensors, registered_devices
 from fluewatch.operators.compliance import hourly_limits
 from fluewatch.operators.hourly import device_emissions, device_flows, device_means, signal_totals
 from fluewatch.plans.lineage import new_folder
-from fluewatch.sources.inputs import Inputs
+from fluewatch.sources.inputs import Database, Inputs
 from fluewatch.sources.store import Store
 
 
@@ -16,11 +18,33 @@ def open_store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_dir or new_folder(spark, "tables"))
 
 
+@dataclass(frozen=True)
+class CatalogSource:
+    """Where a job takes the catalog from: a database, the output of `snapshot_catalog`, or else the input folder."""
+
+    jdbc_url: str | None = field(default=None, repr=False)
+    jdbc_partitions: int = 1
+    snapshot_dir: str | None = None
+
+    def inputs(self, spark: SparkSession, data_dir: str) -> Inputs:
+        database = Database(self.jdbc_url, partitions=self.jdbc_partitions) if self.jdbc_url else None
+        return Inputs(spark, data_dir, database, snapshot_dir=self.snapshot_dir)
+
+
+FROM_FILES = CatalogSource()
+
+
 class Views:
     """The usual intermediate results over one folder of inputs. Only the catalog is computed ahead of use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.inputs = Inputs(spark, data_dir)
+        self.inputs, self.clock = Inputs(spark, data_dir), DEFAULT_CLOCK
+
+    @classmethod
+    def over(cls, inputs: Inputs, clock: ReportClock) -> "Views":
+        views = cls(inputs.spark, inputs.folder)
+        views.inputs, views.clock = inputs, clock
+        return views
 
     @cached_property
     def catalog(self) -> Catalog:
@@ -44,7 +68,7 @@ class Views:
 
     @cached_property
     def totals(self) -> DataFrame:
-        return signal_totals(self.readings)
+        return signal_totals(self.readings, self.clock)
 
     @cached_property
     def means(self) -> DataFrame:

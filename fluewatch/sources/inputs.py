@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fluewatch.operators.catalog import Catalog
 from fluewatch.plans.concurrency import side_by_side
 from fluewatch.settings import DEFAULT_CODES, CatalogCodes
-from fluewatch.sources.schemas import conform
+from fluewatch.sources.schemas import INPUT_SCHEMAS, conform
+from fluewatch.sources.store import Store, Table
 
 CATALOG_TABLES = ("t_signal", "t_device_signal", "t_device")
+SNAPSHOT_TABLES = tuple(Table(name, INPUT_SCHEMAS[name]) for name in CATALOG_TABLES)
 
 
 @dataclass(frozen=True)
@@ -19,30 +21,40 @@ class Database:
     """A relational database that holds the catalog tables.
 
     `options` go to Spark's JDBC source for every table (user, password, fetchsize). `table_options`
-    add to them for one table, such as the partitionColumn and bounds that split a large read.
+    add to them for one table, such as the partitionColumn and bounds that split a large read. With
+    `partitions`, the tables that have a customer_id are split by it without being told its bounds.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    partitions: int = 1
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        options = {"dbtable": table, "fetchsize": "10000", **self.options, **self.table_options.get(table, {})}
-        return spark.read.format("jdbc").options(url=self.url, **options).load()
+        def load(**options: object) -> DataFrame:
+            return spark.read.format("jdbc").options(**{"fetchsize": 10000, **self.options, **options}).load(url=self.url)
+
+        split = {}
+        if self.partitions > 1 and "customer_id" in INPUT_SCHEMAS[table]:
+            low, high = load(dbtable=table).selectExpr("min(customer_id)", "max(customer_id)").first()
+            bounds = {"lowerBound": low or 0, "upperBound": (high or 0) + 1}
+            split = {"partitionColumn": "customer_id", "numPartitions": self.partitions, **bounds}
+        return load(**{"dbtable": table, **split, **self.table_options.get(table, {})})
 
 
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each table as `<name>.parquet`, be that one file or a folder of files.
 
-    Every call reads the table as it stands at that moment. With a `database`, the catalog comes
-    from there.
+    Every call reads the table as it stands at that moment. The catalog can come from a `database`
+    instead, or from the newest snapshot in `snapshot_dir`.
     """
 
     spark: SparkSession
     folder: str
     database: Database | None = None
     codes: CatalogCodes = DEFAULT_CODES
+    snapshot_dir: str | None = None
 
     def path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
@@ -55,6 +67,11 @@ class Inputs:
         return conform(reader.parquet(self.path(name)), name)
 
     def catalog(self) -> Catalog:
+        if self.snapshot_dir is not None:
+            snapshot = Store(self.spark, self.snapshot_dir)
+            if not all(map(snapshot.has, SNAPSHOT_TABLES)):
+                raise FileNotFoundError(f"{snapshot.root} holds no catalog snapshot")
+            return Catalog(*map(snapshot.read, SNAPSHOT_TABLES), codes=self.codes)
         tables = side_by_side(self.spark, [partial(self.table, name) for name in CATALOG_TABLES])
         return Catalog(*tables, codes=self.codes)
 

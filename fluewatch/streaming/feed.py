@@ -1,45 +1,22 @@
-"""The live feed as a stream, with saved progress and a clock that follows arrivals."""
+"""The live feed as a stream of micro-batches, each applied to a store exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from fluewatch.sources.files import Folder
 from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.schemas import INPUT_SCHEMAS
 from fluewatch.sources.store import Store
 
-_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
-_CHECK_SECONDS = 10
-_END_FOLDER = "end-of-feed"
-# Where the arrival clock jumps to when the feed ends, in epoch seconds: beyond the year 30000.
-_END_OF_TIME = 10**12
+_CHECKPOINT = "checkpoint"
 
 # Applies one micro-batch, and must pass the progress note that it is given on to its commit.
 BatchStep = Callable[[DataFrame, Mapping[str, int]], None]
 
 
-class FeedOutOfOrder(RuntimeError):
-    """Readings came in after the arrival clock had passed them, and could not be counted."""
-
-
-def _supervise(query: StreamingQuery) -> None:
-    """Wait for the query to end. A feed in order loses no row to a watermark, so any loss is raised."""
-    try:
-        ended = False
-        while not ended:
-            ended = query.awaitTermination(_CHECK_SECONDS)
-            if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-                raise FeedOutOfOrder("files arrived out of order or after the feed had ended; recompute their hours")
-    finally:
-        query.stop()
-
-
 @contextmanager
 def _adaptive_execution(session: SparkSession, like: SparkSession) -> Iterator[None]:
     """A stateful stream turns adaptive execution off, but the batch work on its output needs it for skew."""
@@ -71,57 +48,23 @@ class Feed:
         if self.is_final and self.every_seconds is not None:
             raise ValueError("a feed that has ended cannot be watched for new files")
 
+    def is_one_batch(self) -> bool:
+        """Whether the job has never run, and will get the whole of a feed that has ended in its first batch."""
+        is_new = not Folder(self.inputs.spark, self.progress_dir).exists(_CHECKPOINT)
+        return is_new and self.is_final and self.files_per_batch is None
+
     def readings(self) -> DataFrame:
+        folder, name = self.inputs.path("readings").rsplit("/", 1)
+        tables = Folder(self.inputs.spark, folder)
+        if not tables.exists(name) or tables.children(name):
+            # A stream would fill a missing column with nulls. Opening the files as a batch checks them.
+            self.inputs.readings()
         reader = self.inputs.spark.readStream.schema(INPUT_SCHEMAS["readings"])
         reader = reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, recursiveFileLookup=True)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        folder, name = self.inputs.path("readings").rsplit("/", 1)
         # Given as a pattern, the table may be a single file as well as a folder.
-        return reader.parquet(f"{folder}/{{{name}}}").select(*self.history.columns)
-
-    @cached_property
-    def history(self) -> DataFrame:
-        """The readings that had arrived when the job started, as a batch. Reading them checks their columns."""
-        folder, name = self.inputs.path("readings").rsplit("/", 1)
-        tables = Folder(self.inputs.spark, folder)
-        if tables.exists(name) and not tables.children(name):
-            return self.inputs.spark.createDataFrame([], INPUT_SCHEMAS["readings"])
-        return self.inputs.readings()
-
-    def on_arrival_clock(self, rows: DataFrame, readings: DataFrame, time: str, delay_seconds: int = 0) -> DataFrame:
-        """Watermark `time` in `rows`, which derive from `readings`, by when readings arrive.
-
-        A plain watermark would follow the fastest sensor clock, and close hours for everyone too early.
-        But Spark goes by the slowest of a query's watermarks. So filler rows, dropped right behind the
-        watermarks, push the one on `time` out of the way and move a second one along with `stored_at`.
-        Files must arrive in `stored_at` order.
-        """
-        spark = self.inputs.spark
-        if spark.conf.get(_WATERMARK_POLICY).lower() != "min":
-            raise ValueError(f"{_WATERMARK_POLICY} must be left at min")
-        progress = Folder(spark, self.progress_dir)
-        progress.make_folder(_END_FOLDER)
-        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
-        # Nothing here may be a constant: Spark would simplify a batch of nothing but fillers, and so
-        # change the layout of its saved state.
-        end = spark.readStream.text(f"{progress.path}/{_END_FOLDER}").select(F.when(F.col("value") != "", end_of_time))
-        arrivals = readings.select("stored_at").union(end)
-
-        def fillers(moment: Column) -> DataFrame:
-            values = {f.name: F.lit(0).cast(f.dataType) for f in rows.schema} | {time: moment}
-            arrived = F.unix_seconds("stored_at") <= _END_OF_TIME
-            return arrivals.select(*(F.when(arrived, value).alias(name) for name, value in values.items()))
-
-        delay = f"{delay_seconds} seconds"
-        marked = rows.unionByName(fillers(end_of_time)).withWatermark(time, delay)
-        clock = fillers(F.col("stored_at")).withWatermark(time, delay)
-        return marked.where(F.col(time) < end_of_time).unionByName(clock.where(F.col(time) > end_of_time))
-
-    def append_to_files(self, rows: DataFrame, folder: str) -> DataFrame:
-        """Run the job into Spark's exactly-once Parquet sink, and return all that it holds."""
-        self._run(rows.writeStream.format("parquet").option("path", folder))
-        return self.inputs.spark.read.schema(rows.schema.toDDL()).parquet(folder)
+        return reader.parquet(f"{folder}/{{{name}}}")
 
     def apply_batches(self, rows: DataFrame, store: Store, step: BatchStep, output_mode: str = "append") -> None:
         """Run the job through `step`. A batch's number is committed with its rows, so a replay is skipped."""
@@ -131,19 +74,15 @@ class Feed:
             if number > store.progress.get(job, -1):
                 with _adaptive_execution(batch.sparkSession, like=self.inputs.spark):
                     step(batch, {job: number})
+                store.merge_appends()
             else:
                 # Spark saves its own state for a batch only when that batch is read to the end.
                 batch.write.format("noop").mode("append").save()
 
-        self._run(rows.writeStream.outputMode(output_mode).foreachBatch(apply_once))
-
-    def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.progress_dir}/checkpoint").trigger(**trigger)
-        progress, marker = Folder(self.inputs.spark, self.progress_dir), f"{_END_FOLDER}/ended"
-        if self.is_final and not progress.exists(marker):
-            if self.files_per_batch is not None:
-                # The end must not overtake files that are still waiting for their batch.
-                _supervise(writer.start())
-            progress.create_text(marker, "ended\n")
-        _supervise(writer.start())
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
+        query = writer.option("checkpointLocation", f"{self.progress_dir}/{_CHECKPOINT}").start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -1,35 +1,56 @@
 """Loading the live feed into a clean table."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fluewatch.functions.clock import MINUTE, period_number
 from fluewatch.jobs.readings import REJECTED_READINGS
 from fluewatch.operators.readings import invalid_readings, valid_readings
+from fluewatch.plans.joins import lookup_join
+from fluewatch.plans.lineage import cached
 from fluewatch.sources.store import Store, Table, by_day
 from fluewatch.streaming.feed import Feed
 
+# `minute` numbers the minute of `ts`. Files carry statistics for it, whatever encoding the session gives times.
 CLEAN_READINGS = Table(
-    "clean_readings", "signal_no string, ts timestamp, value decimal(24,6), first_stored_at timestamp", by_day("ts")
+    "clean_readings",
+    "signal_no string, ts timestamp, value decimal(24,6), first_stored_at timestamp, minute bigint",
+    by_day("ts"),
+    sorted_by=("minute",),
 )
+_MAX_RANGES = 64
 
 
 def ingest_feed(feed: Feed, store: Store) -> None:
     """Append each valid reading once, however often it is sent, and set the unusable ones aside.
 
     A copy may come any time later, so no watermark could bound a deduplicating state. The table
-    itself is the memory instead, and a batch consults only the dates that it has readings for.
+    itself is the memory instead, and a batch meets only the stored readings of its own sensors and minutes.
     """
-    key = ["signal_no", "ts", "value"]
+    key = ["signal_no", "minute", "ts", "value"]
 
     def ingest(readings: DataFrame, progress: Mapping[str, int]) -> None:
-        distinct = valid_readings(readings).groupBy(*key).agg(F.min("stored_at").alias("first_stored_at"))
-        stored = store.read_overlap(CLEAN_READINGS, readings)
-        store.commit(
-            CLEAN_READINGS.append(distinct.join(stored, key, "left_anti")),
-            REJECTED_READINGS.append(invalid_readings(readings)),
-            progress=progress,
-        )
+        with cached(readings):
+            valid = valid_readings(readings).withColumn("minute", period_number("ts", MINUTE))
+            fresh = valid.groupBy(*key).agg(F.min("stored_at").alias("first_stored_at"))
+            if store.partitions(CLEAN_READINGS):
+                stored = store.read_overlap(CLEAN_READINGS, valid).where(_in_minutes_of(valid))
+                stored = lookup_join(stored, valid.select(*key[:2]).distinct(), key[:2], "left_semi")
+                fresh = fresh.join(stored, key, "left_anti")
+            rejected = REJECTED_READINGS.append(invalid_readings(readings))
+            store.commit(CLEAN_READINGS.append(fresh), rejected, progress=progress)
 
     feed.apply_batches(feed.readings(), store, ingest)
+
+
+def _in_minutes_of(readings: DataFrame) -> Column:
+    """A filter that scans can skip data by: the readings' minutes, as a few ranges parted at the widest gaps."""
+    minutes = sorted(minute for (minute,) in readings.select("minute").distinct().collect())
+    gaps = sorted(range(1, len(minutes)), key=lambda number: minutes[number - 1] - minutes[number])
+    cuts = [0, *sorted(gaps[: _MAX_RANGES - 1]), len(minutes)] if minutes else []
+    ranges = (F.col("minute").between(minutes[start], minutes[stop - 1]) for start, stop in zip(cuts, cuts[1:]))
+    return reduce(or_, ranges, F.lit(False))

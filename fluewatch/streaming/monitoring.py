@@ -1,53 +1,75 @@
 """Early warnings from the live feed: trailing means, limit alerts and the gas cleaning sample by sample."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import HOUR, MINUTE, period_number, plus_seconds
+from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, MICROS, MINUTE, floor_time, period_number, plus_seconds
 from fluewatch.functions.values import mean_of
 from fluewatch.operators.catalog import linked, pollutant_sensors
 from fluewatch.operators.compliance import cleaning_sensors, follow_alerts, hourly_limits
 from fluewatch.operators.hourly import device_means
-from fluewatch.operators.readings import is_valid, with_value
+from fluewatch.operators.readings import has_key
 from fluewatch.plans.joins import lookup_join
 from fluewatch.plans.lineage import cached
 from fluewatch.sources.store import Store, Table, by_day
+from fluewatch.streaming.arrivals import Progress, close_periods, follow_arrivals
 from fluewatch.streaming.feed import Feed
-from fluewatch.streaming.reports import closed_hour_totals
+from fluewatch.streaming.reports import close_hours
 
 _SERIES_HOUR = "customer_id bigint, device_no string, metric string, hour_start timestamp"
 _PLACE = ["device_no", "metric"]
 
 ALERT_STATES = Table("alert_states", f"{_SERIES_HOUR}, streak int, is_open boolean")
 ALERT_LOG = Table("alert_log", f"{_SERIES_HOUR}, event string, mean_value double", by_day("hour_start"))
-
-
-def sliding_means(
-    feed: Feed, length_seconds: int = HOUR, step_seconds: int = 15 * MINUTE, grace_seconds: int = 10 * MINUTE
-) -> DataFrame:
-    """A stream of each device's mean and peak concentration per sliding window, yielded at its deadline."""
-    readings = feed.readings()
-    sensors = linked(pollutant_sensors(feed.inputs.catalog())).select("signal_no", *_PLACE).distinct()
-    timely = (
-        with_value(lookup_join(readings.where(is_valid()), sensors, ["signal_no"], history=feed.history))
-        .withColumn("window", F.window("ts", f"{length_seconds} seconds", f"{step_seconds} seconds"))
-        .withColumn("deadline", plus_seconds("window.end", grace_seconds))
-        .where(F.col("stored_at") < F.col("deadline"))
-        .select("deadline", *_PLACE, "value")
-    )
-    return (
-        feed.on_arrival_clock(timely, readings, "deadline")
-        .groupBy("deadline", *_PLACE)
-        .agg(
-            F.count("*").alias("n_readings"),
-            mean_of(F.sum("value"), F.count("*")).alias("mean_value"),
-            F.max(F.col("value").cast("double")).alias("max_value"),
+SLIDING_MEANS = Table(
+    "sliding_means",
+    "window_start timestamp, device_no string, metric string, n_readings bigint, mean_value double, max_value double",
+    by_day("window_start"),
+)
+PAIRS = Table(
+    "inlet_outlet_pairs",
+    "device_no string, metric string, inlet_signal string, inlet_ts timestamp, inlet_value decimal(24,6), "
+    "outlet_signal string, outlet_ts timestamp, outlet_value decimal(24,6)",
+    by_day("inlet_ts"),
+)
+AWAITING_PARTNERS = Table(
+    "awaiting_partners",
+    "device_no string, metric string, is_inlet boolean, signal_no string, ts timestamp, value decimal(24,6), "
+    "n_rows bigint",
+)
+
+
+def _is_usable() -> Column:
+    return has_key() & F.col("value").isNotNull()
+
+
+def track_sliding_means(
+    feed: Feed,
+    store: Store,
+    length_seconds: int = HOUR,
+    step_seconds: int = 15 * MINUTE,
+    grace_seconds: int = 10 * MINUTE,
+) -> None:
+    """Append each device's mean and peak concentration per sliding window, at the window's deadline."""
+
+    def with_windows(readings: DataFrame) -> DataFrame:
+        newest = floor_time("ts", step_seconds)
+        starts = F.array(*(plus_seconds(newest, -back) for back in range(0, length_seconds, step_seconds)))
+        end = plus_seconds("period_start", length_seconds)
+        windows = readings.withColumn("period_start", F.explode_outer(F.when(_is_usable(), starts)))
+        return windows.withColumn("deadline", F.when(F.col("ts") < end, plus_seconds(end, grace_seconds)))
+
+    def append(totals: DataFrame, progress: Progress) -> None:
+        sensors = linked(pollutant_sensors(feed.inputs.catalog())).select("signal_no", *_PLACE).distinct()
+        windows = lookup_join(totals, sensors, ["signal_no"]).withColumnRenamed("period_start", "window_start")
+        means = windows.groupBy("window_start", *_PLACE).agg(
+            F.sum("n_valid").alias("n_readings"),
+            mean_of(F.sum("value_sum"), F.sum("n_valid")).alias("mean_value"),
+            F.max("max_value").cast("double").alias("max_value"),
         )
-        .select(plus_seconds("deadline", -length_seconds - grace_seconds).alias("window_start"), "*")
-        .drop("deadline")
-    )
+        store.commit(SLIDING_MEANS.append(means), *progress.writes, progress=progress.notes)
+
+    close_periods(feed, store, "sliding_means", with_windows, append)
 
 
 def raise_limit_alerts(feed: Feed, store: Store, grace_seconds: int = 0, hours_to_raise: int = 3) -> None:
@@ -56,42 +78,58 @@ def raise_limit_alerts(feed: Feed, store: Store, grace_seconds: int = 0, hours_t
     The log and one state row per series are committed together, so each event is written once.
     """
 
-    def follow(totals: DataFrame, progress: Mapping[str, int]) -> None:
-        with cached(totals):
-            if totals.isEmpty():
-                return
-            catalog = feed.inputs.catalog()
-            means = device_means(totals, linked(pollutant_sensors(catalog)))
-            limits = hourly_limits(feed.inputs.emission_limits(), catalog.codes)
-            with cached(follow_alerts(store.read(ALERT_STATES), means, limits, hours_to_raise)) as timeline:
-                events = ALERT_LOG.append(timeline.where(F.col("event").isNotNull()))
-                store.commit(events, ALERT_STATES.overwrite(timeline.where("is_last")), progress=progress)
+    def follow(totals: DataFrame, progress: Progress) -> None:
+        catalog = feed.inputs.catalog()
+        means = device_means(totals, linked(pollutant_sensors(catalog)))
+        limits = hourly_limits(feed.inputs.emission_limits(), catalog.codes)
+        with cached(follow_alerts(store.read(ALERT_STATES), means, limits, hours_to_raise)) as timeline:
+            events = ALERT_LOG.append(timeline.where(F.col("event").isNotNull()))
+            states = ALERT_STATES.overwrite(timeline.where("is_last"))
+            store.commit(events, states, *progress.writes, progress=progress.notes)
 
-    feed.apply_batches(closed_hour_totals(feed, grace_seconds), store, follow)
+    close_hours(feed, store, "limit_alerts", DEFAULT_CLOCK, grace_seconds, follow)
 
 
-def inlet_outlet_pairs(feed: Feed, within_seconds: int = 5 * MINUTE, max_delay_seconds: int = HOUR) -> DataFrame:
-    """A stream of inlet readings, each with every outlet reading of its device and metric that soon follows.
+def pair_inlets_with_outlets(
+    feed: Feed, store: Store, within_seconds: int = 5 * MINUTE, max_delay_seconds: int = HOUR
+) -> None:
+    """Append each inlet reading with every outlet reading of its device and metric that soon follows.
 
-    The join key includes a slice of time as long as the matching interval. That spreads a fast
-    sensor over the tasks, and a reading is compared only with its neighbours in time.
+    A reading is kept only while a partner that is no more than `max_delay_seconds` late can still come.
     """
-    readings = feed.readings()
-    sensors = cleaning_sensors(feed.inputs.catalog()).select("signal_no", *_PLACE, "is_inlet").distinct()
-    two_sided = sensors.groupBy(*_PLACE).agg(F.count_distinct("is_inlet").alias("sides")).where("sides = 2")
-    timely = readings.where(is_valid() & (F.col("stored_at") <= plus_seconds("ts", max_delay_seconds)))
-    tagged = lookup_join(timely, sensors.join(two_sided, _PLACE, "left_semi"), ["signal_no"], history=feed.history)
+
+    def with_place(readings: DataFrame) -> DataFrame:
+        sensors = cleaning_sensors(feed.inputs.catalog()).select("signal_no", *_PLACE, "is_inlet").distinct()
+        two_sided = sensors.groupBy(*_PLACE).agg(F.count_distinct("is_inlet").alias("sides")).where("sides = 2")
+        tagged = lookup_join(readings, sensors.join(two_sided, _PLACE, "left_semi"), ["signal_no"], "left")
+        too_late = F.timestamp_micros(F.unix_micros("ts") + max_delay_seconds * MICROS + 1)
+        deadline = F.when(F.col("is_inlet").isNotNull() & _is_usable(), too_late)
+        return tagged.withColumns({"period_start": F.col("ts"), "deadline": deadline})
+
+    def pair(arrivals: DataFrame, now: Column, progress: Progress) -> None:
+        new = arrivals.withColumnRenamed("period_start", "ts").select(*AWAITING_PARTNERS.columns, F.lit(True))
+        samples = store.read(AWAITING_PARTNERS).withColumn("is_new", F.lit(False)).union(new)
+        patience = max_delay_seconds + F.col("is_inlet").cast("int") * within_seconds
+        awaiting = AWAITING_PARTNERS.overwrite(samples.where(plus_seconds("ts", patience) >= now))
+        pairs = PAIRS.append(_new_pairs(samples, within_seconds))
+        store.commit(pairs, awaiting, *progress.writes, progress=progress.notes)
+        store.discard_own_superseded(AWAITING_PARTNERS)
+
+    follow_arrivals(feed, store, "inlet_outlet_pairs", with_place, pair, detail=[*_PLACE, "is_inlet", "value"])
+
+
+def _new_pairs(samples: DataFrame, within_seconds: int) -> DataFrame:
+    """The join key includes a slice of time as long as the matching interval, which spreads a fast sensor."""
     time_slice = period_number("ts", within_seconds)
 
-    def side(name: str, rows: DataFrame) -> DataFrame:
-        named = {"signal_no": f"{name}_signal", "ts": f"{name}_ts", "value": f"{name}_value"}
-        rows = with_value(rows).select(*_PLACE, "slice", *named).withColumnsRenamed(named)
-        # Spark drops a row that lies exactly on the watermark, hence the extra second.
-        return feed.on_arrival_clock(rows, readings, f"{name}_ts", max_delay_seconds + 1).alias(name)
-
-    inlets = side("inlet", tagged.where("is_inlet").withColumn("slice", F.explode(F.array(time_slice, time_slice + 1))))
-    outlets = side("outlet", tagged.where("NOT is_inlet").withColumn("slice", time_slice))
-    same_place = [F.col(f"inlet.{key}") == F.col(f"outlet.{key}") for key in (*_PLACE, "slice")]
-    follows = F.expr(f"outlet_ts >= inlet_ts AND outlet_ts < inlet_ts + INTERVAL {within_seconds} SECONDS")
-    pairs = inlets.join(outlets, [*same_place, follows])
-    return pairs.select("inlet.*", "outlet_signal", "outlet_ts", "outlet_value").drop("slice")
+    def side(name: str, rows: DataFrame, slices: Column) -> DataFrame:
+        own = {"signal_no": "signal", "ts": "ts", "value": "value", "n_rows": "copies", "is_new": "is_new"}
+        return rows.select(*_PLACE, slices.alias("slice"), *(F.col(c).alias(f"{name}_{to}") for c, to in own.items()))
+
+    inlets = side("inlet", samples.where("is_inlet"), F.explode(F.array(time_slice, time_slice + 1)))
+    return (
+        inlets.join(side("outlet", samples.where("NOT is_inlet"), time_slice), [*_PLACE, "slice"])
+        .where("(inlet_is_new OR outlet_is_new) AND outlet_ts >= inlet_ts")
+        .where(F.col("outlet_ts") < plus_seconds("inlet_ts", within_seconds))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("inlet_copies") * F.col("outlet_copies"))))
+    )

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import HOUR, MICROS, MINUTE, micros_between, period_number
+from fluewatch.functions.clock import HOUR, MICROS, MINUTE, from_epoch, micros_between, period_number, plus_seconds
 from fluewatch.operators.catalog import counted_sensors, linked
 from fluewatch.operators.readings import has_key, with_value
 from fluewatch.plans.lineage import cached
-from fluewatch.sources.store import Store, Table
+from fluewatch.sources.store import Store, Table, by_day, days_between
 from fluewatch.streaming.feed import Feed
 
 SIGNAL_STATUS = Table(
@@ -18,7 +18,9 @@ SIGNAL_STATUS = Table(
     "last_value decimal(24,6), is_quiet boolean",
 )
 DEVICE_SESSIONS = Table(
-    "device_sessions", "device_no string, session_start timestamp, session_end timestamp, n_readings bigint"
+    "device_sessions",
+    "device_no string, session_start timestamp, session_end timestamp, n_readings bigint",
+    by_day("session_end"),
 )
 
 
@@ -87,11 +89,23 @@ def track_device_sessions(feed: Feed, store: Store, gap_seconds: int = 90 * MINU
     """Keep the periods in which each device's sensors reported. A late reading may join two into one.
 
     Spark's session windows would send all of a device's readings to one task; spans keep that small.
+    A batch merges only the sessions within reach of its readings, and rewrites only the days on which those end.
     """
 
     def extend(readings: DataFrame, progress: Mapping[str, int]) -> None:
-        spans = device_spans(readings, counted_sensors(feed.inputs.catalog()), gap_seconds)
-        sessions = merge_spans(store.read(DEVICE_SESSIONS).unionByName(spans), gap_seconds)
-        store.commit(DEVICE_SESSIONS.overwrite(sessions), progress=progress)
+        with cached(device_spans(readings, counted_sensors(feed.inputs.catalog()), gap_seconds)) as spans:
+            earliest, latest = (
+                plus_seconds(F.min("session_start"), -gap_seconds).alias("earliest"),
+                plus_seconds(F.max("session_end"), gap_seconds).alias("latest"),
+            )
+            since = spans.agg(F.unix_seconds(earliest)).first()[0]
+            recent = [] if since is None else days_between(store.partitions(DEVICE_SESSIONS), from_epoch(since), None)
+            reach = spans.groupBy(F.col("device_no").alias("device")).agg(earliest, latest)
+            in_reach = F.expr("device_no = device AND session_end >= earliest AND session_start <= latest")
+            touched = store.read(DEVICE_SESSIONS, recent).join(reach, in_reach, "left_semi")
+            days = DEVICE_SESSIONS.partitions_of(touched)
+            untouched = store.read(DEVICE_SESSIONS, days).join(reach, in_reach, "left_anti")
+            sessions = untouched.unionByName(merge_spans(touched.unionByName(spans), gap_seconds))
+            store.commit(DEVICE_SESSIONS.substitute(sessions, store.folders(DEVICE_SESSIONS, days)), progress=progress)
 
     feed.apply_batches(feed.readings(), store, extend)

@@ -1,20 +1,23 @@
 """The hourly reports, continuously: published once when an hour closes, or revised as readings come."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import DEFAULT_CLOCK, hour_deadline
-from fluewatch.jobs.reports import REPORT_TABLES, publish_reports
-from fluewatch.operators.catalog import counted_sensors
-from fluewatch.operators.hourly import counted_readings, merged_totals, signal_totals, value_totals
+from fluewatch.functions.clock import DEFAULT_CLOCK, ReportClock
+from fluewatch.jobs.reports import REPORT_TABLES, clock_note, is_published_to, publish_reports
+from fluewatch.operators.catalog import counted_sensors, is_flow, is_pollutant
+from fluewatch.operators.devices import reports_as_of
+from fluewatch.operators.hourly import device_emissions, device_means, signal_totals
 from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
 from fluewatch.operators.readings import has_key, is_late, is_valid
-from fluewatch.operators.reports import all_reports, emissions_from_totals, factory_report
+from fluewatch.operators.reports import all_reports, factory_report
 from fluewatch.plans.joins import lookup_join
-from fluewatch.plans.lineage import cached
-from fluewatch.sources.store import Store, Table, by_hour
+from fluewatch.plans.lineage import cached, checkpoint
+from fluewatch.sources.schemas import INPUT_SCHEMAS
+from fluewatch.sources.store import Store, Table, by_day, by_hour
+from fluewatch.streaming.arrivals import Progress, close_periods
 from fluewatch.streaming.feed import Feed
 
 RECEIVED_TOTALS = Table(
@@ -22,64 +25,105 @@ RECEIVED_TOTALS = Table(
     "signal_no string, hour_start timestamp, n_rows bigint, n_valid bigint, value_sum decimal(38,6)",
     by_hour(),
 )
+LATE_READINGS = Table(
+    "late_readings",
+    f"{INPUT_SCHEMAS['readings']}, hour_start timestamp, late_seconds bigint, would_count boolean",
+    by_day("stored_at"),
+)
 
 
-def closed_hour_totals(feed: Feed, grace_seconds: int = 0) -> DataFrame:
-    """A stream of per-sensor totals that yields each hour whole and once, when it closes.
+def close_hours(
+    feed: Feed,
+    store: Store,
+    job: str,
+    clock: ReportClock,
+    grace_seconds: int,
+    on_close: Callable[[DataFrame, Progress], None],
+) -> None:
+    """Hand `on_close` the per-sensor totals of each hour, whole and once, when it closes.
 
-    The state is one sum and two counts per sensor and open hour. Whether a reading is late follows
-    from the reading alone, so batch boundaries change nothing.
+    Whether a reading is late follows from the reading alone, so batch boundaries change nothing.
     """
-    readings = feed.readings()
-    timely = counted_readings(readings.where(~is_late(grace_seconds))).select(
-        "signal_no", "hour_start", "value", hour_deadline("ts", grace_seconds).alias("closes_at")
+    deadline = F.when(has_key() & clock.counts("ts"), clock.deadline("ts", grace_seconds))
+    close_periods(
+        feed,
+        store,
+        job,
+        lambda readings: readings.withColumns({"period_start": clock.hour_start("ts"), "deadline": deadline}),
+        lambda totals, progress: on_close(totals.withColumnRenamed("period_start", "hour_start"), progress),
     )
-    clocked = feed.on_arrival_clock(timely, readings, "closes_at")
-    return clocked.groupBy("closes_at", "hour_start", "signal_no").agg(*value_totals()).drop("closes_at")
 
 
 def publish_closed_hours(
-    feed: Feed, store: Store, grace_seconds: int = 0, messages: MessageFormat = WHOLE_MESSAGES
+    feed: Feed,
+    store: Store,
+    clock: ReportClock = DEFAULT_CLOCK,
+    grace_seconds: int = 0,
+    messages: MessageFormat = WHOLE_MESSAGES,
+    apply_edits: bool = False,
 ) -> None:
-    """Publish each hour's reports and messages when it closes, under the catalog as it stands then."""
+    """Publish each hour's reports and messages when it closes, under the catalog as it stands then.
+
+    With `apply_edits`, the logged edits of the device register count up to each hour's end.
+    """
+
+    def publish(totals: DataFrame, progress: Progress) -> None:
+        if apply_edits:
+            reports = reports_as_of(totals, feed.inputs.catalog(), feed.inputs.device_changes(), clock)
+        else:
+            reports = all_reports(totals, feed.inputs.catalog())
+        publish_reports(store, reports, (), *progress.writes, clock=clock, messages=messages, progress=progress.notes)
+
+    if not is_published_to(store):
+        # From here on other jobs know the store's clock, and that it is not theirs to fill.
+        store.commit(progress=clock_note(clock))
+    close_hours(feed, store, "hourly_reports", clock, grace_seconds, publish)
+
+
+def divert_late_readings(feed: Feed, store: Store, clock: ReportClock = DEFAULT_CLOCK, grace_seconds: int = 0) -> None:
+    """Append the readings that missed their hour: by how long, and whether they would have counted."""
 
-    def publish(totals: DataFrame, progress: Mapping[str, int]) -> None:
-        with cached(totals):
-            if not totals.isEmpty():
-                reports = all_reports(totals, feed.inputs.catalog())
-                publish_reports(store, reports, messages=messages, progress=progress)
+    def divert(late: DataFrame, progress: Mapping[str, int]) -> None:
+        counted = counted_sensors(feed.inputs.catalog()).select("signal_no", F.lit(True).alias("is_counted")).distinct()
+        described = lookup_join(late, counted, ["signal_no"], "left").withColumns(
+            {
+                "hour_start": clock.hour_start("ts"),
+                "late_seconds": F.unix_seconds("stored_at") - F.unix_seconds(clock.deadline("ts", grace_seconds)),
+                "would_count": F.col("is_counted").isNotNull() & clock.counts("ts") & is_valid(),
+            }
+        )
+        store.commit(LATE_READINGS.append(described), progress=progress)
 
-    feed.apply_batches(closed_hour_totals(feed, grace_seconds), store, publish)
+    feed.apply_batches(feed.readings().where(has_key() & is_late(grace_seconds, clock)), store, divert)
 
 
-def late_readings(feed: Feed, grace_seconds: int = 0) -> DataFrame:
-    """A stream of the readings that missed their hour: by how long, and whether they would have counted."""
-    late = has_key() & is_late(grace_seconds)
-    counted = counted_sensors(feed.inputs.catalog()).select("signal_no", F.lit(True).alias("is_counted")).distinct()
-    marked = lookup_join(feed.readings().where(late), counted, ["signal_no"], "left", feed.history.where(late))
-    return marked.withColumns(
-        {
-            "hour_start": DEFAULT_CLOCK.hour_start("ts"),
-            "late_seconds": F.unix_seconds("stored_at") - F.unix_seconds(hour_deadline("ts", grace_seconds)),
-            "would_count": F.col("is_counted").isNotNull() & DEFAULT_CLOCK.counts("ts") & is_valid(),
-        }
-    ).drop("is_counted")
+def _figure_sources(sensors: DataFrame) -> DataFrame:
+    """The sensors behind each customer's figures: its own pollutants, and anyone's flow on their devices."""
+    pollutants = sensors.where(is_pollutant())
+    devices = pollutants.select("customer_id", "device_no").distinct()
+    flows = sensors.where(is_flow()).select("signal_no", "device_no").join(devices, "device_no")
+    return pollutants.unionByName(flows, allowMissingColumns=True).select("customer_id", "signal_no").distinct()
 
 
-def revise_factory_report(feed: Feed, store: Store) -> None:
+def revise_factory_report(feed: Feed, store: Store, clock: ReportClock = DEFAULT_CLOCK) -> None:
     """Keep the stored factory report equal to that of all readings so far, however late they come.
 
-    Hours never close, so the totals live in a table rather than in ever-growing stream state, and a
-    batch reads and rewrites only the hours that it touches.
+    Hours never close, so each batch appends its totals to a table. Only the hours of those customers whose
+    figures its sensors enter are worked out again.
     """
+    table, key = REPORT_TABLES["factory"], ["hour_start", "customer_id"]
 
     def revise(readings: DataFrame, progress: Mapping[str, int]) -> None:
-        earlier = store.read_overlap(RECEIVED_TOTALS, counted_readings(readings))
-        merged = earlier.unionByName(signal_totals(readings)).groupBy("signal_no", "hour_start").agg(*merged_totals())
-        with cached(merged) as totals:
-            hours = RECEIVED_TOTALS.partitions_of(totals)
-            report = factory_report(emissions_from_totals(totals, feed.inputs.catalog()))
-            writes = RECEIVED_TOTALS.replace(totals), REPORT_TABLES["factory"].replace(report, hours)
-            store.commit(*writes, progress=progress)
+        with cached(signal_totals(readings, clock)) as arrived:
+            hours, sensors = table.partitions_of(arrived), checkpoint(counted_sensors(feed.inputs.catalog()))
+            sources = _figure_sources(sensors)
+            affected = checkpoint(lookup_join(arrived, sources, ["signal_no"]).select(*key).distinct())
+            needed = lookup_join(sources, affected, ["customer_id"]).select("signal_no", "hour_start")
+            earlier = store.read(RECEIVED_TOTALS, hours).join(needed, needed.columns, "left_semi")
+            emissions = device_emissions(device_means(earlier.unionByName(arrived), sensors))
+            revised = factory_report(emissions).join(affected, key, "left_semi")
+            report = store.read(table, hours).join(affected, key, "left_anti").unionByName(revised)
+            notes = {**progress, **clock_note(clock)}
+            store.commit(RECEIVED_TOTALS.append(arrived), table.replace(report), progress=notes)
 
     feed.apply_batches(feed.readings(), store, revise)

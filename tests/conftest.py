@@ -1,4 +1,6 @@
+import json
 import os
+from collections import Counter
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -27,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample tables at their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,3 +74,32 @@ def stop_at_commit():
             yield
 
     return stopping
+
+
+@pytest.fixture
+def rows_moved(spark, tmp_path_factory):
+    """A block that takes from Spark's event log how many rows its tasks have `read`, `shuffled` and `written`."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    @contextmanager
+    def counting():
+        folder, moved = tmp_path_factory.mktemp("events"), Counter()
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        arguments = "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener(*arguments)
+        context.listenerBus().waitUntilEmpty()
+        logger.start()
+        context.addSparkListener(logger)
+        try:
+            yield moved
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = map(json.loads, (folder / "log").read_bytes().splitlines())
+        for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+            moved["read"] += task["Input Metrics"]["Records Read"]
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["written"] += task["Output Metrics"]["Records Written"]
+
+    return counting

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import epoch_seconds
 from fluewatch.jobs import catalog as catalog_jobs
+from fluewatch.jobs import delivery, restatement, retention
 from fluewatch.jobs import readings as reading_jobs
 from fluewatch.jobs import reports as report_jobs
-from fluewatch.jobs import retention, serving
 from fluewatch.operators.devices import current_devices
 from fluewatch.operators.messages import MessageFormat
 from fluewatch.operators.readings import decode_cells, exported_readings, merge_actions
 from fluewatch.operators.reports import all_reports
 from fluewatch.queries import catalog, readings, reports
+from fluewatch.queries.views import CatalogSource
 from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.store import Store
 from tests.plants import small_plant, untidy_plant
@@ -67,9 +68,8 @@ def test_hourly_run_in_a_half_hour_zone_from_a_catalog_snapshot(spark, tmp_path,
     catalog.snapshot_catalog(spark, write_inputs(tmp_path / "old"), output_dir=output_dir)
     catalog.snapshot_catalog(spark, write_inputs(tmp_path / "new", **plant), output_dir=output_dir)
     cells_only = write_inputs(tmp_path / "cells", exceed=plant["exceed"])
-    result = reports.hourly_emission_run(
-        spark, cells_only, as_of=at("10:45"), time_zone="Asia/Kolkata", snapshot_dir=output_dir
-    )
+    india, snapshot = report_jobs.ClockChoice("Asia/Kolkata"), CatalogSource(snapshot_dir=output_dir)
+    result = reports.hourly_emission_run(spark, cells_only, as_of=at("10:45"), clock=india, catalog=snapshot)
     assert ("device", at("09:30"), 1, None, "D1", 504.5, 40.0, 5.0) in rows(result)
 
 
@@ -88,18 +88,13 @@ def test_hourly_run_from_ingested_readings_with_a_paged_outbox(spark, inputs, ou
     assert files and all("2024-02-26" in file for file in files)
 
 
-def test_each_publication_of_an_hour_is_delivered_once(spark, tmp_path, output_dir, reopen):
+def test_a_spark_sink_gets_each_message_once_even_if_it_is_published_again(spark, tmp_path, output_dir, reopen):
     data_dir, sent_dir = write_inputs(tmp_path / "in", **small_plant()), str(tmp_path / "sent")
-
-    def deliver():
-        return serving.deliver_outbox(reopen(), Store(spark, str(tmp_path / "receipts")), "json", {"path": sent_dir})
-
-    reports.backfill_reports(spark, data_dir, output_dir=output_dir)
-    assert (len(deliver()), deliver()) == (3, [])
-    columns = "topic", "key", "value"
-    assert rows(spark.read.json(sent_dir), *columns) == rows(reopen().read(report_jobs.OUTBOX), *columns)
-    reports.hourly_emission_run(spark, data_dir, as_of=at("11:00"), output_dir=output_dir)
-    assert deliver() == [epoch_seconds(at("10:00"))]
+    sink, columns = delivery.spark_sink("json", {"path": sent_dir}), ("topic", "key", "value")
+    for _ in range(2):
+        reports.backfill_reports(spark, data_dir, recompute=True, output_dir=output_dir)
+        delivery.deliver_outbox(reopen(), Store(spark, str(tmp_path / "receipts")), sink)
+        assert rows(spark.read.json(sent_dir), *columns) == rows(reopen().read(report_jobs.OUTBOX), *columns)
 
 
 def test_backfill_resumes_after_a_stop_and_skips_finished_hours(inputs, reopen, stop_at_commit):
@@ -157,7 +152,7 @@ def test_restating_rewrites_only_changed_hours_and_only_once(spark, tmp_path, ou
     plant = small_plant()
     plant["readings"] += [reading("S09", at("10:20"), 375, at("11:00")), reading("S01", at("09:10"), 1, at("12:00"))]
     source, table = Inputs(spark, write_inputs(tmp_path / "in", **plant)), report_jobs.REPORT_TABLES["device"]
-    report_jobs.store_timely_device_report(reopen(), source.readings(), source.catalog())
+    restatement.store_timely_device_report(reopen(), source.readings(), source.catalog())
     unchanged_hours = [epoch_seconds(at("09:00")), epoch_seconds(at("11:00"))]
     untouched = reopen().folders(table, unchanged_hours)
     for _ in range(2):
@@ -214,7 +209,7 @@ def test_rollup_resumes_counts_each_day_once_and_supports_the_reports(inputs, re
         retention.refresh_rollup(reopen(), feed)
     assert retention.refresh_rollup(reopen(), feed)[0] == "2024-02-29"
     assert retention.refresh_rollup(reopen(), feed) == []
-    rollup = reopen().read(retention.SIGNAL_ROLLUP)
+    rollup = retention.read_rollup(reopen())
     assert_matches_sql(rollup, inputs.folder, "refresh_signal_rollup")
     assert_matches_sql(all_reports(rollup, inputs.catalog()), inputs.folder, "write_reports")
 

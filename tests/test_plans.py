@@ -8,6 +8,7 @@ from statistics import median_low
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fluewatch.cli import all_queries
@@ -15,9 +16,10 @@ from fluewatch.plans import lineage
 from fluewatch.plans.components import connected_components
 from fluewatch.plans.joins import left_join_spreading_nulls, lookup_join
 from fluewatch.plans.medians import with_median_of_large_groups, with_median_of_small_groups
-from fluewatch.plans.ordering import hourly_counts, slice_length, with_preceding
-from tests.plants import untidy_plant
-from tests.support import AS_IF_HUGE, assert_matches_sql, rows, write_inputs
+from fluewatch.plans.ordering import hourly_counts, slice_length, with_preceding, with_running_total
+from fluewatch.sources.inputs import Inputs
+from tests.plants import single_stack, small_plant, untidy_plant
+from tests.support import AS_IF_HUGE, assert_matches_sql, hour, reading, rows, write_inputs
 
 
 def final_plan(result) -> str:
@@ -143,7 +145,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         "removal_efficiency",
         "top_emitters",
         "approx_busiest_signals",
-        "audit_sample",
         "stuck_signals",
         "time_weighted_mean",
     ],
@@ -163,3 +164,32 @@ def test_a_time_range_reaches_the_scan(spark, sample_root, configure):
     plan = final_plan(all_queries()["signal_range_scan"](spark, str(sample_root / "sf0.001")))
     assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
     assert "stored_at" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_a_running_total_over_ranges_equals_a_plain_window(lopsided, configure):
+    configure(AS_IF_HUGE | {"spark.sql.shuffle.partitions": "16"})
+    facts = lopsided[0].dropna()
+    expected = facts.withColumn("total", F.sum("id").over(Window.partitionBy("key").orderBy("id")))
+    assert rows(with_running_total(facts, "total", F.col("id"), ["key"], ["id"])) == rows(expected)
+
+
+@pytest.mark.parametrize("name, scans", [("emissions_by_factory", 1), ("stream_hourly_reports", 1), ("audit_sample", 2)])
+def test_few_of_a_busy_sensors_readings_are_shuffled(spark, tmp_path, rows_moved, name, scans):
+    feed = [reading("so2", hour(n / 1000), n) for n in range(24_000)]
+    data_dir = write_inputs(tmp_path, **single_stack(), readings=feed)
+    with rows_moved() as moved:
+        all_queries()[name](spark, data_dir).collect()
+    assert moved["read"] // len(feed) == scans and moved["shuffled"] < (6000 if name == "audit_sample" else 600)
+
+
+@pytest.mark.parametrize("name", ["ingest_raw_cells", "merge_readings"])
+def test_each_input_row_is_decoded_once(spark, tmp_path, monkeypatch, name):
+    plant, seen, table = small_plant(), spark.sparkContext.accumulator(0), Inputs.table
+
+    def counted(inputs, table_name):
+        source = table(inputs, table_name)
+        return source.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), source.schema)
+
+    monkeypatch.setattr(Inputs, "table", counted)
+    all_queries()[name](spark, write_inputs(tmp_path, **plant)).collect()
+    assert seen.value == len(plant["exceed"]) + len(plant["readings"]) * (name == "merge_readings")

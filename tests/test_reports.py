@@ -191,7 +191,7 @@ def test_pages_are_complete_and_hold_every_record_once(spark, untidy_dir):
         n_pages = -(-len(expected[message]) // 2)
         assert [(part["page"], part["n_pages"]) for part in parts] == [(n + 1, n_pages) for n in range(n_pages)]
         held = [list(record.items()) for part in parts for record in strict_json(part["value"])]
-        assert sorted(held, key=repr) == sorted(expected[message], key=repr)
+        assert held == expected[message] and all(part["n_records"] <= 2 for part in parts)
 
 
 def test_documents_wrap_the_newest_rows_of_every_known_customer(spark, sample_root):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import epoch_seconds
 from fluewatch.operators.catalog import counted_sensors
+from fluewatch.sources.files import Folder
 from fluewatch.sources.inputs import CATALOG_TABLES, Database, Inputs
 from fluewatch.sources.schemas import SchemaMismatch
 from fluewatch.sources.store import Store, Table, by_day, by_hour
@@ -53,6 +54,8 @@ def test_the_catalog_can_come_from_a_database(spark, tmp_path):
     assert catalog.signals.rdd.getNumPartitions() == 2
     assert rows(catalog.signals) == rows(files.table("t_signal"))
     assert rows(counted_sensors(catalog)) == rows(counted_sensors(files.catalog()))
+    devices = Inputs(spark, "unused", Database(url, partitions=2)).table("t_device")
+    assert devices.rdd.getNumPartitions() == 2 and rows(devices) == rows(files.table("t_device"))
 
 
 @pytest.fixture
@@ -123,3 +126,22 @@ def test_only_folders_written_in_the_same_run_are_ever_deleted(store, notes):
     assert all(Path(folder).exists() for folder in from_earlier_run) and not Path(own[0]).exists()
     assert [f"{store.root}/{folder}" for folder in later_run.superseded(HOURLY)] == from_earlier_run
     assert stored_notes(store) == ["final"]
+
+
+def test_frequent_appends_are_merged_into_few_folders(store, notes, monkeypatch):
+    monkeypatch.setattr("fluewatch.sources.store._FOLDERS_PER_MERGE", 3)
+    for number in range(9):
+        store.commit(PLAIN.append(notes((0, str(number)))))
+        store.merge_appends()
+    assert len(store.folders(PLAIN)) == 2 and stored_notes(store, PLAIN) == [*"012345678", "a"]
+
+
+def test_the_newest_commit_is_found_without_listing_the_older_ones(store, monkeypatch):
+    store.version = 980
+    for _ in range(21):
+        store.commit()
+    # As a writer leaves it that stopped just before its commit.
+    Path(store.root, "_commits", "v000", "v000", "v002").mkdir()
+    listed, children = [], Folder.children
+    monkeypatch.setattr(Folder, "children", lambda *arguments: listed.extend(found := children(*arguments)) or found)
+    assert Store(store.spark, store.root).version == 1001 and len(listed) < 10

@@ -8,23 +8,27 @@ import pytest
 
 from fluewatch.jobs.readings import REJECTED_READINGS
 from fluewatch.jobs.reports import OUTBOX
-from fluewatch.queries import streams
+from fluewatch.queries import catalog, streams
 from fluewatch.queries.streams import StreamOptions
+from fluewatch.queries.views import CatalogSource
 from fluewatch.sources.store import Store
-from fluewatch.streaming.feed import FeedOutOfOrder
-from fluewatch.streaming.monitoring import ALERT_LOG
+from fluewatch.streaming.arrivals import missed_table, open_table
+from fluewatch.streaming.monitoring import ALERT_LOG, AWAITING_PARTNERS
 from tests.plants import single_stack, untidy_plant
 from tests.support import SO2, STACK, assert_matches_sql, at, hour, reading, rows, write_inputs, write_table
 
-INTO_STORES = [
+STREAMS = [
     "stream_hourly_reports",
     "stream_revised_reports",
     "stream_ingest_feed",
     "stream_signal_status",
     "stream_device_sessions",
     "stream_limit_alerts",
+    "stream_late_readings",
+    "stream_sliding_means",
+    "stream_inlet_outlet_pairs",
+    "stream_live_catalog_reports",
 ]
-INTO_FILES = ["stream_late_readings", "stream_sliding_means", "stream_inlet_outlet_pairs"]
 
 
 class LiveJob:
@@ -49,12 +53,8 @@ class LiveJob:
     def stored(self, table):
         return Store(self.spark, self.options.output_dir).read(table)
 
-    def state_rows(self, **options) -> int:
-        reader = self.spark.read.format("statestore").options(**options)
-        return reader.load(f"{self.options.progress_dir}/checkpoint").count()
 
-
-@pytest.mark.parametrize("name", INTO_STORES + INTO_FILES)
+@pytest.mark.parametrize("name", STREAMS)
 def test_batches_restarts_and_a_replay_change_nothing(spark, tmp_path, stop_at_commit, name):
     tables = untidy_plant(seed=3)
     feed = sorted(tables["readings"], key=lambda row: row[3])
@@ -63,10 +63,8 @@ def test_batches_restarts_and_a_replay_change_nothing(spark, tmp_path, stop_at_c
     if name in ("stream_revised_reports", "stream_signal_status", "stream_device_sessions", "stream_late_readings"):
         parts = [feed[n::3] for n in range(3)]
     job = LiveJob(spark, tmp_path, name, tables).deliver(*parts[0])
-    if name in INTO_STORES:
-        with stop_at_commit(1, after=True):
-            job.run()
-    else:
+    # The jobs that publish first commit their clock.
+    with stop_at_commit(1 + (name in ("stream_hourly_reports", "stream_live_catalog_reports")), after=True):
         job.run()
     result = job.deliver(*parts[1]).deliver(*parts[2]).run(files_per_batch=1, end_feed=True)
     assert_matches_sql(result, job.data_dir, name)
@@ -87,21 +85,60 @@ def test_an_hour_closes_on_the_arrival_clock_and_is_never_revised(spark, tmp_pat
     in_grace, too_late = reading("so2", at("10:20"), 20, at("11:00:59")), reading("so2", at("10:25"), 900, at("11:01"))
     assert branches(job.deliver(in_grace).run()) == []
     assert branches(job.deliver(too_late).run()) == [(at("10:00"), "moved", 30.0)]
-    assert job.state_rows() == 1
+    assert job.stored(open_table("hourly_reports")).count() == 1
 
     job.deliver(reading("so2", at("10:15"), 400, at("11:30")))
     assert branches(job.run(end_feed=True)) == [(at("10:00"), "moved", 30.0), (at("15:00"), "moved", 0.0)]
-    assert (job.state_rows(), job.stored(OUTBOX).count()) == (0, 6)
+    assert (job.stored(open_table("hourly_reports")).count(), job.stored(OUTBOX).count()) == (0, 6)
 
 
-def test_a_timely_reading_that_cannot_be_counted_is_never_dropped_in_silence(spark, tmp_path):
+def test_a_timely_reading_that_comes_out_of_order_is_stored_with_its_hour(spark, tmp_path):
     job = LiveJob(spark, tmp_path, "stream_hourly_reports", single_stack())
-    job.deliver(reading("so2", at("12:10"), 10)).run()
-    with pytest.raises(FeedOutOfOrder):
-        job.deliver(reading("so2", at("10:10"), 10)).run()
-    assert job.run(end_feed=True).count() == job.run(end_feed=True).count() == 3
-    with pytest.raises(FeedOutOfOrder):
-        job.deliver(reading("so2", at("13:10"), 10)).run()
+    held_up, after_the_end = reading("so2", at("10:10"), 10), reading("so2", at("13:10"), 10)
+    job.deliver(reading("so2", at("12:10"), 10)).deliver(held_up, held_up).run(files_per_batch=1)
+    assert job.run(end_feed=True).count() == job.deliver(after_the_end).run(end_feed=True).count() == 3
+    missed = rows(job.stored(missed_table("hourly_reports")))
+    assert missed == [(*held_up, hour(10)), (*held_up, hour(10)), (*after_the_end, hour(13))]
+
+
+@pytest.mark.parametrize(
+    "name, counted",
+    [("stream_late_readings", "would_count"), ("stream_sliding_means", "true"), ("stream_inlet_outlet_pairs", "true")],
+)
+def test_a_sensor_added_while_the_job_runs_counts(spark, tmp_path, monkeypatch, name, counted):
+    job = LiveJob(spark, tmp_path, name, single_stack() | {"t_signal": []})
+    signals = Path(job.data_dir, "t_signal.parquet", "part-0.parquet")
+    monkeypatch.setattr(Store, "merge_appends", lambda _: write_table(signals, "t_signal", single_stack()["t_signal"]))
+    job.deliver(*(reading(signal, at("10:58"), 5, at("11:01")) for signal in ("so2", "so2-in")))
+    assert not job.run(files_per_batch=1, end_feed=True).where(counted).isEmpty()
+
+
+def test_a_stream_can_take_its_catalog_from_a_snapshot(spark, tmp_path):
+    snapshot_dir = str(tmp_path / "snapshot")
+    catalog.snapshot_catalog(spark, write_inputs(tmp_path / "catalog", **single_stack()), output_dir=snapshot_dir)
+    job = LiveJob(spark, tmp_path, "stream_live_catalog_reports", {}, catalog=CatalogSource(snapshot_dir=snapshot_dir))
+    result = job.deliver(reading("so2", at("10:10"), 10), reading("flow", at("10:10"), 2000)).run(end_feed=True)
+    assert rows(result, "hour_start", "so2_emission") == [(at("09:30"), 20.0)] * 3
+
+
+@pytest.mark.parametrize("name", ["stream_limit_alerts", "stream_sliding_means", "stream_inlet_outlet_pairs"])
+def test_a_batch_of_the_feed_is_read_once(spark, tmp_path, rows_moved, name):
+    job = LiveJob(spark, tmp_path, name, single_stack()).deliver(*[reading("so2", at("10:10"), 5)] * 5000)
+    with rows_moved() as moved:
+        job.run(end_feed=True)
+    assert 5000 <= moved["read"] < 5500
+
+
+@pytest.mark.parametrize("name", ["stream_ingest_feed", "stream_device_sessions", "stream_revised_reports"])
+def test_the_work_for_a_small_batch_does_not_grow_with_the_stored_history(spark, tmp_path, rows_moved, name):
+    def work_after(n_days: int):
+        job = LiveJob(spark, tmp_path / str(n_days), name, single_stack())
+        job.deliver(*(reading("so2", hour(10 - 4 * n), n) for n in range(6 * n_days))).run()
+        with rows_moved() as moved:
+            job.deliver(reading("so2", at("10:00:30"), 5)).run()
+        return moved["read"], moved["written"]
+
+    assert work_after(12) == work_after(2)
 
 
 def test_a_late_flow_revises_the_live_report(spark, tmp_path):
@@ -146,7 +183,7 @@ def test_sliding_windows_leave_the_state_at_their_deadline(spark, tmp_path):
     job = LiveJob(spark, tmp_path, "stream_sliding_means", single_stack())
     result = job.deliver(reading("so2", at("10:05"), 4), reading("so2", at("10:06"), 8, at("10:25"))).run()
     assert rows(result) == [(at("09:15"), "D", "so2", 1, 4.0, 4.0)]
-    assert job.state_rows() == 3
+    assert job.stored(open_table("sliding_means")).count() == 3
 
 
 def test_either_side_of_a_pair_may_come_first_and_old_readings_leave_the_state(spark, tmp_path):
@@ -155,4 +192,4 @@ def test_either_side_of_a_pair_may_come_first_and_old_readings_leave_the_state(s
     job.deliver(reading("so2", at("18:00"), 1, at("11:00")), reading("so2-in", at("19:00"), 1, at("11:00"))).run()
     job.deliver(reading("so2-in", at("10:00"), 90, at("11:00")), reading("flow", at("12:00"), 1))
     assert rows(job.run(), "inlet_ts", "outlet_ts") == [(at("10:00"), at("10:04"))]
-    assert (job.state_rows(joinSide="left"), job.state_rows(joinSide="right")) == (2, 1)
+    assert rows(job.stored(AWAITING_PARTNERS), "ts") == [(at("18:00"),), (at("19:00"),)]
