@@ -22,10 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from fluewatch.llm.anchors import BLOCK, blocks_of
 from fluewatch.llm.batches import batched_rows, tuples
 from fluewatch.llm.rows import keyed, opened
-from fluewatch.llm.scratch import Scratch, stored
+from fluewatch.llm.scratch import Scratch
 from fluewatch.llm.shipping import ship_code
 from fluewatch.llm.suffix_sort import common_prefix, deep_shallow_order
-from fluewatch.plans.joins import salted_join
+from fluewatch.plans.joins import broadcast_if_small, salted_join
 
 _SHALLOW_BYTES = 64
 _COVERED = pa.schema({"digest": pa.binary(), "low": pa.int64(), "high": pa.int64()})
@@ -49,7 +49,7 @@ def remove_repeats(
     with Scratch(docs.sparkSession) as scratch:
         texts = rows.select("key", F.col("text").cast("binary"))
         spans = _repeated_spans(texts, scratch, min_bytes, min(core_bytes, min_bytes), bucket_suffixes)
-        spans = stored(_merged_per_text(spans))
+        spans = broadcast_if_small(scratch.store(_merged_per_text(spans)))
     is_cut = F.col("spans").isNotNull()
     remainder = F.arrow_udf(_remainders, from_arrow_type(_REMAINDER)).asNondeterministic()
     rows = rows.drop("text").join(spans, "key", "left")
