@@ -22,7 +22,7 @@ from fluewatch.llm.scratch import Scratch, stored
 from fluewatch.llm.shingles import ordered_sets
 from fluewatch.llm.shipping import ship_code
 from fluewatch.plans.components import connected_components
-from fluewatch.plans.joins import ROWS_PER_TASK, lookup_join, salted_join, size_limit
+from fluewatch.plans.joins import ROWS_PER_TASK, broadcast_if_small, lookup_join, salted_join, size_limit
 
 _SUFFIX_DEPTH = 2
 
@@ -78,7 +78,7 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int =
             "is_representative": F.coalesce("first_key", "key") == F.col("key"),
         }
         members = lookup_join(members, groups.where("n_members > 1"), ["group"], "left")
-        members = stored(members.withColumns(results).select("key", *results))
+        members = broadcast_if_small(members.withColumns(results).select("key", *results))
     return opened(rows.select("row", "key").join(members, "key"), *results)
 
 
