@@ -17,6 +17,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def valid_utf8(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD for any bytes that are not UTF-8, which Spark's strings can hold."""
+    try:
+        texts.validate(full=True)
+        return texts
+    except pa.ArrowInvalid:
+        contents = texts.cast(pa.binary()).to_pylist()
+        return pa.array([content and content.decode(errors="replace") for content in contents], texts.type)
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of `data` between the offsets, which count its elements, as binary values."""
     buffers = [None, pa.py_buffer((offsets * data.itemsize).astype(np.int32)), pa.py_buffer(data)]

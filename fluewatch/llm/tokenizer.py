@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fluewatch.llm.batches import binary_array, offsets_of, text_bytes
+from fluewatch.llm.batches import binary_array, offsets_of, text_bytes, valid_utf8
 from fluewatch.llm.shipping import ship_code
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -43,7 +43,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids end to end as uint32, with their offsets. No special token is added but `end_id`."""
-        ids, offsets = _encoder(self.definition.value).encode(texts)
+        ids, offsets = _encoder(self.definition.value).encode(valid_utf8(texts))
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -68,7 +68,7 @@ class _TextEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
     def id_lists(self, texts: pa.Array) -> pa.ListArray:
-        strings, kind = [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()], pa.uint32()
+        strings, kind = texts.cast(pa.string()).to_pylist(), pa.uint32()
         few_at_a_time = (strings[start : start + 64] for start in range(0, len(strings), 64))
         encodings = (self.tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in few_at_a_time)
         return pa.array([np.array(each.ids, np.uint32) for some in encodings for each in some], pa.list_(kind))

@@ -38,6 +38,12 @@ def test_forgetting_words_changes_no_id(vocabulary, plain_ids, monkeypatch):
         assert vocabulary.encode(pa.array([prose(seed, 900)]))[0].tolist() == plain_ids(prose(seed, 900))
 
 
+def test_bytes_that_are_not_utf8_are_replaced_and_disturb_no_other_word(vocabulary, plain_ids):
+    # Corrupted on purpose for the test.
+    ids, _ = vocabulary.encode(pa.array([b"one tw\xffo threefold fourfold", b"", None]).view(pa.string()))
+    assert ids.tolist() == plain_ids("one tw\ufffdo threefold fourfold")
+
+
 def seekable_file(*contents: bytes) -> bytes:
     stream = io.BytesIO()
     frames = FrameWriter(stream, level=3)
