@@ -99,11 +99,15 @@ def _with_text(contexts: DataFrame, texts: DataFrame) -> DataFrame:
     carried = ["core", "digest", "anchor", "n_suffixes"]
     requests = contexts.groupBy("key").agg(F.collect_list(F.struct("start", "length", *carried)).alias("requests"))
 
-    def fetched(request: Column) -> Column:
-        text = F.col("text").substr((request["start"] + 1).cast("int"), request["length"])
-        return F.struct(*(request[name].alias(name) for name in carried), text.alias("text"))
+    def answered_from(text: Column) -> Column:
+        def answer(request: Column) -> Column:
+            context = text.substr((request["start"] + 1).cast("int"), request["length"])
+            return F.struct(*(request[name].alias(name) for name in carried), context.alias("text"))
 
-    answers = texts.join(requests, "key").select(F.inline(F.transform("requests", fetched)))
+        return F.transform("requests", answer)
+
+    # As a lambda's argument the text is copied out of its row once, not once for every request.
+    answers = texts.join(requests, "key").select(F.inline(F.transform(F.array("text"), answered_from)[0]))
     return answers.withColumn("key", F.monotonically_increasing_id())
 
 
