@@ -23,26 +23,34 @@ from fluewatch.settings import DEFAULT_CODES, FLOW, POLLUTANTS, RUNNING_FLOW, Ca
 
 
 def hourly_limits(limits: DataFrame, codes: CatalogCodes = DEFAULT_CODES) -> DataFrame:
-    """The usable limits by device and metric, with their periods moved to the full hours they apply to.
+    """The lowest usable limit of each device and metric, as steps: from each `hour_start` on it is `limit_value`.
 
-    Limits that then cover the same hours collapse into the lowest, however many a device has.
+    A null hour means since ever, and a null limit that none is in force.
     """
-    return (
+    periods = (
         limits.withColumn("metric", metric_of_category(codes))
         .where(is_pollutant() & F.col("limit_value").isNotNull() & ~F.isnan("limit_value"))
         .groupBy("device_no", "metric", *(ceil_hour(bound).alias(bound) for bound in ("valid_from", "valid_to")))
         .agg(F.min("limit_value").alias("limit_value"))
     )
+    bounds = periods.select("device_no", "metric", F.explode(F.array("valid_from", "valid_to")).alias("hour_start"))
+    lowest = F.min(F.when(is_valid_at(F.col("hour_start")), F.col("limit_value"))).alias("limit_value")
+    return bounds.distinct().join(periods, ["device_no", "metric"]).groupBy(*bounds.columns).agg(lowest)
 
 
 def limit_exceedances(means: DataFrame, limits: DataFrame) -> DataFrame:
-    """The rows of `means` that lie above one of their `hourly_limits`, with the lowest as `limit_value`."""
+    """The rows of `means` that lie above their `hourly_limits`, with that as `limit_value`.
+
+    Hours and steps are merged into one timeline per device, so an hour never meets the limits of other times.
+    """
+    steps = limits.select("device_no", "metric", "hour_start", F.struct("limit_value").alias("step"))
+    so_far = Window.partitionBy("device_no", "metric").orderBy("hour_start", F.isnull("step"))
     return (
         measured(means)
-        .join(limits, ["device_no", "metric"])
-        .where(is_valid_at(F.col("hour_start")) & (F.col("mean_value") > F.col("limit_value")))
-        .groupBy(*means.columns)
-        .agg(F.min("limit_value").alias("limit_value"))
+        .unionByName(steps, allowMissingColumns=True)
+        .withColumn("limit_value", F.last("step", ignorenulls=True).over(so_far)["limit_value"])
+        .where(F.col("mean_value") > F.col("limit_value"))
+        .drop("step")
     )
 
 
