@@ -6,8 +6,9 @@ import importlib
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime, timezone
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,10 @@ Query = Callable[..., DataFrame]
 def all_queries() -> dict[str, Query]:
     """Every public function of (spark, data_dir) in `fluewatch.queries`, by name."""
     modules = [importlib.import_module(f"{queries.__name__}.{m.name}") for m in pkgutil.iter_modules(queries.__path__)]
+    return queries_in(*modules)
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
     return {
         name: function
         for module in modules
@@ -44,7 +49,8 @@ def _options(query: Query) -> Iterator[inspect.Parameter]:
     """The query's keyword arguments, with a dataclass among them replaced by its fields."""
     for keyword in _keywords(query):
         if dataclasses.is_dataclass(keyword.annotation):
-            yield from (own.replace(default=getattr(keyword.default, own.name)) for own in _keywords(keyword.annotation))
+            for field in _keywords(keyword.annotation):
+                yield field.replace(default=getattr(keyword.default, field.name))
         else:
             yield keyword
 
@@ -58,10 +64,10 @@ def _arguments(target: Callable, given: argparse.Namespace) -> dict[str, object]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Query] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fluewatch", description="Emission reports and sensor analytics on Spark.")
     commands = parser.add_subparsers(metavar="QUERY", required=True)
-    for name, query in sorted(all_queries().items()):
+    for name, query in sorted((offered or all_queries()).items()):
         description = inspect.getdoc(query)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(query=query)
@@ -79,8 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Query] | None = None) -> None:
+    given = build_parser(offered).parse_args(argv)
     spark = local_session(given.local) if given.local else build_session(f"fluewatch {given.query.__name__}")
     result = given.query(spark, given.data_dir, **_arguments(given.query, given))
     if given.save:

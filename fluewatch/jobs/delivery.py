@@ -74,4 +74,5 @@ def _prepare(store: Store, receipts: Store, offered: Mapping[str, list[str]]) ->
         .fillna({"n_records": 0})
     )
     held = held.where(~is_compared).unionByName(messages.select(*_HELD.columns))
-    receipts.commit(_DUE.overwrite(entries), _HELD.replace(held, days), progress={_FOLDERS: offered, _PREPARED: delivery})
+    progress = {_FOLDERS: offered, _PREPARED: delivery}
+    receipts.commit(_DUE.overwrite(entries), _HELD.replace(held, days), progress=progress)

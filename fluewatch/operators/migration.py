@@ -19,11 +19,11 @@ from fluewatch.plans.lineage import checkpoint
 
 def migration_differences(totals: DataFrame, catalog: Catalog) -> DataFrame:
     """The hourly factory figures that differ between the legacy rules and the reports. Reads `totals` twice."""
-    old = sum_emissions(_legacy_emissions(totals, catalog), ["customer_id"]).withColumnRenamed("emission", "old_emission")
-    new = sum_emissions(emissions_from_totals(totals, catalog), ["customer_id"])
-    both = old.join(new.withColumnRenamed("emission", "new_emission"), ["hour_start", "customer_id", "metric"])
+    key = ["hour_start", "customer_id", "metric"]
+    old = sum_emissions(_legacy_emissions(totals, catalog), ["customer_id"]).toDF(*key, "old_emission")
+    new = sum_emissions(emissions_from_totals(totals, catalog), ["customer_id"]).toDF(*key, "new_emission")
     difference = F.try_subtract(exact("new_emission"), exact("old_emission"))
-    return both.where(difference != 0).withColumn("difference", difference.cast("double"))
+    return old.join(new, key).where(difference != 0).withColumn("difference", difference.cast("double"))
 
 
 def _legacy_emissions(totals: DataFrame, catalog: Catalog) -> DataFrame:

@@ -63,8 +63,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[f.name], f.dataType) for f in kind), 16)
     if isinstance(kind, ArrayType):
-        total = F.aggregate(value, F.lit(0).cast("long"), lambda so_far, each: so_far + _bytes_of(each, kind.elementType))
-        return 16 + F.coalesce(total, F.lit(0))
+        zero = F.lit(0).cast("long")
+        return 16 + F.coalesce(F.aggregate(value, zero, lambda n, each: n + _bytes_of(each, kind.elementType)), zero)
     return 16
 
 

@@ -51,7 +51,9 @@ def with_preceding(
     )
 
 
-def with_running_total(rows: DataFrame, name: str, amount: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, name: str, amount: Column, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Add as `name` the sum of `amount` up to and including each row, among the rows of its non-null `keys`.
 
     The slices here are sampled ranges of the order, which must have no ties, so any order will do.

@@ -11,6 +11,7 @@ from fluewatch.jobs import serving
 from fluewatch.jobs.reports import STORE_CLOCK, ClockChoice, is_published_to
 from fluewatch.jobs.restatement import publish_timely_reports
 from fluewatch.operators import lookups
+from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
 from fluewatch.operators.reports import one_report
 from fluewatch.operators.schedule import run_reports
 from fluewatch.queries.views import Views, open_store
@@ -27,8 +28,10 @@ def _reports(inputs: Inputs, clock: ClockChoice, output_dir: str | None) -> Stor
     return store
 
 
-def _looked_up(inputs: Inputs, report: str, customer_id: int | None, clock: ClockChoice, folder: str | None) -> DataFrame:
-    store = _reports(inputs, clock, folder)
+def _looked_up(
+    inputs: Inputs, report: str, customer_id: int | None, clock: ClockChoice, output_dir: str | None
+) -> DataFrame:
+    store = _reports(inputs, clock, output_dir)
     if customer_id is not None:
         return serving.customer_report(store, report, customer_id)
     return one_report(lookups.requested_rows(serving.latest_reports(store), inputs.lookup_requests()), report)
@@ -104,14 +107,19 @@ def customer_documents(
 
 
 def serve_published_reports(
-    spark: SparkSession, data_dir: str, *, clock: ClockChoice = STORE_CLOCK, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: ClockChoice = STORE_CLOCK,
+    messages: MessageFormat = WHOLE_MESSAGES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Answer the logged lookups with the figures exactly as they were published, each for the hour then newest.
 
     Only an empty store is first given the reports as they stood when each hour ended.
     """
     inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
-    publish_timely_reports(store, inputs, clock.for_store(store), messages=None)
+    publish_timely_reports(store, inputs, clock.for_store(store), messages)
     return serving.answer_requests(store, inputs.lookup_requests())
 
 

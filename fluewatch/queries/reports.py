@@ -4,7 +4,6 @@ Jobs that store reports take a `clock` and a `catalog` source. An output folder
 first reports, and later jobs follow it unless they are told another, which is refused.
 """
 
-from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +24,17 @@ from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.store import Store, Table
 
 
-def _stored(
-    inputs: Inputs, compute: Callable[[Views], DataFrame], table: Table, clock: ClockChoice, output_dir: str | None
-) -> DataFrame:
+def _opened(
+    spark: SparkSession, data_dir: str, clock: ClockChoice, catalog: CatalogSource, output_dir: str | None
+) -> tuple[Views, Store]:
+    store = open_store(spark, output_dir)
+    return Views(spark, data_dir, catalog, clock.for_store(store)), store
+
+
+def _stored(rows: DataFrame, table: Table, views: Views, store: Store) -> DataFrame:
     """Replace the hours of `table` that the feed covers, and return the whole table."""
-    store = open_store(inputs.spark, output_dir)
-    views = Views.over(inputs, clock.for_store(store))
     hours = jobs.hours_to_clear(store, views.readings, views.clock)
-    store.commit(table.replace(compute(views), hours), progress=jobs.clock_note(views.clock))
+    store.commit(table.replace(rows, hours), progress=jobs.clock_note(views.clock))
     return store.read(table)
 
 
@@ -51,11 +53,9 @@ def emissions_by_device(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The SO2, NOx and dust that each device emitted in each hour, stored by hour."""
-
-    def report(views: Views) -> DataFrame:
-        return reports.device_report(views.emissions, views.devices)
-
-    return _stored(catalog.inputs(spark, data_dir), report, jobs.REPORT_TABLES["device"], clock, output_dir)
+    views, store = _opened(spark, data_dir, clock, catalog, output_dir)
+    report = reports.device_report(views.emissions, views.devices)
+    return _stored(report, jobs.REPORT_TABLES["device"], views, store)
 
 
 def emissions_by_branch(
@@ -67,11 +67,9 @@ def emissions_by_branch(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The hourly emissions of each customer's branch factories, stored by hour."""
-
-    def report(views: Views) -> DataFrame:
-        return reports.branch_report(reports.in_branches(views.emissions, views.devices))
-
-    return _stored(catalog.inputs(spark, data_dir), report, jobs.REPORT_TABLES["branch"], clock, output_dir)
+    views, store = _opened(spark, data_dir, clock, catalog, output_dir)
+    report = reports.branch_report(reports.in_branches(views.emissions, views.devices))
+    return _stored(report, jobs.REPORT_TABLES["branch"], views, store)
 
 
 def emissions_by_factory(
@@ -83,11 +81,9 @@ def emissions_by_factory(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The hourly emissions of each customer's whole factory, stored by hour."""
-
-    def report(views: Views) -> DataFrame:
-        return reports.factory_report(views.emissions)
-
-    return _stored(catalog.inputs(spark, data_dir), report, jobs.REPORT_TABLES["factory"], clock, output_dir)
+    views, store = _opened(spark, data_dir, clock, catalog, output_dir)
+    report = reports.factory_report(views.emissions)
+    return _stored(report, jobs.REPORT_TABLES["factory"], views, store)
 
 
 def device_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +113,7 @@ def write_reports(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store and publish all three reports for every hour of the feed, in one pass and one commit."""
-    store = open_store(spark, output_dir)
-    views = Views.over(catalog.inputs(spark, data_dir), clock.for_store(store))
+    views, store = _opened(spark, data_dir, clock, catalog, output_dir)
     stacked = reports.all_reports(views.totals, views.catalog)
     hours = jobs.hours_to_clear(store, views.readings, views.clock)
     jobs.publish_reports(store, stacked, hours, clock=views.clock, messages=messages)
@@ -302,11 +297,9 @@ def report_messages(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Every hour's reports as JSON messages, one per report and customer, written to an outbox."""
-
-    def messages(views: Views) -> DataFrame:
-        return MessageFormat(topic_prefix).render(reports.all_reports(views.totals, views.catalog))
-
-    return _stored(catalog.inputs(spark, data_dir), messages, jobs.OUTBOX, clock, output_dir)
+    views, store = _opened(spark, data_dir, clock, catalog, output_dir)
+    messages = MessageFormat(topic_prefix).render(reports.all_reports(views.totals, views.catalog))
+    return _stored(messages, jobs.OUTBOX, views, store)
 
 
 def paged_report_messages(

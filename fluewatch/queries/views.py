@@ -37,14 +37,14 @@ FROM_FILES = CatalogSource()
 class Views:
     """The usual intermediate results over one folder of inputs. Only the catalog is computed ahead of use."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.inputs, self.clock = Inputs(spark, data_dir), DEFAULT_CLOCK
-
-    @classmethod
-    def over(cls, inputs: Inputs, clock: ReportClock) -> "Views":
-        views = cls(inputs.spark, inputs.folder)
-        views.inputs, views.clock = inputs, clock
-        return views
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        catalog: CatalogSource = FROM_FILES,
+        clock: ReportClock = DEFAULT_CLOCK,
+    ):
+        self.inputs, self.clock = catalog.inputs(spark, data_dir), clock
 
     @cached_property
     def catalog(self) -> Catalog:

@@ -30,6 +30,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def children(self, name: str) -> list[str]:
         """The names in a subfolder; none if it does not exist."""
         if not self.exists(name):

@@ -32,7 +32,7 @@ class Database:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         def load(**options: object) -> DataFrame:
-            return spark.read.format("jdbc").options(**{"fetchsize": 10000, **self.options, **options}).load(url=self.url)
+            return spark.read.format("jdbc").load(**{"url": self.url, "fetchsize": 10000, **self.options, **options})
 
         split = {}
         if self.partitions > 1 and "customer_id" in INPUT_SCHEMAS[table]:

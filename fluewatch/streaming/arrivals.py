@@ -98,7 +98,8 @@ def close_periods(
 
     def close(arrivals: DataFrame, now: Column, progress: Progress) -> None:
         both, is_closed = store.read(table).unionByName(arrivals), F.col("deadline") <= now
-        remaining = both.where(~is_closed).groupBy(*_PERIOD).agg(*merged_totals(), F.max("max_value").alias("max_value"))
+        still_open = both.where(~is_closed).groupBy(*_PERIOD)
+        remaining = still_open.agg(*merged_totals(), F.max("max_value").alias("max_value"))
         progress = Progress([*progress.writes, table.overwrite(remaining)], progress.notes)
         if both.where(is_closed).isEmpty():
             store.commit(*progress.writes, progress=progress.notes)

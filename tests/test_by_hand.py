@@ -56,7 +56,8 @@ RUNS = {
 
 
 def test_a_run_reports_the_hour_before_from_what_arrived_strictly_before_it(run):
-    found = rows(run("scheduled_run_reports", **RUNS).where("report = 'factory'"), "run_id", "hour_start", "so2_emission")
+    factories = run("scheduled_run_reports", **RUNS).where("report = 'factory'")
+    found = rows(factories, "run_id", "hour_start", "so2_emission")
     assert found == [(1, hour(9), 20.0), (2, hour(10), 20.0), (3, hour(10), 40.0), (4, hour(10), 40.0)]
 
 
@@ -117,7 +118,8 @@ def test_legacy_rules_weigh_repeated_rows_and_emit_once_per_flow_customer(run):
         "t_signal": [("spare", "出口", 1, 1, SO2), ("spare", "again", 1, 1, SO2), ("theirs", "出口", 2, 1, FLOW)],
         "t_device_signal": [("spare", "D"), ("spare", "D"), ("theirs", "D")],
     }
-    cells = [cell(name, hour(10), value) for name, value in {"so2": 10, "spare": 20, "flow": 2000, "theirs": 4000}.items()]
+    values = {"so2": 10, "spare": 20, "flow": 2000, "theirs": 4000}
+    cells = [cell(name, hour(10), value) for name, value in values.items()]
     assert rows(run("migration_differences", **more, exceed=cells)) == [(hour(10), 1, "so2", 108.0, 45.0, -63.0)]
 
 
@@ -148,11 +150,14 @@ def test_each_catalog_fault_is_named_and_exact_repeats_are_none(run):
 
 
 def test_each_reading_gets_the_first_reason_that_applies(run):
-    signals = [("o2", None, None, 1, 9), ("lost", None, None, 1, SO2), ("mute", None, 1, 1, SO2), ("fan", "", 1, 1, FLOW)]
-    feed = [reading(signal, at("10:59:59"), "ERR") for signal in (None, "SO2", "o2", "lost", "mute", "so2-in", "fan", "so2")]
+    signals = [("o2", None, None, 1, 9), ("lost", None, None, 1, SO2), ("mute", None, 1, 1, SO2)]
+    signals.append(("fan", "", 1, 1, FLOW))
+    senders = None, "SO2", "o2", "lost", "mute", "so2-in", "fan", "so2"
+    feed = [reading(signal, at("10:59:59"), "ERR") for signal in senders]
     feed += [reading("so2", at("10:59:58"), "ERR"), *steady(10, 10)]
     once = ["bad_value", "flow_off_stack", "inlet", "last_second", "no_customer", "no_name", "other_category"]
-    expected = [(DAY, reason, 1, 1) for reason in (*once, "unknown_signal")] + [(DAY, "counted", 4, 2), (DAY, "no_key", 1, 0)]
+    expected = [(DAY, reason, 1, 1) for reason in (*once, "unknown_signal")]
+    expected += [(DAY, "counted", 4, 2), (DAY, "no_key", 1, 0)]
     assert rows(run("reading_disposition", t_signal=signals, readings=feed)) == sorted(expected)
 
 
@@ -171,11 +176,13 @@ def test_a_gap_is_more_than_two_hours_between_usable_readings(run):
 
 def test_a_value_stands_until_the_next_but_an_hour_at_most(run):
     feed = [reading("a", at("10:15"), 99), reading("a", at("10:15"), 10, hour(12)), reading("a", at("10:45"), 40)]
-    assert rows(run("time_weighted_mean", readings=feed)) == [("a", hour(10), 2700.0, 20.0), ("a", hour(11), 2700.0, 40.0)]
+    found = rows(run("time_weighted_mean", readings=feed))
+    assert found == [("a", hour(10), 2700.0, 20.0), ("a", hour(11), 2700.0, 40.0)]
 
 
 def test_a_running_hour_without_a_usable_mean_is_estimated_from_the_others(run):
-    feed = [*steady(1, 2), reading("flow", hour(3), 30_000), reading("so2", hour(3), "ERR"), reading("flow", hour(4), 0)]
+    feed = [*steady(1, 2), reading("flow", hour(3), 30_000), reading("so2", hour(3), "ERR")]
+    feed.append(reading("flow", hour(4), 0))
     assert rows(run("unmonitored_operation", readings=feed)) == [(DAY, "D", "so2", 3, 1, 300.0)]
 
 

@@ -173,7 +173,9 @@ def test_a_running_total_over_ranges_equals_a_plain_window(lopsided, configure):
     assert rows(with_running_total(facts, "total", F.col("id"), ["key"], ["id"])) == rows(expected)
 
 
-@pytest.mark.parametrize("name, scans", [("emissions_by_factory", 1), ("stream_hourly_reports", 1), ("audit_sample", 2)])
+@pytest.mark.parametrize(
+    "name, scans", [("emissions_by_factory", 1), ("stream_hourly_reports", 1), ("audit_sample", 2)]
+)
 def test_few_of_a_busy_sensors_readings_are_shuffled(spark, tmp_path, rows_moved, name, scans):
     feed = [reading("so2", hour(n / 1000), n) for n in range(24_000)]
     data_dir = write_inputs(tmp_path, **single_stack(), readings=feed)
