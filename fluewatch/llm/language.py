@@ -96,7 +96,8 @@ def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
     counts = counts.withColumn("standing", 1024 * F.col("n") + F.pmod(F.xxhash64("gram"), F.lit(1024)))
     so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("standing")))
     histogram = counts.groupBy("lang", "standing").count().withColumn("so_far", so_far)
-    cuts = histogram.where(F.col("so_far") <= max_grams // n_languages).groupBy("lang").agg(F.min("standing").alias("cut"))
+    within_share = histogram.where(F.col("so_far") <= max_grams // n_languages)
+    cuts = within_share.groupBy("lang").agg(F.min("standing").alias("cut"))
     return lookup_join(counts, cuts, ["lang"]).where("standing >= cut").select("lang", "gram", "n")
 
 

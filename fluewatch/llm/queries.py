@@ -20,16 +20,27 @@ from fluewatch.llm.tokenizer import Vocabulary
 from fluewatch.llm.warc_reader import read_archives
 from fluewatch.llm.warc_writer import archived_pages, write_archives
 from fluewatch.plans.lineage import new_folder
+from fluewatch.sources.files import Folder
 
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+_SMALL_SPLIT_MB = 16
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts are costly to work on, so a table too small to give each core a part to read is dealt out to them."""
+    docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) >= cores:
+        return docs
+    megabytes = Folder(spark, folder).size("documents.parquet") >> 20
+    return docs.repartition(min(cores, megabytes)) if 1 < megabytes < _SMALL_SPLIT_MB * cores else docs
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +65,7 @@ def token_totals(
     Only documents that are new or changed since the last run into `output_dir` are tokenized.
     """
     ledger = TokenLedger(spark, output_dir or new_folder(spark, "ledger"), Vocabulary.load(spark, tokenizer_file))
-    ledger.apply_snapshot(ledger.last_batch + 1, read_table(spark, data_dir, "documents"))
+    ledger.apply_snapshot(ledger.last_batch + 1, read_documents(spark, data_dir))
     return ledger.totals()
 
 
@@ -87,7 +98,7 @@ def document_languages(spark: SparkSession, data_dir: str, order: int = 3) -> Da
 
     The other fifth is marked `held_out`, for measuring accuracy. A document without an id is in neither part.
     """
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     models = train_language_models(docs.where(~held_out), order)
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")

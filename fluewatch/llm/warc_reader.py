@@ -77,7 +77,7 @@ def _reachable(starts: DataFrame, pointers: DataFrame, most_nodes: int, scratch:
     for number in range(max(most_nodes - 1, 0).bit_length()):
         if number:
             onward = jumps.toDF("path", "target", "beyond")
-            jumps = scratch.store(jumps.join(onward, ["path", "target"]).select(*place, F.col("beyond").alias("target")))
+            jumps = scratch.store(jumps.join(onward, ["path", "target"]).selectExpr(*place, "beyond AS target"))
         reached = scratch.store(reached.union(jumps.join(reached, place, "left_semi").select("path", "target")))
     return reached
 

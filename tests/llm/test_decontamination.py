@@ -50,7 +50,7 @@ def test_overlapping_windows_of_all_items_are_found(spark, automaton_bytes):
 
 def test_spans_of_questions_and_answers_point_into_the_original_text(spark):
     # A made-up benchmark item.
-    items = spark.createDataFrame([("q1", "Who wrote it?", "Zoë did")], "item_id string, question string, answer string")
+    items = spark.createDataFrame([("q1", "Who wrote it?", "Zoë did")], ["item_id", "question", "answer"])
     text = "😀 É: WHO -- wrote\nit!! Nobody wrote it, but Zoë  did. Zoë didn't."
     result = find_contamination(documents(spark, [(1, text)]), items, text_columns=["question", "answer"]).first()
     assert [text[span.start : span.stop] for span in result.spans] == ["WHO -- wrote\nit", "Zoë  did"]
@@ -60,7 +60,8 @@ def test_spans_of_questions_and_answers_point_into_the_original_text(spark):
 @pytest.mark.parametrize("has_items", [True, False])
 def test_odd_rows_and_odd_items(spark, odd_docs, has_items):
     nine, ten = (" ".join(prose(1, 150).split()[start : start + n]) for start, n in ((20, 9), (60, 10)))
-    items = [(1, None), (2, "?!"), (3, f"x {nine} x"), (10, f"x {ten} x"), (10, "WORD"), (9, ten), (9, ten), (None, "again")]
+    items = [(1, None), (2, "?!"), (3, f"x {nine} x"), (10, f"x {ten} x"), (10, "WORD")]
+    items += [(9, ten), (9, ten), (None, "again")]
     result = find_contamination(odd_docs, benchmark(spark, items * has_items))
     assert findings(result) == by_every_window(ODD_ROWS, items * has_items, 10)
     assert_passes_through(result, odd_docs)

@@ -76,7 +76,8 @@ def test_the_suffix_filter_never_underestimates_and_ends_at_the_overlap(left, ri
 @pytest.mark.parametrize("seed, percent, size", [(1, 80, 5), (2, 65, 3)])
 def test_groups_equal_those_of_all_pairs(spark, configure, seed, percent, size):
     if seed == 2:
-        configure(AS_IF_HUGE | {"spark.fluewatch.rowsPerTask": "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "99"})
+        configure(AS_IF_HUGE)
+        configure({"spark.fluewatch.rowsPerTask": "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "99"})
     table = tangled_corpus(seed)
     result = group_near_duplicates(documents(spark, table), percent / 100, size)
     assert found_groups(result) == groups(table, percent, size)

@@ -1,7 +1,7 @@
 """Packing loses no id, overfills no sequence and leaves little padding."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations_with_replacement
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest

@@ -49,10 +49,11 @@ def test_accuracies_are_recovered_without_labels():
     accuracies, coverage, good_share = (0.95, 0.85, 0.7, 0.55), 0.6, 0.75
 
     def chance_of(votes, label):
-        each = (coverage * (a if vote == label else 1 - a) if vote else 1 - coverage for vote, a in zip(votes, accuracies))
+        each = (coverage * (a if v == label else 1 - a) if v else 1 - coverage for v, a in zip(votes, accuracies))
         return math.prod(each) * (good_share if label == 1 else 1 - good_share)
 
-    counts = {votes: round(1e7 * (chance_of(votes, 1) + chance_of(votes, -1))) for votes in product((-1, 0, 1), repeat=4)}
+    patterns = product((-1, 0, 1), repeat=4)
+    counts = {votes: round(1e7 * (chance_of(votes, 1) + chance_of(votes, -1))) for votes in patterns}
     model = LabelModel.from_counts(counts, 4)
     assert (model.good_share, *model.accuracies) == pytest.approx((good_share, *accuracies), abs=0.005)
 
@@ -60,7 +61,8 @@ def test_accuracies_are_recovered_without_labels():
 def test_one_objection_does_not_reject_prose_but_junk_goes(spark):
     good = [prose(n, 25 + n) for n in range(60)] + [prose(70, 200) + "\nNext" * 4]
     # Junk made up for the test.
-    junk = [prose(71, 90).replace(" ", "### "), prose(72, 90).upper().replace(" ", "!! "), " | ".join(map(str, range(90)))]
+    junk = [prose(71, 90).replace(" ", "### "), prose(72, 90).upper().replace(" ", "!! ")]
+    junk.append(" | ".join(map(str, range(90))))
     result = {row.text: row for row in judge_quality(documents(spark, enumerate(good + junk))).collect()}
     assert [result[text].kept for text in good + junk] == [True] * len(good) + [False] * len(junk)
     assert -1 in result[good[-1]].votes and not any(result[text].base_failed for text in junk)

@@ -1,7 +1,6 @@
 """The entry points and the pipeline, on the sample tables and on empty ones."""
 
 import hashlib
-import inspect
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -13,17 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fluewatch.cli import queries_in
 from fluewatch.llm import queries, statements
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose
 from tests.llm.test_quality import base_signals
 from tests.llm.test_repeats import by_every_window
 
-ENTRY_POINTS = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if "data_dir" in inspect.signature(function).parameters and not name.startswith("_")
-]
-
 
 @pytest.fixture(scope="module")
 def sample_dir(sample_root):
@@ -51,7 +45,7 @@ def crc32(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-@pytest.mark.parametrize("query", [*ENTRY_POINTS, corpus_pipeline.run])
+@pytest.mark.parametrize("query", [*queries_in(queries).values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
@@ -112,7 +106,7 @@ def test_quality_verdicts_agree_with_labels_that_the_model_never_saw(spark, samp
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
-    result = queries.document_languages(spark, sample_dir).join(queries.read_table(spark, sample_dir, "documents"), "doc_id")
+    result = queries.document_languages(spark, sample_dir).join(queries.read_documents(spark, sample_dir), "doc_id")
     found = result.select("doc_id", "held_out", "lang", "lang_pred").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
     assert np.mean([row.lang == row.lang_pred for row in found if row.held_out]) > 0.95

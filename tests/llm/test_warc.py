@@ -36,7 +36,7 @@ def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path, gzip_lev
     pages, folder = pages.selectExpr("*", "1 AS key", "1 AS payload", "1 AS digest"), str(tmp_path / "with space")
     assert write_archives(pages, folder, gzip_level=gzip_level) == len(expected)
     records = read_archives(spark, folder, split_bytes)
-    found = bag(archived_pages(records), "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "html")
+    found = bag(archived_pages(records).drop("url"), "*")
     assert found == Counter(
         (page_id, len(payload), hashlib.sha1(payload).hexdigest(), kind, original, None if original else html or "")
         for page_id, _, html, kind, original in expected
