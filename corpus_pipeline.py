@@ -11,7 +11,7 @@ from fluewatch.llm.decontamination import find_contamination
 from fluewatch.llm.jaccard import group_near_duplicates
 from fluewatch.llm.packing import cut_documents, place_pieces
 from fluewatch.llm.quality import judge_quality
-from fluewatch.llm.queries import PIECE_COLUMNS, read_table
+from fluewatch.llm.queries import PIECE_COLUMNS, read_documents, read_table
 from fluewatch.llm.repeats import remove_repeats
 from fluewatch.llm.scratch import Scratch, stored
 from fluewatch.llm.tokenizer import Vocabulary
@@ -67,7 +67,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in `sf_dir`. Each result is written as Parquet and read by the next stage."""
     *cleaning, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
             docs = scratch.store(stage(spark, docs, sf_dir))
