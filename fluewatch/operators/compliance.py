@@ -34,7 +34,8 @@ def hourly_limits(limits: DataFrame, codes: CatalogCodes = DEFAULT_CODES) -> Dat
         .agg(F.min("limit_value").alias("limit_value"))
     )
     bounds = periods.select("device_no", "metric", F.explode(F.array("valid_from", "valid_to")).alias("hour_start"))
-    lowest = F.min(F.when(is_valid_at(F.col("hour_start")), F.col("limit_value"))).alias("limit_value")
+    applies = F.when(F.isnull("hour_start"), F.isnull("valid_from")).otherwise(is_valid_at(F.col("hour_start")))
+    lowest = F.min(F.when(applies, F.col("limit_value"))).alias("limit_value")
     return bounds.distinct().join(periods, ["device_no", "metric"]).groupBy(*bounds.columns).agg(lowest)
 
 
