@@ -18,11 +18,18 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Keeps stream state on disk, so that a long backlog need not fit the executors' heaps.
     _STATE_PROVIDER: f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    # Otherwise each copy of the session, as streams and caches make them, compiles the same code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan again after every stage, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library Hadoop starts a process for every local file that it creates; vfork makes that cheaper.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+
 
 def build_session(name: str = "fluewatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whichever master `spark-submit` names."""
@@ -35,7 +42,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         _STATE_PROVIDER: f"{_STATE_PACKAGE}.HDFSBackedStateStoreProvider",
         # Listing local folders is quicker than starting a job to list them.
