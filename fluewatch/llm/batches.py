@@ -42,7 +42,9 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
 
 def text_portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into `portions` of their column `text`."""
-    return (batch[part] for batch in batches for part in portions(batch["text"], size))
+    yield from (batch[part] for batch in batches for part in portions(batch["text"], size))
+    # The worker outlives its task, and would otherwise keep this memory while other workers run.
+    pa.default_memory_pool().release_unused()
 
 
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
