@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -29,7 +29,7 @@ _COMMON_FROM, _COMMON_LISTED = 8, 100_000
 # A token has the class of its shingle's frequency above these bits, and in them a number of its own.
 _NUMBER_BITS = 55
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PACKET = "bucket long, packet binary"
+_PACKET = "bucket int, packet binary"
 _SET = "key long, size long, tokens array<long>, digest binary"
 
 
@@ -53,9 +53,12 @@ def ordered_sets(texts: DataFrame, words: int, threshold: Fraction, scratch: Scr
     def assemble(packets: pa.Table) -> pa.Table:
         return _assemble(packets, threshold)
 
+    def per_bucket(packets: DataFrame) -> GroupedData:
+        return packets.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
     postings = texts.mapInArrow(partial(_post, words=words, **layout), _PACKET)
-    shared = postings.groupBy("bucket").applyInArrow(name_shared, _PACKET)
-    return sizes, scratch.store(shared.groupBy("bucket").applyInArrow(assemble, _SET))
+    shared = per_bucket(postings).applyInArrow(name_shared, _PACKET)
+    return sizes, scratch.store(per_bucket(shared).applyInArrow(assemble, _SET))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +108,7 @@ def _packed(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         rows = np.column_stack([column[members] for column in columns])
         packets.append(compressor.compress(rows.view(np.uint8).T.tobytes()))
     packets = pa.array(packets, pa.binary())
-    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "packet": packets})
+    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), "packet": packets})
 
 
 def _unpacked(packets: pa.Table) -> np.ndarray:
