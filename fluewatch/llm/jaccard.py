@@ -10,6 +10,7 @@ Shingles are taken as equal if their 64-bit hashes are.
 """
 
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from fluewatch.plans.joins import ROWS_PER_TASK, broadcast_if_small, lookup_join
 
 _SUFFIX_DEPTH = 2
 
-# Leaders are tried until this few pairs per posting are left, or this many tries in a row have joined nothing.
+# Leaders are tried until this few pairs per posting are left, or this many tries have failed to halve them.
 _PAIRS_PER_POSTING, _FRUITLESS_TRIES = 4, 2
 
 
@@ -108,13 +109,14 @@ class _PrefixJoin:
         """(node, parent): the least key that each key is connected with, if that is another."""
         components, postings = self.copies, self.postings.withColumn("group", F.col("key"))
         tried = self.copies.select(F.col("parent").alias("low"), F.col("node").alias("high")).limit(0)
-        few_pairs, n_tries, fruitless = _PAIRS_PER_POSTING * self.postings.count(), 0, 0
+        few_pairs, pairs_left = _PAIRS_PER_POSTING * self.postings.count(), []
         while True:
             tokens = self.scratch.store(_contested_tokens(postings))
-            n_pairs = tokens.agg(F.sum("n_pairs")).first()[0]
-            if not n_pairs:
+            pairs_left.append(tokens.agg(F.sum("n_pairs")).first()[0])
+            if not pairs_left[-1]:
                 return components
-            is_last = n_tries > 0 and (n_pairs <= few_pairs or fruitless == _FRUITLESS_TRIES)
+            fruitless = sum(2 * after > before for before, after in pairwise(pairs_left))
+            is_last = len(pairs_left) > 1 and (pairs_left[-1] <= few_pairs or fruitless == _FRUITLESS_TRIES)
             if is_last:
                 candidates = self.all_pairs(postings, tokens)
             else:
@@ -123,12 +125,12 @@ class _PrefixJoin:
             candidates = self.scratch.store(candidates.join(tried, ["low", "high"], "left_anti"))
             links = self.verified(candidates).select(F.col("high").alias("node"), F.col("low").alias("parent"))
             links = self.scratch.store(links)
-            fruitless = 0 if links.count() else fruitless + 1
-            components = components if fruitless else connected_components(components.union(links))
+            if links.count():
+                components = connected_components(components.union(links))
             if is_last:
                 return components
             postings = self.scratch.store(_with_group(postings.drop("other", "group"), components))
-            tried, n_tries = tried.union(candidates), n_tries + 1
+            tried = tried.union(candidates)
 
     def _followers(self, postings: DataFrame, tokens: DataFrame) -> DataFrame:
         """The postings with their token's leader as `other`. The leader has then met them all, and leaves."""

@@ -144,3 +144,10 @@ def test_each_cleaning_stage_takes_odd_rows(spark, odd_docs, no_docs, empty_dir,
 
 def test_the_packing_stage_takes_odd_rows(spark, odd_docs, empty_dir):
     assert corpus_pipeline.pack(spark, odd_docs, empty_dir).where("start = 0").count() == len(ODD_ROWS)
+
+
+def test_a_single_file_of_some_megabytes_is_dealt_out_whole(spark, sample_root):
+    folder = str(sample_root / "sf0.1")
+    docs = queries.read_documents(spark, folder)
+    assert docs.select(F.spark_partition_id()).distinct().count() > 1
+    assert bag(docs, "doc_id") == bag(queries.read_table(spark, folder, "documents"), "doc_id")

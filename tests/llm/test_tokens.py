@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 
 from fluewatch.llm import tokenizer
 from fluewatch.llm.seekable import DamagedFile, FrameReader, FrameWriter
+from fluewatch.llm.shared_files import whole_file
 from fluewatch.llm.token_ledger import JOURNAL, TokenLedger
 from fluewatch.llm.token_shards import read_token_shards, write_token_shards
 from fluewatch.llm.tokenizer import Vocabulary
@@ -73,6 +74,18 @@ def test_damage_is_found_and_spoils_only_its_own_frame():
             FrameReader(pa.BufferReader(cut), "shard")
 
 
+def test_an_attempt_that_dies_leaves_the_file_as_it_was_and_the_next_replaces_it(tmp_path):
+    file = tmp_path / "shard"
+    file.write_bytes(b"first attempt")
+    with pytest.raises(ConnectionError), whole_file(file.as_uri()) as stream:
+        stream.write(b"half")
+        raise ConnectionError
+    assert file.read_bytes() == b"first attempt"
+    with whole_file(file.as_uri()) as stream:
+        stream.write(b"whole")
+    assert file.read_bytes() == b"whole"
+
+
 @pytest.mark.parametrize("end_id", [0, 70_000])
 def test_shards_give_back_every_row_in_order(spark, odd_docs, vocabulary, plain_ids, tmp_path, configure, end_id):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
