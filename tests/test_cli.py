@@ -38,3 +38,9 @@ def test_every_query_is_a_documented_command():
 
 def test_a_time_without_an_offset_is_utc():
     assert cli.moment("2024-01-01 10:00") == at("10:00")
+
+
+def test_an_option_inside_a_group_has_the_default_that_its_query_gives_it():
+    parse = cli.build_parser().parse_args
+    assert parse(["stream_live_catalog_reports", "in"]).time_zone == "Asia/Kolkata"
+    assert parse(["stream_hourly_reports", "in"]).time_zone is None

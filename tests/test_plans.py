@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fluewatch.cli import all_queries
 from fluewatch.plans import lineage
 from fluewatch.plans.components import connected_components
-from fluewatch.plans.joins import left_join_spreading_nulls, lookup_join
+from fluewatch.plans.joins import broadcast_if_small, left_join_spreading_nulls, lookup_join
 from fluewatch.plans.medians import with_median_of_large_groups, with_median_of_small_groups
 from fluewatch.plans.ordering import hourly_counts, slice_length, with_preceding, with_running_total
 from fluewatch.sources.inputs import Inputs
@@ -195,3 +195,10 @@ def test_each_input_row_is_decoded_once(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(Inputs, "table", counted)
     all_queries()[name](spark, write_inputs(tmp_path, **plant)).collect()
     assert seen.value == len(plant["exceed"]) + len(plant["readings"]) * (name == "merge_readings")
+
+
+@pytest.mark.parametrize("n_entries, is_broadcast", [(3, True), (3000, False)])
+def test_nested_values_count_towards_the_broadcast_limit(spark, configure, n_entries, is_broadcast):
+    configure({"spark.fluewatch.broadcastBytes": "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lookup = spark.range(2).withColumn("entries", F.array_repeat(F.struct("id", F.lit("text")), n_entries))
+    assert ("BroadcastHashJoin" in final_plan(spark.range(9).join(broadcast_if_small(lookup), "id"))) == is_broadcast
