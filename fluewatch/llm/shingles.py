@@ -1,8 +1,8 @@
 """Documents as sets of word shingles, ordered from the rarest in the corpus to the most common.
 
 Counting shingles moves a posting for every word of the corpus, so postings travel in compressed
-packets, one per portion of text and bucket. A shingle that only one document has can match nothing.
-It comes first in the order, and is remembered only by being missing from the document's tokens.
+`packets`. A shingle that only one document has can match nothing. It comes first in the order,
+and is remembered only by being missing from the document's tokens.
 """
 
 from collections.abc import Iterator
@@ -12,13 +12,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from fluewatch.llm.batches import offsets_of, ranges, run_starts, text_portions
+from fluewatch.llm.packets import PACKET, PacketRoute, unpacked
 from fluewatch.llm.scratch import Scratch
 from fluewatch.plans.joins import ROWS_PER_TASK, size_limit
 
@@ -29,7 +29,6 @@ _COMMON_FROM, _COMMON_LISTED = 8, 100_000
 # A token has the class of its shingle's frequency above these bits, and in them a number of its own.
 _NUMBER_BITS = 55
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PACKET = "bucket int, packet binary"
 _SET = "key long, size long, tokens array<long>, digest binary"
 
 
@@ -45,20 +44,19 @@ def ordered_sets(texts: DataFrame, words: int, threshold: Fraction, scratch: Scr
     listed = np.array(common.orderBy(F.desc("n"), "id").limit(_COMMON_LISTED).collect(), np.int64).reshape(-1, 2)
     n_postings = sizes.agg(F.sum("size")).first()[0] or 0
     n_buckets = max(-(-n_postings // size_limit(texts, ROWS_PER_TASK)), spark.sparkContext.defaultParallelism)
-    layout = {"common": spark.sparkContext.broadcast(listed), "n_buckets": n_buckets}
+    commonest = spark.sparkContext.broadcast(listed)
+    by_shingle = PacketRoute(n_buckets, partial(_shingle_hash, common=commonest))
+    by_document = PacketRoute(n_buckets, _document_hash)
 
     def name_shared(packets: pa.Table) -> pa.Table:
-        return pa.table(_name_shared(packets, **layout))
+        return pa.table(by_document.packed(*_name_shared(packets, commonest, n_buckets)))
 
     def assemble(packets: pa.Table) -> pa.Table:
         return _assemble(packets, threshold)
 
-    def per_bucket(packets: DataFrame) -> GroupedData:
-        return packets.repartitionById(n_buckets, "bucket").groupBy("bucket")
-
-    postings = texts.mapInArrow(partial(_post, words=words, **layout), _PACKET)
-    shared = per_bucket(postings).applyInArrow(name_shared, _PACKET)
-    return sizes, scratch.store(per_bucket(shared).applyInArrow(assemble, _SET))
+    postings = texts.mapInArrow(partial(_post, words=words, route=by_shingle), PACKET)
+    shared = by_shingle.delivered(postings).applyInArrow(name_shared, PACKET)
+    return sizes, scratch.store(by_document.delivered(shared).applyInArrow(assemble, _SET))
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,31 +88,16 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 32)
 
 
-def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Goes by the leading bits, which then compress away within a packet."""
-    return ((hashes.view(np.uint64) >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
-
-
 def _place_in(listed: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return pc.fill_null(pc.index_in(pa.array(shingles), pa.array(listed[:, 0])), -1).to_numpy()
 
 
-def _packed(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """A packet for each bucket: its rows of three longs, compressed with like bytes side by side."""
-    order, compressor = np.argsort(buckets, kind="stable"), zstandard.ZstdCompressor(level=1)
-    firsts = run_starts(buckets[order])
-    packets = []
-    for members in np.split(order, firsts)[1:]:
-        rows = np.column_stack([column[members] for column in columns])
-        packets.append(compressor.compress(rows.view(np.uint8).T.tobytes()))
-    packets = pa.array(packets, pa.binary())
-    return pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int32), "packet": packets})
+def _document_hash(shingles: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return _mixed(keys)
 
 
-def _unpacked(packets: pa.Table) -> np.ndarray:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(packet.as_py()), np.uint8).reshape(24, -1) for packet in packets["packet"])
-    return np.concatenate([plane.T.copy().view(np.int64) for plane in planes]).T
+def _shingle_hash(shingles: np.ndarray, keys: np.ndarray, sizes: np.ndarray, common: Broadcast) -> np.ndarray:
+    return np.where(_place_in(common.value, shingles) < 0, shingles.view(np.uint64), _mixed(keys))
 
 
 def _count(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -127,17 +110,15 @@ def _count(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordB
         yield pa.record_batch({"is_shingle": is_common, "id": distinct, "n": counts}).filter(is_common)
 
 
-def _post(batches: Iterator[pa.RecordBatch], words: int, common: Broadcast, n_buckets: int) -> Iterator:
+def _post(batches: Iterator[pa.RecordBatch], words: int, route: PacketRoute) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches):
         shingles, sizes = shingle_sets(batch["text"], words)
-        keys = np.repeat(batch["key"].to_numpy(), sizes)
-        routes = np.where(_place_in(common.value, shingles) < 0, shingles.view(np.uint64), _mixed(keys))
-        yield _packed(_bucket_of(routes, n_buckets), shingles, keys, np.repeat(sizes, sizes))
+        yield route.packed(shingles, np.repeat(batch["key"].to_numpy(), sizes), np.repeat(sizes, sizes))
 
 
-def _name_shared(packets: pa.Table, common: Broadcast, n_buckets: int) -> pa.RecordBatch:
-    """Count a bucket's shingles, and send a token for each shared one to the buckets of its documents."""
-    shingles, keys, sizes = _unpacked(packets)
+def _name_shared(packets: pa.Table, common: Broadcast, n_buckets: int) -> tuple[np.ndarray, ...]:
+    """Count a bucket's shingles, and return the postings of the shared ones, with a token for each."""
+    shingles, keys, sizes = unpacked(packets)
     distinct, inverse, frequency = np.unique(shingles, return_inverse=True, return_counts=True)
     number = _COMMON_LISTED + np.arange(len(distinct)) * n_buckets + packets["bucket"][0].as_py()
     place = _place_in(common.value, distinct)
@@ -145,11 +126,11 @@ def _name_shared(packets: pa.Table, common: Broadcast, n_buckets: int) -> pa.Rec
     number[is_listed], frequency[is_listed] = place[is_listed], common.value[place[is_listed], 1]
     tokens = (4 * np.log2(frequency)).astype(np.int64) << _NUMBER_BITS | number
     shared = np.flatnonzero(frequency[inverse] > 1)
-    return _packed(_bucket_of(_mixed(keys[shared]), n_buckets), tokens[inverse[shared]], keys[shared], sizes[shared])
+    return tokens[inverse[shared]], keys[shared], sizes[shared]
 
 
 def _assemble(packets: pa.Table, threshold: Fraction) -> pa.Table:
-    tokens, keys, sizes = _unpacked(packets)
+    tokens, keys, sizes = unpacked(packets)
     order = np.argsort(keys)
     firsts = run_starts(keys[order])
     key, size, n_shared = keys[order[firsts]], sizes[order[firsts]], np.diff(firsts, append=len(order))

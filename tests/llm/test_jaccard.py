@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fluewatch.llm import jaccard
+from fluewatch.llm import jaccard, packets
 from fluewatch.llm.jaccard import group_near_duplicates, overlap_bound, similar_pairs
 from fluewatch.llm.shingles import shingle_sets
 from tests.llm.corpora import ODD_ROWS, assert_passes_through, bag, documents, edited, prose
@@ -83,7 +83,10 @@ def test_groups_equal_those_of_all_pairs(spark, configure, seed, percent, size):
     assert found_groups(result) == groups(table, percent, size)
 
 
-def test_pairs_between_classes_are_all_the_links(spark, configure):
+@pytest.mark.parametrize("in_hops", [False, True])
+def test_pairs_between_classes_are_all_the_links(spark, configure, monkeypatch, in_hops):
+    if in_hops:
+        monkeypatch.setattr(packets, "_MOST_PACKETS", 4)
     configure({"spark.fluewatch.rowsPerTask": "200"})
     table = tangled_corpus(3)
     classes = {shingles(text): doc_id for doc_id, text in sorted(table, reverse=True)}
