@@ -7,20 +7,20 @@ benchmark, so each text is scanned once however many windows there are.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Sequence
+from functools import lru_cache, reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fluewatch.llm.rows import enclosed, opened
-from fluewatch.llm.scratch import stored
+from fluewatch.llm.scratch import Scratch, stored
 from fluewatch.llm.shipping import ship_code
+from fluewatch.plans.joins import lookup_join
 
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _FOLDING = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
@@ -46,41 +46,54 @@ def find_contamination(
 
     The benchmark is measured before it is broadcast. An automaton takes about 400 times its text in
     memory, so beyond `automaton_bytes` of text the items are divided, and each part gets a scan of its own.
+    Only hits are kept between the scans, never the texts.
     """
     ship_code(docs.sparkSession)
-    rows = enclosed(docs).withColumn("findings", F.lit(None).cast(from_arrow_type(_FINDINGS)))
-    for number, items in enumerate(_benchmark_parts(benchmark, text_columns, automaton_bytes)):
-        rows = (stored(rows) if number else rows).withColumn("findings", _scan(items, window_words))
+    *other_parts, last_part = _benchmark_parts(benchmark, text_columns, automaton_bytes)
+    rows = enclosed(docs).withColumn("earlier", F.lit(None).cast(from_arrow_type(pa.list_(_FINDINGS))))
+    if other_parts:
+        rows = _with_earlier_hits(rows, other_parts, window_words)
+    rows = rows.withColumn("findings", _scan(last_part, window_words))
     n_hit = F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda total, more: total + more)
     rows = rows.select("row", "findings.*").withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
     return opened(rows, "n_words", "n_hit", "contaminated", "item_ids", "spans")
 
 
-def _benchmark_parts(benchmark: DataFrame, text_columns: Sequence[str], part_bytes: int) -> Iterator[Broadcast]:
+def _benchmark_parts(benchmark: DataFrame, text_columns: Sequence[str], part_bytes: int) -> list[DataFrame]:
     """The distinct (item_id, text) in parts of at most `part_bytes` plus one text. There is always a part."""
     texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*text_columns)).alias("text"))
     texts = texts.where(F.col("text") != "").distinct()
     size = F.octet_length(F.concat_ws("", "item_id", "text"))
     total = texts.agg(F.sum(size)).first()[0] or 0
-    parts = [texts]
-    if total > part_bytes:
-        lane = F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-total // (16 * part_bytes))))
-        before = F.sum(size).over(Window.partitionBy(lane).orderBy("item_id", "text")) - size
-        texts = stored(texts.withColumn("part", F.concat_ws("-", lane, F.floor(before / part_bytes))))
-        parts = [texts.where(F.col("part") == name) for (name,) in texts.select("part").distinct().collect()]
-    for part in parts:
-        yield texts.sparkSession.sparkContext.broadcast(tuple(map(tuple, part.select("item_id", "text").collect())))
+    if total <= part_bytes:
+        return [texts]
+    lane = F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-total // (16 * part_bytes))))
+    before = F.sum(size).over(Window.partitionBy(lane).orderBy("item_id", "text")) - size
+    texts = stored(texts.withColumn("part", F.concat_ws("-", lane, F.floor(before / part_bytes))))
+    return [texts.where(F.col("part") == name).drop("part") for (name,) in texts.select("part").distinct().collect()]
 
 
-def _scan(items: Broadcast, window_words: int) -> Column:
+def _with_earlier_hits(rows: DataFrame, parts: Sequence[DataFrame], window_words: int) -> DataFrame:
+    """Set `earlier` to the findings of those parts that hit a text. Equal texts share them, by their digest."""
+    digest = F.sha2("row.text", 256).alias("digest")
+    with Scratch(rows.sparkSession) as scratch:
+        scans = (rows.withColumn("findings", _scan(part, window_words)) for part in parts)
+        hits = [scratch.store(scan.where("size(findings.spans) > 0").select(digest, "findings")) for scan in scans]
+        earlier = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_set("findings").alias("earlier"))
+        return lookup_join(rows.select("row", digest), earlier, ["digest"], "left")
+
+
+def _scan(part: DataFrame, window_words: int) -> Column:
+    items = part.sparkSession.sparkContext.broadcast(tuple(map(tuple, part.collect())))
+
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan_for_benchmark(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         automaton = _automaton(items.value, window_words)
         documents = zip(texts.cast(pa.large_binary()), earlier.to_pylist())
-        return pa.array([_findings(text.as_py() or b"", automaton, found) for text, found in documents], _FINDINGS)
+        return pa.array([_findings(text.as_py() or b"", automaton, hits or []) for text, hits in documents], _FINDINGS)
 
     # Marked so that a filter on the result does not make Spark scan twice.
-    return scan_for_benchmark.asNondeterministic()("row.text", "findings")
+    return scan_for_benchmark.asNondeterministic()("row.text", "earlier")
 
 
 def _spaced(words: list[bytes]) -> str:
@@ -102,24 +115,23 @@ def _automaton(items: tuple[tuple[str | None, str], ...], window_words: int) ->
     return automaton
 
 
-def _findings(text: bytes, automaton: ahocorasick.Automaton, earlier: dict | None) -> dict:
+def _findings(text: bytes, automaton: ahocorasick.Automaton, earlier: list[dict]) -> dict:
     """What the automaton finds in a text, joined with the findings of earlier scans."""
     words = text.translate(_FOLDING).split()
-    earlier = earlier or {"n_words": len(words), "item_ids": [], "spans": []}
     spaced = _spaced(words)
     matches = list(automaton.iter(spaced)) if len(automaton) else []
-    if not matches:
-        return earlier
+    if not matches and not earlier:
+        return {"n_words": len(words), "item_ids": [], "spans": []}
     is_hit = np.zeros(len(words), bool)
-    for span in earlier["spans"]:
+    for span in (span for found in earlier for span in found["spans"]):
         is_hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
     # A match ends on the space after its last word, so the spaces before that one count the words so far.
     spaces = np.flatnonzero(np.frombuffer(spaced.encode("latin-1"), np.uint8) == 0x20)
-    ends, windows = zip(*matches)
+    ends, windows = [end for end, _ in matches], [window for _, window in matches]
     for stop, (n_words, _) in zip(np.searchsorted(spaces, ends).tolist(), windows):
         is_hit[stop - n_words : stop] = True
     places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
     runs = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2).tolist()
     spans = [{"first_word": a, "n_words": b - a, "start": places[a][0], "stop": places[b - 1][1]} for a, b in runs]
-    item_ids = set(earlier["item_ids"]).union(*(owners for _, owners in set(windows)))
+    item_ids = set().union(*(found["item_ids"] for found in earlier), *(owners for _, owners in set(windows)))
     return {"n_words": len(words), "item_ids": sorted(item_ids), "spans": spans}
