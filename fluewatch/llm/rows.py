@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fluewatch.llm.scratch import stored
 
@@ -14,10 +15,11 @@ def enclosed(rows: DataFrame, *needed: str) -> DataFrame:
 def keyed(rows: DataFrame, id_column: str, *needed: str) -> DataFrame:
     """Like `enclosed`, with a long `key` that no two rows share and that is the same on every read.
 
-    The ids serve if they are unique and never null. Only otherwise is a numbered copy stored.
+    The ids serve if they are integers, unique and never null. Only otherwise is a numbered copy stored.
     """
     ids = rows.groupBy(id_column).agg(F.count("*").alias("copies"))
-    if not ids.where(F.col(id_column).isNull() | (F.col("copies") > 1)).count():
+    are_integers = isinstance(ids.schema[0].dataType, IntegralType)
+    if are_integers and not ids.where(F.col(id_column).isNull() | (F.col("copies") > 1)).count():
         return enclosed(rows, id_column, *needed).withColumn("key", F.col(id_column).cast("long"))
     numbered = stored(enclosed(rows).withColumn("key", F.monotonically_increasing_id()))
     return numbered.select("row", *(f"row.{name}" for name in (id_column, *needed)), "key")

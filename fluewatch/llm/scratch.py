@@ -1,5 +1,8 @@
 """Intermediate tables in the session's shared folder, where the loss of an executor cannot touch them."""
 
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fluewatch.plans.lineage import new_folder
@@ -8,11 +11,14 @@ from fluewatch.sources.files import Folder
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
 
+# Within a step of `stored_in_turn`, where the tables behind the step's result go.
+_step_scratch: ContextVar["Scratch | None"] = ContextVar("step_scratch", default=None)
+
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write `rows` to a new folder and read them from there. The shuffle files behind them are released."""
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "table")
+    spark, scratch = rows.sparkSession, _step_scratch.get()
+    path = path or (scratch.new_path() if scratch else new_folder(spark, "table"))
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -36,6 +42,37 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._parent.remove(self._name)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def new_path(self) -> str:
         self._tables += 1
-        return stored(rows, f"{self._parent.path}/{self._name}/{self._tables}")
+        return f"{self._parent.path}/{self._name}/{self._tables}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return stored(rows, self.new_path())
+
+    def keep_newest(self) -> None:
+        """Remove all other tables now."""
+        for number in range(1, self._tables):
+            self._parent.remove(f"{self._name}/{number}")
+
+
+def stored_in_turn(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before, and return the last result, also stored.
+
+    Once a result is written, the result before it and the step's own tables are removed. So the disk
+    needed is that of the costliest step, however many there are.
+    """
+    *earlier, last = steps
+    with Scratch(rows.sparkSession) as results:
+        for step in earlier:
+            rows = _stored_result(step, rows, results.new_path())
+            results.keep_newest()
+        return _stored_result(last, rows, new_folder(rows.sparkSession, "table"))
+
+
+def _stored_result(step: Callable[[DataFrame], DataFrame], rows: DataFrame, path: str) -> DataFrame:
+    with Scratch(rows.sparkSession) as scratch:
+        before = _step_scratch.set(scratch)
+        try:
+            return stored(step(rows), path)
+        finally:
+            _step_scratch.reset(before)

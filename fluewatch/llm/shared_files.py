@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -19,6 +19,12 @@ def whole_file(uri: str) -> Iterator[pa.NativeFile]:
     """A stream whose file appears only when it is complete, so a task that is run again replaces it whole."""
     file_system, path = FileSystem.from_uri(uri)
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+    stream = file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
     file_system.move(draft, path)
