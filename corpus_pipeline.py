@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir). All but the last return the columns of `
 Nulls in doc_id, lang, source and n_chars pass through, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from fluewatch.llm.packing import cut_documents, place_pieces
 from fluewatch.llm.quality import judge_quality
 from fluewatch.llm.queries import PIECE_COLUMNS, read_documents, read_table
 from fluewatch.llm.repeats import remove_repeats
-from fluewatch.llm.scratch import Scratch, stored
+from fluewatch.llm.scratch import stored_in_turn
 from fluewatch.llm.tokenizer import Vocabulary
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -65,10 +67,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`. Each result is written as Parquet and read by the next stage."""
-    *cleaning, (_, last) = STAGES
-    docs = read_documents(spark, sf_dir)
-    with Scratch(spark) as scratch:
-        for _, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+    """Apply the stages to the documents in `sf_dir`.
+
+    Each result is written as Parquet and read by the next stage, and removed when that one is done.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return stored_in_turn(read_documents(spark, sf_dir), steps)
