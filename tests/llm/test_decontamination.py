@@ -57,11 +57,19 @@ def test_spans_of_questions_and_answers_point_into_the_original_text(spark):
     assert (result.n_hit, result.item_ids) == (5, ["q1"])
 
 
-@pytest.mark.parametrize("has_items", [True, False])
-def test_odd_rows_and_odd_items(spark, odd_docs, has_items):
+@pytest.mark.parametrize("has_items, automaton_bytes", [(True, 1 << 20), (True, 60), (False, 1 << 20)])
+def test_odd_rows_and_odd_items(spark, odd_docs, has_items, automaton_bytes):
     nine, ten = (" ".join(prose(1, 150).split()[start : start + n]) for start, n in ((20, 9), (60, 10)))
     items = [(1, None), (2, "?!"), (3, f"x {nine} x"), (10, f"x {ten} x"), (10, "WORD")]
     items += [(9, ten), (9, ten), (None, "again")]
-    result = find_contamination(odd_docs, benchmark(spark, items * has_items))
+    result = find_contamination(odd_docs, benchmark(spark, items * has_items), automaton_bytes=automaton_bytes)
     assert findings(result) == by_every_window(ODD_ROWS, items * has_items, 10)
     assert_passes_through(result, odd_docs)
+
+
+def test_a_benchmark_in_parts_stores_and_moves_only_hits(spark, rows_moved):
+    table, items = [(n, prose(n, 40)) for n in range(1000)], [(n, prose(n, 20)) for n in range(4)]
+    with rows_moved() as moved:
+        found = findings(find_contamination(documents(spark, table), benchmark(spark, items), automaton_bytes=100))
+    assert found == by_every_window(table, items, 10)
+    assert len(items) < moved["written"] < 20 and moved["shuffled"] < 50
