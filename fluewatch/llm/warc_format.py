@@ -1,25 +1,34 @@
 """Single WARC records (ISO 28500), plain or each in a gzip member of its own."""
 
-import io
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
-_VERSION = re.compile(rb"WARC/\d+\.\d+\r\n")
-_FIELD = re.compile(rb"([!-9;-~]+):(.*)\r\n|[ \t](.*)\r\n")
+_HEADER = re.compile(rb"WARC/\d+\.\d+\r\n(?:[!-9;-~]++:.*\r\n(?:[ \t].*\r\n)*+)++\r\n")
+_LENGTH = re.compile(rb"\r\n(?i:content-length):\s*([0-9]{1,18})[ \t]*\r\n")
+_FOLD = re.compile(r"\r\n[ \t]+")
 _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/", b"\x1f\x8b\x08"
-_TRAILER = b"\r\n\r\n"
+_BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 14
+_LONGEST_HEADER = 1 << 24
 
 
 class Record(NamedTuple):
-    """`fields` has the header with names in lower case. `successor` is the file offset just after the record."""
+    """`successor` is the file offset just after the record."""
 
-    fields: dict[str, str]
+    header: bytes
     block: bytes
     successor: int
 
+    @property
+    def fields(self) -> dict[str, str]:
+        """The header's values, unfolded, by their names in lower case."""
+        lines = _FOLD.sub(" ", self.header.decode(errors="replace")).split("\r\n")[1:-2]
+        return {name.lower(): value.strip(" \t") for line in lines for name, _, value in [line.partition(":")]}
+
 
 class Archive:
     """An open file in which a record can be tried at any offset."""
@@ -36,40 +45,60 @@ class Archive:
         return (start + found.start() for found in re.finditer(re.escape(magic), content))
 
     def record_at(self, offset: int, with_block: bool = True) -> Record | None:
-        """The record, or None if the bytes there are not a whole one."""
+        """The record, or None if the bytes there are not a whole one with a header of at most 16 MB.
+
+        Without its block this takes bounded memory, however far the bytes inflate: they may be any page's payload.
+        """
         self._file.seek(offset)
-        if not self._is_gzip:
-            return _parse(self._file, self._size, with_block)
-        inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
         try:
-            while not inflater.eof and (more := self._file.read(_READ_BYTES)):
-                content.write(inflater.decompress(more))
+            return self._gzip_record(with_block) if self._is_gzip else self._plain_record(offset, with_block)
         except zlib.error:
             return None
-        size, _ = content.tell(), content.seek(0)
-        record = _parse(content, size, with_block) if inflater.eof else None
-        if record is None or record.successor != size:
+
+    def _plain_record(self, offset: int, with_block: bool) -> Record | None:
+        if (opening := _opening(iter(partial(self._file.read, _READ_BYTES), b""))) is None:
+            return None
+        header, length, _ = opening
+        block_end, n_wanted = offset + len(header) + length, length if with_block else 0
+        if block_end + len(_BLANK_LINE) > self._size:
             return None
-        return record._replace(successor=self._file.tell() - len(inflater.unused_data))
+        self._file.seek(block_end - n_wanted)
+        block = self._file.read(n_wanted)
+        return Record(header, block, self._file.tell()) if self._file.read(len(_BLANK_LINE)) == _BLANK_LINE else None
 
+    def _gzip_record(self, with_block: bool) -> Record | None:
+        inflater = zlib.decompressobj(wbits=31)
 
-def _parse(stream: BinaryIO, size: int, with_block: bool) -> Record | None:
-    if not _VERSION.fullmatch(stream.readline(16)):
-        return None
-    fields, name = {}, None
-    while (line := stream.readline()) != b"\r\n":
-        field = _FIELD.fullmatch(line)
-        if field is None or not (field[1] or name):
+        def inflated() -> Iterator[bytes]:
+            while not inflater.eof and (more := inflater.unconsumed_tail or self._file.read(_READ_BYTES)):
+                yield inflater.decompress(more, _READ_BYTES)
+
+        if (opening := _opening(pieces := inflated())) is None:
+            return None
+        header, length, first_piece = opening
+        kept, n_missing = bytearray(), length + len(_BLANK_LINE)
+        for piece in chain([first_piece], pieces):
+            if (n_missing := n_missing - len(piece)) < 0:
+                return None
+            kept += piece
+            if not with_block:
+                del kept[: -len(_BLANK_LINE)]
+        if n_missing or not inflater.eof or not kept.endswith(_BLANK_LINE):
             return None
-        if field[1]:
-            fields[name := field[1].decode().lower()] = field[2].strip().decode(errors="replace")
-        else:
-            fields[name] += " " + field[3].strip().decode(errors="replace")
-    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
-        return None
-    block_end = stream.tell() + int(fields["content-length"])
-    if block_end + len(_TRAILER) > size:
-        return None
-    block = stream.read(block_end - stream.tell()) if with_block else b""
-    stream.seek(block_end)
-    return Record(fields, block, block_end + len(_TRAILER)) if stream.read(len(_TRAILER)) == _TRAILER else None
+        del kept[-len(_BLANK_LINE) :]
+        return Record(header, bytes(kept), self._file.tell() - len(inflater.unused_data))
+
+
+def _opening(pieces: Iterator[bytes]) -> tuple[bytes, int, bytes] | None:
+    """The header that the pieces begin with, the length of its block, and what has been read beyond it."""
+    content = bytearray()
+    for piece in pieces:
+        searched = max(len(content) - len(_BLANK_LINE), 0)
+        content += piece
+        if content.find(_BLANK_LINE, searched) >= 0:
+            header = _HEADER.match(content)
+            length = header and _LENGTH.search(content, 0, header.end())
+            return (bytes(header[0]), int(length[1]), bytes(content[header.end() :])) if length else None
+        if len(content) >= _LONGEST_HEADER or not _PLAIN_MAGIC.startswith(content[: len(_PLAIN_MAGIC)]):
+            break
+    return None

@@ -105,9 +105,9 @@ def _chained_records(entries: Iterator[tuple]) -> Iterator[tuple]:
             while offset < stop:
                 if (record := archive.record_at(offset)) is None:
                     raise BrokenArchive(f"{path} has no whole record at offset {offset}")
-                http_header, payload = None, record.block
-                if record.fields.get("content-type", "").startswith("application/http"):
+                fields, http_header, payload = record.fields, None, record.block
+                if fields.get("content-type", "").startswith("application/http"):
                     header, _, payload = payload.partition(b"\r\n\r\n")
                     http_header = header.decode("latin-1")
-                yield path, offset, list(record.fields.items()), http_header, payload
+                yield path, offset, list(fields.items()), http_header, payload
                 offset = record.successor

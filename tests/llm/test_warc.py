@@ -2,10 +2,15 @@
 
 import gzip
 import hashlib
+import io
+import random
+import tracemalloc
 from collections import Counter
 
 import pytest
 
+from fluewatch.llm import warc_format
+from fluewatch.llm.warc_format import Archive
 from fluewatch.llm.warc_reader import read_archives
 from fluewatch.llm.warc_writer import archived_pages, write_archives
 from tests.llm.corpora import bag, prose
@@ -65,3 +70,47 @@ def test_a_truncated_archive_fails_instead_of_losing_records(spark, tmp_path, na
     (tmp_path / name).write_bytes(first + second[:-3])
     with pytest.raises(Exception, match=f"no whole record at offset {len(first)}"):
         read_archives(spark, str(tmp_path), split_bytes=64).collect()
+
+
+@pytest.mark.parametrize(
+    "opening, is_record",
+    [(b"", False), (b"WARC/1.0\r\n", False), (record(b"short"), False), (record(b"", length=1 << 26)[:-4], True)],
+    ids=["no header", "endless header", "longer than stated", "whole record"],
+)
+def test_a_compression_bomb_in_a_payload_is_tried_in_little_memory(opening, is_record):
+    # Made up: 64 MB of zeros, which a page could serve as a small gzip file.
+    content = gzip.compress(opening + bytes(1 << 26) + b"\r\n\r\n", 1)
+    archive = Archive(io.BytesIO(content), len(content))
+    tracemalloc.start()
+    try:
+        found = archive.record_at(0, with_block=False)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (found is not None) == is_record and peak < 24 << 20
+
+
+@pytest.mark.parametrize("packed", [bytes, gzip.compress])
+@pytest.mark.parametrize("step", [1, 2, 3, 7, 64])
+def test_records_do_not_depend_on_where_reads_end(monkeypatch, packed, step):
+    monkeypatch.setattr(warc_format, "_READ_BYTES", step)
+    blocks = [b"", b"\r\n\r\n", random.Random(step).randbytes(300), b"a" * 2000]
+    members = [packed(record(block)) for block in blocks]
+    content, offset = b"".join(members), 0
+    archive = Archive(io.BytesIO(content), len(content))
+    for block, member in zip(blocks, members):
+        found = archive.record_at(offset)
+        assert found.block == block and found.fields["note"] == "folded line"
+        assert found.successor == archive.record_at(offset, with_block=False).successor == offset + len(member)
+        offset = found.successor
+    cuts = (members[1][:size] for size in range(len(members[1])))
+    assert all(Archive(io.BytesIO(cut), len(cut)).record_at(0) is None for cut in cuts)
+
+
+@pytest.mark.parametrize(
+    "header",
+    [b"Note: no length", b"Content-Length: -0", b"no colon\r\nContent-Length: 0", b" folded\r\nContent-Length: 0"],
+)
+def test_a_malformed_header_is_no_record(header):
+    content = b"WARC/1.1\r\n" + header + b"\r\n" * 4
+    assert Archive(io.BytesIO(content), len(content)).record_at(0) is None
