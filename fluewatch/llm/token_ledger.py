@@ -2,7 +2,8 @@
 
 The journal gets a row with n_docs = +1 for each document that enters, and the same row negated when
 it leaves or is revised. A batch adds the sum of its rows to the totals, so it tokenizes only its own
-documents. Journal, totals and the batch's number change in one commit.
+documents. Journal, totals and the batch's number change in one commit. The journal's folders are merged
+as they pile up, so their number grows only with the logarithm of the batches.
 """
 
 from collections.abc import Iterator
@@ -64,6 +65,7 @@ class TokenLedger:
             totals = _summed(self.totals().unionByName(deltas.select(*TOTALS.columns)), _GROUP)
             progress = {self._vocabulary.version: batch}
             self._store.commit(JOURNAL.append(deltas), TOTALS.overwrite(totals), progress=progress)
+        self._store.merge_appends()
         return True
 
     def apply_snapshot(self, batch: int, docs: DataFrame) -> bool:

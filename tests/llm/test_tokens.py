@@ -172,3 +172,15 @@ def test_tokenizer_versions_are_counted_side_by_side(spark, reopen, tmp_path, to
     assert other.apply(0, docs)
     found = {row.tokenizer.partition("@")[0]: row.n_tokens for row in other.totals().collect()}
     assert found == {"byte_bpe_50k": 4, "word_bpe_49k": 2}
+
+
+def test_the_journal_does_not_gain_a_folder_with_every_batch(spark, vocabulary, plain_ids, tmp_path, monkeypatch):
+    monkeypatch.setattr("fluewatch.sources.store._FOLDERS_PER_MERGE", 2)
+    texts = [prose(batch, 10 + batch) for batch in range(4)]
+    for batch, text in enumerate(texts):
+        TokenLedger(spark, str(tmp_path), vocabulary).apply(batch, documents(spark, [(batch % 2, text)]).coalesce(1))
+    ledger = TokenLedger(spark, str(tmp_path), vocabulary)
+    assert len(Store(spark, str(tmp_path)).folders(JOURNAL)) == 1
+    assert not ledger.apply(3, documents(spark, [(7, "a replay")]))
+    n_docs, n_tokens = map(sum, zip(*ledger.totals().select("n_docs", "n_tokens").collect()))
+    assert (n_docs, n_tokens) == (2, sum(len(plain_ids(text)) for text in texts[2:]))
