@@ -1,4 +1,4 @@
-"""The few calculations on a single hourly series that are sequential by nature, in NumPy."""
+"""The few calculations on hourly series that are sequential by nature or products of matrices, in NumPy."""
 
 import sys
 
@@ -100,3 +100,48 @@ def joint_outliers(values: np.ndarray, running: np.ndarray) -> tuple[np.ndarray,
             scores[hours[nearer]] = score[nearer]
             blamed[hours[nearer]] = metrics[(abs(pull) / np.sqrt(precision.diagonal())).argmax(axis=1)][nearer]
     return scores, blamed
+
+
+def cross_correlations(left: list[tuple], right: list[tuple], min_hours: int) -> np.ndarray:
+    """The correlation of each left series (rows) with each right one, over the hours that both have.
+
+    A series is its hours and their integer values, or twice None. The result has six decimals, and is NaN
+    for fewer than `min_hours` or a constant series. The sums are exact, so equal series always tie.
+    """
+    known = (np.concatenate([[], *(own for own, _ in side if own is not None)]) for side in (left, right))
+    hours = np.intersect1d(*known)
+
+    def matrices(side: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        present, values = np.zeros((2, len(side), len(hours)))
+        for row, (own_hours, own_values) in enumerate(side):
+            if own_hours is not None:
+                _, columns, own = np.intersect1d(hours, own_hours, assume_unique=True, return_indices=True)
+                present[row, columns], values[row, columns] = 1, own_values[own]
+        return present, values
+
+    (has_x, x), (has_y, y) = matrices(left), matrices(right)
+    factors = (has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)
+    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = ((a @ b.T).astype(np.int64) for a, b in factors)
+    spread = np.sqrt(n * sum_xx - sum_x**2) * np.sqrt(n * sum_yy - sum_y**2)
+    return np.round((n * sum_xy - sum_x * sum_y) / np.where((n >= min_hours) & (spread > 0), spread, np.nan), 6)
+
+
+def shared_stems(left: list[list[str]], right: list[list[str]]) -> np.ndarray:
+    """The greatest stem that each left list (rows) shares with each right one, or None."""
+    holders, shared = {}, np.full((len(left), len(right)), None)
+    for column, stems in enumerate(right):
+        for stem in stems:
+            holders.setdefault(stem, []).append(column)
+    for row, stems in enumerate(left):
+        for stem in sorted(holders.keys() & stems):
+            shared[row, holders[stem]] = stem
+    return shared
+
+
+def best_two_matches(stems: np.ndarray, correlations: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
+    """The rows, columns and figures of each row's two highest scores above 0. Ties go to the first column."""
+    scores = (stems.astype(bool) + np.fmax(correlations, 0)) / 2
+    leading = (-scores).argsort(axis=1, kind="stable")[:, :2]
+    rows, places = np.nonzero(np.take_along_axis(scores, leading, axis=1))
+    best = rows, leading[rows, places]
+    return *best, {"name_stem": stems[best], "correlation": correlations[best], "score": scores[best]}

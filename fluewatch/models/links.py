@@ -3,34 +3,33 @@
 Plants name a sensor after its production unit, as they do the device, and all sensors of a unit rise
 and fall with its load. So a device is likely if the two names begin alike and the readings correlate.
 
-Sensors meet only devices of their own customer, in blocks: one per name stem, and one for all. In a block
-of any size a sensor gets the same bounded number of candidates. By name, which needs no readings, they are
-the first two devices of its stem. By readings they are its nearest devices in the order of a SimHash of the
-hourly series (Charikar, 2002), under each of several hashes.
+Every unlinked sensor is scored against every device that has a metric sensor of the same customer. A customer's
+sensors and devices are each dealt into blocks, and every pair of blocks hands on only each sensor's best two
+devices. So no task grows with the customer, and the pairs are never stored or shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluewatch.functions.values import mean_of
+from fluewatch.models import kernels
 from fluewatch.operators.catalog import Catalog, distinct_links, metric_signals, registered_devices
 from fluewatch.plans.joins import lookup_join
 from fluewatch.plans.lineage import checkpoint, written
-from fluewatch.plans.ordering import with_running_total
 
-_BLOCK = ["customer_id", "stem"]
 _SENSOR = ["signal_no", "customer_id", "metric"]
 # Shorter common beginnings, such as a bare unit number, say nothing.
 _MIN_STEM = 3
-_HASH_TABLES = 8
-_HASH_BITS = 32
+_SENSORS_PER_BLOCK = 256
 
 
-def suggest_links(totals: DataFrame, catalog: Catalog, min_hours: int = 12, neighbours: int = 8) -> DataFrame:
+def suggest_links(totals: DataFrame, catalog: Catalog, min_hours: int = 12, neighbours: int = 256) -> DataFrame:
     """For each unlinked metric sensor: the likeliest device, or null if nothing speaks for any.
 
     Half of `score` is for a shared `name_stem` and half for the `correlation` over at least `min_hours`.
     `margin` is the lead over the next best device: near 0, the suggestion is a toss-up.
+    About `neighbours` devices share a block, which sets the memory of a task and not the result.
     """
     links = distinct_links(catalog.links)
     signals = metric_signals(catalog.signals, catalog.codes).dropna(subset=["signal_no", "customer_id"])
@@ -41,27 +40,13 @@ def suggest_links(totals: DataFrame, catalog: Catalog, min_hours: int = 12, neig
 
     ranks = written(_hourly_ranks(totals))
     sensor_series = ranks.join(unlinked, "signal_no", "left_semi")
-    device_series = written(
+    device_series = (
         ranks.join(links, "signal_no").groupBy("device_no", "hour_start").agg(F.avg("rank").cast("long").alias("rank"))
     )
 
-    by_readings = _nearest_devices(
-        _signed(seekers, sensor_series, "signal_no"), _signed(homes, device_series, "device_no"), neighbours
-    )
-    pairs = _first_of_stem(seekers, homes).select(*_SENSOR, "device_no").union(by_readings).distinct()
-    shared_stems = pairs.join(seekers, _SENSOR).join(homes, [*_BLOCK, "device_no"])
-    name_stem = F.nullif(F.max("stem"), F.lit("")).alias("name_stem")
-    candidates = checkpoint(shared_stems.groupBy(*_SENSOR, "device_no").agg(name_stem))
-    correlation = F.try_divide(F.covar_pop("own", "rank"), F.stddev_pop("own") * F.stddev_pop("rank"))
-    correlations = (
-        candidates.select("signal_no", "device_no")
-        .distinct()
-        .join(sensor_series.withColumnRenamed("rank", "own"), "signal_no")
-        .join(device_series, ["device_no", "hour_start"])
-        .groupBy("signal_no", "device_no")
-        .agg(F.when(F.count("*") >= min_hours, F.round(correlation, 6)).alias("correlation"))
-    )
-    best = _best_per_sensor(candidates.join(correlations, ["signal_no", "device_no"], "left"))
+    sensors = written(_with_series(seekers, sensor_series, "signal_no"))
+    devices = written(_with_series(homes, device_series, "device_no"))
+    best = _best_per_sensor(_best_in_blocks(_in_blocks(sensors, devices, neighbours), min_hours))
     return unlinked.select(*_SENSOR).distinct().join(best, _SENSOR, "left")
 
 
@@ -93,50 +78,53 @@ def _hourly_ranks(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("n_valid") > 0).select("signal_no", "hour_start", rank.cast("long").alias("rank"))
 
 
-def _first_of_stem(seekers: DataFrame, homes: DataFrame) -> DataFrame:
-    """A name cannot tell a stem's devices apart, so the first stands for them, and the second shows the tie."""
-    place = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("device_no"))
-    return lookup_join(seekers, homes.where("stem != ''").withColumn("place", place).where("place <= 2"), _BLOCK)
-
-
-def _nearest_devices(sensors: DataFrame, devices: DataFrame, neighbours: int) -> DataFrame:
-    """Each sensor with so many devices on either side of it, in the order of their signatures."""
-    line, order = [*_BLOCK, "hash_table"], ["signature", "device_no", "signal_no", "metric"]
-    is_device = F.col("device_no").isNotNull()
-    both = written(sensors.unionByName(devices, allowMissingColumns=True))
-    placed = written(with_running_total(both, "place", is_device.cast("int"), line, order))
-    around = F.explode(F.sequence(F.col("place") - neighbours + 1, F.col("place") + neighbours))
-    seeking = placed.where(~is_device).drop("device_no").withColumn("place", around)
-    found = lookup_join(seeking, placed.where(is_device).select(*line, "place", "device_no"), [*line, "place"])
-    return found.select(*_SENSOR, "device_no")
-
-
-def _signed(members: DataFrame, series: DataFrame, key: str) -> DataFrame:
-    """The block members whose readings vary, once per hash table, with their `signature` there."""
-    tables = F.explode(F.sequence(F.lit(1), F.lit(_HASH_TABLES))).alias("hash_table")
+def _with_series(members: DataFrame, series: DataFrame, key: str) -> DataFrame:
+    """One row per member, with its `stems` and, unless it is silent, its `hours` and their `ranks`."""
+    stems = F.collect_set(F.nullif("stem", F.lit(""))).alias("stems")
+    points = F.collect_list(F.struct(F.unix_seconds("hour_start").alias("hour"), "rank")).alias("points")
+    arrays = series.groupBy(key).agg(points).selectExpr(key, "points.hour AS hours", "points.rank AS ranks")
+    return members.groupBy(*members.drop("stem").columns).agg(stems).join(arrays, key, "left")
 
-    def side_of_plane(bit: int) -> Column:
-        projection = F.sum((2 * F.getbit("signs", F.lit(bit)) - 1) * F.col("rank"))
-        return (projection > 0).cast("int").cast("string")
 
-    # Constant series rank 0 throughout. They correlate with nothing.
-    signatures = (
-        series.where(F.col("rank") != 0)
-        .select("*", tables)
-        .withColumn("signs", F.xxhash64("hash_table", "hour_start"))
-        .groupBy(key, "hash_table")
-        .agg(F.concat(*map(side_of_plane, range(_HASH_BITS))).alias("signature"))
+def _in_blocks(sensors: DataFrame, devices: DataFrame, neighbours: int) -> DataFrame:
+    """Copies of both, so that a customer's sensor and device share exactly one `sensor_block` and `device_block`."""
+    both = sensors.unionByName(devices, allowMissingColumns=True)
+    sizes = both.groupBy("customer_id").agg(
+        F.ceil(F.count("signal_no") / _SENSORS_PER_BLOCK).alias("sensor_blocks"),
+        F.ceil(F.count("device_no") / neighbours).alias("device_blocks"),
     )
-    return members.join(signatures, key)
+    dealt = lookup_join(both, sizes.where("sensor_blocks > 0 AND device_blocks > 0"), ["customer_id"])
+    for block, key in (("sensor_block", "signal_no"), ("device_block", "device_no")):
+        n_blocks = F.col(f"{block}s")
+        own, every = F.array(F.pmod(F.xxhash64(key), n_blocks)), F.sequence(F.lit(0).cast("long"), n_blocks - 1)
+        dealt = dealt.withColumn(block, F.explode(F.when(F.col(key).isNull(), every).otherwise(own)))
+    return dealt.drop("sensor_blocks", "device_blocks")
+
+
+def _best_in_blocks(members: DataFrame, min_hours: int) -> DataFrame:
+    """Each sensor's best two devices in each block. Its best two of all are among them."""
+    kinds = {"signal_no": "string", "metric": "string", "device_no": "string", "name_stem": "string"}
+    kinds |= {"correlation": "double", "score": "double"}
+    schema = pa.schema({"customer_id": "int64", **kinds})
+
+    def best_two(block: pa.Table) -> pa.Table:
+        is_device = block["device_no"].is_valid().to_numpy()
+        sensors, devices = block.filter(~is_device), block.filter(is_device).sort_by("device_no")
+        stems = kernels.shared_stems(sensors["stems"].to_pylist(), devices["stems"].to_pylist())
+        series = (list(zip(side["hours"].to_numpy(), side["ranks"].to_numpy())) for side in (sensors, devices))
+        sensor, device, figures = kernels.best_two_matches(stems, kernels.cross_correlations(*series, min_hours))
+        found = {name: sensors[name].take(sensor) for name in _SENSOR}
+        found |= {name: pa.array(values, kinds[name], from_pandas=True) for name, values in figures.items()}
+        return pa.table({**found, "device_no": devices["device_no"].take(device)}, schema)
+
+    columns = ", ".join(["customer_id long", *(f"{name} {kind}" for name, kind in kinds.items())])
+    return members.groupBy("customer_id", "sensor_block", "device_block").applyInArrow(best_two, columns)
 
 
 def _best_per_sensor(candidates: DataFrame) -> DataFrame:
-    score = (F.col("name_stem").isNotNull().cast("double") + F.greatest("correlation", F.lit(0.0))) / 2
     ranking = Window.partitionBy(*_SENSOR).orderBy(F.desc("score"), "device_no")
     return (
-        candidates.withColumn("score", score)
-        .where(F.col("score") > 0)
-        .withColumn("place", F.row_number().over(ranking))
+        candidates.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= 2)
         .withColumn("margin", F.col("score") - F.lead("score", default=0.0).over(ranking))
         .where(F.col("place") == 1)
