@@ -80,6 +80,27 @@ def test_unseen_texts_get_their_language(spark, labelled, max_grams):
     assert result.where("lang_pred = truth and score > 0.9").count() == len(table)
 
 
+@pytest.mark.parametrize("share_that_fits", [1, 0.25])
+def test_models_of_any_size_code_by_all_their_counts(spark, labelled, share_that_fits):
+    training = {lang: [prose(seed, 80, syllables) for seed in range(5)] for lang, syllables in SYLLABLES.items()}
+    n_grams = sum(len(tree_of(own, 3)._levels[-1].grams) for own in training.values())
+    models = train_language_models(labelled, max_grams=int(share_that_fits * n_grams))
+    texts = ["the", "Zq\0 é😀", *(prose(70, 60, syllables) for syllables in SYLLABLES.values())]
+    found = identify_languages(documents(spark, enumerate(texts)), models).collect()
+    assert sorted(row.text for row in found) == sorted(texts)
+    for row in found:
+        bits = {lang: textbook_bits(own, row.text, 3) for lang, own in sorted(training.items())}
+        assert row.code_bits == pytest.approx(min(bits.values())) and row.lang_pred == min(bits, key=bits.get)
+        assert row.score == pytest.approx(1 / sum(2 ** (row.code_bits - other) for other in bits.values()))
+
+
+def test_odd_rows_and_ties_under_divided_models(spark, odd_docs):
+    twins = spark.createDataFrame([("b", "same text"), ("a", "same text")], "lang string, text string")
+    result = identify_languages(odd_docs, train_language_models(twins, max_grams=6))
+    assert bag(result, "lang_pred", "score") == {("und", 0.0): 4, ("a", 0.5): 11}
+    assert_passes_through(result, odd_docs)
+
+
 def test_odd_rows_and_ties(spark, odd_docs):
     twins = spark.createDataFrame([("b", "same text"), ("a", "same text")], "lang string, text string")
     result = identify_languages(odd_docs, train_language_models(twins))
