@@ -4,7 +4,7 @@ Those that write files take an `output_dir`; without one they use a new folder u
 `spark.checkpoint.dir`. Without a `tokenizer_file` they take the one that `Vocabulary.load` names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluewatch.llm.decontamination import find_contamination
@@ -69,6 +69,34 @@ def token_totals(
     return ledger.totals()
 
 
+def token_totals_in_batches(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The documents' token totals, reached in a new ledger through inserts, revisions, deletes and a replay.
+
+    The earlier states are derived from the documents, so the totals must equal those of `token_totals`. This shows
+    what keeping a ledger costs on a corpus of which there is only one version yet.
+    """
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "source", "lang")
+    folder, vocabulary = new_folder(spark, "ledger"), Vocabulary.load(spark, tokenizer_file)
+    late, corrected, extended, moved, withdrawn, expired = (F.pmod(F.xxhash64("doc_id"), 10) == n for n in range(6))
+    drafts = {
+        "text": F.when(corrected | extended, F.expr("left(text, length(text) div 2)")).otherwise(F.col("text")),
+        "source": F.when(moved, "unsorted").otherwise(F.col("source")),
+    }
+
+    def copies(chosen: Column) -> DataFrame:
+        # Should a copy take the id of a document, the closing snapshot restores that one.
+        return docs.where(chosen).withColumn("doc_id", F.bitwise_not(F.col("doc_id").cast("long")))
+
+    ledger = TokenLedger(spark, folder, vocabulary)
+    ledger.apply(0, upserts=docs.where(~late).withColumns(drafts).union(copies(withdrawn | expired)))
+    changes = {"upserts": docs.where(corrected), "deletes": copies(withdrawn)}
+    ledger.apply(1, **changes)
+    ledger.apply_snapshot(2, docs)
+    restarted = TokenLedger(spark, folder, vocabulary)
+    restarted.apply(1, **changes)
+    return restarted.totals()
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """Each document's group of exact and near copies, by the Jaccard similarity of word shingles."""
     return group_near_duplicates(_texts(spark, data_dir), threshold, words).drop("text")

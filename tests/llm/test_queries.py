@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fluewatch.cli import queries_in
 from fluewatch.llm import queries, statements
+from fluewatch.llm.token_ledger import TokenLedger
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose
 from tests.llm.test_quality import base_signals
 from tests.llm.test_repeats import by_every_window
@@ -75,6 +76,27 @@ def test_token_shards_list_every_document_after_those_before_it(spark, sample_di
     assert bag(queries.token_shards(spark, sample_dir), "*") == Counter(expected)
 
 
+def test_batches_of_changes_end_at_the_true_token_totals(spark, plain_ids, tmp_path, monkeypatch):
+    docs = documents(spark, [*ODD_ROWS, *((n, prose(n, 20)) for n in range(-30, 100))])
+    apply, batches = TokenLedger.apply, []
+
+    def watched(ledger, batch, upserts=None, deletes=None):
+        committed = apply(ledger, batch, upserts, deletes)
+        batches.append((committed, ledger._journal().where("n_docs < 0").count()))
+        return committed
+
+    monkeypatch.setattr(TokenLedger, "apply", watched)
+    totals = queries.token_totals_in_batches(spark, write_tables(spark, tmp_path, docs))
+    committed, retracted = zip(*batches)
+    assert committed == (True, True, True, False) and 0 == retracted[0] < retracted[1] < retracted[2] == retracted[3]
+    groups = {}
+    for row in docs.collect():
+        figures = 1, len((row.text or "").encode()), len(plain_ids(row.text))
+        groups.setdefault((row.source, row.lang), []).append(figures)
+    expected = Counter((*group, *map(sum, zip(*figures))) for group, figures in groups.items())
+    assert bag(totals, "source", "lang", "n_docs", "n_bytes", "n_tokens") == expected
+
+
 def test_token_totals_stay_the_same_on_a_second_run(spark, sample_dir, sample_texts, plain_ids, tmp_path):
     expected = len(sample_texts), sum(len(plain_ids(text)) for _, text in sample_texts)
     for _ in range(2):
