@@ -143,7 +143,7 @@ def page_archives(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2048 ids."""
     pieces = cut_documents(_texts(spark, data_dir), Vocabulary.load(spark, tokenizer_file))
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(*PIECE_COLUMNS)
+    return place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:

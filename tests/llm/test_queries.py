@@ -112,6 +112,18 @@ def test_packed_pieces_cover_the_documents_with_little_padding(spark, sample_dir
     assert sum(piece.length for piece in pieces) == sum(map(len, encoded.values())) > 0.99 * room
 
 
+def test_packed_pieces_digest_the_ids_that_come_out_of_placement(spark, plain_ids, tmp_path, monkeypatch):
+    place_pieces, text = queries.place_pieces, prose(1, 30)
+
+    def losing_the_first_id(pieces):
+        # A fault made up for the test, which the digest has to show.
+        return place_pieces(pieces).withColumn("ids", F.expr("substring(ids, 5)"))
+
+    monkeypatch.setattr(queries, "place_pieces", losing_the_first_id)
+    pieces = queries.packed_pieces(spark, write_tables(spark, tmp_path, documents(spark, [(1, text)])))
+    assert bag(pieces, "ids_crc32") == {(crc32([*plain_ids(text), 1][1:]),): 1}
+
+
 def test_repeated_passages_equal_a_count_of_all_windows(spark, sample_root):
     folder = sample_root / "sf0.001"
     texts = [(row["doc_id"], row["text"]) for row in pq.read_table(folder / "documents.parquet").to_pylist()]
