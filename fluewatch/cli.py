@@ -8,7 +8,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime, timezone
-from types import ModuleType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -59,11 +59,35 @@ def _arguments(target: Callable, given: argparse.Namespace) -> dict[str, object]
     return {
         keyword.name: keyword.annotation(**_arguments(keyword.annotation, given))
         if dataclasses.is_dataclass(keyword.annotation)
-        else getattr(given, keyword.name)
+        else getattr(given, keyword.name, keyword.default)
         for keyword in _keywords(target)
     }
 
 
+class _NamedValues(argparse.Action):
+    """Gathers NAME=VALUE arguments into a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes NAME=VALUE")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
+def _parsing(kind: object) -> dict[str, object] | None:
+    """How an option of this type is read; None for one that only a program can pass."""
+    origin, parts = typing.get_origin(kind), typing.get_args(kind)
+    if origin is UnionType:
+        return _parsing(parts[0])
+    if origin is Sequence:
+        return {"nargs": "+", **_parsing(parts[0])}
+    if origin is Mapping:
+        return {"nargs": "+", "action": _NamedValues, "metavar": "NAME=VALUE"}
+    if origin is not None:
+        return None
+    special = {bool: {"action": argparse.BooleanOptionalAction}, datetime: {"type": moment}}
+    return special.get(kind, {"type": getattr(kind, "parse", kind)})
+
+
 def build_parser(offered: Mapping[str, Query] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fluewatch", description="Emission reports and sensor analytics on Spark.")
     commands = parser.add_subparsers(metavar="QUERY", required=True)
@@ -76,12 +100,9 @@ def build_parser(offered: Mapping[str, Query] | None = None) -> argparse.Argumen
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise, the rows to print")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         for option in _options(query):
-            kind = (typing.get_args(option.annotation) or (option.annotation,))[0]
-            parsing = {bool: {"action": argparse.BooleanOptionalAction}, datetime: {"type": moment}}
-            flag = "--" + option.name.replace("_", "-")
-            command.add_argument(
-                flag, default=option.default, help="default: %(default)s", **parsing.get(kind, {"type": kind})
-            )
+            if parsing := _parsing(option.annotation):
+                flag = "--" + option.name.replace("_", "-")
+                command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
     return parser
 
 

@@ -25,13 +25,17 @@ def epoch_seconds(moment: datetime) -> int:
     return _since_epoch(moment) // timedelta(seconds=1)
 
 
+def epoch_micros(moment: datetime) -> int:
+    return _since_epoch(moment) // timedelta(microseconds=1)
+
+
 def from_epoch(seconds: int) -> datetime:
     return _EPOCH + timedelta(seconds=seconds)
 
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal. Times without a zone are refused."""
-    return F.timestamp_micros(F.lit(_since_epoch(moment) // timedelta(microseconds=1)))
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def within(ts: str, start: datetime | None, stop: datetime | None) -> Column:

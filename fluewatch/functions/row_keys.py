@@ -1,20 +1,69 @@
-"""Row keys of the key-value store: a signal id followed directly by ten digits of epoch seconds."""
+"""Row keys of the key-value store: a signal id followed directly by a time, by default ten digits of epoch seconds."""
+
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fluewatch.functions.clock import epoch_micros
+
 TIME_DIGITS = 10
 # The cell of a stored row that holds the reading.
 VALUE_CELL = "f1:val"
 
+# The decimal places of a second that each unit has.
+_PLACES = {"s": 0, "ms": 3, "us": 6}
+
+
+@dataclass(frozen=True, order=True)
+class TimeSuffix:
+    """How a key ends: in so many digits of seconds (s), milliseconds (ms) or microseconds (us) since the epoch."""
+
+    time_digits: int = TIME_DIGITS
+    time_unit: str = "s"
+
+    def __post_init__(self) -> None:
+        if self.time_unit not in _PLACES or not 1 <= self.time_digits <= 12 + _PLACES[self.time_unit]:
+            raise ValueError(f"{self.time_digits} digits of {self.time_unit} name no time")
+
+    @classmethod
+    def parse(cls, text: str) -> "TimeSuffix":
+        """From its spelling on the command line, such as 13ms."""
+        digits = text.rstrip("mus")
+        return cls(int(digits), text[len(digits) :])
+
+    @property
+    def micros_per_unit(self) -> int:
+        return 10 ** (6 - _PLACES[self.time_unit])
 
-def encode_key(signal_no: Column | str, ts: Column | str) -> Column:
-    return F.concat(signal_no, F.unix_seconds(ts).cast("string"))
+    def units(self, ts: Column | str) -> Column:
+        """The whole units from the epoch to `ts`."""
+        return {"s": F.unix_seconds, "ms": F.unix_millis, "us": F.unix_micros}[self.time_unit](ts)
 
+    def key_range(self, signal_no: str, start: datetime | None, stop: datetime | None) -> tuple[bytes, bytes]:
+        """Bounds, both inclusive, between which a sensor's keys from `start` up to but excluding `stop` sort."""
+        greatest = 10**self.time_digits - 1
+        first = 0 if start is None else epoch_micros(start) // self.micros_per_unit
+        last = greatest if stop is None else (epoch_micros(stop) - 1) // self.micros_per_unit
+        return tuple(f"{signal_no}{min(max(end, 0), greatest):0{self.time_digits}d}".encode() for end in (first, last))
 
-def is_encodable(ts: Column | str) -> Column:
+
+SECONDS = TimeSuffix()
+MILLISECONDS = TimeSuffix(13, "ms")
+
+
+def encode_key(signal_no: Column | str, ts: Column | str, suffix: TimeSuffix = SECONDS) -> Column:
+    return F.concat(signal_no, suffix.units(ts).cast("string"))
+
+
+def is_encodable(ts: Column | str, suffix: TimeSuffix = SECONDS) -> Column:
     """Whether `ts` has exactly as many digits as decoding splits off."""
-    return F.unix_seconds(ts).between(10 ** (TIME_DIGITS - 1), 10**TIME_DIGITS - 1)
+    return suffix.units(ts).between(10 ** (suffix.time_digits - 1), 10**suffix.time_digits - 1)
+
+
+def value_cell(cells: Column | str = "cells") -> Column:
+    return F.try_element_at(cells, F.lit(VALUE_CELL))
 
 
 def utf8_text(raw: Column) -> Column:
@@ -22,26 +71,26 @@ def utf8_text(raw: Column) -> Column:
     return F.try_validate_utf8(raw.cast("string"))
 
 
-def _time_digits(row_key: Column) -> Column:
-    return F.substring(row_key, -TIME_DIGITS, TIME_DIGITS).cast("string")
+def _time_digits(row_key: Column, suffix: TimeSuffix) -> Column:
+    return F.substring(row_key, -suffix.time_digits, suffix.time_digits).cast("string")
 
 
-def is_good_key(row_key: Column) -> Column:
+def is_good_key(row_key: Column, suffix: TimeSuffix = SECONDS) -> Column:
     return (
-        (F.length(row_key) > TIME_DIGITS)
-        & _time_digits(row_key).rlike(rf"\A[0-9]{{{TIME_DIGITS}}}\z")
+        (F.length(row_key) > suffix.time_digits)
+        & _time_digits(row_key, suffix).rlike(rf"\A[0-9]{{{suffix.time_digits}}}\z")
         & F.is_valid_utf8(row_key.cast("string"))
     )
 
 
-def key_signal(row_key: Column) -> Column:
+def key_signal(row_key: Column, suffix: TimeSuffix = SECONDS) -> Column:
     """The signal id of a good key."""
-    return row_key.substr(F.lit(1), F.length(row_key) - TIME_DIGITS).cast("string")
+    return row_key.substr(F.lit(1), F.length(row_key) - suffix.time_digits).cast("string")
 
 
-def key_time(row_key: Column) -> Column:
+def key_time(row_key: Column, suffix: TimeSuffix = SECONDS) -> Column:
     """The time of a good key."""
-    return F.timestamp_seconds(_time_digits(row_key).try_cast("long"))
+    return F.timestamp_micros(_time_digits(row_key, suffix).try_cast("long") * suffix.micros_per_unit)
 
 
 def second_sorting_before(text: Column) -> Column:

@@ -6,7 +6,8 @@ from fluewatch.operators.catalog import Catalog, registered_devices, rejected_de
 from fluewatch.operators.devices import change_states, device_history, initial_states, latest_states, rejected_changes
 from fluewatch.sources.inputs import SNAPSHOT_TABLES
 from fluewatch.sources.schemas import INPUT_SCHEMAS
-from fluewatch.sources.store import Store, Table
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table
 
 _DEVICE = INPUT_SCHEMAS["t_device"]
 

@@ -1,12 +1,18 @@
-"""Merging the small files of a table of readings that is divided by day, without changing a row."""
+"""Merging the small files of a table of readings that is divided by day, without changing a row.
+
+It runs beside the jobs that load the table. Neither has to wait for the other, and both commit.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import utc_date, utc_hour
-from fluewatch.plans.joins import broadcast_if_small
 from fluewatch.plans.lineage import checkpoint
-from fluewatch.sources.store import UNDATED, Store, Table
+from fluewatch.sources.buckets import BucketedTable
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table, row_checksum
 
 
 class CompactionFailed(RuntimeError):
@@ -17,50 +23,65 @@ def compact_days(store: Store, table: Table, rows_per_file: int) -> DataFrame:
     """Rewrite the days that have too large a file, or over twice the files that they need.
 
     Returns each day's rows, sensors and hours of arrival, and its files before and after. Rows that
-    another job appends meanwhile are kept.
+    another job appends meanwhile are kept, and a day that it rewrites is left as that job wrote it.
+    A bucketed table comes to one file per day and bucket, whatever their size.
     """
-    files = _with_day(store.read(table)).groupBy("label", "file").count()
-    needed = F.ceil(F.sum("count") / rows_per_file)
-    is_due = (F.max("count") > rows_per_file) | (F.count("*") > 2 * needed)
-    days = files.groupBy("label").agg(F.count("*").alias("files_before"), needed.alias("lanes"), is_due.alias("is_due"))
-    days = checkpoint(days)
-    if due := [label for (label,) in days.where("is_due").select("label").collect()]:
-        store = _rewrite(store, table, due, days, rows_per_file)
+    files = _with_files(store, table).groupBy("label", "file").count()
+    is_due = (F.max("count") > rows_per_file) | (F.count("*") > 2 * F.ceil(F.sum("count") / rows_per_file))
+    if isinstance(table, BucketedTable):
+        is_due = F.count("*") > table.n_buckets
+    sizes = F.count("*").alias("files_before"), F.sum("count").alias("rows_before"), is_due.alias("is_due")
+    days = checkpoint(files.groupBy("label").agg(*sizes))
+    if due := dict(days.where("is_due").select("label", "rows_before").collect()):
+        _rewrite(store, table, due, rows_per_file)
+    arrival = next(name for name in table.columns if name.endswith("stored_at"))
     figures = {
         "n_rows": F.count("*"),
         "n_signals": F.count_distinct("signal_no"),
-        "n_loads": F.size(F.collect_set(utc_hour("stored_at"))).cast("long"),
+        "n_loads": F.size(F.collect_set(utc_hour(arrival))).cast("long"),
     }
-    rows = _with_day(store.read(table))
+    rows = _with_files(store, table)
     files_after = rows.groupBy("label").agg(F.count_distinct("file").alias("files_after"))
     after = rows.groupBy("label", "day").agg(*(figure.alias(name) for name, figure in figures.items()))
     described = after.join(days, "label", "left").join(files_after, "label").fillna({"files_before": 0})
     return described.select("day", *figures, "files_before", "files_after")
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    label = F.coalesce(utc_date("ts").cast("string"), F.lit(UNDATED))
-    return rows.withColumns({"day": utc_date("ts"), "label": label, "file": F.input_file_name()})
+def _with_files(store: Store, table: Table) -> DataFrame:
+    rows = store.read_folders(table, store.folders(table))
+    return rows.withColumns({"day": utc_date("ts"), "label": table.label(), "file": F.input_file_name()})
 
 
-def _rewrite(store: Store, table: Table, due: list[str], days: DataFrame, rows_per_file: int) -> Store:
-    """A day is dealt to as many lanes as it needs files. A lane ends in at most one file that is not full."""
-    old, folders, date = store.read(table, due), store.folders(table, due), table.partitioning.name
-    position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    dealt = _with_day(old.withColumn("position", position)).drop("file").join(broadcast_if_small(days), "label")
-    dealt = dealt.withColumnRenamed("day", date).repartition(date, F.pmod("position", "lanes"))
-    writer = dealt.select(*table.columns, date).sortWithinPartitions(date, "ts").write.partitionBy(date)
-    staged = store.stage(table.substitute(old, folders), writer.option("maxRecordsPerFile", rows_per_file))
+def _rewrite(store: Store, table: Table, due: Mapping[str, int], rows_per_file: int) -> None:
+    folders = store.folders(table, due)
+    old = store.read_folders(table, folders)
+    writer = None
+    if not isinstance(table, BucketedTable):
+        writer = table.writer(_dealt(store, table, due, 2 * rows_per_file)).option("maxRecordsPerFile", rows_per_file)
+    staged = store.stage(table.rearrange(old, folders), writer, merges=1)
     if _checksums(store.read_staged(staged)) != _checksums(old):
         raise CompactionFailed(f"the new files of {table.name} do not hold the rows of the old ones")
-    current = Store(store.spark, store.root)
-    if not set(folders) <= set(current.folders(table, due)):
-        raise CompactionFailed(f"another job has rewritten {table.name} meanwhile")
-    current.commit(staged)
-    return current
+    store.commit(staged)
+
+
+def _dealt(store: Store, table: Table, due: Mapping[str, int], rows_per_task: int) -> DataFrame:
+    """A small day goes to one task, and larger ones are cut into ranges of the table's order.
+
+    A task ends each of its days in at most one file that is not full, so two files' rows per task leave room
+    for the error in the sampled ranges.
+    """
+
+    def read(days: set[str]) -> DataFrame:
+        return table.labelled(store.read_folders(table, store.folders(table, days)))
+
+    large = {day for day, n_rows in due.items() if n_rows > rows_per_task}
+    dealt = read(due.keys() - large).repartition(*table.divided_by)
+    if not large:
+        return dealt
+    placed = read(large).withColumn("position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    ranges = placed.repartitionByRange(sum(map(due.get, large)) // rows_per_task, *table.order(), "position")
+    return dealt.union(ranges.drop("position"))
 
 
 def _checksums(rows: DataFrame) -> set[tuple]:
-    """Per day, the number of rows and the sum of their hashes. A hash skips nulls, so their places go in too."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
-    return set(rows.groupBy(F.unix_date(utc_date("ts"))).agg(F.count("*"), F.sum(row_hash)).collect())
+    return set(rows.groupBy(F.unix_date(utc_date("ts"))).agg(row_checksum(rows)).collect())

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import from_epoch
 from fluewatch.jobs.reports import OUTBOX
-from fluewatch.sources.store import Store, Table, by_day
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table, by_day
 
 _ENTRY = "delivery int, topic string, key string, action string, n_records bigint, value string"
 

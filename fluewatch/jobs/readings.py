@@ -1,38 +1,44 @@
 """Moving readings between the key-value store's layout, the live feed and a table divided by date."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import within
-from fluewatch.operators.readings import (
-    decode_cells,
-    encode_cells,
-    has_key,
-    invalid_readings,
-    latest_per_second,
-    with_status,
-)
+from fluewatch.functions.clock import HOUR, within
+from fluewatch.functions.row_keys import SECONDS, TimeSuffix
+from fluewatch.operators.keys import resolve_keys
+from fluewatch.operators.readings import decode_cells, has_key, invalid_readings, latest_per_second, with_status
 from fluewatch.plans.lineage import cached, written
 from fluewatch.sources.schemas import INPUT_SCHEMAS
-from fluewatch.sources.store import Store, Table, by_day, days_between
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import SELECTIVE_READS, Table, by_day, days_between
 
 _READING = INPUT_SCHEMAS["readings"]
 
-# One row per sensor and second. `stored_at` is that of the winning feed row, and null for an exported one.
-STORED_READINGS = Table("stored_readings", _READING, by_day("ts"), sorted_by=("ts",))
+# One row per key of the store. `stored_at` is that of the winning feed row, and null for an exported one.
+# The hourly job reads one hour of all sensors and a fetch many hours of one, so both orders take part.
+STORED_READINGS = Table(
+    "stored_readings",
+    _READING,
+    by_day("ts"),
+    sorted_by=(f"floor(unix_seconds(ts) / {HOUR})", "signal_no", "ts"),
+    clustered=True,
+    bloom_columns=("signal_no",),
+)
 REJECTED_CELLS = Table("rejected_cells", f"{INPUT_SCHEMAS['exceed']}, status string")
+UNRESOLVED_CELLS = Table("unresolved_cells", REJECTED_CELLS.schema)
 REJECTED_READINGS = Table("rejected_readings", f"{_READING}, status string", by_day("stored_at"))
 
 
-def ingest_raw_cells(store: Store, raw_cells: DataFrame) -> DataFrame:
+def ingest_raw_cells(store: Store, raw_cells: DataFrame, suffix: TimeSuffix = SECONDS) -> DataFrame:
     """Add an export's readings that are not stored yet, and set aside undecodable rows with their bytes.
 
     The export is read and decoded once. Returns its `decode_cells` rows, with the cells of only those set aside.
     """
     is_rejected = F.col("status").isin("bad_key", "bad_cell")
-    decoded = written(decode_cells(raw_cells).withColumn("cells", F.when(is_rejected, F.col("cells"))))
+    decoded = written(decode_cells(raw_cells, suffix).withColumn("cells", F.when(is_rejected, F.col("cells"))))
     accepted = decoded.where(has_key()).withColumn("stored_at", F.lit(None).cast("timestamp"))
     store.commit(
         STORED_READINGS.append(store.unseen(STORED_READINGS, accepted, ["signal_no", "ts"])),
@@ -41,6 +47,35 @@ def ingest_raw_cells(store: Store, raw_cells: DataFrame) -> DataFrame:
     return decoded
 
 
+def ingest_by_catalog(
+    store: Store, raw_cells: DataFrame, signals: DataFrame, suffixes: Sequence[TimeSuffix]
+) -> DataFrame:
+    """Like `ingest_raw_cells`, for keys that may end in any of the `suffixes`. Returns the `resolve_keys` rows.
+
+    A row that an earlier catalog could not resolve leaves the quarantine when it comes again and this one can.
+    So the quarantine itself may be given as the export, to try it again.
+    """
+    is_ok = F.col("status") == "ok"
+    decoded = written(resolve_keys(raw_cells, signals, suffixes).withColumn("cells", F.when(~is_ok, F.col("cells"))))
+    accepted = decoded.where(is_ok).withColumn("stored_at", F.lit(None).cast("timestamp"))
+    waiting = store.read(UNRESOLVED_CELLS).join(decoded, "row_key", "left_anti")
+    store.commit(
+        STORED_READINGS.append(_beyond_stored(store, accepted)),
+        UNRESOLVED_CELLS.overwrite(waiting.union(decoded.where(~is_ok).select(*waiting.columns))),
+    )
+    return decoded
+
+
+def _beyond_stored(store: Store, accepted: DataFrame) -> DataFrame:
+    """An instant may have a key of each suffix. As many of them as it has stored rows are taken as stored."""
+    instant, stored = ["signal_no", "ts"], store.read_overlap(STORED_READINGS, accepted)
+    if not store.partitions(STORED_READINGS):
+        return accepted
+    number = F.row_number().over(Window.partitionBy(*instant).orderBy("row_key"))
+    numbered = accepted.withColumn("number", number).join(stored.groupBy(*instant).count(), instant, "left")
+    return numbered.where(F.col("number") > F.coalesce("count", F.lit(0)))
+
+
 def stored_readings(store: Store, start: datetime | None = None, stop: datetime | None = None) -> DataFrame:
     """The stored readings from `start` up to but excluding `stop`. Other dates are not even listed."""
     if not store.has(STORED_READINGS):
@@ -66,6 +101,10 @@ def merge_feed(store: Store, feed: DataFrame) -> None:
         store.commit(STORED_READINGS.replace(merged), REJECTED_READINGS.append(rejected))
 
 
-def write_bulk_load(keyed: DataFrame, folder: str) -> None:
-    """Write `keyed_readings` to a new folder, as files sorted by key whose key ranges do not overlap."""
-    encode_cells(keyed).repartitionByRange("row_key").sortWithinPartitions("row_key").write.parquet(folder)
+def write_sorted_export(raw_cells: DataFrame, folder: str) -> None:
+    """Write cells to a new folder, as files sorted by key whose key ranges do not overlap.
+
+    A bulk load needs that order, and `select_cells` skips row groups and pages by it.
+    """
+    ordered = raw_cells.repartitionByRange("row_key").sortWithinPartitions("row_key")
+    ordered.write.options(**SELECTIVE_READS).parquet(folder)

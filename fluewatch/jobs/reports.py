@@ -11,22 +11,26 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, epoch_seconds, from_epoch, within
 from fluewatch.jobs.catalog import REJECTED_DEVICES
+from fluewatch.jobs.totals import forget_totals, keep_totals
 from fluewatch.operators.catalog import Catalog, rejected_devices
+from fluewatch.operators.corrections import totals_by_arrival
 from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
 from fluewatch.operators.reports import STACKED_COLUMNS, all_reports, one_report
 from fluewatch.operators.schedule import irregular_hours
 from fluewatch.plans.lineage import cached
-from fluewatch.sources.store import Store, Table, Write, by_hour
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table, Write, by_hour
 
 EMISSION_FIELDS = "so2_emission double, nox_emission double, tdc_emission double"
+# Within an hour each file holds a range of customers, so a lookup reads about a page more than it returns.
 REPORT_TABLES = {
-    report: Table(f"{report}_report", f"hour_start timestamp, {columns}", by_hour(), sorted_by=("customer_id",))
-    for report, columns in {
-        "device": f"device_no string, {EMISSION_FIELDS}, customer_id bigint",
-        "branch": f"branch_factory string, {EMISSION_FIELDS}, customer_id bigint",
-        "factory": f"customer_id bigint, {EMISSION_FIELDS}",
-    }.items()
+    report: Table(f"{report}_report", f"hour_start timestamp, {columns}", by_hour(), order, clustered=True)
+    for report, columns, order in [
+        ("device", f"device_no string, {EMISSION_FIELDS}, customer_id bigint", ("customer_id", "device_no")),
+        ("branch", f"branch_factory string, {EMISSION_FIELDS}, customer_id bigint", ("customer_id", "branch_factory")),
+        ("factory", f"customer_id bigint, {EMISSION_FIELDS}", ("customer_id",)),
+    ]
 }
 OUTBOX = Table(
     "outbox",
@@ -36,7 +40,7 @@ OUTBOX = Table(
 IRREGULAR_HOURS = Table("irregular_hours", "hour_start timestamp, n_runs bigint, fault string")
 
 _FINISHED_HOURS = "backfilled_hours"
-_CLOCK = "report_clock"
+_CLOCK, _MESSAGES = "report_clock", "message_format"
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,7 @@ class ClockChoice:
 
     def for_store(self, store: Store) -> ReportClock:
         """A store keeps to one clock, or its hours could overlap. Another is refused."""
-        stored = store.progress.get(_CLOCK, {})
+        stored = store.settings.get(_CLOCK, {})
         asked = {name: value for name, value in asdict(self).items() if value is not None}
         if stored and stored | asked != stored:
             raise ValueError(f"the reports in {store.root} follow another clock: {stored}")
@@ -58,14 +62,30 @@ class ClockChoice:
 STORE_CLOCK = ClockChoice()
 
 
-def clock_note(clock: ReportClock) -> dict[str, Any]:
-    """The progress note that goes with every write of reports."""
+def clock_setting(clock: ReportClock) -> dict[str, Any]:
+    """The setting that goes with every write of reports."""
     return {_CLOCK: asdict(clock)}
 
 
+def message_format(store: Store, asked: MessageFormat = WHOLE_MESSAGES) -> MessageFormat:
+    """A store keeps to the topics and keys of its first messages, or a new message would not replace the old.
+
+    What `asked` leaves at its default is as the store has it. Anything else that differs is refused.
+    """
+    stored = store.settings.get(_MESSAGES, {})
+    wanted = stored | {name: value for name, value in asdict(asked).items() if value != getattr(WHOLE_MESSAGES, name)}
+    if stored and wanted != stored:
+        raise ValueError(f"the messages in {store.root} follow another format: {stored}")
+    return MessageFormat(**wanted)
+
+
+def message_setting(messages: MessageFormat) -> dict[str, Any]:
+    return {_MESSAGES: asdict(messages)}
+
+
 def is_published_to(store: Store) -> bool:
     """Whether a job has stored reports here, or has started and will."""
-    return _CLOCK in store.progress or any(map(store.has, REPORT_TABLES.values()))
+    return _CLOCK in store.settings or any(map(store.has, REPORT_TABLES.values()))
 
 
 def hours_to_clear(store: Store, readings: DataFrame, clock: ReportClock) -> list[str]:
@@ -100,18 +120,36 @@ def publish_reports(
     clock: ReportClock = DEFAULT_CLOCK,
     messages: MessageFormat | None = WHOLE_MESSAGES,
     progress: Mapping[str, Any] | None = None,
+    settings: Mapping[str, Any] | None = None,
 ) -> None:
     """Store stacked reports and their messages in one commit, so readers never see a mix of old and new.
 
     The hours that `reports` holds are replaced, and so are `hours` if they have no rows any more. Without
     `messages` there is no outbox.
     """
-    hours = list(hours)
+    hours, settings = list(hours), {**clock_setting(clock), **(settings or {})}
+    messages = messages and message_format(store, messages)
     with cached(reports):
         writes = [table.replace(one_report(reports, name), hours) for name, table in REPORT_TABLES.items()]
         if messages is not None:
             writes.append(OUTBOX.replace(messages.render(reports), hours))
-        store.commit(*writes, *other_writes, progress={**clock_note(clock), **(progress or {})})
+            settings |= message_setting(messages)
+        store.commit(*writes, *other_writes, progress=progress, settings=settings)
+
+
+def publish_feed(
+    store: Store,
+    readings: DataFrame,
+    catalog: Catalog,
+    clock: ReportClock = DEFAULT_CLOCK,
+    messages: MessageFormat | None = WHOLE_MESSAGES,
+    progress: Mapping[str, Any] | None = None,
+) -> None:
+    """Publish every hour that feed rows cover, and keep the totals from which those hours can be corrected."""
+    hours = hours_to_clear(store, readings, clock)
+    with cached(totals_by_arrival(readings, clock)) as parts:
+        reports, totals = all_reports(parts, catalog), keep_totals(parts, hours)
+        publish_reports(store, reports, hours, *totals, clock=clock, messages=messages, progress=progress)
 
 
 def run_hour(
@@ -125,8 +163,8 @@ def run_hour(
     """Report the clock hour before the one holding `as_of`, and return the epoch at which it starts."""
     hour = epoch_seconds(clock.hour_before(as_of))
     reports = all_reports(signal_totals(readings.where(in_hours([hour], clock)), clock), catalog)
-    quarantine = REJECTED_DEVICES.overwrite(rejected_devices(catalog))
-    publish_reports(store, reports, [hour], quarantine, clock=clock, messages=messages)
+    quarantine = REJECTED_DEVICES.overwrite(rejected_devices(catalog), last_wins=True)
+    publish_reports(store, reports, [hour], quarantine, *forget_totals(store, [hour]), clock=clock, messages=messages)
     return hour
 
 
@@ -163,10 +201,10 @@ def backfill(
         pending = sorted(hour for hour in known - finished if in_range(hour))
         for first in range(0, len(pending), hours_per_commit):
             hours = pending[first : first + hours_per_commit]
-            finished.update(hours)
-            step = totals.where(F.unix_seconds("hour_start").between(hours[0], hours[-1]))
-            progress = {_FINISHED_HOURS: sorted(finished)}
-            publish_reports(store, all_reports(step, catalog), hours, clock=clock, messages=messages, progress=progress)
+            step = all_reports(totals.where(F.unix_seconds("hour_start").between(hours[0], hours[-1])), catalog)
+            progress = {_FINISHED_HOURS: sorted({*store.progress.get(_FINISHED_HOURS, []), *hours})}
+            stale = forget_totals(store, hours)
+            publish_reports(store, step, hours, *stale, clock=clock, messages=messages, progress=progress)
     return pending
 
 
@@ -182,5 +220,6 @@ def catch_up(
     with cached(irregular_hours(runs, clock)) as irregular:
         missed = [int(hour) for hour in REPORT_TABLES["factory"].partitions_of(irregular.where("n_runs = 0"))]
         reports = all_reports(signal_totals(readings.where(in_hours(missed, clock)), clock), catalog)
-        publish_reports(store, reports, missed, IRREGULAR_HOURS.overwrite(irregular), clock=clock, messages=messages)
+        others = IRREGULAR_HOURS.overwrite(irregular, last_wins=True), *forget_totals(store, missed)
+        publish_reports(store, reports, missed, *others, clock=clock, messages=messages)
     return missed

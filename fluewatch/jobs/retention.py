@@ -1,21 +1,19 @@
-"""Keeping hourly summaries, so that raw readings need not be read again or kept for ever.
+"""Keeping hourly summaries, so that raw readings need not be read again or kept for ever."""
 
-The feed only grows, so a job notes how many rows it has taken from each UTC date of arrival. A date
-that has more by the next run is taken again as a whole. Dates that have left the feed stay as stored.
-"""
-
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import HOUR, ReportClock, epoch_seconds, from_epoch, period_number, utc_date, within
+from fluewatch.jobs.loading import arrived_on, grown_days, next_load
 from fluewatch.operators import rollups
 from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.readings import has_key
 from fluewatch.plans.lineage import cached
 from fluewatch.sources.schemas import INPUT_SCHEMAS
-from fluewatch.sources.store import UNDATED, Store, Table, by_day, days_between
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table, Write, by_day, days_between
 
 _TOTALS = "n_rows bigint, n_valid bigint, value_sum decimal(38,6)"
 _EXTREMES = "min_value decimal(24,6), max_value decimal(24,6)"
@@ -27,7 +25,15 @@ SIGNAL_ROLLUP = Table(
     f"parts array<struct<arrival_day string, {_TOTALS}, {_EXTREMES}>>",
     by_day("hour_start"),
 )
-RAW_READINGS = Table("raw_readings", INPUT_SCHEMAS["readings"], by_day("ts"))
+# Every feed row as it came. A sensor's day lies together, for fetching it.
+RAW_READINGS = Table(
+    "raw_readings",
+    INPUT_SCHEMAS["readings"],
+    by_day("ts"),
+    sorted_by=("signal_no", "ts"),
+    clustered=True,
+    bloom_columns=("signal_no",),
+)
 ARCHIVE = Table(
     "reading_archive",
     f"signal_no string, hour_start timestamp, last_second boolean, {_TOTALS}, "
@@ -39,25 +45,13 @@ ARCHIVE = Table(
 _ROLLED_UP, _ADOPTED, _RETIRED_BEFORE = "rolled_up_rows", "adopted_rows", "retired_before"
 
 
-def _grown_days(readings: DataFrame, taken: dict[str, int]) -> dict[str, int]:
-    """The days of arrival that have more rows than were taken, with their rows now. Reads one column."""
-    counts = readings.groupBy(rollups.arrival_day()).count().collect()
-    return {day: count for day, count in sorted(counts) if count > taken.get(day, 0)}
-
-
-def _arrived_on(readings: DataFrame, days: list[str]) -> DataFrame:
-    """The outer range of the days reaches the scan."""
-    first, last = (datetime.fromisoformat(day).replace(tzinfo=timezone.utc) for day in (min(days), max(days)))
-    return readings.where(within("stored_at", first, last + timedelta(days=1)) & rollups.arrival_day().isin(days))
-
-
 def refresh_rollup(store: Store, readings: DataFrame, arrived_before: datetime | None = None) -> list[str]:
     """Merge each new or grown day of arrivals into the rollup, one commit per day, and return those days."""
     readings, taken = readings.where(within("stored_at", None, arrived_before)), store.progress.get(_ROLLED_UP, {})
-    grown = _grown_days(readings, taken)
+    grown = grown_days(readings, taken)
     if not grown:
         return []
-    with cached(rollups.rollup_parts(_arrived_on(readings, list(grown)))) as arrivals:
+    with cached(rollups.rollup_parts(arrived_on(readings, list(grown)))) as arrivals:
         touched = arrivals.select("arrival_day", utc_date("hour_start").cast("string").alias("day")).distinct()
         dates = dict(touched.groupBy("arrival_day").agg(F.collect_list("day")).collect())
         for day, count in grown.items():
@@ -77,29 +71,26 @@ def adopt_readings(store: Store, readings: DataFrame) -> None:
 
     What had been taken from a day that has grown since, be it raw or archived, makes way for all of that day.
     """
-    taken = store.progress.get(_ADOPTED, {})
-    grown = _grown_days(readings, taken)
-    if not grown:
+    if not (load := next_load(store, RAW_READINGS, readings, _ADOPTED)):
         return
-    arrivals, retaken = _arrived_on(readings, list(grown)), [day for day in grown if day in taken]
-    writes = [RAW_READINGS.append(arrivals)]
-    if retaken:
-        dates = [*RAW_READINGS.partitions_of(_arrived_on(readings, retaken)), UNDATED]
-        raw = store.read(RAW_READINGS, dates).where(~rollups.arrival_day().isin(retaken))
-        archived = rollups.parts_of(store.read(ARCHIVE, dates), rollups.ARCHIVE_KEY, retaken)
-        writes = [
-            RAW_READINGS.substitute(raw.unionByName(arrivals), store.folders(RAW_READINGS, dates)),
-            ARCHIVE.replace(rollups.archive_of(archived), dates),
-        ]
-    store.commit(*writes, progress={_ADOPTED: taken | grown})
+    writes = [RAW_READINGS.substitute(load.rows, load.dates)]
+    if load.retaken:
+        archived = rollups.parts_of(store.read(ARCHIVE, load.dates), rollups.ARCHIVE_KEY, load.retaken)
+        writes.append(ARCHIVE.replace(rollups.archive_of(archived), load.dates))
+    store.commit(*writes, progress=load.progress)
+
+
+def first_copy(readings: DataFrame) -> tuple[Write, dict]:
+    """The write of all readings to a new store, and the progress from which `adopt_readings` goes on."""
+    return RAW_READINGS.overwrite(readings), {_ADOPTED: grown_days(readings, {})}
 
 
 def load_by_arrival_hour(store: Store, readings: DataFrame) -> None:
     """Make the first copy of the readings with each hour's arrivals in files of their own, as hourly loads do."""
     load = period_number("stored_at", HOUR).alias("load")
     rows = readings.select("*", RAW_READINGS.partitioning.column(), load).hint("rebalance", "load")
-    staged = store.stage(RAW_READINGS.append(readings), rows.write.partitionBy(RAW_READINGS.partitioning.name, "load"))
-    store.commit(staged, progress={_ADOPTED: _grown_days(readings, {})})
+    write, progress = first_copy(readings)
+    store.commit(store.stage(write, rows.write.partitionBy(*RAW_READINGS.divided_by, "load")), progress=progress)
 
 
 def downsample(store: Store, cutoff: datetime) -> None:

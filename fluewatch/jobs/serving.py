@@ -1,9 +1,12 @@
 """Serving stored reports to customers. Nothing here changes a store that has reports."""
 
+import math
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import ReportClock
+from fluewatch.functions.clock import ReportClock, epoch_seconds, within
 from fluewatch.jobs.reports import REPORT_TABLES, STORE_CLOCK, in_hours, publish_reports, read_reports
 from fluewatch.operators.catalog import Catalog
 from fluewatch.operators.hourly import signal_totals
@@ -11,12 +14,14 @@ from fluewatch.operators.lookups import newest_reported_hour, published_answers,
 from fluewatch.operators.messages import customer_documents
 from fluewatch.operators.reports import all_reports
 from fluewatch.plans.lineage import checkpoint
-from fluewatch.sources.store import Store, Table
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table
 
 DOCUMENTS = Table(
     "customer_documents",
     "customer_id bigint, report string, hour_start timestamp, n_records bigint, document string",
     sorted_by=("customer_id",),
+    clustered=True,
 )
 
 
@@ -43,6 +48,14 @@ def customer_report(store: Store, report: str, customer_id: int) -> DataFrame:
     return store.read(REPORT_TABLES[report], _newest_stored_hour(store)).where(F.col("customer_id") == customer_id)
 
 
+def reports_between(store: Store, start: datetime | None, stop: datetime | None) -> DataFrame:
+    """The stacked reports of the hours that start from `start` up to but excluding `stop`. No others are listed."""
+    first, last = epoch_seconds(start) if start else -math.inf, epoch_seconds(stop) if stop else math.inf
+    stored = {int(hour) for table in REPORT_TABLES.values() for hour in store.partitions(table)}
+    hours = (hour for hour in stored if first <= hour <= last)
+    return read_reports(store, hours).where(within("hour_start", start, stop))
+
+
 def refresh_documents(store: Store, serving: Store, customers: DataFrame) -> None:
     """Replace the table in `serving`, as a whole, with these customers' documents for the newest hour in `store`."""
     hour_start = F.timestamp_seconds(F.lit(max(_newest_stored_hour(store), default=None)).cast("long"))

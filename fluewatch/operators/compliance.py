@@ -19,6 +19,7 @@ from fluewatch.functions.values import mean_of
 from fluewatch.operators.catalog import Catalog, inlet_sensors, is_pollutant, linked, outlet_sensors
 from fluewatch.operators.hourly import SERIES, device_means, measured, metrics_side_by_side, value_totals
 from fluewatch.operators.trends import peak_hour
+from fluewatch.plans.joins import lookup_join
 from fluewatch.settings import DEFAULT_CODES, FLOW, POLLUTANTS, RUNNING_FLOW, CatalogCodes
 
 
@@ -75,6 +76,18 @@ def exceedance_episodes(emissions: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
+def evidence_requests(episodes: DataFrame, sensors: DataFrame, margin_seconds: int = HOUR) -> DataFrame:
+    """For each incident, a request for the readings of its device's sensors of that pollutant and of gas flow."""
+    wanted = episodes.select(
+        "device_no",
+        F.explode(F.array("metric", F.lit(FLOW))).alias("metric"),
+        plus_seconds("episode_start", -margin_seconds).alias("range_start"),
+        plus_seconds("episode_end", margin_seconds).alias("range_stop"),
+    )
+    fitted = sensors.select("device_no", "metric", "signal_no").distinct()
+    return lookup_join(wanted.distinct(), fitted, ["device_no", "metric"]).drop("device_no", "metric")
+
+
 def spike_driven_exceedances(totals: DataFrame, spikes: DataFrame, sensors: DataFrame, limits: DataFrame) -> DataFrame:
     """The exceedances that would not be any without the readings in `spikes`.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fluewatch.functions import row_keys
 from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, floor_time, within
 from fluewatch.functions.labels import first_that_applies
+from fluewatch.functions.row_keys import SECONDS, TimeSuffix
 from fluewatch.functions.values import has_value, reading_value
 from fluewatch.plans.joins import lookup_join
 from fluewatch.plans.ordering import hourly_counts, slice_length
@@ -52,47 +53,46 @@ def invalid_readings(readings: DataFrame) -> DataFrame:
     return with_status(readings.where(~is_valid()))
 
 
-def _value_cell() -> Column:
-    return F.try_element_at("cells", F.lit(row_keys.VALUE_CELL))
-
-
-def _decoded_columns() -> dict[str, Column]:
+def _decoded_columns(suffix: TimeSuffix) -> dict[str, Column]:
     key = F.col("row_key")
     return {
-        "signal_no": row_keys.key_signal(key),
-        "ts": row_keys.key_time(key),
-        "val": row_keys.utf8_text(_value_cell()),
+        "signal_no": row_keys.key_signal(key, suffix),
+        "ts": row_keys.key_time(key, suffix),
+        "val": row_keys.utf8_text(row_keys.value_cell()),
     }
 
 
-def decode_cells(raw_cells: DataFrame) -> DataFrame:
+def decode_cells(raw_cells: DataFrame, suffix: TimeSuffix = SECONDS) -> DataFrame:
     """Add `signal_no`, `ts`, `val` and `status` to every row of the key-value store's export."""
     good = F.col("_good_key")
-    faults = {"bad_key": ~good, "no_cell": _value_cell().isNull(), "bad_cell": F.col("val").isNull()}
+    faults = {"bad_key": ~good, "no_cell": row_keys.value_cell().isNull(), "bad_cell": F.col("val").isNull()}
     return (
-        raw_cells.withColumn("_good_key", row_keys.is_good_key(F.col("row_key")).eqNullSafe(True))
-        .withColumns({name: F.when(good, column) for name, column in _decoded_columns().items()})
+        raw_cells.withColumn("_good_key", row_keys.is_good_key(F.col("row_key"), suffix).eqNullSafe(True))
+        .withColumns({name: F.when(good, column) for name, column in _decoded_columns(suffix).items()})
         .withColumn("status", first_that_applies(faults, otherwise="ok"))
         .drop("_good_key")
     )
 
 
-def exported_readings(raw_cells: DataFrame) -> DataFrame:
+def exported_readings(raw_cells: DataFrame, suffix: TimeSuffix = SECONDS) -> DataFrame:
     """The export's rows as (signal_no, ts, val). A good key is enough: a bad cell is a null `val`."""
-    accepted = raw_cells.where(row_keys.is_good_key(F.col("row_key")))
-    return accepted.select(*(column.alias(name) for name, column in _decoded_columns().items()))
+    accepted = raw_cells.where(row_keys.is_good_key(F.col("row_key"), suffix))
+    return accepted.select(*(column.alias(name) for name, column in _decoded_columns(suffix).items()))
 
 
-def cells_between(raw_cells: DataFrame, start: datetime | None, stop: datetime | None) -> DataFrame:
+def cells_between(
+    raw_cells: DataFrame, start: datetime | None, stop: datetime | None, suffix: TimeSuffix = SECONDS
+) -> DataFrame:
     """The export's rows whose key ends in a time of the range. This test is cheaper than that for a good key."""
-    return raw_cells.withColumn("ts", row_keys.key_time(F.col("row_key"))).where(within("ts", start, stop)).drop("ts")
+    timed = raw_cells.withColumn("ts", row_keys.key_time(F.col("row_key"), suffix))
+    return timed.where(within("ts", start, stop)).drop("ts")
 
 
-def keyed_readings(readings: DataFrame) -> DataFrame:
+def keyed_readings(readings: DataFrame, suffix: TimeSuffix = SECONDS) -> DataFrame:
     """The feed as the key-value store would hold it: (row_key, val, n_versions), the last version winning."""
-    encodable = readings.where(row_keys.is_encodable("ts") & F.col("val").isNotNull())
-    row_key = row_keys.encode_key("signal_no", "ts").alias("row_key")
-    return latest_per_second(encodable).select(row_key, "val", "n_versions")
+    encodable = readings.where(has_key() & row_keys.is_encodable("ts", suffix) & F.col("val").isNotNull())
+    versions = encodable.groupBy(row_keys.encode_key("signal_no", "ts", suffix).alias("row_key"))
+    return versions.agg(F.max(F.struct("stored_at", "val"))["val"].alias("val"), F.count("*").alias("n_versions"))
 
 
 def encode_cells(keyed: DataFrame) -> DataFrame:
@@ -124,7 +124,11 @@ def tag_valid_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def _tagged(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    joined = lookup_join(readings.select("signal_no", "ts", "val"), sensors, ["signal_no"])
+    return as_tagged(lookup_join(readings.select("signal_no", "ts", "val"), sensors, ["signal_no"]), sensors)
+
+
+def as_tagged(joined: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The columns of `tag_readings`, from readings that have been joined to `sensors`."""
     return with_value(joined).select("signal_no", "ts", "value", *sensors.drop("signal_no").columns)
 
 

@@ -1,12 +1,14 @@
 """The catalog of sensors and devices."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fluewatch.jobs import catalog as jobs
+from fluewatch.jobs import query_results
 from fluewatch.operators import catalog, devices
-from fluewatch.queries.views import CatalogSource, open_store
+from fluewatch.queries.views import FROM_FILES, CatalogSource, open_store
 from fluewatch.sources.inputs import Inputs
 
 
@@ -59,3 +61,20 @@ def device_history(spark: SparkSession, data_dir: str, *, output_dir: str | None
 def shared_signal_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of devices that shared sensors tie together, whose figures are not independent."""
     return devices.shared_signal_groups(Inputs(spark, data_dir).table("t_device_signal"))
+
+
+def load_query_results(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    statements: Mapping[str, str] | None = None,
+    source: CatalogSource = FROM_FILES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the results of named SQL queries on the catalog as tables, and return them stacked under `query_name`.
+
+    The default `statements` fetch each metric's sensors with their devices, and the devices, all uncleaned.
+    """
+    store, statements = open_store(spark, output_dir), statements or query_results.catalog_statements()
+    query_results.load_results(store, source.inputs(spark, data_dir), statements)
+    return query_results.stacked_results(store, statements)

@@ -1,18 +1,21 @@
 """Answers to customers who ask for their reports.
 
 A lookup only reads the reports in `output_dir`. It opens no readings, and a job that is publishing
-there goes on undisturbed. Where no job has published yet, the lookups of the newest hour work that
-hour out from the feed, in a folder of their own.
+there goes on undisturbed. Where no job has published yet, they work the hours that they need
+out from the feed, in a folder of their own.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fluewatch.jobs import serving
-from fluewatch.jobs.reports import STORE_CLOCK, ClockChoice, is_published_to
+from fluewatch.jobs.reports import STORE_CLOCK, ClockChoice, is_published_to, publish_reports
 from fluewatch.jobs.restatement import publish_timely_reports
 from fluewatch.operators import lookups
+from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
-from fluewatch.operators.reports import one_report
+from fluewatch.operators.reports import all_reports, one_report
 from fluewatch.operators.schedule import run_reports
 from fluewatch.queries.views import Views, open_store
 from fluewatch.sources.inputs import Inputs
@@ -88,6 +91,31 @@ def customer_factory_report(
     return _looked_up(Inputs(spark, data_dir), "factory", customer_id, clock, output_dir)
 
 
+def customer_report_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_id: int | None = None,
+    start: datetime | None = None,
+    stop: datetime | None = None,
+    clock: ClockChoice = STORE_CLOCK,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """One customer's rows of all three reports over a range of hours, or else every report that a customer asked for.
+
+    Each hour's files are ordered by customer, so one customer's history costs about a page per hour and report.
+    """
+    inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
+    hours = clock.for_store(store)
+    if not is_published_to(store):
+        store, totals = open_store(spark, None), signal_totals(inputs.readings(), hours)
+        publish_reports(store, all_reports(totals, inputs.catalog()), clock=hours, messages=None)
+    reports = serving.reports_between(store, start, stop)
+    if customer_id is None:
+        return lookups.requested_rows(reports, inputs.lookup_requests())
+    return reports.where(reports["customer_id"] == customer_id)
+
+
 def customer_documents(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,7 @@ from fluewatch.operators import quality, resampling, schedule, sketches
 from fluewatch.operators.hourly import signal_totals
 from fluewatch.queries.views import Views, open_store
 from fluewatch.sources.inputs import Inputs
-from fluewatch.sources.store import Table
+from fluewatch.sources.tables import Table
 
 GRACE_PERIODS = (0, MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, 6 * HOUR, DAY)
 ACTIVE_SIGNAL_SKETCHES = Table("active_signal_sketches", "customer_id bigint, day date, sketch binary")

@@ -1,26 +1,77 @@
 """Loading, checking, fetching, merging and retiring raw readings."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluewatch.jobs import compaction, retention
+from fluewatch.functions.clock import HOUR, instant, within
+from fluewatch.functions.row_keys import MILLISECONDS, SECONDS, TimeSuffix
+from fluewatch.jobs import bucketing, compaction, retention
 from fluewatch.jobs import readings as jobs
+from fluewatch.jobs.fetching import fetch_ranges
 from fluewatch.operators import readings
 from fluewatch.operators.catalog import metric_signals
+from fluewatch.operators.compliance import evidence_requests, exceedance_episodes
+from fluewatch.operators.keys import select_cells
 from fluewatch.plans.lineage import new_folder, written
-from fluewatch.queries.views import Views, open_store
+from fluewatch.queries.views import FROM_FILES, CatalogSource, Views, open_store
 from fluewatch.settings import METRICS
 from fluewatch.sources.inputs import Inputs
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table, days_between
+from fluewatch.streaming.ingest import CLEAN_READINGS
 
 
-def ingest_raw_cells(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Decode the key-value store's export into a table of readings, and say what became of each row."""
-    decoded = jobs.ingest_raw_cells(open_store(spark, output_dir), Inputs(spark, data_dir).raw_cells())
+def _reading_tables(store: Store) -> dict[str, Table]:
+    """The tables of readings that loads have left in a store."""
+    tables = retention.RAW_READINGS, jobs.STORED_READINGS, CLEAN_READINGS, bucketing.bucketed_readings(store)
+    return {table.name: table for table in tables if store.has(table)}
+
+
+def _reading_table(store: Store, name: str | None) -> Table:
+    tables = _reading_tables(store)
+    chosen = [table for table in tables.values() if name in (None, table.name)]
+    if len(chosen) != 1:
+        raise ValueError(f"name one of the tables of readings in {store.root}, which are {sorted(tables)}")
+    return chosen[0]
+
+
+def _outcomes(decoded: DataFrame) -> DataFrame:
     return decoded.select(F.hex("row_key").alias("row_key_hex"), "signal_no", "ts", "val", "status")
 
 
+def ingest_raw_cells(
+    spark: SparkSession, data_dir: str, *, suffix: TimeSuffix = SECONDS, output_dir: str | None = None
+) -> DataFrame:
+    """Decode the key-value store's export into a table of readings, and say what became of each row."""
+    return _outcomes(jobs.ingest_raw_cells(open_store(spark, output_dir), Inputs(spark, data_dir).raw_cells(), suffix))
+
+
+def ingest_keys_by_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    suffixes: Sequence[TimeSuffix] = (SECONDS, MILLISECONDS),
+    signals: Sequence[str] | None = None,
+    start: datetime | None = None,
+    stop: datetime | None = None,
+    catalog: CatalogSource = FROM_FILES,
+    export_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Decode an export whose keys end in seconds or milliseconds, with the catalog telling where each id ends.
+
+    Readings go to the table that the report jobs take as `ingested_dir`, and other rows to a quarantine. With
+    `signals` or a time range only those keys are taken, and of a sorted export little else is read.
+    """
+    inputs, store = catalog.inputs(spark, data_dir, exceed=export_dir), open_store(spark, output_dir)
+    cells = select_cells(inputs.raw_cells(), suffixes, signals, start, stop)
+    return _outcomes(jobs.ingest_by_catalog(store, cells, inputs.catalog().signals, suffixes))
+
+
 def validate_readings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Each reading's number, or why it is unusable. Unusable readings are set aside with their text."""
     feed = Inputs(spark, data_dir).readings()
@@ -32,16 +83,56 @@ def signal_range_scan(
     spark: SparkSession,
     data_dir: str,
     *,
+    signals: Sequence[str] | None = None,
     metric: str = "so2",
     start: datetime = datetime(2024, 2, 28, 22, tzinfo=timezone.utc),
     stop: datetime = datetime(2024, 2, 29, 1, 59, 59, tzinfo=timezone.utc),
+    store_dir: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """The raw readings of all sensors of one metric within a time range."""
+    """The raw readings of the named `signals`, or else of all sensors of one metric, within a time range.
+
+    They come from the feed, or from the readings stored in `store_dir`, where other sensors' rows are skipped.
+    If that holds several tables of readings, `table` names one.
+    """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {', '.join(METRICS)}")
     inputs = Inputs(spark, data_dir)
-    wanted = metric_signals(inputs.table("t_signal")).where(F.col("metric") == metric)
-    return readings.range_scan(inputs.readings().drop("stored_at"), wanted, start, stop)
+    if signals is None:
+        wanted = metric_signals(inputs.table("t_signal")).where(F.col("metric") == metric)
+    else:
+        wanted = spark.createDataFrame(pa.table({"signal_no": pa.array(signals, pa.string())}))
+    if store_dir is None:
+        return readings.range_scan(inputs.readings().drop("stored_at"), wanted, start, stop)
+    store = Store(spark, store_dir)
+    source = _reading_table(store, table)
+    requests = wanted.withColumns({"range_start": instant(start), "range_stop": instant(stop)})
+    return fetch_ranges(store, source, requests).select(*source.columns[:3])
+
+
+def serve_signal_ranges(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests_dir: str | None = None,
+    margin_seconds: int = HOUR,
+    table: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Fetch sensors' stored readings, each for its own time range: by default, the evidence for all limit incidents.
+
+    Other requests are a Parquet table of signal_no, range_start and range_stop in `requests_dir`. One without
+    readings gives a row of nulls. Only an empty store is first loaded with the feed.
+    """
+    views, store = Views(spark, data_dir), open_store(spark, output_dir)
+    if not store.version:
+        feed, progress = retention.first_copy(views.readings)
+        store.commit(feed, progress=progress)
+    if requests_dir is None:
+        requests = evidence_requests(exceedance_episodes(views.emissions, views.limits), views.sensors, margin_seconds)
+    else:
+        requests = spark.read.parquet(requests_dir)
+    return fetch_ranges(store, _reading_table(store, table), requests, keep_unanswered=True).drop("lane", "minute")
 
 
 def tag_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +141,29 @@ def tag_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.tag_readings(views.readings, views.sensors)
 
 
+def tag_stored_readings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    load_feed: bool = True,
+    n_buckets: int | None = None,
+    start: datetime | None = None,
+    stop: datetime | None = None,
+    catalog: CatalogSource = FROM_FILES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """`tag_readings` over a copy in buckets by sensor, so that no reading is shuffled, however large the catalog.
+
+    With `load_feed`, the copy first takes in what it lacks. Without it the feed is not opened.
+    """
+    views, store = Views(spark, data_dir, catalog), open_store(spark, output_dir)
+    if load_feed:
+        bucketing.load_buckets(store, views.readings, n_buckets)
+    days = days_between(store.partitions(bucketing.bucketed_readings(store)), start, stop)
+    joined = bucketing.join_stored(store, views.sensors, days=days).where(within("ts", start, stop))
+    return readings.as_tagged(joined, views.sensors)
+
+
 def union_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded export and the live feed stacked into one table, with nothing merged."""
     inputs = Inputs(spark, data_dir)
@@ -64,10 +178,12 @@ def merge_readings(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return readings.merge_actions(exported, store.read(jobs.STORED_READINGS))
 
 
-def export_row_keys(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def export_row_keys(
+    spark: SparkSession, data_dir: str, *, suffix: TimeSuffix = SECONDS, output_dir: str | None = None
+) -> DataFrame:
     """Write the feed in the key-value store's layout, sorted for a bulk load, to a folder that must be new."""
-    keyed = written(readings.keyed_readings(Inputs(spark, data_dir).readings()))
-    jobs.write_bulk_load(keyed, output_dir or new_folder(spark, "bulk-load"))
+    keyed = written(readings.keyed_readings(Inputs(spark, data_dir).readings(), suffix))
+    jobs.write_sorted_export(readings.encode_cells(keyed), output_dir or new_folder(spark, "bulk-load"))
     return keyed
 
 
@@ -95,13 +211,19 @@ def downsample_old_readings(
 
 
 def compact_stored_readings(
-    spark: SparkSession, data_dir: str, *, rows_per_file: int = 1_000_000, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rows_per_file: int = 1_000_000,
+    table: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge the small files of each day of the stored raw readings, and describe the table afterwards.
+    """Merge the small files of each day of a stored table of readings, and describe the table afterwards.
 
-    If `output_dir` has no such table yet, the feed is loaded into it first, one hour of arrivals to a file.
+    Loads may go on meanwhile. If `output_dir` holds several such tables, `table` names one. If it holds none,
+    the feed is loaded into it first, one hour of arrivals to a file.
     """
-    store, table = open_store(spark, output_dir), retention.RAW_READINGS
-    if not store.has(table):
+    store = open_store(spark, output_dir)
+    if table is None and not _reading_tables(store):
         retention.load_by_arrival_hour(store, Inputs(spark, data_dir).readings())
-    return compaction.compact_days(store, table, rows_per_file)
+    return compaction.compact_days(store, _reading_table(store, table), rows_per_file)

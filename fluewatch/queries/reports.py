@@ -1,7 +1,7 @@
 """The hourly emission reports, and the jobs that store and publish them.
 
 Jobs that store reports take a `clock` and a `catalog` source. An output folder keeps the clock of its
-first reports, and later jobs follow it unless they are told another, which is refused.
+first reports and the format of its first messages. Later jobs follow both, and are refused if told otherwise.
 """
 
 from datetime import datetime, timezone
@@ -10,18 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import ReportClock, within
-from fluewatch.jobs import delivery, restatement, retention
+from fluewatch.functions.row_keys import SECONDS, TimeSuffix
+from fluewatch.jobs import corrections, delivery, restatement, retention
 from fluewatch.jobs import reports as jobs
 from fluewatch.jobs.readings import stored_readings
 from fluewatch.jobs.reports import STORE_CLOCK, ClockChoice
+from fluewatch.jobs.totals import forget_totals
 from fluewatch.operators import devices, migration, reports, schedule
+from fluewatch.operators.corrections import report_versions
 from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
 from fluewatch.operators.readings import cells_between, exported_readings
 from fluewatch.plans.lineage import cached, checkpoint, written
+from fluewatch.queries import streams
 from fluewatch.queries.views import FROM_FILES, CatalogSource, Views, open_store
 from fluewatch.sources.inputs import Inputs
-from fluewatch.sources.store import Store, Table
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table
+from fluewatch.streaming.arrivals import missed_table
+from fluewatch.streaming.reports import LATE_READINGS, REPORTS_JOB, late_store
 
 
 def _opened(
@@ -31,16 +38,18 @@ def _opened(
     return Views(spark, data_dir, catalog, clock.for_store(store)), store
 
 
-def _stored(rows: DataFrame, table: Table, views: Views, store: Store) -> DataFrame:
+def _stored(rows: DataFrame, table: Table, views: Views, store: Store, **settings: object) -> DataFrame:
     """Replace the hours of `table` that the feed covers, and return the whole table."""
     hours = jobs.hours_to_clear(store, views.readings, views.clock)
-    store.commit(table.replace(rows, hours), progress=jobs.clock_note(views.clock))
+    store.commit(table.replace(rows, hours), settings=jobs.clock_setting(views.clock) | settings)
     return store.read(table)
 
 
-def _readings(inputs: Inputs, ingested_dir: str | None, start: datetime | None, stop: datetime | None) -> DataFrame:
+def _readings(
+    inputs: Inputs, ingested_dir: str | None, start: datetime | None, stop: datetime | None, suffix: TimeSuffix
+) -> DataFrame:
     if ingested_dir is None:
-        return exported_readings(cells_between(inputs.raw_cells(), start, stop))
+        return exported_readings(cells_between(inputs.raw_cells(), start, stop, suffix), suffix)
     return stored_readings(Store(inputs.spark, ingested_dir), start, stop)
 
 
@@ -114,9 +123,7 @@ def write_reports(
 ) -> DataFrame:
     """Store and publish all three reports for every hour of the feed, in one pass and one commit."""
     views, store = _opened(spark, data_dir, clock, catalog, output_dir)
-    stacked = reports.all_reports(views.totals, views.catalog)
-    hours = jobs.hours_to_clear(store, views.readings, views.clock)
-    jobs.publish_reports(store, stacked, hours, clock=views.clock, messages=messages)
+    jobs.publish_feed(store, views.readings, views.catalog, views.clock, messages)
     return jobs.read_reports(store)
 
 
@@ -128,6 +135,7 @@ def hourly_emission_run(
     clock: ClockChoice = STORE_CLOCK,
     catalog: CatalogSource = FROM_FILES,
     messages: MessageFormat = WHOLE_MESSAGES,
+    suffix: TimeSuffix = SECONDS,
     ingested_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -138,7 +146,7 @@ def hourly_emission_run(
     """
     inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
     hours = clock.for_store(store)
-    readings = _readings(inputs, ingested_dir, hours.hour_before(as_of), hours.hour_holding(as_of))
+    readings = _readings(inputs, ingested_dir, hours.hour_before(as_of), hours.hour_holding(as_of), suffix)
     return jobs.read_reports(store, [jobs.run_hour(store, readings, inputs.catalog(), as_of, hours, messages)])
 
 
@@ -152,12 +160,13 @@ def backfill_reports(
     clock: ClockChoice = STORE_CLOCK,
     catalog: CatalogSource = FROM_FILES,
     messages: MessageFormat = WHOLE_MESSAGES,
+    suffix: TimeSuffix = SECONDS,
     ingested_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the three reports for a range of past hours from raw cells, resuming after a stop."""
     inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
-    readings, hours = _readings(inputs, ingested_dir, start, stop), clock.for_store(store)
+    readings, hours = _readings(inputs, ingested_dir, start, stop, suffix), clock.for_store(store)
     jobs.backfill(store, readings, inputs.catalog(), start, stop, recompute, clock=hours, messages=messages)
     return jobs.read_reports(store)
 
@@ -204,7 +213,8 @@ def reports_from_archive(
         retention.downsample(store, cutoff)
     with cached(retention.retained_totals(store, clock.include_last_second)) as totals:
         stacked, hours = reports.all_reports(totals, inputs.catalog()), jobs.OUTBOX.partitions_of(totals)
-        jobs.publish_reports(store, stacked, hours, clock=clock, messages=messages if store.has(jobs.OUTBOX) else None)
+        outbox = messages if store.has(jobs.OUTBOX) else None
+        jobs.publish_reports(store, stacked, hours, *forget_totals(store, hours), clock=clock, messages=outbox)
     is_archived = within("hour_start", None, retention.retired_before(store) or cutoff)
     return jobs.read_reports(store, hours).withColumn("source", F.when(is_archived, "archive").otherwise("raw"))
 
@@ -248,6 +258,7 @@ def restate_all_reports(
     spark: SparkSession,
     data_dir: str,
     *,
+    trust_feed: bool = False,
     clock: ClockChoice = STORE_CLOCK,
     catalog: CatalogSource = FROM_FILES,
     messages: MessageFormat = WHOLE_MESSAGES,
@@ -256,14 +267,43 @@ def restate_all_reports(
     """Correct all three published reports and their messages together, after late readings and register edits.
 
     Returns every row with how it differs from its first publication. An empty store is first given the
-    reports as they stood when each hour ended.
+    reports as they stood when each hour ended. Hours that a stream holds open are left to it. Hours that were
+    published from other readings than the feed's are restated only with `trust_feed`.
     """
     inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
-    for job in (restatement.publish_timely_reports, restatement.restate_all):
-        job(store, inputs, clock.for_store(store), messages)
+    restatement.publish_timely_reports(store, inputs, clock.for_store(store), jobs.message_format(store, messages))
+    restatement.restate_all(store, inputs, trust_feed)
     return restatement.changes_since_publication(store)
 
 
+def apply_late_log(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    messages: MessageFormat = WHOLE_MESSAGES,
+    late_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Correct the published reports and messages from the log of late readings, and list every version of each row.
+
+    The log is what `stream_late_readings` keeps for `output_dir`, or for `late_dir`, together with the readings
+    that the publishing stream got too late. The feed is opened only for an empty store, which is first given
+    that log and the reports as they stood when each hour ended.
+    """
+    inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
+    late_dir, hours, messages = late_dir or store.root, clock.for_store(store), jobs.message_format(store, messages)
+    if not jobs.is_published_to(store):
+        options = streams.StreamOptions(late_dir)
+        streams.stream_late_readings(spark, data_dir, clock=clock, catalog=catalog, options=options)
+        restatement.publish_timely_reports(store, inputs, hours, messages)
+    late = corrections.Log(late_store(spark, late_dir), LATE_READINGS)
+    held_up = corrections.Log(store, missed_table(REPORTS_JOB))
+    corrections.apply_logs(store, late, held_up, corrections.reporter(store, inputs))
+    return report_versions(jobs.read_reports(store), store.read(corrections.CHANGE_LOG))
+
+
 def scheduled_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each scheduled run published, given the readings that had arrived when it fired."""
     inputs = Inputs(spark, data_dir)
@@ -298,8 +338,9 @@ def report_messages(
 ) -> DataFrame:
     """Every hour's reports as JSON messages, one per report and customer, written to an outbox."""
     views, store = _opened(spark, data_dir, clock, catalog, output_dir)
-    messages = MessageFormat(topic_prefix).render(reports.all_reports(views.totals, views.catalog))
-    return _stored(messages, jobs.OUTBOX, views, store)
+    messages = jobs.message_format(store, MessageFormat(topic_prefix))
+    rendered = messages.render(reports.all_reports(views.totals, views.catalog))
+    return _stored(rendered, jobs.OUTBOX, views, store, **jobs.message_setting(messages))
 
 
 def paged_report_messages(
@@ -323,14 +364,17 @@ def deliver_report_messages(
 ) -> DataFrame:
     """Send the outbox's new, changed and withdrawn messages to a sink of files, and return the sink's log.
 
-    With `publish`, the two steps of `restate_all_reports` run first, with a delivery after each. Without it
-    the outbox in `output_dir` is only read. The other two folders default to places inside that one.
+    The outbox in `output_dir` is only read. The one exception is an empty folder: with `publish`, the two steps of
+    `restate_all_reports` run there once, each followed by a delivery. The other folders default to places inside it.
     """
-    store = open_store(spark, output_dir)
+    inputs, store = Inputs(spark, data_dir), open_store(spark, output_dir)
     sink = Store(spark, sink_dir or f"{store.root}/sink")
     receipts = Store(spark, progress_dir or f"{store.root}/_progress/delivery")
-    for job in (restatement.publish_timely_reports, restatement.restate_all):
-        if publish:
-            job(store, Inputs(spark, data_dir), STORE_CLOCK.for_store(store), MessageFormat("", records_per_page))
+    if publish and not store.version:
+        pages = MessageFormat(records_per_page=records_per_page)
+        restatement.publish_timely_reports(store, inputs, ReportClock(), pages, progress={"begun_by": "delivery"})
+    delivery.deliver_outbox(store, receipts, delivery.file_sink(sink))
+    if publish and store.version == 1 and store.progress.get("begun_by") == "delivery":
+        restatement.restate_all(store, inputs)
         delivery.deliver_outbox(store, receipts, delivery.file_sink(sink))
     return sink.read(delivery.SINK_LOG)

@@ -2,19 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fluewatch.functions.row_keys import encode_key, is_encodable
+from fluewatch.functions.row_keys import SECONDS, TimeSuffix, encode_key, is_encodable
 from fluewatch.operators import catalog, hourly, readings, reports
 from fluewatch.operators.hourly import SERIES
 from fluewatch.operators.schedule import run_ranges
-from fluewatch.queries.views import Views
-from fluewatch.sources.inputs import Database, Inputs
+from fluewatch.queries.views import FROM_FILES, CatalogSource, Views
+from fluewatch.sources.inputs import CATALOG_TABLES, Inputs
+from fluewatch.sources.schemas import conform
 
 
 def catalog_scan(
-    spark: SparkSession, data_dir: str, *, table: str = "t_signal", jdbc_url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "t_signal",
+    statement: str | None = None,
+    split_column: str | None = None,
+    catalog: CatalogSource = FROM_FILES,
 ) -> DataFrame:
-    """One catalog table as the jobs see it, from files or a database, checked against its declared columns."""
-    return Inputs(spark, data_dir, Database(jdbc_url) if jdbc_url else None).table(table)
+    """One catalog table, checked against its declared columns, or the result of any SELECT `statement` on them.
+
+    A database evaluates the statement itself, and sends the result in `jdbc_partitions` ranges of `split_column`.
+    """
+    inputs = catalog.inputs(spark, data_dir)
+    if statement is not None:
+        return inputs.query(statement, split_column)
+    if table not in CATALOG_TABLES:
+        raise ValueError(f"table must be one of {', '.join(CATALOG_TABLES)}")
+    return conform(inputs.query(f"SELECT * FROM {table}", split_column), table)
 
 
 def signals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +73,15 @@ def previous_hour_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ranges(inputs.readings(), inputs.job_runs())
 
 
-def reading_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_row_keys(spark: SparkSession, data_dir: str, *, suffix: TimeSuffix = SECONDS) -> DataFrame:
     """The key under which the key-value store holds each feed reading."""
-    keyed = Inputs(spark, data_dir).readings().where(readings.has_key() & is_encodable("ts"))
-    return keyed.select("signal_no", "ts", encode_key("signal_no", "ts").alias("row_key"))
+    keyed = Inputs(spark, data_dir).readings().where(readings.has_key() & is_encodable("ts", suffix))
+    return keyed.select("signal_no", "ts", encode_key("signal_no", "ts", suffix).alias("row_key"))
 
 
-def decode_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_cells(spark: SparkSession, data_dir: str, *, suffix: TimeSuffix = SECONDS) -> DataFrame:
     """The readings in the key-value store's export."""
-    return readings.exported_readings(Inputs(spark, data_dir).raw_cells())
+    return readings.exported_readings(Inputs(spark, data_dir).raw_cells(), suffix)
 
 
 def cast_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,19 +16,20 @@ from fluewatch.operators.compliance import alerts_from_events
 from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
 from fluewatch.queries.views import FROM_FILES, CatalogSource, open_store
 from fluewatch.sources.store import Store
-from fluewatch.streaming import ingest, monitoring, presence, reports
+from fluewatch.streaming import ingest, monitoring, presence, reports, timer
 from fluewatch.streaming.feed import Feed
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """Where a streaming job keeps its tables and progress, and how it takes in files."""
+    """Where a streaming job keeps its tables and progress, and how it takes in files: from `feed_dir`, if given."""
 
     output_dir: str | None = None
     progress_dir: str | None = None
     files_per_batch: int | None = None
     every_seconds: int | None = None
     end_feed: bool = False
+    feed_dir: str | None = None
 
     def open(
         self, spark: SparkSession, data_dir: str, job: str, catalog: CatalogSource = FROM_FILES
@@ -38,7 +39,7 @@ class StreamOptions:
         store = open_store(spark, self.output_dir)
         progress_dir = self.progress_dir or f"{store.root}/_progress/{job}"
         is_final = self.end_feed or (self.output_dir is None and self.every_seconds is None)
-        inputs = catalog.inputs(spark, data_dir)
+        inputs = catalog.inputs(spark, data_dir, readings=self.feed_dir)
         return Feed(inputs, progress_dir, self.files_per_batch, self.every_seconds, is_final), store
 
 
@@ -62,6 +63,46 @@ def stream_hourly_reports(
     return read_reports(store)
 
 
+def stream_reports_by_clock(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ticks: timer.Ticks | None = None,
+    grace_seconds: int = 0,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    messages: MessageFormat = WHOLE_MESSAGES,
+    options: StreamOptions = _TO_THE_END,
+) -> DataFrame:
+    """Publish each hour's reports and messages by the wall clock, also while the feed is silent.
+
+    Hours begin with the last one that has ended when the job first runs. `ticks` puts another clock in the
+    wall clock's place. Each row has its hour's `published_at`, and an hour without readings has one row, `empty`.
+    """
+    feed, store = options.open(spark, data_dir, "reports_by_clock", catalog)
+    ticks = timer.wall_clock(options.every_seconds) if ticks is None else ticks
+    timer.publish_by_clock(feed, store, ticks, clock.for_store(store), grace_seconds, messages)
+    return timer.reports_with_ticks(store)
+
+
+def stream_scheduled_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grace_seconds: int = 0,
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    messages: MessageFormat = WHOLE_MESSAGES,
+    options: StreamOptions = _TO_THE_END,
+) -> DataFrame:
+    """Publish each hour at the first logged firing of the schedule after its end, so that none is ever skipped."""
+    feed, store = options.open(spark, data_dir, "reports_by_clock", catalog)
+    hours, looks = clock.for_store(store), timer.wall_clock(options.every_seconds)
+    ticks = (passed for _ in looks for passed in timer.logged_clock(feed.inputs.job_runs(), hours, grace_seconds))
+    timer.publish_by_clock(feed, store, ticks, hours, grace_seconds, messages)
+    return timer.reports_with_ticks(store)
+
+
 def stream_live_catalog_reports(
     spark: SparkSession,
     data_dir: str,
@@ -92,7 +133,7 @@ def stream_late_readings(
     They get a store of their own inside `output_dir`, so this can run beside the job that publishes there.
     """
     feed, store = options.open(spark, data_dir, "late_readings", catalog)
-    late = Store(spark, f"{store.root}/late")
+    late = reports.late_store(spark, store.root)
     reports.divert_late_readings(feed, late, clock.for_store(store), grace_seconds)
     return late.read(reports.LATE_READINGS)
 

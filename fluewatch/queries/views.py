@@ -10,7 +10,8 @@ from fluewatch.operators.catalog import Catalog, counted_sensors, linked, pollut
 from fluewatch.operators.compliance import hourly_limits
 from fluewatch.operators.hourly import device_emissions, device_flows, device_means, signal_totals
 from fluewatch.plans.lineage import new_folder
-from fluewatch.sources.inputs import Database, Inputs
+from fluewatch.sources.database import Database
+from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.store import Store
 
 
@@ -26,9 +27,9 @@ class CatalogSource:
     jdbc_partitions: int = 1
     snapshot_dir: str | None = None
 
-    def inputs(self, spark: SparkSession, data_dir: str) -> Inputs:
+    def inputs(self, spark: SparkSession, data_dir: str, **elsewhere: str | None) -> Inputs:
         database = Database(self.jdbc_url, partitions=self.jdbc_partitions) if self.jdbc_url else None
-        return Inputs(spark, data_dir, database, snapshot_dir=self.snapshot_dir)
+        return Inputs(spark, data_dir, database, snapshot_dir=self.snapshot_dir, elsewhere=elsewhere)
 
 
 FROM_FILES = CatalogSource()

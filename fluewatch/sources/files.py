@@ -1,6 +1,8 @@
 """Small bookkeeping files, on any file system that the session can reach."""
 
+import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,11 @@ class Folder:
         """The folder with its scheme and authority, for readers that do not know the session's defaults."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    @property
+    def location(self) -> str:
+        """Like `uri`, but without escapes, as Spark takes a path."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def claim(self) -> None:
         """Create the folder for a new output. One that already holds anything is refused."""
         if self.children(""):
@@ -53,18 +60,28 @@ class Folder:
     def create_text(self, name: str, text: str) -> None:
         self.create_file(name, text.encode())
 
-    def create_file(self, name: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
+    def create_file(self, name: str, content: bytes | Iterable[bytes]) -> None:
+        """Create a file, at once or piece by piece, that appears whole or not at all. None is ever replaced."""
         draft, target = self._at(f"_draft-{uuid.uuid4().hex}"), self._at(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(content)
+            for piece in [content] if isinstance(content, bytes) else content:
+                stream.write(piece)
         finally:
             stream.close()
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        try:
+            self._publish(draft, target)
+        finally:
             self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
+
+    def _publish(self, draft, target) -> None:
+        """Of two writers that race for one name, only one may succeed."""
+        if self._fs.getUri().getScheme() == "file":
+            # A local rename would replace the winner's file, where a link fails.
+            os.link(*(self._fs.makeQualified(path).toUri().getPath() for path in (draft, target)))
+        elif self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise (FileExistsError if self._fs.exists(target) else OSError)(f"cannot create {target.toString()}")
 
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)

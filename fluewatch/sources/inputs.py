@@ -9,45 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from fluewatch.operators.catalog import Catalog
 from fluewatch.plans.concurrency import side_by_side
 from fluewatch.settings import DEFAULT_CODES, CatalogCodes
+from fluewatch.sources.database import Database, as_subquery
 from fluewatch.sources.schemas import INPUT_SCHEMAS, conform
-from fluewatch.sources.store import Store, Table
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table
 
 CATALOG_TABLES = ("t_signal", "t_device_signal", "t_device")
 SNAPSHOT_TABLES = tuple(Table(name, INPUT_SCHEMAS[name]) for name in CATALOG_TABLES)
 
 
-@dataclass(frozen=True)
-class Database:
-    """A relational database that holds the catalog tables.
-
-    `options` go to Spark's JDBC source for every table (user, password, fetchsize). `table_options`
-    add to them for one table, such as the partitionColumn and bounds that split a large read. With
-    `partitions`, the tables that have a customer_id are split by it without being told its bounds.
-    """
-
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
-    partitions: int = 1
-
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        def load(**options: object) -> DataFrame:
-            return spark.read.format("jdbc").load(**{"url": self.url, "fetchsize": 10000, **self.options, **options})
-
-        split = {}
-        if self.partitions > 1 and "customer_id" in INPUT_SCHEMAS[table]:
-            low, high = load(dbtable=table).selectExpr("min(customer_id)", "max(customer_id)").first()
-            bounds = {"lowerBound": low or 0, "upperBound": (high or 0) + 1}
-            split = {"partitionColumn": "customer_id", "numPartitions": self.partitions, **bounds}
-        return load(**{"dbtable": table, **split, **self.table_options.get(table, {})})
-
-
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each table as `<name>.parquet`, be that one file or a folder of files.
 
     Every call reads the table as it stands at that moment. The catalog can come from a `database`
-    instead, or from the newest snapshot in `snapshot_dir`.
+    instead, or from the newest snapshot in `snapshot_dir`. `elsewhere` gives single tables other paths.
     """
 
     spark: SparkSession
@@ -55,9 +31,10 @@ class Inputs:
     database: Database | None = None
     codes: CatalogCodes = DEFAULT_CODES
     snapshot_dir: str | None = None
+    elsewhere: Mapping[str, str | None] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
+        return str(self.elsewhere.get(table) or f"{str(self.folder).rstrip('/')}/{table}.parquet").rstrip("/")
 
     def table(self, name: str) -> DataFrame:
         if self.database is not None and name in CATALOG_TABLES:
@@ -66,6 +43,11 @@ class Inputs:
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
         return conform(reader.parquet(self.path(name)), name)
 
+    def files(self, table: str) -> DataFrame:
+        """The path, length and modificationTime of each of a table's files. None is opened."""
+        listed = self.spark.read.load(self.path(table), "binaryFile", recursiveFileLookup=True)
+        return listed.select("path", "length", "modificationTime")
+
     def catalog(self) -> Catalog:
         if self.snapshot_dir is not None:
             snapshot = Store(self.spark, self.snapshot_dir)
@@ -75,6 +57,20 @@ class Inputs:
         tables = side_by_side(self.spark, [partial(self.table, name) for name in CATALOG_TABLES])
         return Catalog(*tables, codes=self.codes)
 
+    def query(self, statement: str, split_column: str | None = None) -> DataFrame:
+        """The result of a SELECT on the catalog, with its own columns.
+
+        A database evaluates it itself, and may send it in parts by `split_column`. Over files Spark does, and the
+        tables' names hold within this statement alone, so the session's own views stay as they are.
+        """
+        if self.database is not None and self.snapshot_dir is None:
+            return self.database.query(self.spark, statement, split_column)
+        catalog = self.catalog()
+        tables = dict(zip(CATALOG_TABLES, (catalog.signals, catalog.links, catalog.devices)))
+        named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        verbatim = as_subquery(statement).replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {named} SELECT * FROM {verbatim}", **tables)
+
     def readings(self) -> DataFrame:
         """The live feed."""
         return self.table("readings")

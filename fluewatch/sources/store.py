@@ -7,118 +7,28 @@ the folders that make up each table. A job that stops before the commit has chan
     <root>/<table>/<write id>/<partition>=<value>/*.parquet
     <root>/_commits/v000/v000/v000/v001.json   (the version, three digits to a level)
 
-A store takes one writer at a time, and any number of readers.
+Any number of jobs may read and write at once. A commit is refused only if another has meanwhile changed
+the rows of a partition that it replaces or has read, or a progress note that it sets.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fluewatch.functions.clock import utc_date, utc_hour
 from fluewatch.plans.concurrency import side_by_side
+from fluewatch.sources.commits import CommitConflict, Snapshot, history, newest_snapshot, try_to_publish
 from fluewatch.sources.files import Folder
+from fluewatch.sources.tables import Table, Write
 
-_COMMITS = "_commits"
-_WHOLE_TABLE = ""
 _FOLDERS_PER_MERGE = 16
 
-# The label that Spark gives the partition of rows without a time.
-UNDATED = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """Divides a table by calendar period, so the number of partitions does not grow with the plants."""
-
-    name: str
-    time_column: str
-    label: Callable[[str], Column]
-
-    def column(self) -> Column:
-        return self.label(self.time_column).alias(self.name)
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Label the rows for writing. A large hour is spread over many tasks, and a small one stays in one file."""
-        by_hour_of_row = rows.withColumn("_hour", utc_hour(self.time_column)).hint("rebalance", "_hour")
-        return by_hour_of_row.select(*rows.columns, self.column())
-
-
-def by_hour(time_column: str = "hour_start") -> Partitioning:
-    """Partitions labelled with the epoch seconds at which the hour starts."""
-    return Partitioning("hour_epoch", time_column, F.unix_seconds)
-
-
-def by_day(time_column: str) -> Partitioning:
-    """Partitions labelled with the UTC date."""
-    return Partitioning("utc_date", time_column, utc_date)
-
-
-def days_between(labels: Iterable[str], start: datetime | None, stop: datetime | None) -> list[str]:
-    """Those `by_day` labels whose date overlaps the time from `start` up to but excluding `stop`."""
-    first = start.astimezone(timezone.utc).date() if start else date.min
-    last = (stop.astimezone(timezone.utc) - datetime.resolution).date() if stop else date.max
-    return [label for label in labels if first.isoformat() <= label <= last.isoformat()]
-
-
-@dataclass(frozen=True)
-class Table:
-    """An output table. `sorted_by` orders rows within files, so that filters on it skip pages."""
-
-    name: str
-    schema: str
-    partitioning: Partitioning | None = None
-    sorted_by: tuple[str, ...] = ()
-
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the hours or days that `rows` fall in."""
-        labels = rows.select(self.partitioning.column()).dropna().distinct()
-        return sorted(label for (label,) in labels.select(F.col(self.partitioning.name).cast("string")).collect())
-
-    def append(self, rows: DataFrame) -> "Write":
-        return self.substitute(rows, folders=())
-
-    def overwrite(self, rows: DataFrame) -> "Write":
-        return Write(self, rows, keeps=lambda label, folder, written: False)
-
-    def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> "Write":
-        """Replace the partitions that `rows` fall in, and `partitions` even if no row falls in them."""
-        cleared = {str(label) for label in partitions}
-        return Write(self, rows, keeps=lambda label, folder, written: label not in written and label not in cleared)
-
-    def substitute(self, rows: DataFrame, folders: Iterable[str]) -> "Write":
-        """Put `rows` in the place of some of `Store.folders`."""
-        replaced = set(folders)
-        return Write(self, rows, keeps=lambda label, folder, written: folder not in replaced)
-
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows, divided_by = rows.select(*self.columns), [self.partitioning.name] if self.partitioning else []
-        rows = self.partitioning.arrange(rows) if self.partitioning else rows.hint("rebalance")
-        if self.sorted_by:
-            rows = rows.sortWithinPartitions(*divided_by, *self.sorted_by)
-        return rows.write.partitionBy(*divided_by)
-
-
-@dataclass(frozen=True)
-class Write:
-    """Rows for a table. `keeps` says whether a partition's stored folder stays, given the partitions just written."""
-
-    table: Table
-    rows: DataFrame
-    keeps: Callable[[str, str, Mapping[str, str]], bool]
-
 
 @dataclass(frozen=True)
 class Staged:
@@ -127,62 +37,82 @@ class Staged:
     write: Write
     folders: Mapping[str, str]
 
-
-def _commit_file(version: int) -> str:
-    return "/v".join([_COMMITS, *f"{version:015,d}".split(",")]) + ".json"
-
-
-def _newest_commit(root: Folder, name: str = _COMMITS) -> str | None:
-    """Follows the last entry of each level, so a long history is never listed."""
-    if name.endswith(".json"):
-        return name
-    found = (_newest_commit(root, f"{name}/{child}") for child in reversed(root.children(name)))
-    return next(filter(None, found), None)
+    @property
+    def cleared(self) -> frozenset[str] | None:
+        return self.write.cleared | set(self.folders) if self.write.clears_own else self.write.cleared
 
 
 class Store:
     """The tables under one root folder, as of the commit that was newest when it was opened.
 
-    It moves on only through its own commits, so all that is read from it belongs together.
-    `progress` holds what jobs noted with their commits, such as the batches they have applied.
+    It moves on only through `commit` and `refresh`, so all that is read in between belongs together.
+    `progress` holds what jobs noted with their commits, such as the batches they have applied, and
+    `settings` what the first writer chose for all later ones.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
+        self._snapshot = newest_snapshot(self._root)
+        self._reads: dict[tuple[str, frozenset[str] | None], dict[str, int]] = {}
         self._own_folders: set[str] = set()
         self._own_tables: set[Table] = set()
-        newest = _newest_commit(self._root)
-        state = json.loads(self._root.read_text(newest)) if newest else {}
-        self.version: int = state.get("version", 0)
-        self.progress: dict[str, Any] = state.get("progress", {})
-        self._tables: dict[str, dict[str, list[str]]] = state.get("tables", {})
 
     @property
     def root(self) -> str:
         return self._root.path
 
+    @property
+    def version(self) -> int:
+        return self._snapshot.version
+
+    @version.setter
+    def version(self, number: int) -> None:
+        self._snapshot = replace(self._snapshot, version=number)
+
+    @property
+    def progress(self) -> Mapping[str, Any]:
+        return self._snapshot.progress
+
+    @property
+    def settings(self) -> Mapping[str, Any]:
+        return self._snapshot.settings
+
+    def refresh(self) -> None:
+        """Move on to the newest version. What was read before must not enter a later commit."""
+        self._snapshot, self._reads = newest_snapshot(self._root, self._snapshot), {}
+
+    def table_names(self) -> list[str]:
+        return sorted(self._snapshot.tables)
+
     def has(self, table: Table) -> bool:
-        return table.name in self._tables
+        return table.name in self._snapshot.tables
 
     def partitions(self, table: Table) -> list[str]:
         """The labels of the partitions that hold rows."""
-        return sorted(self._tables.get(table.name, {}))
+        return sorted(self.revisions(table))
+
+    def revisions(self, table: Table) -> dict[str, int]:
+        """The version in which the rows of each partition last changed."""
+        return self._snapshot.revisions_of(table.name)
 
     def folders(self, table: Table, partitions: Iterable[object] | None = None) -> list[str]:
         """Where the table's rows lie, for Spark or any other Parquet reader."""
-        stored = self._tables.get(table.name, {})
-        labels = stored if partitions is None else {str(label) for label in partitions}
+        stored = self._snapshot.tables.get(table.name, {})
+        labels = stored if partitions is None else set(map(str, partitions))
         return [f"{self.root}/{folder}" for label in sorted(labels) for folder in stored.get(label, [])]
 
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The table, or only some of its partitions. A table never written is empty."""
-        return self._read_folders(table, self.folders(table, partitions))
+        """The table, or some of its partitions, on which the next commit then rests. One never written is empty."""
+        labels = None if partitions is None else frozenset(map(str, partitions))
+        self._reads.setdefault((table.name, labels), self._snapshot.revisions_of(table.name, labels))
+        return self.read_folders(table, self.folders(table, labels))
 
     def read_staged(self, staged: Staged) -> DataFrame:
-        return self._read_folders(staged.write.table, [f"{self.root}/{name}" for name in staged.folders.values()])
+        return self.read_folders(staged.write.table, [f"{self.root}/{name}" for name in staged.folders.values()])
 
-    def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows of some of `folders`. Unlike `read`, this lets other writers go on changing their partitions."""
         if not folders:
             nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(table.schema))
             return self.spark.range(0).select(*nulls).where(F.lit(False))
@@ -195,36 +125,59 @@ class Store:
 
     def unseen(self, table: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """The rows that are not in the table yet, going by its unique `keys` or else by all columns, nulls too."""
+        key, stored = F.struct(*(keys or table.columns)), self.read_overlap(table, rows)
         if not self.partitions(table):
             return rows
-        key, stored = F.struct(*(keys or table.columns)), self.read_overlap(table, rows)
         seen = (stored if keys else stored.distinct()).select(key.alias("_seen"))
         return rows.join(seen, key == F.col("_seen"), "left_anti")
 
-    def commit(self, *writes: Write | Staged, progress: Mapping[str, Any] | None = None) -> None:
-        """Write the rows, then make all of them visible at once, together with the progress notes.
+    def commit(
+        self,
+        *writes: Write | Staged,
+        progress: Mapping[str, Any] | None = None,
+        settings: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Write the rows, then make all of them visible at once, together with the notes.
 
-        Raises FileExistsError if another writer has committed since this store was opened.
+        The files are written once, however many other commits come in between. Raises CommitConflict if one
+        of those changed what this one rests on.
         """
-        tables = dict(self._tables)
         staged = side_by_side(self.spark, [partial(self.stage, write) for write in writes if isinstance(write, Write)])
-        for each in staged + [write for write in writes if isinstance(write, Staged)]:
-            name, keeps = each.write.table.name, each.write.keeps
-            kept = {
-                label: [folder for folder in folders if keeps(label, f"{self.root}/{folder}", each.folders)]
-                for label, folders in tables.get(name, {}).items()
-            }
-            added = {label: [*kept.get(label, []), folder] for label, folder in each.folders.items()}
-            tables[name] = {label: folders for label, folders in (kept | added).items() if folders}
-        version, notes = self.version + 1, {**self.progress, **(progress or {})}
-        state = {"version": version, "progress": notes, "tables": tables}
-        self._root.create_text(_commit_file(version), json.dumps(state))
-        self.version, self.progress, self._tables = version, notes, tables
+        staged += [write for write in writes if isinstance(write, Staged)]
+        changes = [each for each in staged if each.write.rearranged is None]
+        replaced = [(each.write.table.name, each.cleared) for each in changes if not each.write.last_wins]
+        rests_on = {part: self._snapshot.revisions_of(*part) for part in replaced} | self._reads if changes else {}
+        while True:
+            draft = newest_snapshot(self._root, self._snapshot).successor()
+            for (name, labels), revisions in rests_on.items():
+                if draft.revisions_of(name, labels) != revisions:
+                    raise CommitConflict(f"another writer has changed {name} in {self.root}")
+            draft.note(progress or {}, settings or {}, self._snapshot)
+            for each in staged:
+                self._apply(each, draft)
+            if try_to_publish(self._root, draft):
+                break
+        self._snapshot, self._reads = draft, {} if changes else self._reads
+
+    def _apply(self, staged: Staged, draft: Snapshot) -> None:
+        table, rearranged = staged.write.table, staged.write.rearranged
+        stored = draft.tables.setdefault(table.name, {})
+        for label in list(stored) if staged.cleared is None else staged.cleared:
+            draft.put(table.name, label, [], has_other_rows=True)
+        for label, folder in staged.folders.items():
+            sources = {path for path in self.folders(table, [label]) if path in (rearranged or ())}
+            present = {f"{self.root}/{name}": name for name in stored.get(label, [])}
+            if rearranged is None or (sources and sources <= present.keys()):
+                kept = [name for path, name in present.items() if path not in sources]
+                draft.put(table.name, label, [*kept, folder], has_other_rows=rearranged is None)
+            else:
+                # Another writer has rewritten this partition, so its merged files are out of date.
+                draft.retired.append(folder)
 
     def stage(self, write: Write, writer: DataFrameWriter | None = None, merges: int = 0) -> Staged:
         """Write to a folder that did not exist before. A `writer` of the rows may lay out the files its own way."""
         folder = f"{write.table.name}/{self.version + 1:012d}-m{merges}-{uuid.uuid4().hex}"
-        (writer or write.table.writer(write.rows)).parquet(f"{self.root}/{folder}")
+        (writer.parquet if writer else partial(write.table.save, write.rows))(f"{self.root}/{folder}")
         written = self._partition_folders(write.table, folder)
         self._own_folders.update(written.values())
         self._own_tables.add(write.table)
@@ -237,35 +190,35 @@ class Store:
         """
         for table in list(self._own_tables):
             for merges in count():
-                mark = f"-m{merges}-"
-                piles = ([name for name in names if mark in name] for names in self._tables[table.name].values())
+                mark, partitions = f"-m{merges}-", self._snapshot.tables.get(table.name, {}).values()
+                piles = ([name for name in names if mark in name] for names in partitions)
                 folders = [f"{self.root}/{name}" for pile in piles if len(pile) >= _FOLDERS_PER_MERGE for name in pile]
                 if not folders:
                     break
-                merged = table.substitute(self._read_folders(table, folders), folders)
+                merged = table.rearrange(self.read_folders(table, folders), folders)
                 self.commit(self.stage(merged, merges=merges + 1))
 
     def _partition_folders(self, table: Table, folder: str) -> dict[str, str]:
         if table.partitioning is None:
-            return {_WHOLE_TABLE: folder}
+            return {"": folder}
         prefix = f"{table.partitioning.name}="
         names = [name for name in self._root.children(folder) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
-    def superseded(self, table: Table) -> list[str]:
-        """The table's folders, relative to the root, that this version no longer reads.
+    def unread_folders(self, table: Table) -> list[str]:
+        """The table's folders, relative to the root, that this version does not read. Writes under way are too."""
+        writes = (self._partition_folders(table, f"{table.name}/{name}") for name in self._root.children(table.name))
+        found = {folder for folders in writes for folder in folders.values()}
+        return sorted(found.difference(*self._snapshot.tables.get(table.name, {}).values()))
 
-        They may be deleted once readers of older versions have finished. Folders of a write that is
-        still under way are not listed.
-        """
-        live = {folder for folders in self._tables.get(table.name, {}).values() for folder in folders}
-        writes = [name for name in self._root.children(table.name) if name[:12] <= f"{self.version:012d}"]
-        found = [self._partition_folders(table, f"{table.name}/{name}").values() for name in writes]
-        return sorted({folder for folders in found for folder in folders} - live)
+    def superseded(self, table: Table) -> list[str]:
+        """Those `unread_folders` that a commit has dropped. They may be deleted once older readers have finished."""
+        retired = {folder for snapshot in history(self._root, self.version) for folder in snapshot.retired}
+        return [folder for folder in self.unread_folders(table) if folder in retired]
 
     def discard_own_superseded(self, table: Table) -> None:
         """Delete the superseded folders that this object wrote itself. Other runs' files stay."""
         own = {folder for folder in self._own_folders if folder.startswith(f"{table.name}/")}
-        for folder in own.difference(*self._tables.get(table.name, {}).values()):
+        for folder in own.difference(*self._snapshot.tables.get(table.name, {}).values()):
             self._root.remove(folder)
             self._own_folders.remove(folder)

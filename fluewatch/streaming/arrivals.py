@@ -16,11 +16,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fluewatch.functions.clock import MICROS
 from fluewatch.operators.hourly import merged_totals, value_totals
 from fluewatch.operators.readings import with_value
 from fluewatch.plans.lineage import cached
 from fluewatch.sources.schemas import INPUT_SCHEMAS
-from fluewatch.sources.store import Store, Table, Write, by_day
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table, Write, by_day
 from fluewatch.streaming.feed import Feed
 
 # Where the clock stands before the first reading and after the end of the feed, in epoch microseconds.
@@ -31,16 +33,25 @@ _PERIOD = ["signal_no", "period_start", "deadline"]
 
 @dataclass(frozen=True)
 class Progress:
-    """What a job must commit together with its output."""
+    """What a job must commit together with its output, and where the clock then stands, in epoch seconds."""
 
     writes: Sequence[Write]
     notes: Mapping[str, Any]
+    clock_seconds: int
 
 
 def missed_table(job: str) -> Table:
     return Table(f"{job}_missed", f"{_READINGS.schema}, period_start timestamp", by_day("period_start"))
 
 
+def missed_write(job: str, totals: DataFrame) -> Write:
+    """Append the readings of those totals that are each of the copies of one reading, the struct `missed`."""
+    logging.getLogger(__name__).warning("readings came out of order; see %s", missed_table(job).name)
+    copies = F.explode(F.sequence(F.lit(1), "n_rows"))
+    rows = totals.dropna(subset="missed").select("signal_no", "missed.*", "period_start", copies)
+    return missed_table(job).append(rows)
+
+
 def open_table(job: str) -> Table:
     figures = "n_rows bigint, n_valid bigint, value_sum decimal(38,6), max_value decimal(24,6)"
     return Table(f"{job}_open", f"signal_no string, period_start timestamp, deadline timestamp, {figures}")
@@ -71,14 +82,10 @@ def follow_arrivals(
         figures = *value_totals(), F.max("value").alias("max_value"), F.max("stored_at").alias("last_arrival")
         with cached(with_periods(with_value(readings)).groupBy(*keys, missed).agg(*figures)) as totals:
             arrived, n_missed = totals.agg(F.unix_micros(F.max("last_arrival")), F.count("missed")).first()
-            now, writes = _END if is_last else max(before, _BEGINNING if arrived is None else arrived), []
-            if n_missed:
-                logging.getLogger(__name__).warning("readings came out of order; see %s", missed_table(job).name)
-                copies = F.explode(F.sequence(F.lit(1), "n_rows"))
-                rows = totals.dropna(subset="missed").select("signal_no", "missed.*", "period_start", copies)
-                writes.append(missed_table(job).append(rows))
+            now = _END if is_last else max(before, _BEGINNING if arrived is None else arrived)
+            writes = [missed_write(job, totals)] if n_missed else []
             timely = totals.where("deadline IS NOT NULL AND missed IS NULL").drop("missed", "last_arrival")
-            step(timely, F.timestamp_micros(F.lit(now)), Progress(writes, {**notes, note: now}))
+            step(timely, F.timestamp_micros(F.lit(now)), Progress(writes, {**notes, note: now}, now // MICROS))
 
     is_one_batch = feed.is_one_batch()
     feed.apply_batches(feed.readings(), store, lambda readings, notes: apply(readings, notes, is_one_batch))
@@ -92,15 +99,20 @@ def close_periods(
     job: str,
     with_periods: Callable[[DataFrame], DataFrame],
     on_close: Callable[[DataFrame, Progress], None],
+    notes_at: Callable[[int], Mapping[str, Any]] | None = None,
 ) -> None:
-    """Hand `on_close` the per-sensor totals of each period, whole and once, when the clock reaches its deadline."""
+    """Hand `on_close` the per-sensor totals of each period, whole and once, when the clock reaches its deadline.
+
+    `notes_at` turns the clock into further notes for every commit, also for one that closes no readings.
+    """
     table = open_table(job)
 
     def close(arrivals: DataFrame, now: Column, progress: Progress) -> None:
         both, is_closed = store.read(table).unionByName(arrivals), F.col("deadline") <= now
         still_open = both.where(~is_closed).groupBy(*_PERIOD)
         remaining = still_open.agg(*merged_totals(), F.max("max_value").alias("max_value"))
-        progress = Progress([*progress.writes, table.overwrite(remaining)], progress.notes)
+        notes = {**progress.notes, **(notes_at(progress.clock_seconds) if notes_at else {})}
+        progress = Progress([*progress.writes, table.overwrite(remaining)], notes, progress.clock_seconds)
         if both.where(is_closed).isEmpty():
             store.commit(*progress.writes, progress=progress.notes)
         else:

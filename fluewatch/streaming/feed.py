@@ -71,6 +71,7 @@ class Feed:
 
         def apply_once(batch: DataFrame, number: int) -> None:
             job = f"stream:{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+            store.refresh()
             if number > store.progress.get(job, -1):
                 with _adaptive_execution(batch.sparkSession, like=self.inputs.spark):
                     step(batch, {job: number})

@@ -12,7 +12,8 @@ from fluewatch.jobs.readings import REJECTED_READINGS
 from fluewatch.operators.readings import invalid_readings, valid_readings
 from fluewatch.plans.joins import lookup_join
 from fluewatch.plans.lineage import cached
-from fluewatch.sources.store import Store, Table, by_day
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table, by_day
 from fluewatch.streaming.feed import Feed
 
 # `minute` numbers the minute of `ts`. Files carry statistics for it, whatever encoding the session gives times.

@@ -11,7 +11,8 @@ from fluewatch.operators.hourly import device_means
 from fluewatch.operators.readings import has_key
 from fluewatch.plans.joins import lookup_join
 from fluewatch.plans.lineage import cached
-from fluewatch.sources.store import Store, Table, by_day
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table, by_day
 from fluewatch.streaming.arrivals import Progress, close_periods, follow_arrivals
 from fluewatch.streaming.feed import Feed
 from fluewatch.streaming.reports import close_hours

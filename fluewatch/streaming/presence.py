@@ -9,7 +9,8 @@ from fluewatch.functions.clock import HOUR, MICROS, MINUTE, from_epoch, micros_b
 from fluewatch.operators.catalog import counted_sensors, linked
 from fluewatch.operators.readings import has_key, with_value
 from fluewatch.plans.lineage import cached
-from fluewatch.sources.store import Store, Table, by_day, days_between
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table, by_day, days_between
 from fluewatch.streaming.feed import Feed
 
 SIGNAL_STATUS = Table(
@@ -106,6 +107,6 @@ def track_device_sessions(feed: Feed, store: Store, gap_seconds: int = 90 * MINU
             days = DEVICE_SESSIONS.partitions_of(touched)
             untouched = store.read(DEVICE_SESSIONS, days).join(reach, in_reach, "left_anti")
             sessions = untouched.unionByName(merge_spans(touched.unionByName(spans), gap_seconds))
-            store.commit(DEVICE_SESSIONS.substitute(sessions, store.folders(DEVICE_SESSIONS, days)), progress=progress)
+            store.commit(DEVICE_SESSIONS.substitute(sessions, days), progress=progress)
 
     feed.apply_batches(feed.readings(), store, extend)

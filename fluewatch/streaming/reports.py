@@ -1,12 +1,15 @@
 """The hourly reports, continuously: published once when an hour closes, or revised as readings come."""
 
 from collections.abc import Callable, Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import DEFAULT_CLOCK, ReportClock
-from fluewatch.jobs.reports import REPORT_TABLES, clock_note, is_published_to, publish_reports
+from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock
+from fluewatch.jobs.corrections import WITH_EDITS
+from fluewatch.jobs.reports import REPORT_TABLES, clock_setting, publish_reports
+from fluewatch.jobs.totals import ALL_HOURS, PUBLISHED_TOTALS, TOTALS_FIELDS, closed_hours, closed_note
 from fluewatch.operators.catalog import counted_sensors, is_flow, is_pollutant
 from fluewatch.operators.devices import reports_as_of
 from fluewatch.operators.hourly import device_emissions, device_means, signal_totals
@@ -16,15 +19,14 @@ from fluewatch.operators.reports import all_reports, factory_report
 from fluewatch.plans.joins import lookup_join
 from fluewatch.plans.lineage import cached, checkpoint
 from fluewatch.sources.schemas import INPUT_SCHEMAS
-from fluewatch.sources.store import Store, Table, by_day, by_hour
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table, by_day, by_hour
 from fluewatch.streaming.arrivals import Progress, close_periods
 from fluewatch.streaming.feed import Feed
 
-RECEIVED_TOTALS = Table(
-    "received_totals",
-    "signal_no string, hour_start timestamp, n_rows bigint, n_valid bigint, value_sum decimal(38,6)",
-    by_hour(),
-)
+REPORTS_JOB = "hourly_reports"
+
+RECEIVED_TOTALS = Table("received_totals", TOTALS_FIELDS, by_hour())
 LATE_READINGS = Table(
     "late_readings",
     f"{INPUT_SCHEMAS['readings']}, hour_start timestamp, late_seconds bigint, would_count boolean",
@@ -39,6 +41,7 @@ def close_hours(
     clock: ReportClock,
     grace_seconds: int,
     on_close: Callable[[DataFrame, Progress], None],
+    notes_at: Callable[[int], Mapping[str, Any]] | None = None,
 ) -> None:
     """Hand `on_close` the per-sensor totals of each hour, whole and once, when it closes.
 
@@ -51,6 +54,7 @@ def close_hours(
         job,
         lambda readings: readings.withColumns({"period_start": clock.hour_start("ts"), "deadline": deadline}),
         lambda totals, progress: on_close(totals.withColumnRenamed("period_start", "hour_start"), progress),
+        notes_at,
     )
 
 
@@ -67,17 +71,30 @@ def publish_closed_hours(
     With `apply_edits`, the logged edits of the device register count up to each hour's end.
     """
 
-    def publish(totals: DataFrame, progress: Progress) -> None:
+    def publish(closing: DataFrame, progress: Progress) -> None:
+        totals = closing.withColumnRenamed("deadline", "closed_at")
         if apply_edits:
             reports = reports_as_of(totals, feed.inputs.catalog(), feed.inputs.device_changes(), clock)
         else:
             reports = all_reports(totals, feed.inputs.catalog())
-        publish_reports(store, reports, (), *progress.writes, clock=clock, messages=messages, progress=progress.notes)
+        writes = PUBLISHED_TOTALS.replace(totals), *progress.writes
+        notes = {"progress": progress.notes, "settings": WITH_EDITS if apply_edits else {}}
+        publish_reports(store, reports, (), *writes, clock=clock, messages=messages, **notes)
+
+    def closed_by(seconds: int) -> Mapping[str, Any]:
+        return closed_note(ALL_HOURS.start, seconds - grace_seconds - HOUR + 1)
+
+    if closed_hours(store) is None:
+        # From here on other jobs know the store's clock, and that its open hours are not theirs to fill.
+        store.commit(progress=closed_by(ALL_HOURS.start), settings=clock_setting(clock))
+    if closed_hours(store).start != ALL_HOURS.start:
+        raise ValueError(f"the hours in {store.root} are closed by a clock")
+    close_hours(feed, store, REPORTS_JOB, clock, grace_seconds, publish, closed_by)
+
 
-    if not is_published_to(store):
-        # From here on other jobs know the store's clock, and that it is not theirs to fill.
-        store.commit(progress=clock_note(clock))
-    close_hours(feed, store, "hourly_reports", clock, grace_seconds, publish)
+def late_store(spark: SparkSession, output_dir: str) -> Store:
+    """The store inside an output folder that holds its late readings."""
+    return Store(spark, f"{str(output_dir).rstrip('/')}/late")
 
 
 def divert_late_readings(feed: Feed, store: Store, clock: ReportClock = DEFAULT_CLOCK, grace_seconds: int = 0) -> None:
@@ -123,7 +140,7 @@ def revise_factory_report(feed: Feed, store: Store, clock: ReportClock = DEFAULT
             emissions = device_emissions(device_means(earlier.unionByName(arrived), sensors))
             revised = factory_report(emissions).join(affected, key, "left_semi")
             report = store.read(table, hours).join(affected, key, "left_anti").unionByName(revised)
-            notes = {**progress, **clock_note(clock)}
-            store.commit(RECEIVED_TOTALS.append(arrived), table.replace(report), progress=notes)
+            writes = RECEIVED_TOTALS.append(arrived), table.replace(report)
+            store.commit(*writes, progress=progress, settings=clock_setting(clock))
 
     feed.apply_batches(feed.readings(), store, revise)

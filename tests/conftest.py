@@ -10,6 +10,9 @@ import pytest
 
 from fluewatch.session import local_session
 from fluewatch.sources.files import Folder
+from fluewatch.sources.store import Store
+from tests.plants import single_stack
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +37,23 @@ def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def output_dir(tmp_path):
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def reopen(spark, output_dir):
+    """Opens the output as a new run would."""
+    return lambda: Store(spark, output_dir)
+
+
+@pytest.fixture
+def stack(tmp_path_factory):
+    """Writes the single stack's tables, with some replaced, to a new folder."""
+    return lambda **tables: write_inputs(tmp_path_factory.mktemp("in"), **single_stack() | tables)
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options for one test."""

@@ -1,6 +1,7 @@
 """Building small input folders, and comparing results."""
 
 import math
+import os
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -67,6 +68,21 @@ def write_inputs(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def deliver(data_dir: str, *readings) -> Path:
+    """Add a file to the feed, newer than all that are there."""
+    folder = Path(data_dir, "readings.parquet")
+    newest = int(max(file.stat().st_mtime for file in folder.iterdir())) + 1
+    write_table(path := folder / f"part-{newest}.parquet", "readings", readings)
+    os.utime(path, (newest, newest))
+    return path
+
+
+def break_feed(data_dir: str) -> None:
+    """Put bytes made up for the test in the place of the feed's files, for a job that must not open them."""
+    for file in Path(data_dir, "readings.parquet").iterdir():
+        file.write_bytes(b"not parquet")
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=timezone.utc) if value.tzinfo is None else value.astimezone(timezone.utc)

@@ -3,6 +3,7 @@
 import pytest
 
 from fluewatch import cli
+from fluewatch.functions.row_keys import MILLISECONDS
 from tests.plants import small_plant
 from tests.support import at, rows, write_inputs
 
@@ -44,3 +45,10 @@ def test_an_option_inside_a_group_has_the_default_that_its_query_gives_it():
     parse = cli.build_parser().parse_args
     assert parse(["stream_live_catalog_reports", "in"]).time_zone == "Asia/Kolkata"
     assert parse(["stream_hourly_reports", "in"]).time_zone is None
+
+
+def test_options_may_be_lists_or_named_values():
+    parse = cli.build_parser().parse_args
+    given = parse(["ingest_keys_by_catalog", "in", "--signals", "S1", "S 2", "--suffixes", "13ms"])
+    assert (given.signals, given.suffixes) == (["S1", "S 2"], [MILLISECONDS])
+    assert parse(["load_query_results", "in", "--statements", "one=SELECT 1=1"]).statements == {"one": "SELECT 1=1"}

@@ -29,17 +29,6 @@ def inputs(spark, tmp_path_factory):
     return Inputs(spark, write_inputs(tmp_path_factory.mktemp("untidy"), **untidy_plant(seed=2)))
 
 
-@pytest.fixture
-def output_dir(tmp_path):
-    return str(tmp_path / "out")
-
-
-@pytest.fixture
-def reopen(spark, output_dir):
-    """Opens the output as a new run would."""
-    return lambda: Store(spark, output_dir)
-
-
 def test_hourly_run_replaces_only_its_own_hour_even_with_nothing(spark, tmp_path, output_dir, reopen, stop_at_commit):
     plant = small_plant()
     plant["t_device"] += [("D9", "One", "B1", 1, 1), ("D9", "Other", "B1", 1, 1)]

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import epoch_seconds
 from fluewatch.operators.catalog import counted_sensors
+from fluewatch.sources.database import Database
 from fluewatch.sources.files import Folder
-from fluewatch.sources.inputs import CATALOG_TABLES, Database, Inputs
+from fluewatch.sources.inputs import CATALOG_TABLES, Inputs
 from fluewatch.sources.schemas import SchemaMismatch
-from fluewatch.sources.store import Store, Table, by_day, by_hour
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table, by_day, by_hour
 from tests.plants import small_plant
 from tests.support import hour, rows, write_inputs
 
