@@ -8,16 +8,27 @@ from contextlib import contextmanager, suppress
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+# Hadoop's schemes, with those under which PyArrow knows the same file systems.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"} | {same: same for same in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")}
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as PyArrow spells it. Jobs ask before they start, so that an unknown file system fails early."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _SCHEMES:
+        raise ValueError(f"tasks cannot open files under {scheme}: use one of {', '.join(sorted(_SCHEMES))}")
+    return f"{_SCHEMES[scheme]}:{rest}"
+
 
 def open_file(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = FileSystem.from_uri(arrow_uri(uri))
     return file_system.open_input_file(path)
 
 
 @contextmanager
 def whole_file(uri: str) -> Iterator[pa.NativeFile]:
     """A stream whose file appears only when it is complete, so a task that is run again replaces it whole."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = FileSystem.from_uri(arrow_uri(uri))
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
     stream = file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20)
     try:

@@ -18,7 +18,8 @@ from fluewatch.llm.batches import text_portions
 from fluewatch.llm.scratch import Scratch
 from fluewatch.llm.tokenizer import Vocabulary
 from fluewatch.plans.joins import lookup_join
-from fluewatch.sources.store import Store, Table
+from fluewatch.sources.store import Store
+from fluewatch.sources.tables import Table
 
 _GROUP = ["source", "lang", "tokenizer"]
 _DOCUMENT = ["doc_id", "fingerprint", *_GROUP]
@@ -26,7 +27,10 @@ _MEASURES = ["n_docs", "n_bytes", "n_tokens"]
 _FIGURES = "source string, lang string, tokenizer string, n_docs bigint, n_bytes bigint, n_tokens bigint"
 
 TOTALS = Table("totals", _FIGURES)
-JOURNAL = Table("journal", f"doc_id bigint, fingerprint bigint, {_FIGURES}", sorted_by=("tokenizer", "doc_id"))
+JOURNAL = Table(
+    "journal", f"doc_id bigint, fingerprint bigint, {_FIGURES}", sorted_by=("tokenizer", "doc_id"), clustered=True
+)
+_ID_RANGES = 16
 
 
 class TokenLedger:
@@ -57,7 +61,7 @@ class TokenLedger:
         touched = self._store.read(JOURNAL, []).select("doc_id")
         for changes in (upserts, deletes):
             touched = touched if changes is None else touched.union(changes.select("doc_id"))
-        deltas = _negated(_summed(_with_id_among(self._journal(), touched), _DOCUMENT))
+        deltas = _negated(_summed(_with_id_among(self._journal_around(touched), touched), _DOCUMENT))
         if upserts is not None:
             deltas = deltas.unionByName(_counted(upserts, self._vocabulary))
         with Scratch(self._store.spark) as scratch:
@@ -86,6 +90,15 @@ class TokenLedger:
     def _journal(self) -> DataFrame:
         return self._store.read(JOURNAL).where(F.col("tokenizer") == self._vocabulary.version)
 
+    def _journal_around(self, ids: DataFrame) -> DataFrame:
+        """The journal's files are ranges of ids, so a few ranges around these let the scan skip the rest."""
+        is_near = F.isnull("doc_id")
+        if self.last_batch >= 0:
+            ranges = ids.select(F.col("doc_id").cast("long")).dropna().repartitionByRange(_ID_RANGES, "doc_id")
+            for _, low, high in ranges.groupBy(F.spark_partition_id()).agg(F.min("doc_id"), F.max("doc_id")).collect():
+                is_near |= F.col("doc_id").between(low, high)
+        return self._journal().where(is_near)
+
 
 def _described(docs: DataFrame) -> DataFrame:
     # A hash skips nulls, so their places are hashed too.

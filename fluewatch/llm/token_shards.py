@@ -21,7 +21,7 @@ from fluewatch.llm.batches import batched_rows, text_portions, tuples
 from fluewatch.llm.rows import keyed
 from fluewatch.llm.scratch import stored
 from fluewatch.llm.seekable import FrameReader, FrameWriter
-from fluewatch.llm.shared_files import open_file, whole_file
+from fluewatch.llm.shared_files import arrow_uri, open_file, whole_file
 from fluewatch.llm.shipping import ship_code
 from fluewatch.llm.tokenizer import Vocabulary
 from fluewatch.sources.files import Folder
@@ -41,12 +41,13 @@ def write_token_shards(
     with the document that brings it to `shard_tokens`. The folder must be new or empty.
     """
     target = Folder(docs.sparkSession, folder)
+    uri = arrow_uri(target.uri)
     target.claim()
     id_bytes = 2 if max(end_id, *Tokenizer.from_str(vocabulary.definition.value).get_vocab().values()) < 1 << 16 else 4
     order = ["doc_id", F.xxhash64("text"), "key"]
     in_order = keyed(docs, "doc_id", "text").drop("row").repartitionByRange(*order).sortWithinPartitions(*order)
     encode = partial(_encoded, vocabulary=vocabulary, end_id=end_id, id_bytes=id_bytes)
-    write = partial(_write_shards, uri=target.uri, shard_tokens=shard_tokens, level=level)
+    write = partial(_write_shards, uri=uri, shard_tokens=shard_tokens, level=level)
     index = in_order.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda batches: batched_rows(write(encode(batches)), _INDEX), from_arrow_schema(_INDEX)
     )
@@ -69,7 +70,7 @@ def read_token_shards(spark: SparkSession, folder: str, wanted: DataFrame | None
         index = index.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
     frames = index.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("frame", "doc_id"))).alias("frames"))
     requests = frames.join(shards, "shard").select("shard", "start", "id_bytes", "frames")
-    read = partial(_read_frames, uri=source.uri)
+    read = partial(_read_frames, uri=arrow_uri(source.uri))
     return requests.repartition(max(shards.count(), 1)).mapInArrow(
         lambda batches: batched_rows(read(tuples(batches)), _DOCUMENT), from_arrow_schema(_DOCUMENT)
     )

@@ -20,9 +20,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fluewatch.llm.batches import batched_rows, tuples
 from fluewatch.llm.scratch import Scratch, stored
-from fluewatch.llm.shared_files import open_file
+from fluewatch.llm.shared_files import arrow_uri, open_file
 from fluewatch.llm.shipping import ship_code
 from fluewatch.llm.warc_format import Archive
+from fluewatch.sources.files import Folder
 
 _SPLITS_PER_TASK = 8
 _POINTER = pa.schema({"path": pa.string(), "offset": pa.int64(), "target": pa.int64()})
@@ -48,6 +49,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 8 << 20)
     block is an HTTP message) and payload. A truncated or damaged file fails the job with `BrokenArchive`.
     """
     ship_code(spark)
+    arrow_uri(Folder(spark, folder).uri)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     files = files.select(F.col("_metadata.file_path").alias("path"), "length").where("length > 0")
     n_splits = F.ceil(F.col("length") / split_bytes)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fluewatch.llm.batches import tuples
 from fluewatch.llm.rows import keyed
-from fluewatch.llm.shared_files import whole_file
+from fluewatch.llm.shared_files import arrow_uri, whole_file
 from fluewatch.llm.shipping import ship_code
 from fluewatch.plans.joins import lookup_join
 from fluewatch.sources.files import Folder
@@ -37,6 +37,7 @@ def write_archives(
     """
     spark, target = pages.sparkSession, Folder(pages.sparkSession, folder)
     ship_code(spark)
+    uri = arrow_uri(target.uri)
     target.claim()
     date = F.lit(f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -51,7 +52,7 @@ def write_archives(
         .where("n > 1")
     )
     records = lookup_join(rows, originals, list(content), "left").select(_record(date).alias("record"))
-    written = records.mapInArrow(partial(_write_file, uri=target.uri, gzip_level=gzip_level), "n_records long")
+    written = records.mapInArrow(partial(_write_file, uri=uri, gzip_level=gzip_level), "n_records long")
     return written.agg(F.sum("n_records")).first()[0] or 0
 
 

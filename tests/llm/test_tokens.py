@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from fluewatch.llm import tokenizer
 from fluewatch.llm.seekable import DamagedFile, FrameReader, FrameWriter
-from fluewatch.llm.shared_files import whole_file
+from fluewatch.llm.shared_files import arrow_uri, whole_file
 from fluewatch.llm.token_ledger import JOURNAL, TokenLedger
 from fluewatch.llm.token_shards import read_token_shards, write_token_shards
 from fluewatch.llm.tokenizer import Vocabulary
@@ -184,3 +184,19 @@ def test_the_journal_does_not_gain_a_folder_with_every_batch(spark, vocabulary,
     assert not ledger.apply(3, documents(spark, [(7, "a replay")]))
     n_docs, n_tokens = map(sum, zip(*ledger.totals().select("n_docs", "n_tokens").collect()))
     assert (n_docs, n_tokens) == (2, sum(len(plain_ids(text)) for text in texts[2:]))
+
+
+def test_one_changed_document_reads_about_a_page_of_the_journal(spark, vocabulary, tmp_path, rows_moved):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'one' AS text", "'web' AS source", "'en' AS lang")
+    ledger = TokenLedger(spark, str(tmp_path), vocabulary)
+    ledger.apply(0, docs)
+    with rows_moved() as moved:
+        ledger.apply(1, deletes=spark.sql("SELECT 12345L AS doc_id"))
+    assert moved["read"] < 2_000 and totals_of(ledger) == {("web", "en", 29_999, 3 * 29_999, 29_999): 1}
+
+
+def test_hadoops_schemes_are_spelt_as_arrow_knows_them():
+    assert arrow_uri("s3a://bucket/tokens/0.zst") == "s3://bucket/tokens/0.zst"
+    assert arrow_uri("hdfs://names:8020/tokens") == "hdfs://names:8020/tokens"
+    with pytest.raises(ValueError, match="webhdfs"):
+        arrow_uri("webhdfs://names/tokens")
