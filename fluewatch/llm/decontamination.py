@@ -1,39 +1,45 @@
-"""Finding benchmark text in documents with an Aho-Corasick automaton.
+"""Finding benchmark text in documents with one Aho-Corasick automaton.
 
-Both sides are normalised to their words, with A-Z in lower case, between single spaces. A word is a
-run of ASCII letters, digits and characters beyond ASCII. The automaton holds every window of the
-benchmark, so each text is scanned once however many windows there are.
+Both sides are normalised to their words, with A-Z in lower case. A word is a run of ASCII letters, digits
+and characters beyond ASCII, and words are taken as equal if their 64-bit hashes are. The automaton holds
+every window of the benchmark, so each text is scanned once however large the benchmark is.
 """
 
-import re
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import lru_cache, reduce
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh3_64_intdigest
 
+from fluewatch.llm.automaton import NO_PATTERN, OTHER_WORD, Automaton
+from fluewatch.llm.batches import binary_array, offsets_of, portions, ranges, text_bytes
 from fluewatch.llm.rows import enclosed, opened
-from fluewatch.llm.scratch import Scratch, stored
+from fluewatch.llm.shared_arrays import SharedArrays
 from fluewatch.llm.shipping import ship_code
-from fluewatch.plans.joins import lookup_join
+from fluewatch.llm.words import Words, alphabet, split_words
 
-_WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
-_FOLDING = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
+_WORD_BYTES = alphabet(rb"[0-9A-Za-z\x80-\xff]")
 _SPAN = pa.struct({name: pa.int64() for name in ("first_word", "n_words", "start", "stop")})
 _FINDINGS = pa.struct({"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": pa.list_(_SPAN)})
 
 
+class _Legend(NamedTuple):
+    """What the automaton's numbers stand for: words by their sorted hashes, each pattern's items, and their ids."""
+
+    word_hashes: np.ndarray
+    item_offsets: np.ndarray
+    items: np.ndarray
+    id_bytes: np.ndarray
+    id_offsets: np.ndarray
+
+
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window_words: int = 10,
-    text_columns: Sequence[str] = ("text",),
-    automaton_bytes: int = 1 << 20,
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, text_columns: Sequence[str] = ("text",)
 ) -> DataFrame:
     """Add where each document repeats `window_words` consecutive words of a benchmark item.
 
@@ -44,94 +50,87 @@ def find_contamination(
     Adds n_words, n_hit (words inside a match), contaminated, item_ids (sorted strings) and spans: the
     maximal runs of hit words, with `start` and `stop` in code points of the original text.
 
-    The benchmark is measured before it is broadcast. An automaton takes about 400 times its text in
-    memory, so beyond `automaton_bytes` of text the items are divided, and each part gets a scan of its own.
-    Only hits are kept between the scans, never the texts.
+    The automaton takes about 25 times the benchmark's text. It is built once, where the job starts, and the
+    workers of an executor map one copy of it into memory.
     """
     ship_code(docs.sparkSession)
-    *other_parts, last_part = _benchmark_parts(benchmark, text_columns, automaton_bytes)
-    rows = enclosed(docs).withColumn("earlier", F.lit(None).cast(from_arrow_type(pa.list_(_FINDINGS))))
-    if other_parts:
-        rows = _with_earlier_hits(rows, other_parts, window_words)
-    rows = rows.withColumn("findings", _scan(last_part, window_words))
+    items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*text_columns)).alias("text"))
+    automaton, legend = _compiled(items.where(F.col("text") != "").distinct().toArrow(), window_words)
+    shared, n_arrays = SharedArrays.of(docs.sparkSession, [*automaton, *legend]), len(automaton)
+
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def scan_for_benchmark(texts: pa.Array) -> pa.Array:
+        arrays = shared.opened()
+        mapped = Automaton(*arrays[:n_arrays]), _Legend(*arrays[n_arrays:])
+        return pa.concat_arrays([_findings(texts[part], *mapped) for part in portions(texts)])
+
+    # Marked so that a filter on the result does not make Spark scan twice.
+    rows = enclosed(docs).withColumn("findings", scan_for_benchmark.asNondeterministic()("row.text"))
     n_hit = F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda total, more: total + more)
     rows = rows.select("row", "findings.*").withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
     return opened(rows, "n_words", "n_hit", "contaminated", "item_ids", "spans")
 
 
-def _benchmark_parts(benchmark: DataFrame, text_columns: Sequence[str], part_bytes: int) -> list[DataFrame]:
-    """The distinct (item_id, text) in parts of at most `part_bytes` plus one text. There is always a part."""
-    texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*text_columns)).alias("text"))
-    texts = texts.where(F.col("text") != "").distinct()
-    size = F.octet_length(F.concat_ws("", "item_id", "text"))
-    total = texts.agg(F.sum(size)).first()[0] or 0
-    if total <= part_bytes:
-        return [texts]
-    lane = F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-total // (16 * part_bytes))))
-    before = F.sum(size).over(Window.partitionBy(lane).orderBy("item_id", "text")) - size
-    texts = stored(texts.withColumn("part", F.concat_ws("-", lane, F.floor(before / part_bytes))))
-    return [texts.where(F.col("part") == name).drop("part") for (name,) in texts.select("part").distinct().collect()]
-
-
-def _with_earlier_hits(rows: DataFrame, parts: Sequence[DataFrame], window_words: int) -> DataFrame:
-    """Set `earlier` to the findings of those parts that hit a text. Equal texts share them, by their digest."""
-    digest = F.sha2("row.text", 256).alias("digest")
-    with Scratch(rows.sparkSession) as scratch:
-        scans = (rows.withColumn("findings", _scan(part, window_words)) for part in parts)
-        hits = [scratch.store(scan.where("size(findings.spans) > 0").select(digest, "findings")) for scan in scans]
-        earlier = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_set("findings").alias("earlier"))
-        return lookup_join(rows.select("row", digest), earlier, ["digest"], "left")
-
-
-def _scan(part: DataFrame, window_words: int) -> Column:
-    items = part.sparkSession.sparkContext.broadcast(tuple(map(tuple, part.collect())))
-
-    @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def scan_for_benchmark(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        automaton = _automaton(items.value, window_words)
-        documents = zip(texts.cast(pa.large_binary()), earlier.to_pylist())
-        return pa.array([_findings(text.as_py() or b"", automaton, hits or []) for text, hits in documents], _FINDINGS)
-
-    # Marked so that a filter on the result does not make Spark scan twice.
-    return scan_for_benchmark.asNondeterministic()("row.text", "earlier")
-
-
-def _spaced(words: list[bytes]) -> str:
-    """One character per byte, with a space on both sides of every word, so that only whole words match."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
-
-
-@lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[str | None, str], ...], window_words: int) -> ahocorasick.Automaton:
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = text.encode().translate(_FOLDING).split()
-        for start in range(max(len(words) - window_words, 0) + 1) if words else ():
-            owners[_spaced(words[start : start + window_words])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in owners.items():
-        automaton.add_word(window, (window.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _findings(text: bytes, automaton: ahocorasick.Automaton, earlier: list[dict]) -> dict:
-    """What the automaton finds in a text, joined with the findings of earlier scans."""
-    words = text.translate(_FOLDING).split()
-    spaced = _spaced(words)
-    matches = list(automaton.iter(spaced)) if len(automaton) else []
-    if not matches and not earlier:
-        return {"n_words": len(words), "item_ids": [], "spans": []}
-    is_hit = np.zeros(len(words), bool)
-    for span in (span for found in earlier for span in found["spans"]):
-        is_hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
-    # A match ends on the space after its last word, so the spaces before that one count the words so far.
-    spaces = np.flatnonzero(np.frombuffer(spaced.encode("latin-1"), np.uint8) == 0x20)
-    ends, windows = [end for end, _ in matches], [window for _, window in matches]
-    for stop, (n_words, _) in zip(np.searchsorted(spaces, ends).tolist(), windows):
-        is_hit[stop - n_words : stop] = True
-    places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
-    runs = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2).tolist()
-    spans = [{"first_word": a, "n_words": b - a, "start": places[a][0], "stop": places[b - 1][1]} for a, b in runs]
-    item_ids = set().union(*(found["item_ids"] for found in earlier), *(owners for _, owners in set(windows)))
-    return {"n_words": len(words), "item_ids": sorted(item_ids), "spans": spans}
+def _hashes(words: Words) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words.distinct.to_numpy(zero_copy_only=False)), np.uint64)
+
+
+def _compiled(items: pa.Table, window_words: int) -> tuple[Automaton, _Legend]:
+    words = split_words(*text_bytes(items["text"].combine_chunks()), _WORD_BYTES)
+    word_hashes, numbers = np.unique(_hashes(words), return_inverse=True)
+    n_words = np.diff(words.offsets)
+    n_windows = np.maximum(n_words - window_words + 1, n_words > 0)
+    starts, lengths = ranges(words.offsets[:-1], n_windows), np.repeat(np.minimum(n_words, window_words), n_windows)
+    automaton, patterns = Automaton.of_patterns(numbers[words.codes], starts, lengths)
+    ids = items["item_id"].drop_null().unique().sort()
+    item = np.repeat(pc.fill_null(pc.index_in(items["item_id"], ids), -1).to_numpy(), n_windows)
+    return automaton, _Legend(word_hashes, *_grouped(patterns, item, len(automaton.lengths)), *text_bytes(ids))
+
+
+def _grouped(groups: np.ndarray, members: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each group's distinct members in order, as offsets and members. A negative member is none."""
+    pairs = np.unique((groups.astype(np.int64) << 32 | members)[members >= 0])
+    return offsets_of(np.bincount(pairs >> 32, minlength=n_groups)), pairs.astype(np.int32)
+
+
+def _findings(texts: pa.Array, automaton: Automaton, legend: _Legend) -> pa.StructArray:
+    data, offsets = text_bytes(texts)
+    words = split_words(data, offsets, _WORD_BYTES)
+    numbers = legend.word_hashes.searchsorted(hashes := _hashes(words))
+    numbers[numbers == legend.word_hashes.searchsorted(hashes, "right")] = OTHER_WORD
+    # Another word after each text keeps matches from crossing into the next.
+    owners, stream = words.owners(), np.full(len(words.codes) + len(texts), OTHER_WORD)
+    stream[places := np.arange(len(owners)) + owners] = numbers[words.codes]
+    patterns = automaton.scan(stream)[places]
+    ends = np.flatnonzero(patterns != NO_PATTERN)
+    item_ids = _item_ids(owners[ends], patterns[ends], len(texts), automaton, legend)
+    spans = _spans(data, offsets, words, ends + 1 - automaton.lengths[patterns[ends]], ends, owners[ends])
+    return pa.StructArray.from_arrays([pa.array(np.diff(words.offsets)), item_ids, spans], fields=list(_FINDINGS))
+
+
+def _item_ids(texts: np.ndarray, patterns: np.ndarray, n_texts: int, automaton: Automaton, legend: _Legend) -> pa.Array:
+    places, patterns = map(np.concatenate, zip(*automaton.with_suffixes(patterns)))
+    offsets, patterns = _grouped(texts[places], patterns, n_texts)
+    firsts, n_items = legend.item_offsets[patterns], legend.item_offsets[patterns + 1] - legend.item_offsets[patterns]
+    texts = np.repeat(np.repeat(np.arange(n_texts), np.diff(offsets)), n_items)
+    offsets, items = _grouped(texts, legend.items[ranges(firsts, n_items)], n_texts)
+    ids = binary_array(legend.id_bytes, legend.id_offsets).view(pa.string())
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.take(items))
+
+
+def _spans(
+    data: np.ndarray, offsets: np.ndarray, words: Words, firsts: np.ndarray, lasts: np.ndarray, texts: np.ndarray
+) -> pa.Array:
+    """Join the matches, given by their first and last words in the order of the last, into each text's runs."""
+    firsts, is_break = np.minimum.accumulate(firsts[::-1])[::-1], np.ones(len(firsts) + 1, bool)
+    is_break[1:-1] = (firsts[1:] > lasts[:-1] + 1) | (texts[1:] != texts[:-1])
+    firsts, lasts, texts = firsts[is_break[:-1]], lasts[is_break[1:]], texts[is_break[1:]]
+    trailing = np.flatnonzero(data & 0xC0 == 0x80)
+
+    def code_points_before(places: np.ndarray) -> np.ndarray:
+        return places - offsets[texts] - (trailing.searchsorted(places) - trailing.searchsorted(offsets[texts]))
+
+    stops = words.starts[lasts] + pc.binary_length(words.distinct).to_numpy()[words.codes[lasts]]
+    fields = firsts - words.offsets[texts], lasts - firsts + 1, *map(code_points_before, (words.starts[firsts], stops))
+    runs = pa.StructArray.from_arrays(list(map(pa.array, fields)), fields=list(_SPAN))
+    return pa.ListArray.from_arrays(texts.searchsorted(np.arange(len(offsets))).astype(np.int32), runs)

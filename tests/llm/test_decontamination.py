@@ -36,16 +36,16 @@ def findings(result) -> Counter:
     return bag(result, "doc_id", "n_words", "n_hit", "contaminated", "item_ids")
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 150])
-def test_overlapping_windows_of_all_items_are_found(spark, automaton_bytes):
+@pytest.mark.parametrize("size", [1, 4, 6])
+def test_overlapping_windows_of_all_items_are_found(spark, size):
     chance = random.Random(0)
 
     def text(n_words):
         return "".join(chance.choice(["a", "A", "ab", "É", "é", "7"]) + chance.choice(" -_\n") for _ in range(n_words))
 
     table, items = [(n, text(n)) for n in range(80)], [(n, text(chance.randint(3, 9))) for n in range(25)]
-    result = find_contamination(documents(spark, table), benchmark(spark, items), 4, automaton_bytes=automaton_bytes)
-    assert findings(result) == by_every_window(table, items, 4)
+    result = find_contamination(documents(spark, table), benchmark(spark, items), size)
+    assert findings(result) == by_every_window(table, items, size)
 
 
 def test_spans_of_questions_and_answers_point_into_the_original_text(spark):
@@ -57,19 +57,21 @@ def test_spans_of_questions_and_answers_point_into_the_original_text(spark):
     assert (result.n_hit, result.item_ids) == (5, ["q1"])
 
 
-@pytest.mark.parametrize("has_items, automaton_bytes", [(True, 1 << 20), (True, 60), (False, 1 << 20)])
-def test_odd_rows_and_odd_items(spark, odd_docs, has_items, automaton_bytes):
+@pytest.mark.parametrize("has_items", [True, False])
+def test_odd_rows_and_odd_items(spark, odd_docs, has_items):
     nine, ten = (" ".join(prose(1, 150).split()[start : start + n]) for start, n in ((20, 9), (60, 10)))
     items = [(1, None), (2, "?!"), (3, f"x {nine} x"), (10, f"x {ten} x"), (10, "WORD")]
     items += [(9, ten), (9, ten), (None, "again")]
-    result = find_contamination(odd_docs, benchmark(spark, items * has_items), automaton_bytes=automaton_bytes)
+    result = find_contamination(odd_docs, benchmark(spark, items * has_items))
     assert findings(result) == by_every_window(ODD_ROWS, items * has_items, 10)
     assert_passes_through(result, odd_docs)
 
 
-def test_a_benchmark_in_parts_stores_and_moves_only_hits(spark, rows_moved):
+def test_a_benchmark_of_megabytes_takes_one_scan_and_moves_no_document(spark, rows_moved, tmp_path):
     table, items = [(n, prose(n, 40)) for n in range(1000)], [(n, prose(n, 20)) for n in range(4)]
+    foreign = [(n, prose(n, 30_000, "xo zu qi wy")) for n in range(10, 20)]
+    documents(spark, table).write.parquet(path := str(tmp_path / "documents"))
     with rows_moved() as moved:
-        found = findings(find_contamination(documents(spark, table), benchmark(spark, items), automaton_bytes=100))
+        found = findings(find_contamination(spark.read.parquet(path), benchmark(spark, items + foreign)))
     assert found == by_every_window(table, items, 10)
-    assert len(items) < moved["written"] < 20 and moved["shuffled"] < 50
+    assert (moved["read"], moved["written"]) == (len(table), 0) and moved["shuffled"] < 50
