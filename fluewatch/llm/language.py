@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluewatch.llm.batches import text_bytes
-from fluewatch.llm.ppm import MAX_ORDER, Branches, ContextTree, grams_of
+from fluewatch.llm.ppm import MAX_ORDER, ContextTree, grams_of
 from fluewatch.llm.rows import enclosed, opened
-from fluewatch.llm.scratch import Scratch, stored
+from fluewatch.llm.scratch import Scratch
+from fluewatch.llm.shared_arrays import SharedArrays
 from fluewatch.llm.shipping import ship_code
 
 UNDETERMINED = "und"
@@ -42,33 +43,23 @@ class LanguageModels:
 
 
 @dataclass(frozen=True)
-class DividedModels:
-    """Models too large for one broadcast. `trees` are only their roots; all their `counts` are in a stored table.
-
-    Each of the `parts` names the branches, by language, that are loaded together.
-    """
+class FrozenModels:
+    """The trees of all `languages`, in that order, in a file that workers map into memory."""
 
     order: int
-    trees: dict[str, ContextTree]
-    counts: DataFrame
-    parts: list[dict[str, range]]
+    languages: tuple[str, ...]
+    arrays: SharedArrays
 
-    def load(self, part: dict[str, range]) -> LanguageModels:
-        branches = [(lang, byte) for lang, after in part.items() for byte in after]
-        wanted = self.counts.sparkSession.createDataFrame(pa.table(list(zip(*branches)), ["lang", "previous"]))
-        counts = self.counts.where(F.col("lang").isin(*part)).join(F.broadcast(wanted), ["lang", "previous"])
-        trees = {lang: Branches(*own, self.order, self.trees[lang], part[lang]) for lang, own in _by_language(counts)}
-        return LanguageModels(self.order, trees)
+    def opened(self) -> LanguageModels:
+        arrays = iter(self.arrays.opened())
+        return LanguageModels(self.order, {lang: ContextTree.thawed(arrays, self.order) for lang in self.languages})
 
 
-def train_language_models(
-    labelled: DataFrame, order: int = 3, max_grams: int = 2_000_000
-) -> LanguageModels | DividedModels:
+def train_language_models(labelled: DataFrame, order: int = 3) -> FrozenModels:
     """Count every byte of every text under its `lang`, in contexts of up to `order` bytes.
 
-    Rows without a text or language teach nothing; repeated rows count again. No count is dropped: models of
-    more than `max_grams` in all are divided into parts of that size, which give the same code lengths. Only a
-    single branch, the grams of one language that follow one byte, is kept together even if it is larger.
+    Rows without a text or language teach nothing; repeated rows count again. No count is dropped. The trees are
+    built and written out one language at a time, so only one language's distinct grams are ever in memory.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -76,27 +67,26 @@ def train_language_models(
     counts = labelled.select("lang", "text").dropna()
     counts = counts.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, n long")
     with Scratch(labelled.sparkSession) as scratch:
-        counts = scratch.store(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-        if counts.count() > max_grams:
-            return _divided(counts, order, max_grams)
-        return LanguageModels(order, {lang: ContextTree(*own, order) for lang, own in _by_language(counts)})
+        counts = scratch.store(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).sortWithinPartitions("lang"))
+        languages = tuple(sorted(lang for (lang,) in counts.select("lang").distinct().collect()))
+        own_counts = (counts.where(F.col("lang") == lang).drop("lang").toArrow() for lang in languages)
+        trees = (ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order) for own in own_counts)
+        arrays = SharedArrays.of(labelled.sparkSession, (array for tree in trees for array in tree.frozen()))
+    return FrozenModels(order, languages, arrays)
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels | DividedModels) -> DataFrame:
+def identify_languages(docs: DataFrame, models: FrozenModels) -> DataFrame:
     """Add lang_pred, its posterior `score` if all languages are equally likely, and the text's code_bits under it.
 
-    Only the text is looked at. Of languages that tie, the first by name wins. A null text, one without a
-    letter, and any text if no language was learned, is `und` with score 0 and no code_bits.
+    Only the text is looked at, in one scan. Of languages that tie, the first by name wins. A null text, one without
+    a letter, and any text if no language was learned, is `und` with score 0 and no code_bits.
     """
     ship_code(docs.sparkSession)
-    if isinstance(models, DividedModels):
-        return _identify_in_parts(docs, models)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.arrow_udf(_PREDICTION_TYPE)
     def predict_language(texts: pa.Array) -> pa.Array:
-        bits = shared.value.code_lengths(texts) if shared.value.trees else np.zeros((len(texts), 1))
-        return _predictions(texts, bits, list(shared.value.trees))
+        bits = models.opened().code_lengths(texts) if models.languages else np.zeros((len(texts), 1))
+        return _predictions(texts, bits, list(models.languages))
 
     # Marked so that a filter on the result does not make Spark code the texts twice.
     rows = enclosed(docs).select("row", predict_language.asNondeterministic()("row.text").alias("prediction"))
@@ -111,76 +101,6 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 yield pa.record_batch({"lang": pa.repeat(lang, len(distinct)), "gram": distinct, "n": counts})
 
 
-def _by_language(counts: DataFrame, key: str = "gram") -> Iterator[tuple[str, tuple[np.ndarray, np.ndarray]]]:
-    """Collect each language's keys and their counts, with languages and keys in order."""
-    table = counts.select("lang", key, "n").toArrow()
-    for lang in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.field("lang") == lang).sort_by(key)
-        yield lang, (own[key].to_numpy(), own["n"].to_numpy())
-
-
-def _divided(counts: DataFrame, order: int, max_grams: int) -> DividedModels:
-    """A language is cut by its own sizes alone, so that equal models add up the same terms and still tie."""
-    counts = counts.withColumn("previous", F.shiftright("gram", 8) % 256)
-    counts = stored(counts.sortWithinPartitions("lang", "previous"))
-    last_bytes = counts.groupBy("lang", (F.col("gram") % 256).alias("gram")).agg(F.sum("n").alias("n"))
-    branch_sizes = counts.groupBy("lang", "previous").agg(F.count("*").alias("n"))
-    parts, room = [], 0
-    for lang, sizes in _by_language(branch_sizes, "previous"):
-        for after, size in _byte_ranges(*sizes, max_grams):
-            if size > room:
-                parts.append({})
-                room = max_grams
-            parts[-1][lang] = after
-            room -= size
-    return DividedModels(order, {lang: ContextTree(*own, 0) for lang, own in _by_language(last_bytes)}, counts, parts)
-
-
-def _byte_ranges(previous: np.ndarray, sizes: np.ndarray, max_grams: int) -> Iterator[tuple[range, int]]:
-    """Ranges that cover all 256 bytes, with their numbers of grams. No two in a row would fit one part."""
-    start = held = 0
-    for byte, size in zip(previous.tolist(), sizes.tolist()):
-        if held and held + size > max_grams:
-            yield range(start, byte), held
-            start, held = byte, 0
-        held += size
-    yield range(start, 256), held
-
-
-def _identify_in_parts(docs: DataFrame, models: DividedModels) -> DataFrame:
-    """Add up the bits part by part. The rows are stored in between, so that a worker holds one part at a time."""
-    languages = list(models.trees)
-
-    @F.arrow_udf(_PREDICTION_TYPE)
-    def predict_language(texts: pa.Array, bits: pa.Array) -> pa.Array:
-        return _predictions(texts, bits.flatten().to_numpy().reshape(-1, len(languages)), languages)
-
-    rows = enclosed(docs).withColumn("bits", F.array_repeat(F.lit(0.0), len(languages)))
-    with Scratch(docs.sparkSession) as scratch:
-        for part in models.parts[:-1]:
-            rows = _stored_with_bits(rows, models.load(part), languages, scratch.new_path())
-            scratch.keep_newest()
-        rows = _stored_with_bits(rows, models.load(models.parts[-1]), languages)
-    rows = rows.select("row", predict_language.asNondeterministic()("row.text", "bits").alias("prediction"))
-    return opened(rows.select("row", "prediction.*"), *_PREDICTION)
-
-
-def _stored_with_bits(rows: DataFrame, part: LanguageModels, names: list[str], path: str | None = None) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(part)
-    columns = [names.index(lang) for lang in part.trees]
-
-    @F.arrow_udf("array<double>")
-    def add_bits(texts: pa.Array, so_far: pa.Array) -> pa.Array:
-        bits = so_far.flatten().to_numpy().reshape(-1, len(names)).copy()
-        bits[:, columns] += shared.value.code_lengths(texts)
-        return pa.ListArray.from_arrays(np.arange(0, bits.size + 1, len(names), np.int32), bits.ravel())
-
-    try:
-        return stored(rows.withColumn("bits", add_bits("row.text", "bits")), path)
-    finally:
-        shared.destroy()
-
-
 def _predictions(texts: pa.Array, bits: np.ndarray, languages: list[str]) -> pa.StructArray:
     has_letter = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
     is_known = has_letter & bool(languages)

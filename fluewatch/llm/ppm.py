@@ -9,6 +9,7 @@ A gram is a byte with its context, as one big-endian integer.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -55,9 +56,9 @@ def _find(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class ContextTree:
     """One language's contexts of 0 to `order` bytes, level by level. A context's parent lacks its oldest byte."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, root: "ContextTree | None" = None):
-        self._levels: list[_Level] = root._levels[:1] if root else []
-        for depth in range(len(self._levels), order + 1):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+        self._levels: list[_Level] = []
+        for depth in range(order + 1):
             own, inverse = np.unique(grams & _last_bytes(depth + 1), return_inverse=True)
             own_counts, firsts = np.bincount(inverse, counts), run_starts(own >> 8)
             in_parent = np.zeros(len(own))
@@ -68,6 +69,16 @@ class ContextTree:
             kinds = np.diff(firsts, append=len(own))
             self._levels.append(_Level(own, own_counts, own[firsts] >> 8, totals, kinds, shadow))
 
+    def frozen(self) -> list[np.ndarray]:
+        return [array for level in self._levels for array in level]
+
+    @classmethod
+    def thawed(cls, arrays: Iterator[np.ndarray], order: int) -> "ContextTree":
+        """The tree whose `frozen` arrays come next. They are used where they lie."""
+        tree = cls.__new__(cls)
+        tree._levels = [_Level(*islice(arrays, len(_Level._fields))) for _ in range(order + 1)]
+        return tree
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that each gram's last byte takes after its context."""
         bits, excluded, excluded_kinds = np.zeros((3, len(grams)))
@@ -84,21 +95,3 @@ class ContextTree:
             is_open[here], excluded[here], excluded_kinds[here] = ~is_seen, level.shadow[context], level.kinds[context]
         bits[is_open] += np.log2(256 - excluded_kinds[is_open])
         return bits
-
-
-class Branches(ContextTree):
-    """The contexts whose newest byte is in `after`, on the `root` that all the language's grams give.
-
-    These are all the contexts of a byte that follows such a byte, so it is coded as by the whole tree. Other
-    bytes take no bits here, and the code lengths of a tree's branches add up to its own.
-    """
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, root: ContextTree, after: range):
-        super().__init__(grams, counts, order, root)
-        self._after = after
-
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        bits, previous = np.zeros(len(grams)), grams >> 8 & 0xFF
-        own = (previous >= self._after.start) & (previous < self._after.stop)
-        bits[own] = super().code_lengths(grams[own])
-        return bits

@@ -69,22 +69,18 @@ def labelled(spark):
     return spark.createDataFrame([*table, (None, "text"), ("none", None), ("empty", "")], "lang string, text string")
 
 
-@pytest.mark.parametrize("max_grams", [1_000_000, 150])
-def test_unseen_texts_get_their_language(spark, labelled, max_grams):
-    models = train_language_models(labelled, max_grams=max_grams)
-    assert list(models.trees) == sorted(SYLLABLES)
-    assert sum(len(tree._levels[-1].grams) for tree in models.trees.values()) <= max_grams
+def test_unseen_texts_get_their_language(spark, labelled):
+    models = train_language_models(labelled)
+    assert list(models.languages) == sorted(SYLLABLES)
     table = [(lang, prose(seed, 6, syllables)) for lang, syllables in SYLLABLES.items() for seed in range(50, 60)]
     table.append(("south", prose(1, 500, SYLLABLES["north"]) + prose(1, 5000, SYLLABLES["south"])))
     result = identify_languages(spark.createDataFrame(table, "truth string, text string"), models)
     assert result.where("lang_pred = truth and score > 0.9").count() == len(table)
 
 
-@pytest.mark.parametrize("share_that_fits", [1, 0.25])
-def test_models_of_any_size_code_by_all_their_counts(spark, labelled, share_that_fits):
+def test_frozen_models_code_by_all_their_counts(spark, labelled):
     training = {lang: [prose(seed, 80, syllables) for seed in range(5)] for lang, syllables in SYLLABLES.items()}
-    n_grams = sum(len(tree_of(own, 3)._levels[-1].grams) for own in training.values())
-    models = train_language_models(labelled, max_grams=int(share_that_fits * n_grams))
+    models = train_language_models(labelled)
     texts = ["the", "Zq\0 é😀", *(prose(70, 60, syllables) for syllables in SYLLABLES.values())]
     found = identify_languages(documents(spark, enumerate(texts)), models).collect()
     assert sorted(row.text for row in found) == sorted(texts)
@@ -94,11 +90,16 @@ def test_models_of_any_size_code_by_all_their_counts(spark, labelled, share_that
         assert row.score == pytest.approx(1 / sum(2 ** (row.code_bits - other) for other in bits.values()))
 
 
-def test_odd_rows_and_ties_under_divided_models(spark, odd_docs):
-    twins = spark.createDataFrame([("b", "same text"), ("a", "same text")], "lang string, text string")
-    result = identify_languages(odd_docs, train_language_models(twins, max_grams=6))
-    assert bag(result, "lang_pred", "score") == {("und", 0.0): 4, ("a", 0.5): 11}
-    assert_passes_through(result, odd_docs)
+def test_models_of_millions_of_grams_take_one_scan_and_store_no_text(spark, rows_moved):
+    # Two made-up languages without any redundancy: hexadecimal digests, in lower and in upper case.
+    text = "if(id % 2 = 0, sha2(string(id), 512), upper(sha2(string(id), 512))) AS text"
+    digests = spark.range(19_000).selectExpr("if(id % 2 = 0, 'lower', 'upper') AS lang", text)
+    models = train_language_models(digests, order=5)
+    assert sum(len(tree._levels[-1].grams) for tree in models.opened().trees.values()) > 2_000_000
+    with rows_moved() as moved:
+        found = bag(identify_languages(spark.range(-100, 0).selectExpr("id % 2 = 0 AS is_even", text), models), "*")
+    assert {(row[0], row[2]) for row in found} == {(True, "lower"), (False, "upper")}
+    assert +moved == {"read": 100}
 
 
 def test_odd_rows_and_ties(spark, odd_docs):
