@@ -1,6 +1,6 @@
 """The licence sentences that a scan knows, and the rules that say which sequences of them grant which licence."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 
@@ -13,12 +13,20 @@ class Rule(NamedTuple):
 
 
 class LicenseCatalog(NamedTuple):
-    """`sentences` gives each identifier its wordings. Earlier rules win; later categories restrict more."""
+    """`sentences` gives each identifier its fixed wordings. Earlier rules win; later categories restrict more.
+
+    `notices` are sentences with variable parts, which grant a licence by name. Each identifier has a pattern for
+    that name: in lower case, with single spaces for punctuation, and without articles, `license` or `version`.
+    """
 
     sentences: Mapping[str, Sequence[str]]
     rules: Sequence[Rule]
     categories: Mapping[str, Sequence[str]]
+    notices: Mapping[str, str] = {}
+
 
+# The identifier of a notice that names no licence of the catalog.
+UNKNOWN_NOTICE = "unknown-notice"
 
 # Sentences of the licences' published texts and of their recommended file headers.
 _SENTENCES = {
@@ -56,14 +64,9 @@ _SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission"
     ],
-    "apache-grant": [
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License"
-    ],
     "apache-see": [
         "See the License for the specific language governing permissions and limitations under the License"
     ],
-    "mpl-grant": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "gnu-no-warranty": [
         f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
         "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"
@@ -72,35 +75,45 @@ _SENTENCES = {
     "unlicense-release": ["This is free and unencumbered software released into the public domain"],
 }
 
-# The GNU licences, by the start of their SPDX identifiers: title and version.
+# The GNU licences, by the start of their SPDX identifiers: title and versions.
 _GNU = {
-    "GPL-2.0": ("General Public License", "2"),
-    "GPL-3.0": ("General Public License", "3"),
-    "LGPL-2.1": ("Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("Lesser General Public License", "3"),
-    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL": ("general public", ("2.0", "3.0")),
+    "LGPL": ("(?:lesser|library) general public", ("2.1", "2.0", "3.0")),
+    "AGPL": ("affero general public", ("3.0",)),
+    "GFDL": ("free documentation", ("1.2", "1.3")),
 }
 
 # The kinds of Creative Commons licence: title and category.
 _CREATIVE_COMMONS = {
-    "BY": ("Attribution", "permissive"),
-    "BY-SA": ("Attribution-ShareAlike", "copyleft"),
-    "BY-ND": ("Attribution-NoDerivatives", "restricted"),
-    "BY-NC": ("Attribution-NonCommercial", "restricted"),
-    "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "restricted"),
-    "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "restricted"),
+    "BY": ("attribution", "permissive"),
+    "BY-SA": ("attribution share ?alike", "copyleft"),
+    "BY-ND": ("attribution noderiv(?:ative)?s", "restricted"),
+    "BY-NC": ("attribution non ?commercial", "restricted"),
+    "BY-NC-SA": ("attribution non ?commercial share ?alike", "restricted"),
+    "BY-NC-ND": ("attribution non ?commercial noderiv(?:ative)?s", "restricted"),
 }
 
-# Other licences by SPDX identifier: category, and further names by which one-line notices call them.
+# Other licences by SPDX identifier: category, and further names by which notices call them.
 _OTHERS = {
-    "CC0-1.0": ("public_domain", ["CC0", "CC0 1.0 Universal"]),
+    "CC0-1.0": ("public_domain", ["cc0"]),
     "Unlicense": ("public_domain", []),
+    "0BSD": ("permissive", []),
     "MIT": ("permissive", []),
     "ISC": ("permissive", []),
-    "BSD-2-Clause": ("permissive", ["2-Clause BSD", "Simplified BSD"]),
-    "BSD-3-Clause": ("permissive", ["3-Clause BSD", "New BSD"]),
-    "Apache-2.0": ("permissive", ["Apache 2"]),
-    "MPL-2.0": ("copyleft", ["Mozilla Public License 2.0"]),
+    "Zlib": ("permissive", []),
+    "BSD-2-Clause": ("permissive", ["2 clause bsd", "simplified bsd"]),
+    "BSD-3-Clause": ("permissive", ["3 clause bsd", "new bsd"]),
+    "BSL-1.0": ("permissive", ["boost software 1 0"]),
+    "Apache-2.0": ("permissive", ["apache (?:software )?2(?: 0)?"]),
+    "MPL-1.1": ("copyleft", ["mozilla public 1 1"]),
+    "MPL-2.0": ("copyleft", ["mozilla public 2 0"]),
+    "EPL-1.0": ("copyleft", ["eclipse public 1 0"]),
+    "EPL-2.0": ("copyleft", ["eclipse public 2 0"]),
+    "CDDL-1.0": ("copyleft", ["common development and distribution(?: 1 0)?"]),
+    "EUPL-1.2": ("copyleft", []),
+    "BUSL-1.1": ("restricted", ["business source 1 1"]),
+    # A family, for notices that do not say which member they mean.
+    "BSD": ("permissive", []),
 }
 
 _TEXT_RULES = [
@@ -108,35 +121,44 @@ _TEXT_RULES = [
     ("bsd-2-text", "BSD-2-Clause", "rights-reserved? bsd-grant bsd-source bsd-binary"),
     ("mit-text", "MIT", "rights-reserved? mit-grant mit-keep-notice"),
     ("isc-text", "ISC", "rights-reserved? isc-grant"),
-    ("apache-header", "Apache-2.0", "rights-reserved? apache-grant apache-see?"),
-    ("mpl-header", "MPL-2.0", "mpl-grant"),
+    ("apache-header", "Apache-2.0", "rights-reserved? Apache-2.0-notice apache-see"),
     ("unlicense-text", "Unlicense", "unlicense-release"),
-    ("reservation", "All-Rights-Reserved", "rights-reserved"),
 ]
 
 
 def standard_catalog() -> LicenseCatalog:
-    """Common open licences by their texts, headers and one-line notices, and the reservation of all rights."""
-    sentences, names = dict(_SENTENCES), dict(_OTHERS)
+    """Common open licences by their texts, headers and notices, and the reservation of all rights."""
     rules = [Rule(name, granted, sequence.split()) for name, granted, sequence in _TEXT_RULES]
-    for spdx, (title, version) in _GNU.items():
-        short = spdx.partition("-")[0]
-        titles = (f"GNU {title} ", f"GNU {short} ", f"{short} ", f"GNU {short}v", f"{short}v")
-        names[spdx] = "copyleft", [each + number for each in titles for number in (version, spdx[-3:])]
-        names[spdx][1].extend([f"{spdx}-only", f"{spdx}-or-later"])
-        sentences[f"{spdx}-grant"] = [
-            f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU "
-            f"{title} as published by the Free Software Foundation; either version {version} of the License, or (at "
-            "your option) any later version"
-            for work in ("program", "library")
-        ]
-        rules.insert(0, Rule(f"{spdx}-header", spdx, ["rights-reserved?", f"{spdx}-grant", "gnu-no-warranty?"]))
+    categories, notices = {"public_domain": [], "permissive": [], "copyleft": [], "restricted": []}, {}
+    for spdx, category, name in _named_licenses():
+        categories[category].append(spdx)
+        notices[f"{spdx}-notice"] = name
+        rules.append(Rule(f"{spdx}-notice", spdx, ["rights-reserved?", f"{spdx}-notice", "gnu-no-warranty?"]))
+    rules.append(Rule(UNKNOWN_NOTICE, "unknown", ["rights-reserved?", UNKNOWN_NOTICE]))
+    rules.append(Rule("reservation", "All-Rights-Reserved", ["rights-reserved"]))
+    categories |= {"unknown": ["unknown"], "reserved": ["All-Rights-Reserved"]}
+    return LicenseCatalog(_SENTENCES, rules, categories, notices)
+
+
+def _named_licenses() -> Iterator[tuple[str, str, str]]:
+    """Identifier, category and the pattern of the name. Of names that begin alike, the longer comes first."""
+    publisher = " as published by free software foundation"
+    for short, (title, versions) in _GNU.items():
+        name = f"(?:gnu )?(?:{title}(?: {short.lower()})?|{short.lower()})"
+        for version in versions:
+            numbered = f"{name}(?:{publisher})?(?: either)?[ v]{version.replace('.0', '(?: 0)?').replace('.', ' ')}"
+            later = f"(?:{publisher}| of)? or (?:at your option )?(?:any )?(?:later|newer|higher)"
+            yield f"{short}-{version}-or-later", "copyleft", numbered + later
+            yield f"{short}-{version}-only", "copyleft", f"{numbered}(?: only|{publisher}| of)"
+            yield f"{short}-{version}", "copyleft", numbered
+        yield short, "copyleft", name
     for kind, (title, category) in _CREATIVE_COMMONS.items():
         for version in ("3.0", "4.0"):
-            names[f"CC-{kind}-{version}"] = category, [f"Creative Commons {title} {version}"]
-    categories = {"public_domain": [], "permissive": [], "copyleft": [], "restricted": []}
-    for spdx, (category, others) in names.items():
-        categories[category].append(spdx)
-        sentences[f"{spdx}-notice"] = [f"Licensed under {name}" for name in dict.fromkeys([spdx, *others])]
-        rules.append(Rule(f"{spdx}-notice", spdx, [f"{spdx}-notice"]))
-    return LicenseCatalog(sentences, rules, categories | {"reserved": ["All-Rights-Reserved"]})
+            name = f"(?:cc {_as_name(kind)}|creative commons {title}) {_as_name(version)}"
+            yield f"CC-{kind}-{version}", category, name
+    for spdx, (category, others) in _OTHERS.items():
+        yield spdx, category, "|".join([_as_name(spdx), *others])
+
+
+def _as_name(identifier: str) -> str:
+    return identifier.lower().replace("-", " ").replace(".", " ")

@@ -8,30 +8,41 @@ each identifier as one character makes the sequence a string, and each rule a re
 
 import json
 import re
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluewatch.llm.license_catalog import LicenseCatalog, Rule, standard_catalog
+from fluewatch.llm.license_catalog import UNKNOWN_NOTICE, LicenseCatalog, Rule, standard_catalog
 from fluewatch.llm.rows import computed_once, enclosed, opened
 
 _UNKNOWN = "_"
-_SENTENCE_END = r"""[.!?:](?<!\bv\.|identifier:|free software:)["')\]]?(?=\s|$)|\n[^\p{L}\p{N}\n]*+\n"""
-_GRANT = (
-    r"^(?:spdx identifier |(?:(?:this )?(?:work|file|software|program|library|project|code|document|content|text) is )?"
-    r"(?:licen[sc]ed|released|distributed|published|(?:made )?available) under (?:terms of )?)"
-)
-_GRANT_CUES = {"under", "spdx"}
+_SENTENCE_END = r"""[.!?:](?<!\bv\.|identifier:|licen[sc]e:)["')\]]?(?=\s|$)|\n[^\p{L}\p{N}\n]*+\n"""
 
-# Rewrites that give equivalent wordings one form, applied in this order to a sentence in lower case.
+# Rewrites of a whole text in lower case, which make a sentence of each licence that a tag line names.
+_TAGS = (
+    (r"(?m)(?:^[^\p{L}\n]*+licen[sc]e\"?|spdx-license-identifier):([^\n]*\w[^\n]*)", ". spdx-identifier:$1. "),
+    (r"((?:spdx-identifier:|\G(?!\A))[^\n]*?) (?:or|and) (?!\(?(?:later|any|at your|newer))", "$1. spdx-identifier: "),
+)
+# Rewrites that give equivalent wordings one form, applied in this order to a sentence.
 _NORMALISATION = (
+    (r"(?<=\d)\+", " or later"),
     (r"[^\p{L}\p{N}]+|(?<=\w)$", " "),
+    (r"\bunder (?:the terms of )?th(?:e|is|at|e same) licen[sc]e ", "thereunder "),
     (r"\b(?:the|an?|licen[sc]e|version|v|international|unported) |\bv(?=\d)|^ ", ""),
-    (_GRANT, "under "),
     (r"^neither name of .{1,100}? nor names of ", "neither name of holder nor names of "),
 )
+# What stands before a licence's name in a normalised notice: a grant, a tag, or nothing in a dated title.
+_GRANT = (
+    r"\b(?<!not |not be |never )(?:(?:licen[sc]ed|released|distributed|published|available|provided|modify it|to you) "
+    r"under|governed by|subject to(?= terms of)|spdx identifier) (?:terms (?:and conditions )?of |either (?:of )?)*+"
+)
+_TITLE = r"^(?=(?:\w+ ){2,7}(?:january|february|june|november) \d{4}\b)"
+# What stands between one name and the next.
+_ALTERNATIVE = r"\G(?!\A)(?: \w+){0,12}? (?:or|and) (?:at your option |under |terms of )*+"
+_GRANT_CUES = ("under", "spdx", "governed", "licen")
 
 
 def scan_licenses(docs: DataFrame, catalog: LicenseCatalog | None = None, max_gap: int = 2) -> DataFrame:
@@ -41,17 +52,16 @@ def scan_licenses(docs: DataFrame, catalog: LicenseCatalog | None = None, max_ga
     (distinct SPDX identifiers, in order) and license_category (that of the most restrictive, or `none`).
     Up to `max_gap` unknown sentences may lie between two of a rule's. A sentence serves one match only.
 
-    Case, punctuation, comment marks and line wrapping do not matter. Merely naming a licence states none,
-    and neither does a null or empty text: their lists are empty.
+    Case, punctuation, comment marks and line wrapping do not matter. An SPDX expression states every licence in it,
+    without its exceptions. A grant of a licence that the catalog lacks is `unknown`. Merely naming a licence
+    states none, and neither does a null or empty text: their lists are empty.
     """
     catalog = catalog or standard_catalog()
-    symbols = {name: chr(0x4E00 + number) for number, name in enumerate(catalog.sentences)}
+    identifiers = [*catalog.sentences, *catalog.notices, UNKNOWN_NOTICE]
+    symbols = {name: chr(0x4E00 + number) for number, name in enumerate(identifiers)}
     patterns = [_pattern(rule, symbols, max_gap) for rule in catalog.rules]
     restriction = {spdx: rank for rank, members in enumerate(catalog.categories.values()) for spdx in members}
 
-    def rule_number(match: Column) -> Column:
-        return F.array_position(F.array(*(match.rlike(f"^{pattern}$") for pattern in patterns)), True).cast("int")
-
     def of_rules(values: list) -> Column:
         return F.transform("matched", lambda number: F.element_at(_constants(values), number))
 
@@ -59,7 +69,7 @@ def scan_licenses(docs: DataFrame, catalog: LicenseCatalog | None = None, max_ga
     sequence = F.when(_has_cue("lowered", catalog), _sequence("lowered", catalog, symbols)).otherwise("")
     rows = computed_once(rows, sequence=sequence)
     matches = F.regexp_extract_all("sequence", F.lit("|".join(patterns)), 0)
-    rows = computed_once(rows, matched=F.transform(matches, rule_number))
+    rows = computed_once(rows, matched=F.transform(matches, lambda match: _first_matching(match, patterns)))
     known = F.regexp_extract_all("sequence", F.lit(f"[^{_UNKNOWN}]"), 0)
     names = F.map_from_arrays(_constants(list(symbols.values())), _constants(list(symbols)))
     strictest = F.array_max(of_rules([restriction[rule.license] for rule in catalog.rules]).cast("array<int>"))
@@ -77,16 +87,42 @@ def _constants(values: list) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<string>")
 
 
-def _normalised(sentence: Column) -> Column:
-    return F.trim(reduce(lambda text, rewrite: F.regexp_replace(text, *rewrite), _NORMALISATION, sentence))
+def _rewritten(text: Column, rewrites: Sequence[tuple[str, str]]) -> Column:
+    return F.trim(reduce(lambda so_far, rewrite: F.regexp_replace(so_far, *rewrite), rewrites, text))
+
+
+def _first_matching(text: Column, patterns: Iterable[str]) -> Column:
+    """The number, from 1, of the first pattern that the whole text matches; 0 if none does."""
+    return F.array_position(F.array(*(text.rlike(f"^(?:{pattern})$") for pattern in patterns)), True).cast("int")
+
+
+def _contains_any(text: Column, words: Iterable[str]) -> Column:
+    return reduce(or_, map(text.contains, sorted(words)))
 
 
 def _has_cue(text: str, catalog: LicenseCatalog) -> Column:
     """Every known sentence has one of these words, so the texts without any need not be taken apart."""
     wordings = (wording.lower() for wordings in catalog.sentences.values() for wording in wordings)
-    words = [re.findall(r"\w+", re.sub(_NORMALISATION[1][0], "", f"{wording} ")) for wording in wordings]
-    cues = _GRANT_CUES | {max(each, key=len) for each in words if not _GRANT_CUES.intersection(each)}
-    return reduce(or_, (F.col(text).contains(cue) for cue in sorted(cues)))
+    longest_words = (max(re.findall(r"\w+", wording), key=len) for wording in wordings)
+    return _contains_any(F.col(text), {*_GRANT_CUES, *longest_words})
+
+
+def _notices(sentence: Column, catalog: LicenseCatalog, symbols: dict[str, str]) -> Column:
+    """A symbol for each licence that the sentence grants by name, or for an unknown one if it grants another."""
+    if not catalog.notices:
+        return F.lit("")
+    named = f"(?:{_GRANT}|{_TITLE}|{_ALTERNATIVE})({'|'.join(catalog.notices.values())})\\b"
+    by_number = _constants([symbols[name] for name in catalog.notices])
+
+    def granted_in(normalised: Column) -> Column:
+        names = F.regexp_extract_all(normalised, F.lit(named))
+        known = F.transform(names, lambda name: F.get(by_number, _first_matching(name, catalog.notices.values()) - 1))
+        is_grant = _contains_any(sentence, ("licen", "spdx")) & normalised.rlike(_GRANT)
+        return F.regexp_replace(F.array_join(known, ""), "^$", F.when(is_grant, symbols[UNKNOWN_NOTICE]).otherwise(""))
+
+    # As a lambda's argument the sentence is normalised once.
+    found = F.transform(F.array(_rewritten(sentence, _NORMALISATION)), granted_in)[0]
+    return F.when(_contains_any(sentence, _GRANT_CUES), found).otherwise("")
 
 
 def _sequence(text: str, catalog: LicenseCatalog, symbols: dict[str, str]) -> Column:
@@ -100,7 +136,7 @@ def _sequence(text: str, catalog: LicenseCatalog, symbols: dict[str, str]) -> Co
     most_lines = max(len(re.findall(r"\w+", wording)) for wording, _ in entries)
 
     def symbol_of(sentence: Column) -> Column:
-        return F.get(known_symbols, F.array_position(known, _normalised(sentence)).cast("int") - 1)
+        return F.get(known_symbols, F.array_position(known, _rewritten(sentence, _NORMALISATION)).cast("int") - 1)
 
     def symbols_of(lines: Column) -> Column:
         def starting_at(line: Column, number: Column) -> Column:
@@ -108,10 +144,14 @@ def _sequence(text: str, catalog: LicenseCatalog, symbols: dict[str, str]) -> Co
             wrapped = F.when((F.size(lines) - number).between(2, most_lines), symbol_of(rest))
             return F.coalesce(wrapped, symbol_of(line))
 
-        return F.regexp_replace(F.array_join(F.transform(lines, starting_at), ""), "^$", _UNKNOWN)
+        return F.array_join(F.transform(lines, starting_at), "")
+
+    def identified(sentence: Column) -> Column:
+        fixed = F.transform(F.array(F.split(sentence, "\n")), symbols_of)[0]
+        return F.regexp_replace(F.concat(fixed, _notices(sentence, catalog, symbols)), "^$", _UNKNOWN)
 
-    sentences = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}"))
-    return F.array_join(F.transform(F.transform(sentences, lambda sentence: F.split(sentence, "\n")), symbols_of), "")
+    sentences = F.split(_rewritten(F.col(text), _TAGS), _SENTENCE_END)
+    return F.array_join(F.transform(F.filter(sentences, lambda sentence: sentence.rlike(r"\p{L}")), identified), "")
 
 
 def _pattern(rule: Rule, symbols: dict[str, str], max_gap: int) -> str:

@@ -1,5 +1,6 @@
 """Licence texts as they stand in real files, and texts that only look like them. The holders' names are made up."""
 
+import random
 import textwrap
 from collections import Counter
 
@@ -36,14 +37,14 @@ def test_texts_get_the_licences_that_they_state(spark):
     grant, notice = SENTENCES["mit-grant"], SENTENCES["mit-keep-notice"]
     cases = {
         APACHE_HEADER: (["Apache-2.0"], "permissive"),
-        GPL_HEADER: (["GPL-3.0"], "copyleft"),
+        GPL_HEADER: (["GPL-3.0-or-later"], "copyleft"),
         bsd("bsd-source", "bsd-binary"): (["BSD-2-Clause"], "permissive"),
         bsd("bsd-source", "bsd-binary", "bsd-no-endorsement"): (["BSD-3-Clause"], "permissive"),
         bsd("bsd-binary", "bsd-source"): (["All-Rights-Reserved"], "reserved"),
         f"{grant}: One. Two. {notice}.": (["MIT"], "permissive"),
         f"{grant}: One. Two. Three. {notice}.": ([], "none"),
         f"{notice}. {grant}.": ([], "none"),
-        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main;": (["GPL-2.0"], "copyleft"),
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main;": (["GPL-2.0-or-later"], "copyleft"),
         "no full stop\nRELEASED under the  MIT licence\nmore": (["MIT"], "permissive"),
         "Distributed under GPLv3. Licensed under CC BY-NC 4.0. Released under GPL v3.": (
             ["GPL-3.0", "CC-BY-NC-4.0"],
@@ -54,12 +55,75 @@ def test_texts_get_the_licences_that_they_state(spark):
             "permissive",
         ),
         "This is not licensed under the MIT License. We compared the Apache License, Version 2.0.": ([], "none"),
-        "Licensed under the Apache License, Version 9.0.": ([], "none"),
+        "Licensed under the Apache License, Version 9.0.": (["unknown"], "unknown"),
     }
     found = scan_licenses(documents(spark, enumerate(cases))).collect()
     assert [(row.licenses, row.license_category) for row in found] == list(cases.values())
 
 
+# Notices as they commonly stand in source files, with the licences that they grant.
+NOTICES = {
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+    "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */": ["GPL-2.0"],
+    "# SPDX-License-Identifier: (LGPL-2.1+ AND Made-Up-1.0) OR EPL-2.0": ["LGPL-2.1-or-later", "unknown", "EPL-2.0"],
+    "SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0-only"],
+    "License: MIT": ["MIT"],
+    " * License: GPL v2 or later": ["GPL-2.0-or-later"],
+    '  "license": "ISC",': ["ISC"],
+    "Widgets is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public "
+    "License version 2 as\n * published by the Free Software Foundation.": ["GPL-2.0-only"],
+    'Example Widgets licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not '
+    "use this file except in compliance with the License.": ["Apache-2.0"],
+    "Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.": ["BSD"],
+    "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": ["MPL-2.0"],
+    "Dual licensed under the MIT and GPL licenses.": ["MIT", "GPL"],
+    "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["GPL-3.0"],
+    "Distributed under the Example Widgets Community License.": ["unknown"],
+    'Software distributed under the License is distributed on an "AS IS" BASIS.': [],
+    "The prisoners were released under guard.": [],
+}
+
+
+def test_notices_with_variable_parts_are_recognised(spark):
+    found = scan_licenses(documents(spark, enumerate(NOTICES))).collect()
+    assert {row.text: row.licenses for row in found} == NOTICES
+
+
+def rules_met(identifiers: list, rules, max_gap: int = 2) -> list[str]:
+    """At each sentence, try every rule in turn. None stands for an unknown sentence."""
+
+    def end_of(wanted, place: int, has_begun: bool):
+        if not wanted:
+            return place
+        for skip in range(max_gap + 1 if has_begun else 1):
+            if identifiers[place : place + skip + 1] == [None] * skip + [wanted[0].removesuffix("?")]:
+                if end := end_of(wanted[1:], place + skip + 1, True):
+                    return end
+        return wanted[0].endswith("?") and end_of(wanted[1:], place, has_begun)
+
+    met, place = [], 0
+    while place < len(identifiers):
+        ends = ((rule.name, end) for rule in rules if (end := end_of(rule.sentences, place, False)))
+        name, place = next(ends, (None, place + 1))
+        met += filter(None, [name])
+    return met
+
+
+def test_generated_texts_meet_the_rules_that_a_plain_matcher_finds(spark):
+    chance = random.Random(0)
+    known = {name: (f"{wording}.", [name]) for name, wording in SENTENCES.items()}
+    notices = [(text, [f"{spdx}-notice" for spdx in granted] or [None]) for text, granted in NOTICES.items()]
+    runs = [[known[name] for name in SENTENCES if name.startswith(kind)] for kind in ("bsd", "mit", "rights")] * 4
+    runs += [[sentence] for sentence in (*known.values(), *notices)]
+    texts = []
+    for _ in range(300):
+        kept = (sentence for run in chance.choices(runs, k=4) for sentence in run if chance.random() < 0.9)
+        texts.append([each for one in kept for each in [one, *[("Filler.", [None])] * chance.choice([0, 0, 2, 3])]])
+    found = scan_licenses(documents(spark, enumerate("\n\n".join(text for text, _ in own) for own in texts))).collect()
+    rules = standard_catalog().rules
+    assert [row.license_rules for row in found] == [rules_met(sum((ids for _, ids in own), []), rules) for own in texts]
+
+
 def test_every_wording_of_the_catalog_maps_to_its_identifier(spark):
     table = [(name, f"{wording}.") for name, wordings in standard_catalog().sentences.items() for wording in wordings]
     found = scan_licenses(spark.createDataFrame(table, "name string, text string")).collect()
