@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
+EMBEDDING = "vec_id long, embedding array<float>, label int"
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = ("row", "key", "size", "group", "words", "sequence", "findings", "prediction", "remainder", "odd.name")
