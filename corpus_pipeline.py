@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from fluewatch.llm.decontamination import find_contamination
 from fluewatch.llm.jaccard import group_near_duplicates
-from fluewatch.llm.packing import cut_documents, place_pieces
+from fluewatch.llm.packing import build_sequences, cut_documents, place_pieces
 from fluewatch.llm.quality import judge_quality
-from fluewatch.llm.queries import PIECE_COLUMNS, read_documents, read_table
-from fluewatch.llm.repeats import remove_repeats
+from fluewatch.llm.queries import read_documents, read_table
+from fluewatch.llm.repeats import PASSAGE_BYTES, remove_repeats
 from fluewatch.llm.scratch import stored_in_turn
 from fluewatch.llm.tokenizer import Vocabulary
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+MIN_WORDS = 20
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all repeats of 400 bytes or more, and drop a document of which only white space is left.
+    """Cut out all repeats of 256 bytes, about fifty words, or more. A document left with under 20 words goes.
 
     A cut document gets a new n_chars. All others, null and empty ones among them, stay as they are.
     """
-    is_cut = F.col("n_removed") > 0
-    rows = remove_repeats(docs).where(~is_cut | F.col("kept_text").rlike(r"\S"))
+    is_cut, is_long_enough = F.col("n_removed") > 0, F.col("kept_text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")
+    rows = remove_repeats(docs, PASSAGE_BYTES).where(~is_cut | is_long_enough)
     n_chars = F.when(is_cut, F.length("kept_text")).otherwise(F.col("n_chars"))
     return rows.withColumns({"text": F.col("kept_text"), "n_chars": n_chars}).select(*DOCUMENT_COLUMNS)
 
@@ -49,12 +50,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their ids and places, from which `packing.build_sequences` makes padded rows.
+    """The padded sequences of 2048 ids to train on, each with the doc_ids and offsets of its pieces.
 
     Every row is packed; a null or empty text as the end id alone.
     """
-    placed = place_pieces(cut_documents(docs, Vocabulary.load(spark)))
-    return placed.withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS, "ids")
+    return build_sequences(place_pieces(cut_documents(docs, Vocabulary.load(spark))))
 
 
 STAGES = [

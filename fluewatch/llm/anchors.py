@@ -1,45 +1,50 @@
 """Choosing the suffixes that a sparse suffix array needs in order to find every long repeat.
 
-Each window of `min_bytes` is anchored at its core: that substring of `core_bytes` which has the least
-hash. Equal windows have their anchors at the same place, wherever they stand. Successive windows with
-one anchor form a block, and the bytes that they cover are its context.
+Each window of the `shortest` length sought is anchored at its core: that substring of `core_bytes` which has
+the least hash. Equal windows have their anchors at the same place, wherever they stand, and so have longer
+windows that begin with them. Successive windows with one anchor form a block, and the bytes that they cover
+at the `longest` length are its context.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh3_64_intdigest
 
 from fluewatch.llm.batches import binary_array, ranges, run_starts, text_bytes
 
 # `core` and `digest` hash the core and the context; `anchor` counts from the context's start. Where a text
 # repeats itself so closely that successive blocks are equal, one row stands for their `copies`, up to `stop`.
-BLOCK = "core long, digest binary, key long, start long, stop long, length int, anchor int, copies long"
+BLOCK = "core long, digest binary, key long, start long, stop long, length int, n_windows int, anchor int, copies long"
 
 _STRIDE = 1 << 17
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
-def blocks_of(batches: Iterator[pa.RecordBatch], min_bytes: int, core_bytes: int) -> Iterator[pa.RecordBatch]:
-    """From rows of (key, text) to blocks that hold each window exactly once."""
+def blocks_of(batches: Iterator[pa.RecordBatch], shortest: int, longest: int, core_bytes: int) -> Iterator:
+    """From rows of (key, text) to blocks in which each window starts exactly once."""
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
-        for first in range(0, len(data) - min_bytes + 1, _STRIDE):
-            stretch = data[first : first + _STRIDE + min_bytes - 1]
-            yield _blocks(stretch, offsets - first, batch["key"], min_bytes, core_bytes)
+        for first in range(0, len(data) - shortest + 1, _STRIDE):
+            stretch = data[first : first + _STRIDE + longest - 1]
+            yield _blocks(stretch, offsets - first, batch["key"], shortest, longest, core_bytes)
 
 
-def _blocks(data: np.ndarray, offsets: np.ndarray, keys: pa.Array, min_bytes: int, core_bytes: int) -> pa.RecordBatch:
-    anchors = _least_positions(_substring_hashes(data, core_bytes), min_bytes - core_bytes + 1)
-    seams = np.unique(offsets[(offsets > 0) & (offsets < len(data))])
-    across = np.maximum(seams - min_bytes + 1, 0)
+def _blocks(
+    data: np.ndarray, offsets: np.ndarray, keys: pa.Array, shortest: int, longest: int, core_bytes: int
+) -> pa.RecordBatch:
+    anchors = _least_positions(_substring_hashes(data[: _STRIDE + shortest - 1], core_bytes), shortest - core_bytes + 1)
+    seams = np.unique(offsets[(offsets > 0) & (offsets < len(anchors) + shortest - 1)])
+    across = np.maximum(seams - shortest + 1, 0)
     anchors[ranges(across, np.minimum(seams, len(anchors)) - across)] = -1
     bounds = np.append(run_starts(anchors), len(anchors))
     inside = anchors[bounds[:-1]] >= 0
-    start, stop = bounds[:-1][inside], bounds[1:][inside] + min_bytes - 1
+    start, n_windows = bounds[:-1][inside], np.diff(bounds)[inside]
     content, owner = data.tobytes(), np.searchsorted(offsets, start, "right") - 1
-    digests = b"".join([xxh3_128_digest(content[a:b]) for a, b in zip(start.tolist(), stop.tolist())])
+    stop = np.minimum(start + n_windows + longest - 1, offsets[owner + 1])
+    extents = zip(start.tolist(), stop.tolist(), n_windows.tolist())
+    digests = b"".join([xxh3_128_digest(content[a:b], seed) for a, b, seed in extents])
     digests = np.frombuffer(digests, "V16")
     firsts = np.union1d(run_starts(digests), run_starts(owner))
     copies = np.diff(firsts, append=len(start))
@@ -53,6 +58,7 @@ def _blocks(data: np.ndarray, offsets: np.ndarray, keys: pa.Array, min_bytes: in
             "start": start[firsts] - offsets[owner],
             "stop": stop[firsts + copies - 1] - offsets[owner],
             "length": (stop - start)[firsts].astype(np.int32),
+            "n_windows": n_windows[firsts].astype(np.int32),
             "anchor": (anchor - start[firsts]).astype(np.int32),
             "copies": copies,
         }

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from fluewatch.llm.batches import binary_array, ranges, text_portions
 from fluewatch.llm.packing_plan import Run, plan_packing
 from fluewatch.llm.rows import enclosed, keyed, opened
-from fluewatch.llm.scratch import stored
+from fluewatch.llm.scratch import Scratch, stored
 from fluewatch.llm.tokenizer import Vocabulary
+from fluewatch.plans.joins import lookup_join
 
 WINDOW = 2048
 _PIECE = "doc_id long, doc_key long, start long, length long, doc_tokens long, ids binary"
@@ -37,45 +38,72 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3, bins:
 
     Pieces need doc_key, start and a length from 1 to `window`; other columns pass through. `depth` and
     `bins` are those of `plan_packing`. Pieces of equal length are interchangeable, and take their places
-    in an order that is fixed for a given number of shuffle partitions.
+    in an order that is fixed for a given partitioning of the input. Whole windows are never shuffled.
     """
-    spark, pieces = pieces.sparkSession, enclosed(stored(pieces), "doc_key", "start", "length")
-    fitting = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
-    histogram = np.zeros(window + 1, np.int64)
-    for length, count in pieces.groupBy(fitting).count().collect():
-        histogram[length] = count
-    if histogram[0]:
-        raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
-    # A few runs per length: the plan's size is bounded by the window.
-    plan = np.array(plan_packing(histogram, depth, bins), np.int64).reshape(-1, len(Run._fields))
-    runs = spark.createDataFrame(pa.table(dict(zip(Run._fields, plan.T))))
-    number = F.col("rank") - F.col("first_rank")
-    placed = _with_rank_in_length(pieces).join(F.broadcast(runs), "length")
-    places = {
-        "sequence_id": F.col("first_sequence") + F.expr("(rank - first_rank) div per_sequence"),
-        "offset": F.col("first_offset") + number % F.col("per_sequence") * F.col("length"),
-    }
-    return opened(placed.where((number >= 0) & (number < F.col("n_pieces"))).withColumns(places), *places)
+    spark, ordered = pieces.sparkSession, enclosed(pieces.sortWithinPartitions("length", "doc_key", "start"), "length")
+    with Scratch(spark) as scratch:
+        numbered = ordered.withColumns({"lane": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        numbered, histogram = scratch.store(numbered), np.zeros(window + 1, np.int64)
+        lanes = numbered.groupBy("length", "lane").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+        before = F.sum("n").over(Window.partitionBy("length").orderBy("lane")) - F.col("n")
+        lanes = scratch.store(lanes.select("length", "lane", "n", (before - F.col("first")).alias("shift")))
+        fitting = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
+        for length, count in lanes.groupBy(fitting).sum("n").collect():
+            histogram[length] = count
+        if histogram[0]:
+            raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
+        # A few runs per length: the plan's size is bounded by the window.
+        plan = np.array(plan_packing(histogram, depth, bins), np.int64).reshape(-1, len(Run._fields))
+        runs = spark.createDataFrame(pa.table(dict(zip(Run._fields, plan.T))))
+        # Whole windows have one row per lane to look up, where the others have one per length too.
+        whole, rests = (
+            lookup_join(numbered.where(kind), lanes.where(kind).drop("n"), ["length", "lane"])
+            for kind in (F.col("length") == window, F.col("length") < window)
+        )
+        placed = whole.union(rests).join(F.broadcast(runs), "length")
+        placed = placed.withColumn("number", F.expr("serial + shift - first_rank"))
+        places = {
+            "sequence_id": F.expr("first_sequence + number div per_sequence"),
+            "offset": F.expr("first_offset + number % per_sequence * length"),
+        }
+        return stored(opened(placed.where("number >= 0 AND number < n_pieces").withColumns(places), *places))
 
 
 def build_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: n_tokens, its pieces' doc_ids and offsets (for attention masks), and its ids.
+    """One row per sequence: n_tokens, its ids, and its pieces' doc_ids, offsets, starts and doc_tokens.
 
-    The ids are padded to the window, unless their number is a power of two.
+    The offsets serve for attention masks. The ids are padded to the window, unless their number is a power of two.
+    Only pieces that share a sequence are shuffled.
     """
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"), F.sum("length").alias("n_tokens"))
+    piece, is_whole = F.struct("offset", "doc_id", "start", "doc_tokens", "ids"), F.col("length") == window
+    shared = placed.where(~is_whole).groupBy("sequence_id")
+    sequences = shared.agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n_tokens"))
+    sequences = sequences.union(placed.where(is_whole).select("sequence_id", F.array(piece), "length"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padded_size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window)
     return sequences.select(
         "sequence_id",
         "n_tokens",
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.offset").alias("offsets"),
+        *(F.col(f"pieces.{name}").alias(f"{name}s") for name in ("doc_id", "offset", "start")),
+        "pieces.doc_tokens",
         F.rpad(ids, (4 * padded_size).cast("int"), F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
     )
 
 
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """Cut `build_sequences` rows into their pieces again, without the padding."""
+    pieces = sequences.select("*", F.posexplode("offsets").alias("place", "offset"))
+    return pieces.withColumn("length", F.expr("coalesce(get(offsets, place + 1), n_tokens) - offset")).selectExpr(
+        "doc_ids[place] AS doc_id",
+        "starts[place] AS start",
+        "length",
+        "doc_tokens[place] AS doc_tokens",
+        "sequence_id",
+        "offset",
+        "substring(ids, int(4 * offset + 1), int(4 * length)) AS ids",
+    )
+
+
 def _cut(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, window: int, end_id: int) -> Iterator:
     for batch in text_portions(batches):
         ids, offsets = vocabulary.encode(batch["text"], end_id)
@@ -93,13 +121,3 @@ def _cut(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, window: int,
                 "ids": binary_array(ids.astype("<u4", copy=False), bounds),
             }
         )
-
-
-def _with_rank_in_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. A length is dealt out in lanes, since one may hold most pieces."""
-    n_lanes = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_key", "start"), F.lit(n_lanes)))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    lanes = dealt.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_key", "start")) - 1
-    return dealt.join(lanes, ["length", "lane"]).withColumn("rank", F.col("before") + in_lane)

@@ -4,16 +4,20 @@ Those that write files take an `output_dir`; without one they use a new folder u
 `spark.checkpoint.dir`. Without a `tokenizer_file` they take the one that `Vocabulary.load` names.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluewatch.llm.decontamination import find_contamination
+from fluewatch.llm.divergence import audit_sources
 from fluewatch.llm.jaccard import group_near_duplicates
 from fluewatch.llm.language import identify_languages, train_language_models
 from fluewatch.llm.licenses import scan_licenses
-from fluewatch.llm.packing import cut_documents, place_pieces
+from fluewatch.llm.line_quality import score_quality, train_line_model
+from fluewatch.llm.negatives import mine_hard_negatives
+from fluewatch.llm.packing import build_sequences, cut_documents, pieces_of, place_pieces
 from fluewatch.llm.quality import BASE_SIGNALS, judge_quality
-from fluewatch.llm.repeats import remove_repeats
+from fluewatch.llm.repeats import PASSAGE_BYTES, remove_repeats
+from fluewatch.llm.scratch import stored
 from fluewatch.llm.token_ledger import TokenLedger
 from fluewatch.llm.token_shards import read_token_shards, write_token_shards
 from fluewatch.llm.tokenizer import Vocabulary
@@ -22,7 +26,7 @@ from fluewatch.llm.warc_writer import archived_pages, write_archives
 from fluewatch.plans.lineage import new_folder
 from fluewatch.sources.files import Folder
 
-PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+_PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 _SMALL_SPLIT_MB = 16
 
 
@@ -69,34 +73,6 @@ def token_totals(
     return ledger.totals()
 
 
-def token_totals_in_batches(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """The documents' token totals, reached in a new ledger through inserts, revisions, deletes and a replay.
-
-    The earlier states are derived from the documents, so the totals must equal those of `token_totals`. This shows
-    what keeping a ledger costs on a corpus of which there is only one version yet.
-    """
-    docs = read_documents(spark, data_dir).select("doc_id", "text", "source", "lang")
-    folder, vocabulary = new_folder(spark, "ledger"), Vocabulary.load(spark, tokenizer_file)
-    late, corrected, extended, moved, withdrawn, expired = (F.pmod(F.xxhash64("doc_id"), 10) == n for n in range(6))
-    drafts = {
-        "text": F.when(corrected | extended, F.expr("left(text, length(text) div 2)")).otherwise(F.col("text")),
-        "source": F.when(moved, "unsorted").otherwise(F.col("source")),
-    }
-
-    def copies(chosen: Column) -> DataFrame:
-        # Should a copy take the id of a document, the closing snapshot restores that one.
-        return docs.where(chosen).withColumn("doc_id", F.bitwise_not(F.col("doc_id").cast("long")))
-
-    ledger = TokenLedger(spark, folder, vocabulary)
-    ledger.apply(0, upserts=docs.where(~late).withColumns(drafts).union(copies(withdrawn | expired)))
-    changes = {"upserts": docs.where(corrected), "deletes": copies(withdrawn)}
-    ledger.apply(1, **changes)
-    ledger.apply_snapshot(2, docs)
-    restarted = TokenLedger(spark, folder, vocabulary)
-    restarted.apply(1, **changes)
-    return restarted.totals()
-
-
 def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """Each document's group of exact and near copies, by the Jaccard similarity of word shingles."""
     return group_near_duplicates(_texts(spark, data_dir), threshold, words).drop("text")
@@ -140,18 +116,46 @@ def page_archives(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return archived_pages(read_archives(spark, folder)).drop("url", "html")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences of 2048 ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the corpus as padded training sequences of 2048 ids, and list each piece as it is read back from them."""
     pieces = cut_documents(_texts(spark, data_dir), Vocabulary.load(spark, tokenizer_file))
-    return place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS)
+    sequences = stored(build_sequences(place_pieces(pieces)), output_dir)
+    return pieces_of(sequences).withColumn("ids_crc32", F.crc32("ids")).select(*_PIECE_COLUMNS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """How much of each document is repeated elsewhere in the corpus, with a digest of what remains."""
-    return remove_repeats(_texts(spark, data_dir), min_bytes).select(
+    """How much of each document is repeated elsewhere in the corpus, with a digest of what remains.
+
+    `n_repeated` counts the bytes in repeats from 256 bytes on, about fifty words, which is what the pipeline cuts.
+    """
+    return remove_repeats(_texts(spark, data_dir), min_bytes, measured_bytes=PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_repeated",
     )
+
+
+def document_scores(spark: SparkSession, data_dir: str, max_documents: int = 5_000) -> DataFrame:
+    """Each document's quality by its lines, under a model learned from the labels of two thirds of the documents.
+
+    The other third is marked `held_out`, for measuring accuracy. A document without an id is in neither part.
+    """
+    docs, held_out = _texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train_line_model(docs, read_table(spark, data_dir, "labels").where(~held_out), max_documents)
+    is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    return score_quality(docs, model).select("doc_id", is_held_out, "score", "predicted")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Triplets for contrastive training: each anchor's closest rows of its label, and others that come near them."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def source_divergence(spark: SparkSession, data_dir: str, min_documents: int = 10, top_terms: int = 10) -> DataFrame:
+    """Within each language, how far each source's vocabulary is from every other's, and the terms that it overuses."""
+    return audit_sources(read_documents(spark, data_dir), min_documents, top_terms)

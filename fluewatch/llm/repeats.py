@@ -5,12 +5,13 @@
 2. Equal blocks are counted and take part as one, so a passage in a third of all documents costs little.
 3. The suffixes are bucketed by their core and each bucket is sorted deep-shallow (`suffix_sort`). Their
    common prefixes, extended to the left, are the repeats.
-4. A bucket too large for a task is searched as a corpus of its own, with longer cores that tell it apart.
+4. A bucket larger than a task's share is searched as a corpus of its own, with longer cores that tell it apart.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -21,36 +22,50 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from fluewatch.llm.anchors import BLOCK, blocks_of
 from fluewatch.llm.batches import batched_rows, tuples
-from fluewatch.llm.rows import keyed, opened
+from fluewatch.llm.rows import keyed, opened, possibly_among
 from fluewatch.llm.scratch import Scratch
 from fluewatch.llm.shipping import ship_code
 from fluewatch.llm.suffix_sort import common_prefix, deep_shallow_order
 from fluewatch.plans.joins import broadcast_if_small, salted_join
 
+# Fifty words of ordinary prose are longer than this, and stock phrases are shorter.
+PASSAGE_BYTES = 256
+
 _SHALLOW_BYTES = 64
-_COVERED = pa.schema({"digest": pa.binary(), "low": pa.int64(), "high": pa.int64()})
+# A bucket of this many suffixes is never worth splitting.
+_SMALL_BUCKET = 256
+# `size` is the greatest length of window by which the bytes from `low` to `high` are known to repeat.
+_COVERED = pa.schema({"digest": pa.binary(), "size": pa.int64(), "low": pa.int64(), "high": pa.int64()})
 _REMAINDER = pa.struct({"bytes": pa.binary(), "text": pa.string()})
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, core_bytes: int = 64, bucket_suffixes: int = 20_000
+    docs: DataFrame,
+    min_bytes: int = 400,
+    core_bytes: int = 64,
+    bucket_suffixes: int = 20_000,
+    measured_bytes: int | None = None,
 ) -> DataFrame:
     """Cut out each UTF-8 byte inside a string of `min_bytes` that also starts anywhere else in the corpus.
 
     All occurrences go, also overlapping ones within a document and those of a repeated row. Matches never
-    cross documents, so a null, empty or shorter text stays as it is. The other two parameters affect
+    cross documents, so a null, empty or shorter text stays as it is. `core_bytes` and `bucket_suffixes` affect
     only the cost. Blocks are taken as equal if their 128-bit hashes are.
 
     Adds n_bytes, n_removed, spans (the maximal removed runs, as byte offsets `start` and `stop`), kept_bytes
     and kept_text. The last lacks what is left of a character that was cut in two, and is null for a null text.
+    Also adds n_repeated: the bytes that would go at the length `measured_bytes`, found in the same suffix array.
     """
     ship_code(docs.sparkSession)
-    rows = keyed(docs, "doc_id", "text")
+    rows, measured_bytes = keyed(docs, "doc_id", "text"), measured_bytes or min_bytes
     with Scratch(docs.sparkSession) as scratch:
-        texts = rows.select("key", F.col("text").cast("binary"))
-        spans = _repeated_spans(texts, scratch, min_bytes, min(core_bytes, min_bytes), bucket_suffixes)
-        spans = broadcast_if_small(scratch.store(_merged_per_text(spans)))
-    is_cut = F.col("spans").isNotNull()
+        search = _Search(scratch, sorted({min_bytes, measured_bytes}), bucket_suffixes)
+        spans = search.merged_spans(rows.select("key", F.col("text").cast("binary")), core_bytes)
+        zero = F.lit(0).cast("long")
+        n_repeated = F.aggregate(f"spans_{measured_bytes}", zero, lambda n, span: n + span["stop"] - span["start"])
+        spans = spans.select("key", F.col(f"spans_{min_bytes}").alias("spans"), n_repeated.alias("n_repeated"))
+        spans = broadcast_if_small(scratch.store(spans))
+    is_cut = F.array_size("spans") > 0
     remainder = F.arrow_udf(_remainders, from_arrow_type(_REMAINDER)).asNondeterministic()
     rows = rows.drop("text").join(spans, "key", "left")
     content = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
@@ -61,42 +76,73 @@ def remove_repeats(
         "spans": F.coalesce("spans", F.array()),
         "kept_bytes": kept_bytes,
         "kept_text": F.when(is_cut, F.col("remainder.text")).otherwise(F.col("row.text")),
+        "n_repeated": F.coalesce("n_repeated", zero),
     }
     rows = rows.withColumn("remainder", remainder(F.when(is_cut, content), "spans"))
     return opened(rows.withColumns(results), *results)
 
 
-def _repeated_spans(texts: DataFrame, scratch: Scratch, min_bytes: int, core_bytes: int, limit: int) -> DataFrame:
-    """From (key, text) to (key, start, stop), which may overlap, covering exactly the repeated windows."""
-    blocks = scratch.store(texts.mapInArrow(partial(blocks_of, min_bytes=min_bytes, core_bytes=core_bytes), BLOCK))
-    shared_cores = blocks.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
-    blocks = scratch.store(salted_join(blocks, shared_cores, ["core"], "left_semi"))
-    example = F.min(F.struct("key", "start", "length", "anchor")).alias("example")
-    contexts = blocks.groupBy("core", "digest").agg(F.sum("copies").alias("copies"), example)
-    contexts = scratch.store(contexts.select("core", "digest", "copies", "example.*"))
-    buckets = contexts.groupBy("core").agg(F.count("*").alias("n_suffixes")).where("n_suffixes > 1")
-    suffixes = scratch.store(_with_text(salted_join(contexts, buckets, ["core"]), texts))
-
-    # Once a core is a whole window, only a collision of hashes puts two suffixes into a bucket.
-    fits = (F.col("n_suffixes") <= limit) | F.lit(core_bytes == min_bytes)
-    by_bucket = suffixes.where(fits).select("core", "digest", "anchor", "text").repartition("core")
-    search = partial(_search_buckets, min_bytes=min_bytes, shallow_depth=core_bytes + _SHALLOW_BYTES)
-    covered = by_bucket.sortWithinPartitions("core").mapInArrow(
-        lambda batches: batched_rows(search(tuples(batches)), _COVERED), from_arrow_schema(_COVERED)
-    )
-    covered = covered.union(contexts.where("copies > 1").select("digest", F.lit(0), "length"))
-    if (crowded := suffixes.where(~fits)).count():
-        longer_core = min_bytes - (min_bytes - core_bytes) // 8
-        inner = _repeated_spans(crowded.select("key", "text"), scratch, min_bytes, longer_core, limit)
-        inner = _merged_per_text(inner).join(crowded, "key")
-        covered = covered.union(inner.select("digest", F.inline("spans")))
-    start, stop = F.col("start") + F.col("low"), F.col("stop") - F.col("length") + F.col("high")
-    return salted_join(blocks, covered, ["digest"]).select("key", start.alias("start"), stop.alias("stop"))
+@dataclass(frozen=True)
+class _Search:
+    """Finds the repeated windows of each of the ascending `lengths`."""
+
+    scratch: Scratch
+    lengths: Sequence[int]
+    bucket_suffixes: int
+
+    def merged_spans(self, texts: DataFrame, core_bytes: int) -> DataFrame:
+        """From (key, text) to the key and, for each length, `spans_<length>`."""
+        slack = max(self.lengths[0] - core_bytes, 0)
+        return self._spans_of(_blocks(texts, self.lengths[0], self.lengths[-1], slack), texts, slack)
+
+    def _spans_of(self, blocks: DataFrame, texts: DataFrame, slack: int) -> DataFrame:
+        """`slack` is how much shorter the blocks' cores are than their windows."""
+        blocks = self.scratch.store(blocks)
+        shared_cores = blocks.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
+        blocks = self.scratch.store(salted_join(blocks, shared_cores, ["core"], "left_semi"))
+        example = F.min(F.struct("key", "start", "length", "n_windows", "anchor")).alias("example")
+        contexts = blocks.groupBy("core", "digest").agg(F.sum("copies").alias("copies"), example)
+        contexts = self.scratch.store(contexts.select("core", "digest", "copies", "example.*"))
+        buckets = contexts.groupBy("core").agg(F.count("*").alias("n_suffixes")).where("n_suffixes > 1")
+        suffixes = self.scratch.store(_with_text(self.scratch.store(salted_join(contexts, buckets, ["core"])), texts))
+
+        fair_share = suffixes.count() // int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limit = min(self.bucket_suffixes, max(fair_share, _SMALL_BUCKET))
+        # Once a core is a whole window, only a collision of hashes puts two suffixes into a bucket.
+        fits = (F.col("n_suffixes") <= limit) | F.lit(slack == 0)
+        by_bucket = suffixes.where(fits).select("core", "digest", "anchor", "n_windows", "text").repartition("core")
+        search = partial(_search_buckets, lengths=self.lengths, shallow_depth=self.lengths[0] - slack + _SHALLOW_BYTES)
+        covered = by_bucket.sortWithinPartitions("core").mapInArrow(
+            lambda batches: batched_rows(search(tuples(batches)), _COVERED), from_arrow_schema(_COVERED)
+        )
+        covered = covered.union(contexts.where("copies > 1").select("digest", "length", F.lit(0), "length"))
+        if (crowded := suffixes.where(~fits)).count():
+            covered = covered.union(self._covered_by_longer_cores(crowded, slack // 16))
+        start, stop = F.col("start") + F.col("low"), F.col("stop") - F.col("length") + F.col("high")
+        spans = salted_join(blocks, covered, ["digest"]).select("key", "size", start.alias("start"), stop.alias("stop"))
+        return _merged_per_text(spans, self.lengths)
+
+    def _covered_by_longer_cores(self, crowded: DataFrame, slack: int) -> DataFrame:
+        """Search the contexts as texts of their own, each cut to its windows of one length and anchored for those."""
+        slack, n = slack * (slack >= 4), len(self.lengths)
+        texts = [
+            crowded.selectExpr(f"key * {n} + {number} AS key", f"substring(text, 1, n_windows + {size - 1}) AS text")
+            for number, size in enumerate(self.lengths)
+        ]
+        blocks = [_blocks(own, size, size, slack) for own, size in zip(texts, self.lengths)]
+        inner = self._spans_of(reduce(DataFrame.union, blocks), reduce(DataFrame.union, texts), slack)
+        each_length = F.stack(F.lit(n), *(part for size in self.lengths for part in (F.lit(size), f"spans_{size}")))
+        inner = inner.select(F.expr(f"key div {n}").alias("key"), each_length.alias("size", "spans"))
+        return inner.join(crowded, "key").select("digest", "size", F.inline("spans"))
+
+
+def _blocks(texts: DataFrame, shortest: int, longest: int, slack: int) -> DataFrame:
+    return texts.mapInArrow(partial(blocks_of, shortest=shortest, longest=longest, core_bytes=shortest - slack), BLOCK)
 
 
 def _with_text(contexts: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each context's bytes from its example, visiting a text once, and give it a key of its own."""
-    carried = ["core", "digest", "anchor", "n_suffixes"]
+    carried = ["core", "digest", "anchor", "n_windows", "n_suffixes"]
     requests = contexts.groupBy("key").agg(F.collect_list(F.struct("start", "length", *carried)).alias("requests"))
 
     def answered_from(text: Column) -> Column:
@@ -106,18 +152,23 @@ def _with_text(contexts: DataFrame, texts: DataFrame) -> DataFrame:
 
         return F.transform("requests", answer)
 
+    asked = possibly_among(texts, contexts)
     # As a lambda's argument the text is copied out of its row once, not once for every request.
-    answers = texts.join(requests, "key").select(F.inline(F.transform(F.array("text"), answered_from)[0]))
+    answers = asked.join(requests, "key").select(F.inline(F.transform(F.array("text"), answered_from)[0]))
     return answers.withColumn("key", F.monotonically_increasing_id())
 
 
-def _search_buckets(suffixes: Iterator[tuple], min_bytes: int, shallow_depth: int) -> Iterator[tuple]:
+def _search_buckets(suffixes: Iterator[tuple], lengths: Sequence[int], shallow_depth: int) -> Iterator[tuple]:
     for _, bucket in groupby(suffixes, itemgetter(0)):
-        _, digests, anchors, contexts = zip(*bucket)
+        _, digests, anchors, n_windows, contexts = zip(*bucket)
         before = [context[:anchor][::-1] for context, anchor in zip(contexts, anchors)]
-        after = [context[anchor:] for context, anchor in zip(contexts, anchors)]
-        for number, (left, right) in _reaches(before, after, min_bytes, shallow_depth).items():
-            yield digests[number], anchors[number] - left, anchors[number] + right
+        for size in lengths:
+            # Beyond its own windows a block could match the next block of its own text, where they overlap.
+            after = [context[anchor : n + size - 1] for context, anchor, n in zip(contexts, anchors, n_windows)]
+            if not (reaches := _reaches(before, after, size, shallow_depth)):
+                break
+            for number, (left, right) in reaches.items():
+                yield digests[number], size, anchors[number] - left, anchors[number] + right
 
 
 def _reaches(before: list[bytes], after: list[bytes], min_bytes: int, shallow_depth: int) -> dict[int, tuple[int, int]]:
@@ -145,13 +196,19 @@ def _reaches(before: list[bytes], after: list[bytes], min_bytes: int, shallow_de
     return reaches
 
 
-def _merged_per_text(spans: DataFrame) -> DataFrame:
+def _merged_per_text(spans: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """With starts and stops each sorted, a run ends wherever the next start lies beyond the stop before it."""
-    ends = spans.groupBy("key").agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "stop")))
-    starts = F.filter("start", lambda start, i: F.coalesce(start > F.get("stop", i - 1), F.lit(True)))
-    stops = F.filter("stop", lambda stop, i: F.coalesce(F.get("start", i + 1) > stop, F.lit(True)))
-    runs = F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
-    return ends.select("key", runs.alias("spans"))
+
+    def in_order(end: str, size: int) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("size") >= size, F.col(end)))).alias(f"{end}_{size}")
+
+    def runs(all_starts: str, all_stops: str) -> Column:
+        starts = F.filter(all_starts, lambda start, i: F.coalesce(start > F.get(all_stops, i - 1), F.lit(True)))
+        stops = F.filter(all_stops, lambda stop, i: F.coalesce(F.get(all_starts, i + 1) > stop, F.lit(True)))
+        return F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
+
+    ends = spans.groupBy("key").agg(*(in_order(end, size) for size in lengths for end in ("start", "stop")))
+    return ends.select("key", *(runs(f"start_{size}", f"stop_{size}").alias(f"spans_{size}") for size in lengths))
 
 
 def _remainders(contents: pa.Array, spans: pa.Array) -> pa.Array:

@@ -6,6 +6,8 @@ from pyspark.sql.types import IntegralType
 
 from fluewatch.llm.scratch import stored
 
+_BITMAP_WORDS = 1 << 20
+
 
 def enclosed(rows: DataFrame, *needed: str) -> DataFrame:
     """Each whole row in the struct `row`, beside the columns that the operator needs."""
@@ -25,6 +27,16 @@ def keyed(rows: DataFrame, id_column: str, *needed: str) -> DataFrame:
     return numbered.select("row", *(f"row.{name}" for name in (id_column, *needed)), "key")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is one of `wanted`, and some others, without a shuffle.
+
+    The keys are broadcast as a bitmap of bounded size, in which ever more of them share a bit as they grow in number.
+    """
+    word, bit = F.pmod(F.xxhash64(F.shiftright("key", 6)), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(key & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.join(bitmap, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def opened(rows: DataFrame, *results: str) -> DataFrame:
     """The enclosed columns followed by the results, which replace those of the same name."""
     replaced = {name.lower() for name in results}

@@ -64,6 +64,22 @@ def test_least_squares_finds_a_perfect_packing_that_greed_misses():
     assert n_sequences(plan_packing(histogram, depth=1, bins=10)) == 700
 
 
+def fewest_sequences(lengths: tuple[int, ...], window: int, rooms: tuple[int, ...] = ()) -> int:
+    """Try the first piece in every open sequence, and in a new one."""
+    if not lengths:
+        return len(rooms)
+    choices = {(*rooms[:n], room - lengths[0], *rooms[n + 1 :]) for n, room in enumerate((*rooms, window))}
+    fitting = {tuple(sorted(after)) for after in choices if min(after) >= 0}
+    return min(fewest_sequences(lengths[1:], window, after) for after in fitting)
+
+
+def test_small_plans_are_within_one_sequence_of_the_optimum_and_nearly_always_reach_it():
+    cases = [tuple(np.random.default_rng(seed).integers(1, 11, 8).tolist()) for seed in range(200)]
+    plans = (plan_packing(np.bincount(lengths, minlength=13), depth=3, bins=12) for lengths in cases)
+    excess = Counter(n_sequences(plan) - fewest_sequences(lengths, 12) for plan, lengths in zip(plans, cases))
+    assert excess.keys() <= {0, 1} and excess[0] >= 190
+
+
 def test_billions_of_pieces_need_only_a_small_plan_with_little_padding():
     lengths = np.random.default_rng(0).lognormal(6.3, 1.0, 200_000).astype(int) % 2048 + 1
     histogram = np.bincount(lengths, minlength=2049) * 100_003
@@ -86,6 +102,13 @@ def test_sequences_hold_every_id_of_every_odd_row(odd_docs, vocabulary, plain_id
     assert_gapless([(piece.sequence_id, piece.offset, piece.length) for piece in placed], 96)
 
 
+def test_whole_windows_are_never_shuffled(spark, vocabulary, rows_moved):
+    pieces = cut_documents(documents(spark, [(1, " a" * 16_000)]), vocabulary, 16)
+    with rows_moved() as moved:
+        assert len(build_sequences(place_pieces(pieces, 16), 16).collect()) == 1001
+    assert moved["shuffled"] < 50
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary):
     docs = documents(spark, [(1, " a" * 7), (2, " a" * 10)])
     sequences = build_sequences(place_pieces(cut_documents(docs, vocabulary, 16), 16), 16, pad_id=9)

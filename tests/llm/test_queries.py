@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fluewatch.cli import queries_in
 from fluewatch.llm import queries, statements
-from fluewatch.llm.token_ledger import TokenLedger
-from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose
+from fluewatch.llm.packing import pieces_of
+from tests.llm.corpora import EMBEDDING, ODD_ROWS, bag, documents, edited, prose
 from tests.llm.test_quality import base_signals
 from tests.llm.test_repeats import by_every_window
 
@@ -34,6 +34,8 @@ def write_tables(spark, folder, docs, items=()) -> str:
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(list(items), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([], EMBEDDING).write.parquet(f"{folder}/embeddings.parquet")
     return str(folder)
 
 
@@ -57,13 +59,15 @@ def test_empty_tables_give_no_rows(spark, empty_dir, query):
         (queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS),
         (queries.benchmark_overlap, statements.BENCHMARK_OVERLAP),
         (queries.page_archives, statements.PAGE_ARCHIVES),
+        (queries.hard_negatives, statements.HARD_NEGATIVES),
+        (queries.source_divergence, statements.SOURCE_DIVERGENCE),
     ],
-    ids=["groups", "overlap", "archives"],
+    ids=["groups", "overlap", "archives", "negatives", "divergence"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, statement):
     result = query(spark, sample_dir)
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "pages"):
+        for table in ("documents", "benchmark", "pages", "embeddings"):
             connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         expected = connection.sql(statement)
         assert result.columns == expected.columns and bag(result, "*") == Counter(expected.fetchall())
@@ -76,27 +80,6 @@ def test_token_shards_list_every_document_after_those_before_it(spark, sample_di
     assert bag(queries.token_shards(spark, sample_dir), "*") == Counter(expected)
 
 
-def test_batches_of_changes_end_at_the_true_token_totals(spark, plain_ids, tmp_path, monkeypatch):
-    docs = documents(spark, [*ODD_ROWS, *((n, prose(n, 20)) for n in range(-30, 100))])
-    apply, batches = TokenLedger.apply, []
-
-    def watched(ledger, batch, upserts=None, deletes=None):
-        committed = apply(ledger, batch, upserts, deletes)
-        batches.append((committed, ledger._journal().where("n_docs < 0").count()))
-        return committed
-
-    monkeypatch.setattr(TokenLedger, "apply", watched)
-    totals = queries.token_totals_in_batches(spark, write_tables(spark, tmp_path, docs))
-    committed, retracted = zip(*batches)
-    assert committed == (True, True, True, False) and 0 == retracted[0] < retracted[1] < retracted[2] == retracted[3]
-    groups = {}
-    for row in docs.collect():
-        figures = 1, len((row.text or "").encode()), len(plain_ids(row.text))
-        groups.setdefault((row.source, row.lang), []).append(figures)
-    expected = Counter((*group, *map(sum, zip(*figures))) for group, figures in groups.items())
-    assert bag(totals, "source", "lang", "n_docs", "n_bytes", "n_tokens") == expected
-
-
 def test_token_totals_stay_the_same_on_a_second_run(spark, sample_dir, sample_texts, plain_ids, tmp_path):
     expected = len(sample_texts), sum(len(plain_ids(text)) for _, text in sample_texts)
     for _ in range(2):
@@ -112,7 +95,7 @@ def test_packed_pieces_cover_the_documents_with_little_padding(spark, sample_dir
     assert sum(piece.length for piece in pieces) == sum(map(len, encoded.values())) > 0.99 * room
 
 
-def test_packed_pieces_digest_the_ids_that_come_out_of_placement(spark, plain_ids, tmp_path, monkeypatch):
+def test_packed_pieces_digest_the_ids_in_the_padded_sequences(spark, plain_ids, tmp_path, monkeypatch):
     place_pieces, text = queries.place_pieces, prose(1, 30)
 
     def losing_the_first_id(pieces):
@@ -121,14 +104,16 @@ def test_packed_pieces_digest_the_ids_that_come_out_of_placement(spark, plain_id
 
     monkeypatch.setattr(queries, "place_pieces", losing_the_first_id)
     pieces = queries.packed_pieces(spark, write_tables(spark, tmp_path, documents(spark, [(1, text)])))
-    assert bag(pieces, "ids_crc32") == {(crc32([*plain_ids(text), 1][1:]),): 1}
+    assert bag(pieces, "ids_crc32") == {(crc32([*plain_ids(text)[1:], 1, 0]),): 1}
 
 
 def test_repeated_passages_equal_a_count_of_all_windows(spark, sample_root):
     folder = sample_root / "sf0.001"
     texts = [(row["doc_id"], row["text"]) for row in pq.read_table(folder / "documents.parquet").to_pylist()]
     expected = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in by_every_window(texts, 400)]
-    assert bag(queries.repeated_passages(spark, str(folder)), "*") == Counter(expected)
+    result = queries.repeated_passages(spark, str(folder))
+    assert bag(result.drop("n_repeated"), "*") == Counter(expected)
+    assert bag(result, "doc_id", "n_repeated") == Counter((row[0], row[2]) for row in by_every_window(texts, 256))
 
 
 def test_quality_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir, sample_texts):
@@ -153,6 +138,18 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     assert set(bag(result, "held_out", "lang_pred")) == {(True, "open"), (False, "open")}
 
 
+def test_held_out_documents_get_their_quality_and_their_labels_are_never_learned(spark, sample_dir, tmp_path):
+    labels, result = queries.read_table(spark, sample_dir, "labels"), queries.document_scores(spark, sample_dir)
+    found = result.join(labels, "doc_id").collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
+    for quality in (0, 1):
+        assert np.mean([row.predicted == quality for row in found if row.held_out and row.quality == quality]) > 0.9
+    flipped = labels.withColumn("quality", F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)"))
+    flipped.repartition(3).write.parquet(f"{tmp_path}/labels.parquet")
+    queries.read_documents(spark, sample_dir).repartition(2).write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(queries.document_scores(spark, str(tmp_path)), "*") == bag(result, "*")
+
+
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path, plain_ids):
     passage, item = prose(90, 80), prose(91, 30)
     clean = {n: prose(n, 200) for n in range(10)}
@@ -167,7 +164,14 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     folder = write_tables(spark, tmp_path, documents(spark, (clean | planted).items()), [(1, item)])
     survivors = clean | {23: f"{prose(23, 200)}()", 24: f"[]{prose(24, 200)}"}
     expected = Counter((doc_id, crc32([*plain_ids(text), 1])) for doc_id, text in survivors.items())
-    assert bag(corpus_pipeline.run(spark, folder), "doc_id", "ids_crc32") == expected
+    assert bag(pieces_of(corpus_pipeline.run(spark, folder)), "doc_id", F.crc32("ids")) == expected
+
+
+def test_a_passage_of_51_words_is_cut_and_a_scrap_that_it_leaves_is_dropped(spark):
+    passage = " ".join(f"w{n:03d}" + "x" * (n % 2) for n in range(51))
+    table = [(1, f"{prose(1, 20)}({passage})"), (2, f"[{passage}]{prose(2, 19)}"), (3, prose(3, 5))]
+    result = corpus_pipeline.cut_repeated_passages(spark, documents(spark, table), "unused")
+    assert sorted(bag(result, "doc_id", "text")) == [(1, f"{prose(1, 20)}()"), table[2]]
 
 
 @pytest.mark.parametrize("number, n_rows", [(0, 6), (1, 12), (2, 9), (3, 15)])

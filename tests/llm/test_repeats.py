@@ -73,3 +73,15 @@ def test_odd_rows(odd_docs):
     assert removals(result) == by_every_window(ODD_ROWS, 400)
     assert_passes_through(result, odd_docs)
     assert sorted(bag(result.where("doc_id in (1, 2)"), "doc_id", "kept_text")) == [(1, None), (2, "")]
+
+
+@pytest.mark.parametrize("bucket", [20_000, 4])
+def test_a_second_length_is_measured_in_the_same_array(spark, bucket):
+    chance = random.Random(bucket)
+    phrases = ["".join(chance.choices("abc", k=chance.randrange(5, 50))) for _ in range(12)]
+    table = [(n, "".join(chance.choices(phrases, k=chance.randrange(6)))) for n in range(80)]
+    # Long enough for its blocks to be cut between two stretches of a task.
+    table.append((80, "".join(chance.choices("defghijk", k=300_000))))
+    result = remove_repeats(documents(spark, table), 45, 12, bucket, measured_bytes=20)
+    assert removals(result) == by_every_window(table, 45)
+    assert bag(result, "doc_id", "n_repeated") == Counter((row[0], row[2]) for row in by_every_window(table, 20))
