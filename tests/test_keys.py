@@ -57,7 +57,7 @@ def test_the_catalog_tells_where_an_id_ends(spark, stack, output_dir, reopen):
     ]
 
     ingest_by_catalog(reopen(), reopen().read(UNRESOLVED_CELLS), spark.sql("SELECT 'C' AS signal_no"), BOTH)
-    assert rows(reopen().read(STORED_READINGS).drop("stored_at")) == [*accepted, ("C", ten, "4")]
+    assert rows(reopen().read(STORED_READINGS).drop("stored_at")) == sorted([*accepted, ("C", ten, "4")])
     assert reopen().read(UNRESOLVED_CELLS).count() == 3
 
 
