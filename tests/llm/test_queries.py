@@ -181,7 +181,7 @@ def test_each_cleaning_stage_takes_odd_rows(spark, odd_docs, no_docs, empty_dir,
 
 
 def test_the_packing_stage_takes_odd_rows(spark, odd_docs, empty_dir):
-    assert corpus_pipeline.pack(spark, odd_docs, empty_dir).where("start = 0").count() == len(ODD_ROWS)
+    assert pieces_of(corpus_pipeline.pack(spark, odd_docs, empty_dir)).where("start = 0").count() == len(ODD_ROWS)
 
 
 def test_a_single_file_of_some_megabytes_is_dealt_out_whole(spark, sample_root):
