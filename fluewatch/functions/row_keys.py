@@ -62,8 +62,8 @@ def is_encodable(ts: Column | str, suffix: TimeSuffix = SECONDS) -> Column:
     return suffix.units(ts).between(10 ** (suffix.time_digits - 1), 10**suffix.time_digits - 1)
 
 
-def value_cell(cells: Column | str = "cells") -> Column:
-    return F.try_element_at(cells, F.lit(VALUE_CELL))
+def value_cell() -> Column:
+    return F.try_element_at("cells", F.lit(VALUE_CELL))
 
 
 def utf8_text(raw: Column) -> Column:

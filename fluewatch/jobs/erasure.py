@@ -7,19 +7,20 @@ alone. No figure is recomputed.
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fluewatch.functions.row_keys import MILLISECONDS, SECONDS, is_good_key, key_signal
 from fluewatch.plans.concurrency import side_by_side
 from fluewatch.plans.joins import lookup_join
 from fluewatch.plans.lineage import checkpoint
 from fluewatch.sources.inputs import SNAPSHOT_TABLES
 from fluewatch.sources.store import Staged, Store
-from fluewatch.sources.tables import Table
+from fluewatch.sources.tables import Table, Write
 
 RECEIPTS = Table(
     "erasure_receipts", "erased_customer bigint, table_name string, n_before bigint, n_deleted bigint, n_after bigint"
@@ -33,40 +34,42 @@ _ID_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
-class _Outcome:
+class _Outcome(NamedTuple):
     n_before: int
     n_deleted: int
     n_after: int
     staged: Staged | None = None
 
 
-def erase_customer(store: Store, customer_id: int, known_tables: Sequence[Table]) -> list[str]:
+def erase_customer(
+    store: Store, customer_id: int, known_tables: Sequence[Table], companions: Sequence[Store] = ()
+) -> list[str]:
     """Take the customer's rows out of every table, in one commit with a receipt. A second call changes nothing.
 
+    `companions` are further stores that go by this one's catalog. They come first, while it still lists the customer.
+    A store with a table outside `known_tables` is refused.
+
     Only partitions with such rows are rewritten. Of the files that they lay in, those that this run wrote are
     deleted. Other runs' files are never deleted here: they are returned, as by `folders_to_purge`, and the
-    erasure is complete only once those are gone. A store with a table outside `known_tables` is refused.
+    erasure is complete only once those are gone.
     """
     if not all(map(store.has, SNAPSHOT_TABLES)):
         raise FileNotFoundError(f"{store.root} needs a catalog snapshot to tell whose its rows are")
-    tables = list(filter(store.has, known_tables))
-    if unknown := set(store.table_names()) - {table.name for table in (*tables, RECEIPTS)}:
+    stores, note = [each for each in (*companions, store) if each.table_names()], f"erased:{customer_id:d}"
+    known = {table.name for table in (*known_tables, RECEIPTS)}
+    if unknown := {name for each in stores for name in each.table_names()} - known:
         raise ValueError(f"cannot tell whose rows these tables hold: {sorted(unknown)}")
-    if (note := f"erased:{customer_id:d}") not in store.progress:
+    if note not in store.progress:
         signals, _, devices = map(store.read, SNAPSHOT_TABLES)
         listed = {"signal_no": signals, "device_no": devices}
         own = {name: _theirs_alone(rows, name, customer_id) for name, rows in listed.items()}
-        mark = partial(_marked, customer_id=customer_id, own=own)
-        outcomes = side_by_side(store.spark, [partial(_rewritten, store, table, mark) for table in tables])
-        figures = [(customer_id, t.name, o.n_before, o.n_deleted, o.n_after) for t, o in zip(tables, outcomes)]
-        receipt = store.spark.createDataFrame(pa.table(list(zip(*figures)), RECEIPTS.columns))
-        staged = (outcome.staged for outcome in outcomes if outcome.staged)
-        store.commit(RECEIPTS.append(receipt), *staged, progress={note: store.version})
-    for table in tables:
+        for each in (each for each in stores if note not in each.progress):
+            writes = _erasing_writes(each, list(filter(each.has, known_tables)), customer_id, own)
+            each.commit(*writes, progress={note: each.version})
+    for table in filter(store.has, known_tables):
         store.discard_own_superseded(table)
-    if remaining := folders_to_purge(store, tables):
-        logging.getLogger(__name__).warning("erased rows may remain in %d folders of earlier runs", len(remaining))
+    if remaining := [folder for each in stores for folder in folders_to_purge(each, known_tables)]:
+        logging.getLogger(__name__).warning("erased rows may remain until these are deleted: %s", " ".join(remaining))
     return remaining
 
 
@@ -88,14 +91,28 @@ def _theirs_alone(listed: DataFrame, id_column: str, customer_id: int) -> DataFr
     return checkpoint(listed.dropna(subset=id_column).groupBy(id_column).agg(is_theirs).where("_is_own"))
 
 
+def _erasing_writes(
+    store: Store, tables: Sequence[Table], customer_id: int, own: Mapping[str, DataFrame]
+) -> list[Write | Staged]:
+    mark = partial(_marked, customer_id=customer_id, own=own)
+    outcomes = side_by_side(store.spark, [partial(_rewritten, store, table, mark) for table in tables])
+    figures = [(customer_id, table.name, *outcome[:-1]) for table, outcome in zip(tables, outcomes)]
+    receipt = store.spark.createDataFrame(pa.table(list(zip(*figures)), RECEIPTS.columns))
+    return [RECEIPTS.append(receipt), *(outcome.staged for outcome in outcomes if outcome.staged)]
+
+
 def _marked(rows: DataFrame, customer_id: int, own: Mapping[str, DataFrame]) -> DataFrame:
-    columns = set(map(str.lower, rows.columns))
+    """Add `_goes`. A quarantined cell goes if its key can be read as that of one of their sensors."""
+    columns, key = set(map(str.lower, rows.columns)), F.col("row_key")
     if "customer_id" in columns:
         return rows.withColumn("_goes", F.col("customer_id").eqNullSafe(customer_id))
+    ids = [(kind, F.col(name)) for name, kind in _ID_COLUMNS.items() if name in columns]
+    for suffix in (SECONDS, MILLISECONDS) if "row_key" in columns else ():
+        ids.append(("signal_no", F.when(is_good_key(key, suffix), key_signal(key, suffix))))
     rows = rows.withColumn("_goes", F.lit(False))
-    for name in sorted(columns & _ID_COLUMNS.keys()):
-        matched = lookup_join(rows, own[_ID_COLUMNS[name]].toDF(name, "_is_own"), [name], "left")
-        rows = matched.withColumn("_goes", F.col("_goes") | F.col("_is_own").isNotNull()).drop("_is_own")
+    for kind, named in ids:
+        matched = lookup_join(rows.withColumn("_id", named), own[kind].toDF("_id", "_is_own"), ["_id"], "left")
+        rows = matched.withColumn("_goes", F.col("_goes") | F.col("_is_own").isNotNull()).drop("_id", "_is_own")
     return rows
 
 

@@ -4,7 +4,7 @@ Without a delimiter a key alone does not say where the id ends: `S1` and thirtee
 ten. Each way of cutting it is a split, and the catalog tells which of them names a sensor.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -65,21 +65,19 @@ def resolve_keys(raw_cells: DataFrame, signals: DataFrame, suffixes: Sequence[Ti
         raise ValueError("a key needs a time suffix")
     key, known = F.col("row_key"), F.col("_known")
     head = F.when(row_keys.is_good_key(key, suffixes[0]), row_keys.key_signal(key, suffixes[0]))
-    # Spark cannot hash a map, as spreading a join over many tasks would.
-    rows = raw_cells.select("row_key", F.map_entries("cells").alias("cells"), head.alias("_head"))
+    rows = raw_cells.select("row_key", "cells", head.alias("_head"))
     rows = lookup_join(rows, _known_splits(rows.select("_head"), signals, suffixes), ["_head"], "left")
     faults = {"bad_key": F.col("_head").isNull(), "unknown_signal": known.isNull(), "ambiguous": F.bit_count(known) > 1}
 
-    def of_the_known_split(part) -> Column:
+    def of_the_known_split(part: Callable[[Column, TimeSuffix], Column]) -> Column:
         return F.coalesce(*(F.when(known == 1 << number, part(key, suffix)) for number, suffix in enumerate(suffixes)))
 
-    cells = F.map_from_entries("cells")
     return rows.select(
         "row_key",
-        cells.alias("cells"),
+        "cells",
         of_the_known_split(row_keys.key_signal).alias("signal_no"),
         of_the_known_split(row_keys.key_time).alias("ts"),
-        F.when(F.bit_count(known) == 1, row_keys.utf8_text(row_keys.value_cell(cells))).alias("val"),
+        F.when(F.bit_count(known) == 1, row_keys.utf8_text(row_keys.value_cell())).alias("val"),
         first_that_applies(faults, otherwise="ok").alias("status"),
     )
 

@@ -92,6 +92,7 @@ def salted_join(
 
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number parts identical rows. Unlike a random salt, it is the same when a task is run again.
-    dealt = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts))
+    hashable = (f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind)
+    dealt = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts))
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -27,13 +27,13 @@ _STREAMS = (reports.REPORTS_JOB, "sliding_means", "limit_alerts", "inlet_outlet_
 
 
 def erasable_tables(store: Store) -> list[Table]:
-    """The tables that the jobs may keep in a store, but for undecoded cells, whose rows name nobody for certain."""
+    """The tables that the jobs may keep in a store."""
     modules = catalog, corrections, readings, restatement, retention, serving, totals
     modules += bucketing, ingest, monitoring, presence, reports, timer
     declared = {value for module in modules for value in vars(module).values() if isinstance(value, Table)}
     declared |= {table(job) for job in _STREAMS for table in (arrivals.missed_table, arrivals.open_table)}
     declared |= {*_FILLED.values(), OUTBOX, IRREGULAR_HOURS, ACTIVE_SIGNAL_SKETCHES, bucketing.bucketed_readings(store)}
-    by_name = {table.name: table for table in declared if "row_key" not in table.schema} | result_tables(store)
+    by_name = {table.name: table for table in declared} | result_tables(store)
     return [by_name[name] for name in sorted(by_name)]
 
 
@@ -43,8 +43,9 @@ def erase_customer_data(
     """Remove a departing customer from a store's catalog, readings, reports and messages, and count what went.
 
     An empty store is first filled with copies of the inputs and with their reports. Only in such a store may
-    `customer_id` be left out, which then erases the customer with the most sensor rows. Files of earlier runs
-    are left for the operator to delete; `jobs.erasure.folders_to_purge` lists them.
+    `customer_id` be left out, which then erases the customer with the most sensor rows. The late readings and
+    serving documents inside `output_dir` are erased too. Files of earlier runs are logged, and left for the
+    operator to delete; `jobs.erasure.folders_to_purge` lists them.
     """
     store = open_store(spark, output_dir)
     if not store.version:
@@ -55,7 +56,8 @@ def erase_customer_data(
         customer_id = store.settings["largest_customer"]
     if customer_id is None:
         return reduce(DataFrame.union, (_unchanged(name, store.read(table)) for name, table in _FILLED.items()))
-    erasure.erase_customer(store, customer_id, erasable_tables(store))
+    companions = reports.late_store(spark, store.root), Store(spark, f"{store.root}/serving")
+    erasure.erase_customer(store, customer_id, erasable_tables(store), companions)
     names = {table.name: name for name, table in _FILLED.items()}
     return erasure.read_receipt(store, customer_id).replace(names, subset="table_name")
 

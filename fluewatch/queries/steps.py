@@ -1,10 +1,14 @@
 """The report calculation stopped after each of its steps, for tracing a figure back to its source."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fluewatch.functions.row_keys import SECONDS, TimeSuffix, encode_key, is_encodable
 from fluewatch.operators import catalog, hourly, readings, reports
 from fluewatch.operators.hourly import SERIES
+from fluewatch.operators.keys import select_cells
 from fluewatch.operators.schedule import run_ranges
 from fluewatch.queries.views import FROM_FILES, CatalogSource, Views
 from fluewatch.sources.inputs import CATALOG_TABLES, Inputs
@@ -79,9 +83,18 @@ def reading_row_keys(spark: SparkSession, data_dir: str, *, suffix: TimeSuffix =
     return keyed.select("signal_no", "ts", encode_key("signal_no", "ts", suffix).alias("row_key"))
 
 
-def decode_cells(spark: SparkSession, data_dir: str, *, suffix: TimeSuffix = SECONDS) -> DataFrame:
-    """The readings in the key-value store's export."""
-    return readings.exported_readings(Inputs(spark, data_dir).raw_cells(), suffix)
+def decode_cells(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    signals: Sequence[str] | None = None,
+    start: datetime | None = None,
+    stop: datetime | None = None,
+    suffix: TimeSuffix = SECONDS,
+) -> DataFrame:
+    """The readings in the key-value store's export: all, or by a scan of key ranges those of named `signals`."""
+    cells = select_cells(Inputs(spark, data_dir).raw_cells(), [suffix], signals, start, stop)
+    return readings.exported_readings(cells, suffix)
 
 
 def cast_readings(spark: SparkSession, data_dir: str) -> DataFrame:

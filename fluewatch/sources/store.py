@@ -13,7 +13,7 @@ the rows of a partition that it replaces or has read, or a progress note that it
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 from typing import Any
@@ -66,10 +66,6 @@ class Store:
     def version(self) -> int:
         return self._snapshot.version
 
-    @version.setter
-    def version(self, number: int) -> None:
-        self._snapshot = replace(self._snapshot, version=number)
-
     @property
     def progress(self) -> Mapping[str, Any]:
         return self._snapshot.progress
@@ -144,20 +140,28 @@ class Store:
         """
         staged = side_by_side(self.spark, [partial(self.stage, write) for write in writes if isinstance(write, Write)])
         staged += [write for write in writes if isinstance(write, Staged)]
+        try:
+            while not self._try_to_commit(staged, progress or {}, settings or {}):
+                continue
+        except CommitConflict:
+            self._discard({folder for each in staged for folder in each.folders.values()})
+            raise
+
+    def _try_to_commit(self, staged: list[Staged], progress: Mapping[str, Any], settings: Mapping[str, Any]) -> bool:
+        draft = newest_snapshot(self._root, self._snapshot).successor()
+        # Merged files hold the same rows whatever has been read, so they rest on nothing.
         changes = [each for each in staged if each.write.rearranged is None]
         replaced = [(each.write.table.name, each.cleared) for each in changes if not each.write.last_wins]
-        rests_on = {part: self._snapshot.revisions_of(*part) for part in replaced} | self._reads if changes else {}
-        while True:
-            draft = newest_snapshot(self._root, self._snapshot).successor()
-            for (name, labels), revisions in rests_on.items():
-                if draft.revisions_of(name, labels) != revisions:
-                    raise CommitConflict(f"another writer has changed {name} in {self.root}")
-            draft.note(progress or {}, settings or {}, self._snapshot)
-            for each in staged:
-                self._apply(each, draft)
-            if try_to_publish(self._root, draft):
-                break
-        self._snapshot, self._reads = draft, {} if changes else self._reads
+        rests_on = {part: self._snapshot.revisions_of(*part) for part in replaced} | (self._reads if changes else {})
+        for (name, labels), revisions in rests_on.items():
+            if draft.revisions_of(name, labels) != revisions:
+                raise CommitConflict(f"another writer has changed {name} in {self.root}")
+        draft.note(progress, settings, self._snapshot)
+        for each in staged:
+            self._apply(each, draft)
+        if is_first := try_to_publish(self._root, draft):
+            self._snapshot, self._reads = draft, {} if changes else self._reads
+        return is_first
 
     def _apply(self, staged: Staged, draft: Snapshot) -> None:
         table, rearranged = staged.write.table, staged.write.rearranged
@@ -219,6 +223,9 @@ class Store:
     def discard_own_superseded(self, table: Table) -> None:
         """Delete the superseded folders that this object wrote itself. Other runs' files stay."""
         own = {folder for folder in self._own_folders if folder.startswith(f"{table.name}/")}
-        for folder in own.difference(*self._snapshot.tables.get(table.name, {}).values()):
+        self._discard(own.difference(*self._snapshot.tables.get(table.name, {}).values()))
+
+    def _discard(self, folders: set[str]) -> None:
+        for folder in folders & self._own_folders:
             self._root.remove(folder)
             self._own_folders.remove(folder)

@@ -84,7 +84,7 @@ def test_a_writer_whose_rows_have_changed_is_refused(writers, note, reopen, firs
     act(writers[0], note, first, "x")
     with pytest.raises(CommitConflict, match="notes"):
         act(writers[1], note, second, "x")
-    assert stored(reopen()) == expected
+    assert stored(reopen()) == expected and reopen().unread_folders(NOTES) == reopen().superseded(NOTES)
 
 
 def test_progress_is_moved_by_one_writer_and_a_setting_must_agree(reopen):

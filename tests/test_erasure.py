@@ -1,4 +1,4 @@
-"""Removing a customer from a store."""
+"""Removing a customer from a store. All rows, including the undecodable cells, are made up."""
 
 from pathlib import Path
 
@@ -6,11 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from fluewatch.jobs import erasure, retention, totals
+from fluewatch.jobs.readings import REJECTED_CELLS
 from fluewatch.jobs.reports import OUTBOX
-from fluewatch.queries import catalog, reports
+from fluewatch.jobs.serving import DOCUMENTS
+from fluewatch.queries import catalog, customers, readings, reports
 from fluewatch.queries.erasure import erasable_tables, erase_customer_data
+from fluewatch.sources.store import Store
 from fluewatch.sources.tables import Table
-from tests.support import SO2, STACK, hour, reading, rows, write_inputs
+from tests.support import AS_IF_HUGE, SO2, STACK, hour, reading, rows, write_inputs
 
 OWNERS = [("theirs", 1), ("theirs", 1), ("shared", 1), ("shared", 2), ("unclear", 1), ("unclear", None), ("other", 2)]
 
@@ -23,6 +26,7 @@ def data_dir(tmp_path_factory):
         t_signal=[(signal_no, "出口", customer_id, 1, SO2) for signal_no, customer_id in OWNERS],
         t_device=[("D1", "Stack", "B", 1, STACK), ("D2", "Stack", "B", 2, STACK)],
         t_device_signal=[("theirs", "D2"), ("shared", "D1"), ("shared", "D2"), ("other", "D2"), (None, None)],
+        exceed=[(b"theirs1704103200", {"f1:val": b"\xff"}), (b"other1704103200", {"f1:val": b"\xff"})],
         readings=[*feed, reading("theirs", None, "ERR", hour(10)), reading("other", hour(40), 1)],
     )
 
@@ -62,3 +66,12 @@ def test_an_earlier_runs_store_loses_its_messages_too_and_its_old_files_are_list
     reopen().commit(Table("notes", "id bigint").append(spark.range(1)))
     with pytest.raises(ValueError, match="notes"):
         erase_customer_data(spark, "unused", customer_id=2, output_dir=output_dir)
+
+
+def test_quarantined_cells_and_the_serving_documents_go_too(spark, data_dir, output_dir, reopen, configure):
+    for query in (catalog.snapshot_catalog, readings.ingest_raw_cells, customers.customer_documents):
+        query(spark, data_dir, output_dir=output_dir)
+    configure(AS_IF_HUGE)
+    erase_customer_data(spark, "unused", customer_id=1, output_dir=output_dir)
+    assert rows(reopen().read(REJECTED_CELLS), "row_key") == [(b"other1704103200",)]
+    assert rows(Store(spark, f"{output_dir}/serving").read(DOCUMENTS), "customer_id") == [(2,)] * 3

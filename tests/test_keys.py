@@ -9,7 +9,7 @@ from fluewatch.functions.row_keys import MILLISECONDS, SECONDS, TimeSuffix
 from fluewatch.jobs.readings import STORED_READINGS, UNRESOLVED_CELLS, ingest_by_catalog, write_sorted_export
 from fluewatch.operators.keys import select_cells
 from fluewatch.operators.readings import encode_cells, exported_readings, keyed_readings
-from fluewatch.queries import readings, reports
+from fluewatch.queries import readings, reports, steps
 from tests.support import SO2, assert_matches_sql, at, cell, hour, reading, rows
 
 BOTH = (SECONDS, MILLISECONDS)
@@ -93,3 +93,9 @@ def test_many_sensors_and_open_or_fractional_bounds_lose_no_key(sorted_export):
     assert select_cells(sorted_export, BOTH, ["S1"], hour(10) + moment, hour(11) + moment).count() == 3 * 2
     assert select_cells(sorted_export, BOTH, None, hour(10), hour(11)).count() == 200 * 3 * 2
     assert select_cells(sorted_export, BOTH, []).isEmpty()
+
+
+def test_a_scan_leaves_out_a_longer_id_whose_keys_lie_in_its_range(spark, stack):
+    export = [cell("S1", at("10:30"), 1), cell("S11704103", at("10:30"), 2), cell("S1", at("10:59:59"), 3)]
+    found = steps.decode_cells(spark, stack(exceed=export), signals=["S1"], start=hour(9), stop=at("10:59:59"))
+    assert rows(found) == [("S1", at("10:30"), "1")]

@@ -139,7 +139,7 @@ def test_frequent_appends_are_merged_into_few_folders(store, notes, monkeypatch)
 
 
 def test_the_newest_commit_is_found_without_listing_the_older_ones(store, monkeypatch):
-    store.version = 980
+    store._snapshot.version = 980
     for _ in range(21):
         store.commit()
     # As a writer leaves it that stopped just before its commit.
