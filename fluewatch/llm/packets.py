@@ -20,6 +20,8 @@ PACKET = "bucket int, packet binary"
 
 # A portion of text has over half a million words, which leaves each packet enough rows to compress.
 _MOST_PACKETS = 1 << 13
+# Spark keeps a record of every task, so further buckets share these and are taken one after the other.
+_MOST_TASKS = 1 << 16
 
 
 class PacketRoute:
@@ -45,13 +47,13 @@ class PacketRoute:
         return pa.record_batch({"bucket": buckets[chosen].astype(np.int32), "packet": pa.array(packets, pa.binary())})
 
     def delivered(self, packets: DataFrame) -> GroupedData:
-        """Each bucket as a group in a task of its own, with exactly its own rows."""
+        """Each bucket as a group, with exactly its own rows."""
         for hop in range(1, len(self._buckets_per_packet)):
             packets = self._relayed(packets, hop)
         return self._received(packets)
 
     def _received(self, packets: DataFrame) -> GroupedData:
-        return packets.repartitionById(self._n_buckets, "bucket").groupBy("bucket")
+        return packets.repartitionById(min(self._n_buckets, _MOST_TASKS), "bucket").groupBy("bucket")
 
     def _relayed(self, packets: DataFrame, hop: int) -> DataFrame:
         def relay(received: pa.Table) -> pa.Table:
@@ -61,7 +63,7 @@ class PacketRoute:
 
 
 def unpacked(packets: pa.Table) -> np.ndarray:
-    """The three columns of all rows in the packets."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(packet.as_py()), np.uint8).reshape(24, -1) for packet in packets["packet"])
+    """The three columns of all rows in the packets, in an order that does not depend on how those were fetched."""
+    decompress, contents = zstandard.ZstdDecompressor().decompress, sorted(packets["packet"].to_pylist())
+    planes = (np.frombuffer(decompress(content), np.uint8).reshape(24, -1) for content in contents)
     return np.concatenate([plane.T.copy().view(np.int64) for plane in planes]).T

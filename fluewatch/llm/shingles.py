@@ -1,8 +1,17 @@
 """Documents as sets of word shingles, ordered from the rarest in the corpus to the most common.
 
-Counting shingles moves a posting for every word of the corpus, so postings travel in compressed
-`packets`. A shingle that only one document has can match nothing. It comes first in the order,
-and is remembered only by being missing from the document's tokens.
+Texts are hashed once, a portion at a time. A portion sends each of its distinct shingles to that shingle's bucket
+with the number of its documents that have it. The bucket adds those up, and answers the portion with a token.
+So however common a shingle is, its bucket gets one row per portion, and its documents stay spread as the texts are.
+A shingle that only one document has can match nothing. It comes first in the order, gets no answer, and is
+remembered only by being missing from the document's tokens.
+
+Rows travel in compressed `packets` as (value, portion, note). A note holds a kind, a slot and a count:
+
+    kind       value                slot                                              count
+    SHINGLE    hash, then token     its only document, or its number if repeated      the documents that have it
+    HOLDER     a document's slot    the number of a repeated shingle that it has      0
+    DOCUMENT   key                  its place in the portion                          its shingles
 """
 
 from collections.abc import Iterator
@@ -12,7 +21,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -22,9 +30,10 @@ from fluewatch.llm.packets import PACKET, PacketRoute, unpacked
 from fluewatch.llm.scratch import Scratch
 from fluewatch.plans.joins import ROWS_PER_TASK, size_limit
 
-# A shingle is common if this many documents of one portion have it. So many of the commonest are broadcast,
-# 16 bytes each, and their postings dealt out by document. All others are counted in their own bucket.
-_COMMON_FROM, _COMMON_LISTED = 8, 100_000
+_SHINGLE, _HOLDER, _DOCUMENT = range(3)
+
+# Sizes the buckets. No word takes under two bytes with its space, so they come out at most three times too large.
+_BYTES_PER_WORD = 6
 
 # A token has the class of its shingle's frequency above these bits, and in them a number of its own.
 _NUMBER_BITS = 55
@@ -37,26 +46,21 @@ def ordered_sets(texts: DataFrame, words: int, threshold: Fraction, scratch: Scr
 
     A set has its key and size, its shared shingles as ascending `tokens`, and a `digest` if all are shared.
     """
-    spark = texts.sparkSession
-    counts = scratch.store(texts.mapInArrow(partial(_count, words=words), "is_shingle boolean, id long, n long"))
-    sizes = counts.where("not is_shingle").select(F.col("id").alias("key"), F.col("n").alias("size"))
-    common = counts.where("is_shingle").groupBy("id").agg(F.sum("n").alias("n"))
-    listed = np.array(common.orderBy(F.desc("n"), "id").limit(_COMMON_LISTED).collect(), np.int64).reshape(-1, 2)
-    n_postings = sizes.agg(F.sum("size")).first()[0] or 0
-    n_buckets = max(-(-n_postings // size_limit(texts, ROWS_PER_TASK)), spark.sparkContext.defaultParallelism)
-    commonest = spark.sparkContext.broadcast(listed)
-    by_shingle = PacketRoute(n_buckets, partial(_shingle_hash, common=commonest))
-    by_document = PacketRoute(n_buckets, _document_hash)
-
-    def name_shared(packets: pa.Table) -> pa.Table:
-        return pa.table(by_document.packed(*_name_shared(packets, commonest, n_buckets)))
+    n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
+    n_buckets = max(-(-n_words // size_limit(texts, ROWS_PER_TASK)), texts.sparkSession.sparkContext.defaultParallelism)
+    outward, back = PacketRoute(n_buckets, _outward_hash), PacketRoute(n_buckets, _portion_hash)
+
+    def answer(packets: pa.Table) -> pa.Table:
+        return pa.table(back.packed(*_answered(packets, n_buckets)))
 
     def assemble(packets: pa.Table) -> pa.Table:
         return _assemble(packets, threshold)
 
-    postings = texts.mapInArrow(partial(_post, words=words, route=by_shingle), PACKET)
-    shared = by_shingle.delivered(postings).applyInArrow(name_shared, PACKET)
-    return sizes, scratch.store(by_document.delivered(shared).applyInArrow(assemble, _SET))
+    # Sorted so that a task that is run again cuts the same portions, in whatever order its rows come.
+    rows = texts.sortWithinPartitions("key").mapInArrow(partial(_post, words=words, route=outward), PACKET)
+    answers = outward.delivered(rows).applyInArrow(answer, PACKET)
+    sets = scratch.store(back.delivered(answers).applyInArrow(assemble, _SET))
+    return sets.select("key", "size"), sets.where(F.col("tokens").isNotNull())
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,59 +92,87 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 32)
 
 
-def _place_in(listed: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    return pc.fill_null(pc.index_in(pa.array(shingles), pa.array(listed[:, 0])), -1).to_numpy()
+def _notes(kind: int, slots: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    return slots.astype(np.int64) << 32 | kind << 30 | counts
 
 
-def _document_hash(shingles: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return _mixed(keys)
+def _kinds(notes: np.ndarray) -> np.ndarray:
+    return notes >> 30 & 3
 
 
-def _shingle_hash(shingles: np.ndarray, keys: np.ndarray, sizes: np.ndarray, common: Broadcast) -> np.ndarray:
-    return np.where(_place_in(common.value, shingles) < 0, shingles.view(np.uint64), _mixed(keys))
+def _counts(notes: np.ndarray) -> np.ndarray:
+    return notes & (1 << 30) - 1
 
 
-def _count(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The shingles of each document, and the documents of each shingle that is common in a portion."""
-    for batch in text_portions(batches):
-        shingles, sizes = shingle_sets(batch["text"], words)
-        yield pa.record_batch({"is_shingle": np.zeros(len(sizes), bool), "id": batch["key"], "n": sizes})
-        distinct, counts = np.unique(shingles, return_counts=True)
-        is_common = counts >= _COMMON_FROM
-        yield pa.record_batch({"is_shingle": is_common, "id": distinct, "n": counts}).filter(is_common)
+def _portion_hash(values: np.ndarray, portions: np.ndarray, notes: np.ndarray) -> np.ndarray:
+    return _mixed(_mixed(portions))
 
 
-def _post(batches: Iterator[pa.RecordBatch], words: int, route: PacketRoute) -> Iterator[pa.RecordBatch]:
-    for batch in text_portions(batches):
-        shingles, sizes = shingle_sets(batch["text"], words)
-        yield route.packed(shingles, np.repeat(batch["key"].to_numpy(), sizes), np.repeat(sizes, sizes))
+def _outward_hash(values: np.ndarray, portions: np.ndarray, notes: np.ndarray) -> np.ndarray:
+    hashes, stays = values.astype(np.uint64), _kinds(notes) != _SHINGLE
+    hashes[stays] = _portion_hash(values[stays], portions[stays], notes[stays])
+    return hashes
 
 
-def _name_shared(packets: pa.Table, common: Broadcast, n_buckets: int) -> tuple[np.ndarray, ...]:
-    """Count a bucket's shingles, and return the postings of the shared ones, with a token for each."""
-    shingles, keys, sizes = unpacked(packets)
-    distinct, inverse, frequency = np.unique(shingles, return_inverse=True, return_counts=True)
-    number = _COMMON_LISTED + np.arange(len(distinct)) * n_buckets + packets["bucket"][0].as_py()
-    place = _place_in(common.value, distinct)
-    is_listed = place >= 0
-    number[is_listed], frequency[is_listed] = place[is_listed], common.value[place[is_listed], 1]
-    tokens = (4 * np.log2(frequency)).astype(np.int64) << _NUMBER_BITS | number
-    shared = np.flatnonzero(frequency[inverse] > 1)
-    return tokens[inverse[shared]], keys[shared], sizes[shared]
+def _post(batches: Iterator[pa.RecordBatch], words: int, route: PacketRoute) -> Iterator[pa.RecordBatch]:
+    """Each portion's rows. It is named by its first key."""
+    for batch in text_portions(batches):
+        (shingles, sizes), keys = shingle_sets(batch["text"], words), batch["key"].to_numpy()
+        distinct, counts = np.unique(shingles, return_counts=True)
+        repeated, counts = distinct[counts > 1], counts[counts > 1]
+        number = pc.fill_null(pc.index_in(pa.array(shingles), pa.array(repeated)), -1).to_numpy()
+        owners, is_alone = np.repeat(np.arange(len(keys)), sizes), number < 0
+        parts = [
+            (shingles[is_alone], _notes(_SHINGLE, owners[is_alone], 1)),
+            (repeated, _notes(_SHINGLE, np.arange(len(repeated)), counts)),
+            (owners[~is_alone], _notes(_HOLDER, number[~is_alone], 0)),
+            (keys, _notes(_DOCUMENT, np.arange(len(keys)), sizes)),
+        ]
+        values, notes = map(np.concatenate, zip(*parts))
+        yield route.packed(values, np.broadcast_to(keys[0], len(values)), notes)
+
+
+def _answered(packets: pa.Table, n_buckets: int) -> tuple[np.ndarray, ...]:
+    """A bucket's rows with a token for each shared shingle, and without the other shingles."""
+    values, portions, notes = unpacked(packets)
+    asked = np.flatnonzero(_kinds(notes) == _SHINGLE)
+    inverse = np.unique(values[asked], return_inverse=True)[1]
+    frequency = np.bincount(inverse, _counts(notes[asked]))
+    number = np.arange(len(frequency)) * n_buckets + packets["bucket"][0].as_py()
+    values[asked] = ((4 * np.log2(frequency)).astype(np.int64) << _NUMBER_BITS | number)[inverse]
+    kept = np.delete(np.arange(len(values)), asked[frequency[inverse] == 1])
+    return values[kept], portions[kept], notes[kept]
 
 
 def _assemble(packets: pa.Table, threshold: Fraction) -> pa.Table:
-    tokens, keys, sizes = unpacked(packets)
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    key, size, n_shared = keys[order[firsts]], sizes[order[firsts]], np.diff(firsts, append=len(order))
-    can_match = n_shared * threshold.denominator >= size * threshold.numerator
-    sets = [np.sort(tokens[order[first : first + n]]) for first, n in zip(firsts[can_match], n_shared[can_match])]
-    digests = [xxh3_128_digest(each) if len(each) == n else None for each, n in zip(sets, size[can_match])]
+    values, portions, notes = unpacked(packets)
+    order = np.argsort(portions, kind="stable")
+    by_portion = np.split(order, run_starts(portions[order]))[1:]
+    return pa.concat_tables(_portion_sets(values[own], notes[own], threshold) for own in by_portion)
+
+
+def _portion_sets(values: np.ndarray, notes: np.ndarray, threshold: Fraction) -> pa.Table:
+    """All documents of a portion. Those that share too little to reach the threshold have null tokens."""
+    kinds, slots, counts = _kinds(notes), notes >> 32, _counts(notes)
+
+    def by_slot(is_taken: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(is_taken)[np.argsort(slots[is_taken])]
+
+    documents, repeated = by_slot(kinds == _DOCUMENT), by_slot((kinds == _SHINGLE) & (counts > 1))
+    is_alone, is_holder = (kinds == _SHINGLE) & (counts == 1), kinds == _HOLDER
+    owners = np.concatenate([slots[is_alone], values[is_holder]])
+    tokens = np.concatenate([values[is_alone], values[repeated[slots[is_holder]]]])[np.argsort(owners)]
+    size, n_shared = counts[documents], np.bincount(owners, minlength=len(documents))
+    can_match = (size > 0) & (n_shared * threshold.denominator >= size * threshold.numerator)
+    offsets, sets, digests = offsets_of(n_shared), [None] * len(size), [None] * len(size)
+    for slot in np.flatnonzero(can_match).tolist():
+        sets[slot] = np.sort(tokens[offsets[slot] : offsets[slot + 1]])
+        if n_shared[slot] == size[slot]:
+            digests[slot] = xxh3_128_digest(sets[slot])
     return pa.table(
         {
-            "key": key[can_match],
-            "size": size[can_match],
+            "key": values[documents],
+            "size": size,
             "tokens": pa.array(sets, pa.list_(pa.int64())),
             "digest": pa.array(digests, pa.binary()),
         }

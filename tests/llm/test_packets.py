@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark import TaskContext
 
 from fluewatch.llm import packets
 from fluewatch.llm.packets import PacketRoute, unpacked
+from tests.llm.corpora import bag
 
 
 def random_columns(n_rows: int, seed: int = 0) -> np.ndarray:
@@ -48,5 +50,25 @@ def test_relays_share_the_load_and_are_the_same_on_a_retry(monkeypatch):
     assert route.packed(*portions[0]) == sent[0]
 
 
+def test_a_relay_sends_the_same_in_whatever_order_its_packets_come(monkeypatch):
+    monkeypatch.setattr(packets, "_MOST_PACKETS", 8)
+    route = by_first_column(300)
+    sent = [route.packed(*random_columns(400, seed)) for seed in range(5)]
+    first, again = (route.packed(*unpacked(pa.Table.from_batches(order)), hop=1) for order in (sent, sent[::-1]))
+    assert first == again
+
+
+def test_many_buckets_pass_through_few_tasks_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(packets, "_MOST_TASKS", 3)
+    route = by_first_column(40)
+    sent = spark.createDataFrame(pa.Table.from_batches(route.packed(*random_columns(2000, seed)) for seed in (0, 1)))
+
+    def describe(received: pa.Table) -> pa.Table:
+        return pa.table({"task": [TaskContext.get().partitionId()], "n_packets": [len(received)]})
+
+    groups = route.delivered(sent).applyInArrow(describe, "task long, n_packets long")
+    assert bag(groups, "task", "n_packets") == {(0, 2): 14, (1, 2): 13, (2, 2): 13}
+
+
 def test_no_rows_make_no_packets():
     assert len(by_first_column(5).packed(*random_columns(0))) == 0
