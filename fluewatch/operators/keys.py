@@ -17,9 +17,7 @@ from fluewatch.functions.clock import instant
 from fluewatch.functions.labels import first_that_applies
 from fluewatch.functions.row_keys import TimeSuffix
 from fluewatch.plans.joins import lookup_join
-
-# The scan's filter has at most this many key ranges, however many sensors are asked for.
-_FILTER_TERMS = 32
+from fluewatch.plans.skipping import near_ranges
 
 
 def select_cells(
@@ -47,11 +45,8 @@ def select_cells(
         return wanted if stop is None else wanted & (time < instant(stop))
 
     if signals is not None:
-        ranges = sorted(suffix.key_range(signal, start, stop) for signal in set(signals) for suffix in suffixes)
-        per_term = max(-(-len(ranges) // _FILTER_TERMS), 1)
-        terms = (ranges[first : first + per_term] for first in range(0, len(ranges), per_term))
-        bounds = (key.between(F.lit(term[0][0]), F.lit(max(last for _, last in term))) for term in terms)
-        raw_cells = raw_cells.where(reduce(or_, bounds, F.lit(False)))
+        ranges = (suffix.key_range(signal, start, stop) for signal in signals for suffix in suffixes)
+        raw_cells = raw_cells.where(near_ranges(key, ranges))
     return raw_cells.where(reduce(or_, map(is_wanted, suffixes)))
 
 

@@ -4,20 +4,15 @@ A request is a row of `signal_no`, `range_start` and `range_stop`. It asks for t
 sensor from the start up to but excluding the stop; one with a null asks for nothing.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import DAY, MICROS, period_number
 from fluewatch.plans.joins import lookup_join
+from fluewatch.plans.skipping import EXACT_TERMS, SHARED_TERMS, any_term
 
 REQUEST = ("signal_no", "range_start", "range_stop")
 
-# The scan's filter has at most this many terms, however many sensors are asked for.
-_FILTER_TERMS = 16
-
 
 def narrowed(requests: DataFrame, earliest: Column, latest: Column) -> DataFrame:
     """The requests that overlap the time that a table spans, with that overlap from `first` to `last` inclusive."""
@@ -39,13 +34,13 @@ def days_asked(wanted: DataFrame) -> list[str]:
 def readings_in_ranges(readings: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each reading once for every `narrowed` request that it answers, after that request's columns.
 
-    The requests reach the scan as a few ranges of sensors and time, by which it skips row groups and pages.
+    The requests reach the scan as ranges of sensors and time, by which it skips row groups and pages.
     What is left meets them by sensor and slice of time. A slice is as long as the mean request, so a request
     takes about two slices, and a busy sensor's readings are compared only with the requests near them.
     """
     boxes = _bounding_boxes(wanted)
     seconds = int(sum(box.seconds for box in boxes) / max(sum(box.n_requests for box in boxes), 1)) + 1
-    candidates = readings.where(reduce(or_, map(_is_inside, boxes), F.lit(False)))
+    candidates = readings.where(any_term(F.col("signal_no"), [(box.lowest, _is_inside(box)) for box in boxes]))
     slices = wanted.select(*REQUEST, _periods(seconds).alias("_slice"))
     met = lookup_join(candidates.withColumn("_slice", period_number("ts", seconds)), slices, ["signal_no", "_slice"])
     in_range = (F.col("ts") >= F.col("range_start")) & (F.col("ts") < F.col("range_stop"))
@@ -59,7 +54,7 @@ def with_unanswered(answers: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _bounding_boxes(wanted: DataFrame) -> list[Row]:
-    """Neighbouring sensors share a box only when there are more of them than terms."""
+    """In the order of their sensors. Neighbours share a box only when there are too many for a term each."""
     first, last = F.unix_micros("first"), F.unix_micros("last")
     sensors = wanted.groupBy("signal_no").agg(
         F.min(first).alias("first"),
@@ -67,14 +62,17 @@ def _bounding_boxes(wanted: DataFrame) -> list[Row]:
         F.sum((last - first) / MICROS).alias("seconds"),
         F.count("*").alias("n_requests"),
     )
-    neighbours = sensors.repartitionByRange(_FILTER_TERMS, "signal_no").groupBy(F.spark_partition_id())
-    return neighbours.agg(
-        F.min("signal_no").alias("lowest"),
-        F.max("signal_no").alias("highest"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        *(F.sum(name).alias(name) for name in ("seconds", "n_requests")),
-    ).collect()
+    boxes = sensors.selectExpr("signal_no AS lowest", "signal_no AS highest", "*").take(EXACT_TERMS + 1)
+    if len(boxes) > EXACT_TERMS:
+        neighbours = sensors.repartitionByRange(SHARED_TERMS, "signal_no").groupBy(F.spark_partition_id())
+        boxes = neighbours.agg(
+            F.min("signal_no").alias("lowest"),
+            F.max("signal_no").alias("highest"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            *(F.sum(name).alias(name) for name in ("seconds", "n_requests")),
+        ).collect()
+    return sorted(boxes, key=lambda box: box.lowest)
 
 
 def _is_inside(box: Row) -> Column:
