@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, epoch_seconds, from_epoch, within
 from fluewatch.jobs.catalog import REJECTED_DEVICES
-from fluewatch.jobs.totals import forget_totals, keep_totals
+from fluewatch.jobs.totals import exported_account, keep_totals, picked_note
 from fluewatch.operators.catalog import Catalog, rejected_devices
 from fluewatch.operators.corrections import totals_by_arrival
 from fluewatch.operators.hourly import signal_totals
@@ -159,12 +159,18 @@ def run_hour(
     as_of: datetime,
     clock: ReportClock = DEFAULT_CLOCK,
     messages: MessageFormat = WHOLE_MESSAGES,
+    exported_at: datetime | None = None,
 ) -> int:
-    """Report the clock hour before the one holding `as_of`, and return the epoch at which it starts."""
+    """Report the clock hour before the one holding `as_of`, and return the epoch at which it starts.
+
+    Given when the readings were exported, the hour keeps the totals from which it can be corrected.
+    """
     hour = epoch_seconds(clock.hour_before(as_of))
-    reports = all_reports(signal_totals(readings.where(in_hours([hour], clock)), clock), catalog)
+    exported = signal_totals(readings.where(in_hours([hour], clock)), clock)
+    totals, writes, progress = exported_account(store, exported, [hour], exported_at)
+    reports = all_reports(totals, catalog)
     quarantine = REJECTED_DEVICES.overwrite(rejected_devices(catalog), last_wins=True)
-    publish_reports(store, reports, [hour], quarantine, *forget_totals(store, [hour]), clock=clock, messages=messages)
+    publish_reports(store, reports, [hour], quarantine, *writes, clock=clock, messages=messages, progress=progress)
     return hour
 
 
@@ -178,11 +184,13 @@ def backfill(
     hours_per_commit: int = 168,
     clock: ReportClock = DEFAULT_CLOCK,
     messages: MessageFormat = WHOLE_MESSAGES,
+    exported_at: datetime | None = None,
 ) -> list[int]:
     """Report the hours from `start` up to but excluding `stop`, and return the epochs of those done now.
 
     Each commit records its hours as finished, so a restart does only the rest. `recompute` first
     forgets the range's finished hours; after a stop, resume without it. The readings are scanned once.
+    Given when they were exported, the hours keep the totals from which they can be corrected.
     """
     if any(bound is not None and clock.hour_holding(bound) != bound for bound in (start, stop)):
         raise ValueError("a backfill starts and stops on full hours")
@@ -201,10 +209,11 @@ def backfill(
         pending = sorted(hour for hour in known - finished if in_range(hour))
         for first in range(0, len(pending), hours_per_commit):
             hours = pending[first : first + hours_per_commit]
-            step = all_reports(totals.where(F.unix_seconds("hour_start").between(hours[0], hours[-1])), catalog)
-            progress = {_FINISHED_HOURS: sorted({*store.progress.get(_FINISHED_HOURS, []), *hours})}
-            stale = forget_totals(store, hours)
-            publish_reports(store, step, hours, *stale, clock=clock, messages=messages, progress=progress)
+            step = totals.where(F.unix_seconds("hour_start").between(hours[0], hours[-1]))
+            step, writes, progress = exported_account(store, step, hours, exported_at)
+            progress[_FINISHED_HOURS] = sorted({*store.progress.get(_FINISHED_HOURS, []), *hours})
+            reports = all_reports(step, catalog)
+            publish_reports(store, reports, hours, *writes, clock=clock, messages=messages, progress=progress)
     return pending
 
 
@@ -219,7 +228,8 @@ def catch_up(
     """Report the hours that the schedule skipped, list its irregular hours, and return the skipped epochs."""
     with cached(irregular_hours(runs, clock)) as irregular:
         missed = [int(hour) for hour in REPORT_TABLES["factory"].partitions_of(irregular.where("n_runs = 0"))]
-        reports = all_reports(signal_totals(readings.where(in_hours(missed, clock)), clock), catalog)
-        others = IRREGULAR_HOURS.overwrite(irregular, last_wins=True), *forget_totals(store, missed)
-        publish_reports(store, reports, missed, *others, clock=clock, messages=messages)
+        with cached(totals_by_arrival(readings.where(in_hours(missed, clock)), clock)) as parts:
+            reports, progress = all_reports(parts, catalog), picked_note(store, missed)
+            others = IRREGULAR_HOURS.overwrite(irregular, last_wins=True), *keep_totals(parts, missed)
+            publish_reports(store, reports, missed, *others, clock=clock, messages=messages, progress=progress)
     return missed

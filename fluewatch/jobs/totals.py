@@ -1,21 +1,33 @@
 """What a store keeps so that its published hours can be corrected without the readings behind them."""
 
 from collections.abc import Iterable
-from typing import Any
+from datetime import datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fluewatch.functions.clock import instant
 from fluewatch.operators.corrections import is_timely
+from fluewatch.plans.lineage import checkpoint
 from fluewatch.sources.store import Store
 from fluewatch.sources.tables import Table, Write, by_hour
 
 TOTALS_FIELDS = "signal_no string, hour_start timestamp, n_rows bigint, n_valid bigint, value_sum decimal(38,6)"
 
-PUBLISHED_TOTALS = Table("published_totals", f"{TOTALS_FIELDS}, closed_at timestamp", by_hour())
+PUBLISHED_TOTALS = Table("published_totals", f"{TOTALS_FIELDS}, closed_at timestamp, is_exported boolean", by_hour())
 LATE_TOTALS = Table("late_totals", f"{TOTALS_FIELDS}, arrived timestamp", by_hour())
 
 ALL_HOURS = range(-(2**60), 2**60)
-_CLOSED = "closed_hours"
+_CLOSED, _PICKED = "closed_hours", "picked_hours"
+
+
+class Account(NamedTuple):
+    """The `totals` to publish some hours from, and what must be committed with their reports."""
+
+    totals: DataFrame
+    writes: list[Write]
+    progress: dict[str, Any]
 
 
 def closed_hours(store: Store) -> range | None:
@@ -28,18 +40,46 @@ def closed_note(start: int, stop: int) -> dict[str, Any]:
     return {_CLOSED: {"start": start, "stop": stop}}
 
 
+def picked_hours(store: Store) -> set[int] | None:
+    """The epochs of the hours that jobs have published one by one with their totals; None if no such job has run."""
+    return set(store.progress[_PICKED]) if _PICKED in store.progress else None
+
+
+def picked_note(store: Store, hours: Iterable[int]) -> dict[str, Any]:
+    return {_PICKED: sorted({*store.progress.get(_PICKED, []), *hours})}
+
+
 def hours_with_totals(store: Store) -> set[int]:
     return {int(hour) for table in (PUBLISHED_TOTALS, LATE_TOTALS) for hour in store.partitions(table)}
 
 
+def keep_timely(totals: DataFrame, hours: Iterable[int | str] = ()) -> Write:
+    """The write that goes with publishing hours from what the feed had delivered by their `closed_at`."""
+    return PUBLISHED_TOTALS.replace(totals.withColumn("is_exported", F.lit(False)), hours)
+
+
 def keep_totals(parts: DataFrame, hours: Iterable[int | str]) -> list[Write]:
     """The writes that go with publishing hours from `totals_by_arrival`."""
     hours = list(hours)
     timely, late = parts.where(is_timely()), parts.where(~is_timely())
-    return [PUBLISHED_TOTALS.replace(timely, hours), LATE_TOTALS.replace(late, hours)]
+    return [keep_timely(timely, hours), LATE_TOTALS.replace(late, hours)]
 
 
 def forget_totals(store: Store, hours: Iterable[int | str]) -> list[Write]:
     """The writes that go with publishing hours from other readings than the stored totals are of."""
     stale = hours_with_totals(store).intersection(map(int, hours))
     return [table.replace(store.read(table, []), stale) for table in (PUBLISHED_TOTALS, LATE_TOTALS) if stale]
+
+
+def exported_account(store: Store, totals: DataFrame, hours: list[int], exported_at: datetime | None) -> Account:
+    """How hours are published from the `totals` of an export, which holds all that was stored before `exported_at`.
+
+    Exported readings have no time of arrival, so without that moment no late one can be told from them, and the
+    hours cannot be corrected. With it, the corrections that came after the export outlast a rerun.
+    """
+    if exported_at is None:
+        return Account(totals, forget_totals(store, hours), {})
+    totals, since = checkpoint(totals), store.read(LATE_TOTALS, hours).where(F.col("arrived") >= instant(exported_at))
+    exported = totals.withColumns({"closed_at": instant(exported_at), "is_exported": F.lit(True)})
+    writes = [PUBLISHED_TOTALS.replace(exported, hours), LATE_TOTALS.replace(since, hours)]
+    return Account(totals.unionByName(since.drop("arrived")), writes, picked_note(store, hours))

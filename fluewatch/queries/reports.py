@@ -53,6 +53,12 @@ def _readings(
     return stored_readings(Store(inputs.spark, ingested_dir), start, stop)
 
 
+def _apply_logs(store: Store, inputs: Inputs, late_dir: str) -> None:
+    late = corrections.Log(late_store(store.spark, late_dir), LATE_READINGS)
+    held_up = corrections.Log(store, missed_table(REPORTS_JOB))
+    corrections.apply_logs(store, late, held_up, corrections.reporter(store, inputs))
+
+
 def emissions_by_device(
     spark: SparkSession,
     data_dir: str,
@@ -132,6 +138,7 @@ def hourly_emission_run(
     data_dir: str,
     *,
     as_of: datetime = datetime(2024, 2, 26, 11, 0, 7, tzinfo=timezone.utc),
+    exported_at: datetime | None = None,
     clock: ClockChoice = STORE_CLOCK,
     catalog: CatalogSource = FROM_FILES,
     messages: MessageFormat = WHOLE_MESSAGES,
@@ -142,12 +149,14 @@ def hourly_emission_run(
     """The hourly job: from the previous hour's raw cells to three stored reports and their messages.
 
     Raw cells are keyed by sensor, so finding an hour takes a scan of them all. With `ingested_dir`, the
-    output of `ingest_raw_cells`, only that hour's date is read.
+    output of `ingest_raw_cells`, only that hour's date is read. With `exported_at`, the moment at which the cells
+    were exported, `apply_late_log` can later add the readings that were stored from then on.
     """
     inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
     hours = clock.for_store(store)
     readings = _readings(inputs, ingested_dir, hours.hour_before(as_of), hours.hour_holding(as_of), suffix)
-    return jobs.read_reports(store, [jobs.run_hour(store, readings, inputs.catalog(), as_of, hours, messages)])
+    hour = jobs.run_hour(store, readings, inputs.catalog(), as_of, hours, messages, exported_at)
+    return jobs.read_reports(store, [hour])
 
 
 def backfill_reports(
@@ -157,6 +166,7 @@ def backfill_reports(
     start: datetime | None = None,
     stop: datetime | None = None,
     recompute: bool = False,
+    exported_at: datetime | None = None,
     clock: ClockChoice = STORE_CLOCK,
     catalog: CatalogSource = FROM_FILES,
     messages: MessageFormat = WHOLE_MESSAGES,
@@ -164,10 +174,14 @@ def backfill_reports(
     ingested_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the three reports for a range of past hours from raw cells, resuming after a stop."""
+    """Store the three reports for a range of past hours from raw cells, resuming after a stop.
+
+    With `exported_at`, the moment at which the cells were exported, `apply_late_log` can correct those hours.
+    """
     inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
     readings, hours = _readings(inputs, ingested_dir, start, stop, suffix), clock.for_store(store)
-    jobs.backfill(store, readings, inputs.catalog(), start, stop, recompute, clock=hours, messages=messages)
+    options = {"clock": hours, "messages": messages, "exported_at": exported_at}
+    jobs.backfill(store, readings, inputs.catalog(), start, stop, recompute, **options)
     return jobs.read_reports(store)
 
 
@@ -298,12 +312,37 @@ def apply_late_log(
         options = streams.StreamOptions(late_dir)
         streams.stream_late_readings(spark, data_dir, clock=clock, catalog=catalog, options=options)
         restatement.publish_timely_reports(store, inputs, hours, messages)
-    late = corrections.Log(late_store(spark, late_dir), LATE_READINGS)
-    held_up = corrections.Log(store, missed_table(REPORTS_JOB))
-    corrections.apply_logs(store, late, held_up, corrections.reporter(store, inputs))
+    _apply_logs(store, inputs, late_dir)
     return report_versions(jobs.read_reports(store), store.read(corrections.CHANGE_LOG))
 
 
+def correct_exported_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    exported_at: datetime = datetime(2024, 2, 27, 4, tzinfo=timezone.utc),
+    clock: ClockChoice = STORE_CLOCK,
+    catalog: CatalogSource = FROM_FILES,
+    messages: MessageFormat = WHOLE_MESSAGES,
+    suffix: TimeSuffix = SECONDS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the hours of an export, and correct them with the late readings that were stored after it was taken.
+
+    This closes the seam on moving from the key-value store to the feed. What was stored before `exported_at` counts
+    through the export alone, so nothing counts twice. Hours that the export lacks stay unpublished. A rerun takes
+    in only what has arrived since. Returns every row with how it differs from its first publication.
+    """
+    inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
+    readings, hours = exported_readings(inputs.raw_cells(), suffix), clock.for_store(store)
+    jobs.backfill(store, readings, inputs.catalog(), clock=hours, messages=messages, exported_at=exported_at)
+    if jobs.is_published_to(store):
+        options, chosen = streams.StreamOptions(store.root), ClockChoice(hours.time_zone, hours.include_last_second)
+        streams.stream_late_readings(spark, data_dir, clock=chosen, catalog=catalog, options=options)
+        _apply_logs(store, inputs, store.root)
+    return restatement.changes_since_publication(store)
+
+
 def scheduled_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each scheduled run published, given the readings that had arrived when it fired."""
     inputs = Inputs(spark, data_dir)

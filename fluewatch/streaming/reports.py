@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock
 from fluewatch.jobs.corrections import WITH_EDITS
 from fluewatch.jobs.reports import REPORT_TABLES, clock_setting, publish_reports
-from fluewatch.jobs.totals import ALL_HOURS, PUBLISHED_TOTALS, TOTALS_FIELDS, closed_hours, closed_note
+from fluewatch.jobs.totals import ALL_HOURS, TOTALS_FIELDS, closed_hours, closed_note, keep_timely
 from fluewatch.operators.catalog import counted_sensors, is_flow, is_pollutant
 from fluewatch.operators.devices import reports_as_of
 from fluewatch.operators.hourly import device_emissions, device_means, signal_totals
@@ -77,7 +77,7 @@ def publish_closed_hours(
             reports = reports_as_of(totals, feed.inputs.catalog(), feed.inputs.device_changes(), clock)
         else:
             reports = all_reports(totals, feed.inputs.catalog())
-        writes = PUBLISHED_TOTALS.replace(totals), *progress.writes
+        writes = keep_timely(totals), *progress.writes
         notes = {"progress": progress.notes, "settings": WITH_EDITS if apply_edits else {}}
         publish_reports(store, reports, (), *writes, clock=clock, messages=messages, **notes)
 

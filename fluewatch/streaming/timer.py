@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, epoch_seconds, from_epoch, plus_seconds
 from fluewatch.jobs.reports import REPORT_TABLES, clock_setting, publish_reports, read_reports
-from fluewatch.jobs.totals import PUBLISHED_TOTALS, TOTALS_FIELDS, closed_hours, closed_note
+from fluewatch.jobs.totals import TOTALS_FIELDS, closed_hours, closed_note, keep_timely
 from fluewatch.operators.corrections import SENSOR_HOUR
 from fluewatch.operators.hourly import counted_readings, merged_totals, value_totals
 from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
@@ -128,7 +128,7 @@ def _publish(
             store,
             all_reports(totals, feed.inputs.catalog()),
             due,
-            PUBLISHED_TOTALS.replace(totals, due),
+            keep_timely(totals, due),
             PUBLISHED_HOURS.append(hours),
             UNPUBLISHED_TOTALS.overwrite(remaining.agg(*merged_totals())),
             clock=clock,

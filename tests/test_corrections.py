@@ -136,3 +136,47 @@ def test_an_hour_published_from_other_readings_is_restated_only_on_request(run,
         run("apply_late_log", data_dir)
     assert factory(run("restate_all_reports", data_dir)) == [(hour(10), 20.0)]
     assert factory(run("restate_all_reports", data_dir, trust_feed=True)) == [(hour(10), 0.0)]
+
+
+def exported(*readings) -> list[tuple]:
+    return [cell(*row[:3]) for row in readings]
+
+
+def test_an_export_gains_what_was_stored_from_its_moment_on_and_nothing_twice(run, stack):
+    in_export = [*TIMELY[2:], reading("so2", at("10:20"), 20, at("11:59:59"))]
+    data_dir = stack(exceed=exported(*in_export), readings=[*in_export, LATE, reading("so2", hour(11), 5, hour(13))])
+    result = run("correct_exported_reports", data_dir, exported_at=hour(12))
+    assert factory(result, "change") == [(hour(10), "revised", 80.0)]
+    deliver(data_dir, reading("flow", at("10:50"), 4000, hour(30)))
+    assert factory(run("correct_exported_reports", data_dir, exported_at=hour(12))) == [(hour(10), 120.0)]
+
+
+def test_a_rerun_keeps_corrections_and_a_newer_export_replaces_those_that_it_holds(run, stack):
+    data_dir = stack(exceed=exported(*TIMELY), readings=[LATE])
+    assert factory(run("hourly_emission_run", data_dir, as_of=hour(11), exported_at=hour(11))) == [(hour(10), 20.0)]
+    run("stream_late_readings", data_dir)
+    assert factory(run("apply_late_log", data_dir)) == [(hour(10), 20.0), (hour(10), 100.0)]
+    for export, moment in [(data_dir, hour(11)), (stack(exceed=exported(*TIMELY, LATE)), hour(13))]:
+        assert factory(run("hourly_emission_run", export, as_of=hour(11), exported_at=moment)) == [(hour(10), 100.0)]
+
+
+def test_restating_an_exported_hour_takes_only_later_arrivals_from_the_feed(run, stack):
+    data_dir = stack(exceed=exported(*TIMELY), readings=[*TIMELY[2:] * 2, LATE])
+    run("hourly_emission_run", data_dir, as_of=hour(11), exported_at=hour(11))
+    assert factory(run("restate_all_reports", data_dir), "change") == [(hour(10), "revised", 100.0)]
+
+
+def test_logged_readings_wait_for_their_hours_run_even_if_that_finds_nothing(run, stack):
+    data_dir = stack(readings=TIMELY, job_runs=[(1, hour(10)), (2, hour(12))], exceed=[])
+    assert factory(run("catch_up_missed_hours", data_dir)) == [(hour(10), 20.0)]
+    deliver(data_dir, LATE, reading("so2", hour(11), 5, hour(13)), reading("flow", hour(11), 1000, hour(13)))
+    run("stream_late_readings", data_dir)
+    assert factory(run("apply_late_log", data_dir).where("is_current")) == [(hour(10), 100.0)]
+    assert factory(run("hourly_emission_run", data_dir, as_of=hour(12), exported_at=hour(12))) == []
+    assert factory(run("apply_late_log", data_dir).where("is_current")) == [(hour(10), 100.0), (hour(11), 5.0)]
+
+
+def test_hours_backfilled_from_before_a_clock_began_are_corrected(run, stack):
+    data_dir = stack(exceed=exported(*TIMELY[2:]), readings=[LATE])
+    run("stream_reports_by_clock", data_dir, ticks=[[hour(14)]])
+    assert factory(run("correct_exported_reports", data_dir, exported_at=hour(11))) == [(hour(10), 100.0)]
