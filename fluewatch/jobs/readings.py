@@ -1,4 +1,7 @@
-"""Moving readings between the key-value store's layout, the live feed and a table divided by date."""
+"""Moving readings between the key-value store's layout, the live feed and a table divided by date.
+
+Any number of these loads may run at once, also on the same days. Each reading is stored once.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import HOUR, within
 from fluewatch.functions.row_keys import SECONDS, TimeSuffix
+from fluewatch.jobs.races import Insertion, insert_unseen, redone_on_conflict
 from fluewatch.operators.keys import resolve_keys
 from fluewatch.operators.readings import decode_cells, has_key, invalid_readings, latest_per_second, with_status
 from fluewatch.plans.lineage import cached, written
@@ -40,9 +44,10 @@ def ingest_raw_cells(store: Store, raw_cells: DataFrame, suffix: TimeSuffix = SE
     is_rejected = F.col("status").isin("bad_key", "bad_cell")
     decoded = written(decode_cells(raw_cells, suffix).withColumn("cells", F.when(is_rejected, F.col("cells"))))
     accepted = decoded.where(has_key()).withColumn("stored_at", F.lit(None).cast("timestamp"))
-    store.commit(
-        STORED_READINGS.append(store.unseen(STORED_READINGS, accepted, ["signal_no", "ts"])),
-        REJECTED_CELLS.append(store.unseen(REJECTED_CELLS, decoded.where(is_rejected), ["row_key"])),
+    insert_unseen(
+        store,
+        Insertion(STORED_READINGS, accepted, ["signal_no", "ts"]),
+        Insertion(REJECTED_CELLS, decoded.where(is_rejected), ["row_key"]),
     )
     return decoded
 
@@ -58,11 +63,15 @@ def ingest_by_catalog(
     is_ok = F.col("status") == "ok"
     decoded = written(resolve_keys(raw_cells, signals, suffixes).withColumn("cells", F.when(~is_ok, F.col("cells"))))
     accepted = decoded.where(is_ok).withColumn("stored_at", F.lit(None).cast("timestamp"))
-    waiting = store.read(UNRESOLVED_CELLS).join(decoded, "row_key", "left_anti")
-    store.commit(
-        STORED_READINGS.append(_beyond_stored(store, accepted)),
-        UNRESOLVED_CELLS.overwrite(waiting.union(decoded.where(~is_ok).select(*waiting.columns))),
-    )
+
+    def ingest() -> None:
+        waiting = store.read(UNRESOLVED_CELLS).join(decoded, "row_key", "left_anti")
+        store.commit(
+            STORED_READINGS.append(_beyond_stored(store, accepted)),
+            UNRESOLVED_CELLS.overwrite(waiting.union(decoded.where(~is_ok).select(*waiting.columns))),
+        )
+
+    redone_on_conflict(store, ingest)
     return decoded
 
 
@@ -86,7 +95,7 @@ def stored_readings(store: Store, start: datetime | None = None, stop: datetime
 
 def quarantine_invalid_readings(store: Store, readings: DataFrame) -> None:
     """Set aside the unusable readings, with their original text and the reason."""
-    store.commit(REJECTED_READINGS.append(store.unseen(REJECTED_READINGS, invalid_readings(readings))))
+    insert_unseen(store, Insertion(REJECTED_READINGS, invalid_readings(readings)))
 
 
 def merge_feed(store: Store, feed: DataFrame) -> None:
@@ -94,12 +103,16 @@ def merge_feed(store: Store, feed: DataFrame) -> None:
 
     Stored rows compete under the same rule as new ones, so batches may come in any order, or twice.
     """
-    with cached(feed):
+
+    def merge() -> None:
         keyed = feed.where(has_key())
         merged = latest_per_second(store.read_overlap(STORED_READINGS, keyed).unionByName(keyed))
         rejected = store.unseen(REJECTED_READINGS, with_status(feed.where(~has_key())))
         store.commit(STORED_READINGS.replace(merged), REJECTED_READINGS.append(rejected))
 
+    with cached(feed):
+        redone_on_conflict(store, merge)
+
 
 def write_sorted_export(raw_cells: DataFrame, folder: str) -> None:
     """Write cells to a new folder, as files sorted by key whose key ranges do not overlap.

@@ -101,9 +101,14 @@ class Store:
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """The table, or some of its partitions, on which the next commit then rests. One never written is empty."""
         labels = None if partitions is None else frozenset(map(str, partitions))
-        self._reads.setdefault((table.name, labels), self._snapshot.revisions_of(table.name, labels))
+        self.rest_on(table, labels)
         return self.read_folders(table, self.folders(table, labels))
 
+    def rest_on(self, table: Table, labels: Iterable[str] | None = None) -> None:
+        """Have the next commit refused if the rows of the table, or of these partitions, change before it."""
+        labels = None if labels is None else frozenset(labels)
+        self._reads.setdefault((table.name, labels), self._snapshot.revisions_of(table.name, labels))
+
     def read_staged(self, staged: Staged) -> DataFrame:
         return self.read_folders(staged.write.table, [f"{self.root}/{name}" for name in staged.folders.values()])
 
@@ -136,15 +141,15 @@ class Store:
         """Write the rows, then make all of them visible at once, together with the notes.
 
         The files are written once, however many other commits come in between. Raises CommitConflict if one
-        of those changed what this one rests on.
+        of those changed what this one rests on. Writes that came staged are then kept, to be offered again.
         """
-        staged = side_by_side(self.spark, [partial(self.stage, write) for write in writes if isinstance(write, Write)])
-        staged += [write for write in writes if isinstance(write, Staged)]
+        written = side_by_side(self.spark, [partial(self.stage, write) for write in writes if isinstance(write, Write)])
+        staged = written + [write for write in writes if isinstance(write, Staged)]
         try:
             while not self._try_to_commit(staged, progress or {}, settings or {}):
                 continue
         except CommitConflict:
-            self._discard({folder for each in staged for folder in each.folders.values()})
+            self.discard(*written)
             raise
 
     def _try_to_commit(self, staged: list[Staged], progress: Mapping[str, Any], settings: Mapping[str, Any]) -> bool:
@@ -225,6 +230,10 @@ class Store:
         own = {folder for folder in self._own_folders if folder.startswith(f"{table.name}/")}
         self._discard(own.difference(*self._snapshot.tables.get(table.name, {}).values()))
 
+    def discard(self, *uncommitted: Staged) -> None:
+        """Delete the files of writes that this object has staged and will not commit."""
+        self._discard({folder for each in uncommitted for folder in each.folders.values()})
+
     def _discard(self, folders: set[str]) -> None:
         for folder in folders & self._own_folders:
             self._root.remove(folder)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fluewatch.jobs.races import redone_on_conflict
 from fluewatch.sources.files import Folder
 from fluewatch.sources.inputs import Inputs
 from fluewatch.sources.schemas import INPUT_SCHEMAS
@@ -67,7 +68,10 @@ class Feed:
         return reader.parquet(f"{folder}/{{{name}}}")
 
     def apply_batches(self, rows: DataFrame, store: Store, step: BatchStep, output_mode: str = "append") -> None:
-        """Run the job through `step`. A batch's number is committed with its rows, so a replay is skipped."""
+        """Run the job through `step`. A batch's number is committed with its rows, so a replay is skipped.
+
+        A batch whose commit another writer has overtaken is worked out again, and the stream goes on.
+        """
 
         def apply_once(batch: DataFrame, number: int) -> None:
             job = f"stream:{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
@@ -80,8 +84,11 @@ class Feed:
                 # Spark saves its own state for a batch only when that batch is read to the end.
                 batch.write.format("noop").mode("append").save()
 
+        def apply(batch: DataFrame, number: int) -> None:
+            redone_on_conflict(store, lambda: apply_once(batch, number))
+
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{self.progress_dir}/{_CHECKPOINT}").start()
         try:
             query.awaitTermination()

@@ -42,6 +42,8 @@ def ingest_feed(feed: Feed, store: Store) -> None:
                 stored = store.read_overlap(CLEAN_READINGS, valid).where(_in_minutes_of(valid))
                 stored = lookup_join(stored, valid.select(*key[:2]).distinct(), key[:2], "left_semi")
                 fresh = fresh.join(stored, key, "left_anti")
+            else:
+                store.rest_on(CLEAN_READINGS)
             rejected = REJECTED_READINGS.append(invalid_readings(readings))
             store.commit(CLEAN_READINGS.append(fresh), rejected, progress=progress)
 

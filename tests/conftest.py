@@ -96,6 +96,27 @@ def stop_at_commit():
     return stopping
 
 
+@pytest.fixture
+def overtaken():
+    """A block in which one of the `rivals` runs to its end just before each commit, until all have."""
+
+    @contextmanager
+    def racing(*rivals):
+        commit, waiting = Store.commit, list(rivals)
+
+        def after_a_rival(store, *writes, **notes):
+            if waiting:
+                with patch.object(Store, "commit", commit):
+                    waiting.pop(0)()
+            commit(store, *writes, **notes)
+
+        with patch.object(Store, "commit", after_a_rival):
+            yield
+        assert not waiting
+
+    return racing
+
+
 @pytest.fixture
 def rows_moved(spark, tmp_path_factory):
     """A block that takes from Spark's event log how many rows its tasks have `read`, `shuffled` and `written`."""
