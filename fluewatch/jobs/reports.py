@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, epoch_seconds, from_epoch, within
 from fluewatch.jobs.catalog import REJECTED_DEVICES
-from fluewatch.jobs.totals import exported_account, keep_totals, picked_note
+from fluewatch.jobs.totals import exported_account, feed_account, picked_note
 from fluewatch.operators.catalog import Catalog, rejected_devices
-from fluewatch.operators.corrections import totals_by_arrival
 from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.messages import WHOLE_MESSAGES, MessageFormat
 from fluewatch.operators.reports import STACKED_COLUMNS, all_reports, one_report
@@ -146,10 +145,10 @@ def publish_feed(
     progress: Mapping[str, Any] | None = None,
 ) -> None:
     """Publish every hour that feed rows cover, and keep the totals from which those hours can be corrected."""
-    hours = hours_to_clear(store, readings, clock)
-    with cached(totals_by_arrival(readings, clock)) as parts:
-        reports, totals = all_reports(parts, catalog), keep_totals(parts, hours)
-        publish_reports(store, reports, hours, *totals, clock=clock, messages=messages, progress=progress)
+    hours = list(map(int, hours_to_clear(store, readings, clock)))
+    with feed_account(store, readings, hours, clock) as account:
+        reports = all_reports(account.totals, catalog)
+        publish_reports(store, reports, hours, *account.writes, clock=clock, messages=messages, progress=progress)
 
 
 def run_hour(
@@ -228,8 +227,8 @@ def catch_up(
     """Report the hours that the schedule skipped, list its irregular hours, and return the skipped epochs."""
     with cached(irregular_hours(runs, clock)) as irregular:
         missed = [int(hour) for hour in REPORT_TABLES["factory"].partitions_of(irregular.where("n_runs = 0"))]
-        with cached(totals_by_arrival(readings.where(in_hours(missed, clock)), clock)) as parts:
-            reports, progress = all_reports(parts, catalog), picked_note(store, missed)
-            others = IRREGULAR_HOURS.overwrite(irregular, last_wins=True), *keep_totals(parts, missed)
+        with feed_account(store, readings.where(in_hours(missed, clock)), missed, clock) as account:
+            reports, progress = all_reports(account.totals, catalog), picked_note(store, missed)
+            others = IRREGULAR_HOURS.overwrite(irregular, last_wins=True), *account.writes
             publish_reports(store, reports, missed, *others, clock=clock, messages=messages, progress=progress)
     return missed

@@ -1,15 +1,16 @@
 """What a store keeps so that its published hours can be corrected without the readings behind them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import instant
-from fluewatch.operators.corrections import is_timely
-from fluewatch.plans.lineage import checkpoint
+from fluewatch.functions.clock import ReportClock, instant
+from fluewatch.operators.corrections import is_timely, totals_by_arrival, unpublished_parts
+from fluewatch.plans.lineage import cached, checkpoint
 from fluewatch.sources.store import Store
 from fluewatch.sources.tables import Table, Write, by_hour
 
@@ -58,11 +59,23 @@ def keep_timely(totals: DataFrame, hours: Iterable[int | str] = ()) -> Write:
     return PUBLISHED_TOTALS.replace(totals.withColumn("is_exported", F.lit(False)), hours)
 
 
-def keep_totals(parts: DataFrame, hours: Iterable[int | str]) -> list[Write]:
-    """The writes that go with publishing hours from `totals_by_arrival`."""
-    hours = list(hours)
-    timely, late = parts.where(is_timely()), parts.where(~is_timely())
-    return [keep_timely(timely, hours), LATE_TOTALS.replace(late, hours)]
+@contextmanager
+def feed_account(store: Store, readings: DataFrame, hours: list[int], clock: ReportClock) -> Iterator[Account]:
+    """How hours are published from the feed's `readings`, which are read once for the whole block.
+
+    The totals with which a stream closed an hour stay, and what the feed holds beyond them is kept apart.
+    The stream logs those readings as held up, and they must not count again when that log is applied.
+    """
+    closed, streamed = closed_hours(store), None
+    if closed is not None:
+        streamed = store.read(PUBLISHED_TOTALS, [hour for hour in hours if hour in closed]).where("NOT is_exported")
+    with cached(totals_by_arrival(readings, clock, streamed)) as parts:
+        timely, late = parts.where(is_timely()), parts.where(~is_timely())
+        if closed is not None:
+            is_closed = F.unix_seconds("hour_start").between(closed.start, closed.stop - 1)
+            timely = timely.where(~is_closed).unionByName(streamed, allowMissingColumns=True)
+            late = unpublished_parts(parts.where(is_closed | ~is_timely()), streamed)
+        yield Account(parts, [keep_timely(timely, hours), LATE_TOTALS.replace(late, hours)], {})
 
 
 def forget_totals(store: Store, hours: Iterable[int | str]) -> list[Write]:

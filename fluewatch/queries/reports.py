@@ -29,6 +29,7 @@ from fluewatch.sources.store import Store
 from fluewatch.sources.tables import Table
 from fluewatch.streaming.arrivals import missed_table
 from fluewatch.streaming.reports import LATE_READINGS, REPORTS_JOB, late_store
+from fluewatch.streaming.timer import wall_clock
 
 
 def _opened(
@@ -53,10 +54,13 @@ def _readings(
     return stored_readings(Store(inputs.spark, ingested_dir), start, stop)
 
 
-def _apply_logs(store: Store, inputs: Inputs, late_dir: str) -> None:
+def _apply_logs(store: Store, inputs: Inputs, late_dir: str, every_seconds: int | None = None) -> None:
     late = corrections.Log(late_store(store.spark, late_dir), LATE_READINGS)
     held_up = corrections.Log(store, missed_table(REPORTS_JOB))
-    corrections.apply_logs(store, late, held_up, corrections.reporter(store, inputs))
+    if every_seconds is None:
+        corrections.apply_logs(store, late, held_up, corrections.reporter(store, inputs))
+    else:
+        corrections.follow_logs(store, late, held_up, inputs, wall_clock(every_seconds))
 
 
 def emissions_by_device(
@@ -298,13 +302,14 @@ def apply_late_log(
     catalog: CatalogSource = FROM_FILES,
     messages: MessageFormat = WHOLE_MESSAGES,
     late_dir: str | None = None,
+    every_seconds: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Correct the published reports and messages from the log of late readings, and list every version of each row.
 
     The log is what `stream_late_readings` keeps for `output_dir`, or for `late_dir`, together with the readings
     that the publishing stream got too late. The feed is opened only for an empty store, which is first given
-    that log and the reports as they stood when each hour ended.
+    that log and the reports as they stood when each hour ended. With `every_seconds` the job keeps following the log.
     """
     inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
     late_dir, hours, messages = late_dir or store.root, clock.for_store(store), jobs.message_format(store, messages)
@@ -312,7 +317,7 @@ def apply_late_log(
         options = streams.StreamOptions(late_dir)
         streams.stream_late_readings(spark, data_dir, clock=clock, catalog=catalog, options=options)
         restatement.publish_timely_reports(store, inputs, hours, messages)
-    _apply_logs(store, inputs, late_dir)
+    _apply_logs(store, inputs, late_dir, every_seconds)
     return report_versions(jobs.read_reports(store), store.read(corrections.CHANGE_LOG))
 
 

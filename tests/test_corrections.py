@@ -180,3 +180,56 @@ def test_hours_backfilled_from_before_a_clock_began_are_corrected(run, stack):
     data_dir = stack(exceed=exported(*TIMELY[2:]), readings=[LATE])
     run("stream_reports_by_clock", data_dir, ticks=[[hour(14)]])
     assert factory(run("correct_exported_reports", data_dir, exported_at=hour(11))) == [(hour(10), 100.0)]
+
+
+def test_a_day_that_grows_works_out_only_the_hours_with_news(run, stack, rows_moved):
+    crowd = [reading(f"other{number}", hour(9), 1) for number in range(3000)]
+    data_dir = stack(readings=[*TIMELY, *crowd, reading("so2", at("09:30"), 30, hour(11))])
+    run("apply_late_log", data_dir)
+    deliver(data_dir, LATE)
+    run("stream_late_readings", data_dir)
+    with rows_moved() as moved:
+        result = run("apply_late_log", data_dir)
+    assert moved["read"] < len(crowd) / 10
+    assert factory(result.where("is_current")) == [(hour(9), 40.0), (hour(10), 100.0)]
+
+
+def test_an_hour_run_again_from_an_older_export_regains_its_late_readings(run, stack, reopen):
+    data_dir = stack(exceed=exported(*TIMELY), readings=[LATE])
+    run("hourly_emission_run", stack(exceed=exported(*TIMELY, LATE)), as_of=hour(11), exported_at=hour(13))
+    run("stream_late_readings", data_dir)
+    assert factory(run("apply_late_log", data_dir)) == [(hour(10), 100.0)]
+    assert factory(run("hourly_emission_run", data_dir, as_of=hour(11), exported_at=hour(11))) == [(hour(10), 20.0)]
+    assert factory(run("apply_late_log", data_dir).where("is_current")) == [(hour(10), 100.0)]
+    version = reopen().version
+    run("apply_late_log", data_dir)
+    assert reopen().version == version
+
+
+def test_following_the_log_sees_it_grow_and_outlasts_a_conflict(run, stack, overtaken, monkeypatch):
+    data_dir = stack(readings=TIMELY)
+
+    def looks(every_seconds: int):
+        yield
+        deliver(data_dir, LATE)
+        run("stream_late_readings", data_dir)
+        with overtaken(lambda: run("apply_late_log", data_dir)):
+            yield
+        deliver(data_dir, reading("flow", hour(10), 4000, hour(13)))
+        run("stream_late_readings", data_dir)
+        yield
+
+    monkeypatch.setattr(reports, "wall_clock", looks)
+    result = run("apply_late_log", data_dir, every_seconds=1)
+    assert factory(result.where("is_current")) == [(hour(9), 20.0), (hour(10), 150.0)]
+
+
+def test_a_held_up_reading_counts_once_after_the_whole_feed_was_published_again(run, stack):
+    data_dir = stack(readings=TIMELY)
+    run("stream_hourly_reports", data_dir)
+    deliver(data_dir, reading("so2", at("09:40"), 40))
+    assert factory(run("write_reports", data_dir)) == [(hour(9), 50.0), (hour(10), 20.0)]
+    deliver(data_dir, reading("so2", at("09:50"), 100), LATE)
+    run("stream_hourly_reports", data_dir)
+    run("stream_late_readings", data_dir)
+    assert factory(run("apply_late_log", data_dir).where("is_current")) == [(hour(9), 100.0), (hour(10), 100.0)]
