@@ -27,7 +27,7 @@ _KINDS = {
 _KIND_TABLES = {name: bytes(bool(re.match(kind, bytes([n]))) for n in range(256)) for name, kind in _KINDS.items()}
 
 # Each measure with the values that it must exceed for its further levels.
-_THRESHOLDS = {
+THRESHOLDS = {
     **dict.fromkeys(_KINDS, (0, 0.01, 0.03, 0.07, 0.12, 0.2, 0.4)),
     "characters": (0, 8, 20, 50, 120, 400, 1500),
     "bytes_per_word": (3, 4.5, 6, 7.5, 9, 12, 20),
@@ -39,7 +39,7 @@ _THRESHOLDS = {
     "starts_with_capital": (0,),
     "ends_sentence": (0,),
 }
-N_MEASURES = len(_THRESHOLDS)
+N_MEASURES = len(THRESHOLDS)
 # One more level than any measure has stands for the line that is missing before the first or after the last.
 _NO_LINE = 8
 N_FEATURES = 3 * N_MEASURES * (_NO_LINE + 1)
@@ -74,7 +74,7 @@ def describe_lines(texts: pa.Array) -> Lines:
         "starts_with_capital": np.frombuffer(_KIND_TABLES["capitals"], bool)[data[starts]],
         "ends_sentence": np.isin(last, list(b'.!?"')),
     }
-    levels = [np.searchsorted(thresholds, measures[name]).astype(np.uint8) for name, thresholds in _THRESHOLDS.items()]
+    levels = [np.searchsorted(thresholds, measures[name]).astype(np.uint8) for name, thresholds in THRESHOLDS.items()]
     return Lines(np.column_stack(levels), measures["characters"], line_offsets)
 
 

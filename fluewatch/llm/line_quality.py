@@ -5,6 +5,8 @@ It learns from labelled documents, whose lines take their document's label. Thos
 so that the field also sees good text turn bad and can find the bad stretch of a mixed document.
 """
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,12 +14,14 @@ from pyspark.sql import functions as F
 
 from fluewatch.llm.batches import binary_array, offsets_of, portions, text_bytes
 from fluewatch.llm.crf import ChainModel, fit_chains
-from fluewatch.llm.line_features import N_FEATURES, N_MEASURES, describe_lines, with_neighbours
+from fluewatch.llm.line_features import N_FEATURES, N_MEASURES, THRESHOLDS, describe_lines, with_neighbours
 from fluewatch.llm.rows import enclosed, opened
 from fluewatch.llm.scratch import Scratch
 from fluewatch.llm.shipping import ship_code
+from fluewatch.sources.files import Folder
 
 _JUDGEMENT = {"score": "double", "line_scores": "array<float>"}
+_MODEL_FILE = "line_model.json"
 
 
 def train_line_model(
@@ -57,6 +61,22 @@ def train_line_model(
     return fit_chains(features, line_labels.astype(np.int64), chains, N_FEATURES)
 
 
+def save_line_model(model: ChainModel, folder: Folder) -> None:
+    """Keep the model, with the measures that its weights belong to. One that is there already is never replaced."""
+    saved = {"measures": THRESHOLDS, "weights": model.weights.tolist(), "transitions": model.transitions.tolist()}
+    folder.create_text(_MODEL_FILE, json.dumps(saved))
+
+
+def load_line_model(folder: Folder) -> ChainModel | None:
+    """The model saved in the folder, bit for bit, or None. One that was fitted on other measures is refused."""
+    if not folder.exists(_MODEL_FILE):
+        return None
+    saved = json.loads(folder.read_text(_MODEL_FILE))
+    if json.dumps(saved["measures"]) != json.dumps(THRESHOLDS):
+        raise ValueError(f"the model in {folder.path} was fitted on other measures of lines; train a new one")
+    return ChainModel(np.array(saved["weights"]), np.array(saved["transitions"]))
+
+
 def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
     """Add `line_scores`, each line's probability of being good, and `score`, their mean weighted by length.
 

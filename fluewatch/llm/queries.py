@@ -12,7 +12,7 @@ from fluewatch.llm.divergence import audit_sources
 from fluewatch.llm.jaccard import group_near_duplicates
 from fluewatch.llm.language import identify_languages, train_language_models
 from fluewatch.llm.licenses import scan_licenses
-from fluewatch.llm.line_quality import score_quality, train_line_model
+from fluewatch.llm.line_quality import load_line_model, save_line_model, score_quality, train_line_model
 from fluewatch.llm.negatives import mine_hard_negatives
 from fluewatch.llm.packing import build_sequences, cut_documents, pieces_of, place_pieces
 from fluewatch.llm.quality import BASE_SIGNALS, judge_quality
@@ -140,13 +140,20 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400)
     )
 
 
-def document_scores(spark: SparkSession, data_dir: str, max_documents: int = 5_000) -> DataFrame:
+def document_scores(
+    spark: SparkSession, data_dir: str, max_documents: int = 5_000, model_dir: str | None = None
+) -> DataFrame:
     """Each document's quality by its lines, under a model learned from the labels of two thirds of the documents.
 
     The other third is marked `held_out`, for measuring accuracy. A document without an id is in neither part.
+    The first run with a `model_dir` saves its model there. Later ones score with that, and need no labels.
     """
     docs, held_out = _texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = train_line_model(docs, read_table(spark, data_dir, "labels").where(~held_out), max_documents)
+    model = load_line_model(Folder(spark, model_dir)) if model_dir else None
+    if model is None:
+        model = train_line_model(docs, read_table(spark, data_dir, "labels").where(~held_out), max_documents)
+        if model_dir:
+            save_line_model(model, Folder(spark, model_dir))
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     return score_quality(docs, model).select("doc_id", is_held_out, "score", "predicted")
 

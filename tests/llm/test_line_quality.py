@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fluewatch.llm import line_quality
+from fluewatch.llm import line_quality, queries
 from fluewatch.llm.batches import offsets_of
 from fluewatch.llm.crf import ChainModel, fit_chains
-from fluewatch.llm.line_features import describe_lines
-from fluewatch.llm.line_quality import score_quality, train_line_model
+from fluewatch.llm.line_features import THRESHOLDS, describe_lines
+from fluewatch.llm.line_quality import load_line_model, save_line_model, score_quality, train_line_model
+from fluewatch.sources.files import Folder
 from tests.llm.corpora import assert_passes_through, bag, documents, prose
 
 thorough = settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -102,3 +103,23 @@ def test_the_sample_keeps_its_bounds(labelled, monkeypatch, bounds, most_lines):
 def test_without_labels_every_line_is_as_likely_good_as_bad(spark, labelled):
     undecided = train_line_model(labelled[0], spark.createDataFrame([], LABELS))
     assert bag(score_quality(documents(spark, [(1, junk(1))]), undecided), "score", "predicted") == {(0.5, 1): 1}
+
+
+def test_a_saved_model_gives_the_same_scores_to_a_corpus_without_labels(spark, labelled, tmp_path):
+    docs, labels = labelled
+    for rows, name in ((docs, "first/documents"), (labels, "first/labels"), (docs, "second/documents")):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    first, second = (
+        bag(queries.document_scores(spark, f"{tmp_path}/{corpus}", model_dir=f"{tmp_path}/model"), "*")
+        for corpus in ("first", "second")
+    )
+    assert first == second and {predicted for *_, predicted in first} == {0, 1}
+
+
+def test_a_saved_model_is_not_replaced_nor_used_with_other_measures(spark, model, tmp_path, monkeypatch):
+    save_line_model(model, folder := Folder(spark, str(tmp_path)))
+    with pytest.raises(FileExistsError):
+        save_line_model(model, folder)
+    monkeypatch.setitem(THRESHOLDS, "characters", (0, 10))
+    with pytest.raises(ValueError, match="other measures"):
+        load_line_model(folder)
