@@ -23,14 +23,29 @@ from fluewatch.plans.joins import lookup_join
 _FOUND = "anchor_key long, window long, key long, vec_id long, score long"
 # Smaller shards would cost more in repeated anchors than they gain in parallel work.
 _LEAST_SHARD = 1024
+# The queue of a search holds an interval for each of its anchors and each box that waits.
+_ANCHORS_PER_SEARCH = 4096
 
 
 @dataclass(frozen=True)
 class Grid:
-    """About how many rows and anchors one task holds. They affect only the cost."""
+    """About how many rows and anchors one task holds. They affect only the cost.
 
-    shard_rows: int = 32_768
-    block_anchors: int = 8_192
+    Each side is also held to so many `components`, so wide vectors need no more memory than narrow ones.
+    """
+
+    shard_rows: int = 65_536
+    block_anchors: int = 65_536
+    components: int = 2**22
+
+    def cuts(self, n_rows: Column, n_anchors: Column, width: Column, n_tasks: int) -> list[Column]:
+        """`n_shards` and `n_blocks`. Rows are shuffled once for each block, and anchors once for each shard."""
+
+        def parts(n_vectors: Column, most: int) -> Column:
+            return F.least(n_vectors, F.ceil(n_vectors * F.greatest(F.lit(1 / most), width / self.components)))
+
+        n_shards = F.greatest(parts(n_rows, self.shard_rows), F.least(F.ceil(n_rows / _LEAST_SHARD), F.lit(n_tasks)))
+        return [n_shards.alias("n_shards"), parts(n_anchors, self.block_anchors).alias("n_blocks")]
 
 
 def mine_hard_negatives(
@@ -86,7 +101,7 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
     rows = computed_once(rows.dropna(subset=["vec_id", "label"]), scaled=scaled)
     # A null, NaN or infinite component fails this comparison too.
     is_usable = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2) < SCORE_LIMIT
-    vector, key = F.transform("scaled", lambda x: F.floor(x)), F.monotonically_increasing_id()
+    vector, key = F.transform("scaled", lambda x: F.floor(x).cast("int")), F.monotonically_increasing_id()
     return rows.where(is_usable).select(key.alias("key"), "vec_id", "label", vector.alias("vector"), "is_anchor")
 
 
@@ -103,10 +118,8 @@ def _search(rows: DataFrame, anchors: DataFrame, pool: Column, differs_in: str,
     columns = pool.alias("pool"), "key", "vec_id", F.col(differs_in).alias("tag"), "vector"
     both = anchors.select(*columns, "windows").unionByName(rows.select(*columns), allowMissingColumns=True)
     n_tasks, is_row = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col("windows").isNull()
-    n_rows = F.count_if(is_row)
-    n_shards = F.greatest(F.ceil(n_rows / grid.shard_rows), F.least(F.ceil(n_rows / _LEAST_SHARD), F.lit(n_tasks)))
-    n_blocks = F.ceil(F.count("windows") / grid.block_anchors)
-    sizes = both.groupBy("pool").agg(n_shards.alias("n_shards"), n_blocks.alias("n_blocks")).where("n_blocks > 0")
+    cuts = grid.cuts(F.count_if(is_row), F.count("windows"), F.max(F.size("vector")), n_tasks)
+    sizes = both.groupBy("pool").agg(*cuts).where("n_blocks > 0")
 
     shards, blocks, draw = F.col("n_shards"), F.col("n_blocks"), F.xxhash64("key")
     shard, block = F.pmod(draw, shards), F.pmod(draw, blocks)
@@ -135,9 +148,13 @@ def _search_cell(members: pa.Table, k: int) -> pa.Table:
         n_windows = pc.max(pc.list_value_length(anchors["windows"])).as_py() // 2
         # An anchor with fewer windows than the others is given empty ones.
         windows = _padded(anchors["windows"], np.tile([1, 0], n_windows)).reshape(len(anchors), n_windows, 2)
-        indexed, queries = (_padded(side["vector"], np.zeros(width, np.int64)) for side in (rows, anchors))
-        tags, barred = rows["tag"].to_numpy(), anchors["tag"].to_numpy()
-        points, scores, _ = RTree(indexed).search(queries, windows, k, tags, barred)
+        zeros, tags, barred = np.zeros(width, np.int64), rows["tag"].to_numpy(), anchors["tag"].to_numpy()
+        tree = RTree(_padded(rows["vector"], zeros))
+        points, scores = np.empty((2, len(anchors), n_windows, k), np.int64)
+        for first in range(0, len(anchors), _ANCHORS_PER_SEARCH):
+            part = slice(first, first + _ANCHORS_PER_SEARCH)
+            queries = _padded(anchors["vector"][part], zeros)
+            points[part], scores[part], _ = tree.search(queries, windows[part], k, tags, barred[part])
     anchor, window, _ = is_found = np.nonzero(points != NOTHING)
     named = {name: rows[name].take(points[is_found]) for name in ("key", "vec_id")}
     return pa.table({"anchor_key": anchors["key"].take(anchor), "window": window, **named, "score": scores[is_found]})

@@ -5,11 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fluewatch.llm import negatives
 from fluewatch.llm.negatives import Grid, mine_hard_negatives
 from fluewatch.llm.rtree import NOTHING, RTree
 from tests.llm.corpora import EMBEDDING, bag
@@ -56,7 +58,9 @@ def by_every_pair(table, is_anchor) -> Counter:
     return expected
 
 
-@pytest.mark.parametrize("grid, options", [(Grid(), {}), (Grid(shard_rows=25, block_anchors=12), AS_IF_HUGE)])
+@pytest.mark.parametrize(
+    "grid, options", [(Grid(), {}), (Grid(shard_rows=25, block_anchors=12), AS_IF_HUGE), (Grid(components=64), {})]
+)
 def test_ties_copies_and_odd_rows_give_the_triplets_of_every_pair(spark, configure, grid, options):
     configure(options)
     pick = random.Random(0).choice
@@ -75,3 +79,19 @@ def test_both_ends_of_the_window_count(spark):
     table = [(0, [1 / 256], 0), *((vec_id, [score / 256], vec_id // 10) for vec_id, score in scores.items())]
     found = mine_hard_negatives(spark.createDataFrame(table, EMBEDDING), F.col("vec_id") == 0)
     assert sorted(bag(found, "*")) == [(0, 1, 1, 12, 100, 95), (0, 1, 2, 11, 100, 50)]
+
+
+@pytest.mark.parametrize("width, expected", [(0, (160, 4)), (64, (160, 4)), (4096, (10_240, 256))])
+def test_wider_vectors_are_cut_into_more_shards_and_blocks(spark, width, expected):
+    cuts = Grid().cuts(F.lit(10 * 2**20), F.lit(2**18), F.lit(width), n_tasks=8)
+    assert tuple(spark.range(1).select(*cuts).first()) == expected
+
+
+def test_anchors_find_the_same_rows_a_few_at_a_time(monkeypatch):
+    vectors = np.random.default_rng(0).integers(-5, 6, (200, 3)).tolist()
+    windows = [[-100, 100, 0, number][: 2 + 2 * (number % 2)] for number in range(10)] + [None] * 190
+    ids = {"key": range(200), "vec_id": range(200)}
+    members = pa.table({**ids, "tag": [0, 1] * 100, "vector": vectors, "windows": windows})
+    together = negatives._search_cell(members, 3)
+    monkeypatch.setattr(negatives, "_ANCHORS_PER_SEARCH", 3)
+    assert negatives._search_cell(members, 3) == together and len(together) == 3 * 15
