@@ -30,7 +30,7 @@ def file_sink(log: Store) -> Sink:
 
     def send(entries: DataFrame, delivery: int) -> None:
         if delivery > log.progress.get(_SENT, 0):
-            log.commit(SINK_LOG.append(entries), progress={_SENT: delivery})
+            log.commit(SINK_LOG.append(entries).in_place(), progress={_SENT: delivery})
 
     return send
 
@@ -66,14 +66,15 @@ def _prepare(store: Store, receipts: Store, offered: Mapping[str, list[str]]) ->
     days = {from_epoch(hour).date() for hour in hours}
     held, is_compared = receipts.read(_HELD, days), F.unix_seconds("hour_start").isin(hours)
     messages = store.read(OUTBOX, hours).withColumn("digest", F.sha2("value", 256))
-    sent = held.where(is_compared).select("topic", "key", F.col("digest").alias("sent_digest"))
+    sent = held.where(is_compared).select("topic", "key", F.unhex("digest").alias("sent_digest"))
     action = F.when(F.col("value").isNull(), "delete").otherwise("put")
     entries = (
         messages.join(sent, ["topic", "key"], "full")
-        .where(~F.col("digest").eqNullSafe(F.col("sent_digest")))
+        # A digest does not compress, so it is worked out again rather than shuffled with its message.
+        .where(~F.unhex(F.sha2("value", 256)).eqNullSafe(F.col("sent_digest")))
         .withColumns({"delivery": F.lit(delivery), "action": action})
         .fillna({"n_records": 0})
     )
     held = held.where(~is_compared).unionByName(messages.select(*_HELD.columns))
     progress = {_FOLDERS: offered, _PREPARED: delivery}
-    receipts.commit(_DUE.overwrite(entries), _HELD.replace(held, days), progress=progress)
+    receipts.commit(_DUE.overwrite(entries).in_place(), _HELD.replace(held, days).in_place(), progress=progress)

@@ -131,7 +131,7 @@ def publish_reports(
     with cached(reports):
         writes = [table.replace(one_report(reports, name), hours) for name, table in REPORT_TABLES.items()]
         if messages is not None:
-            writes.append(OUTBOX.replace(messages.render(reports), hours))
+            writes.append(OUTBOX.replace(messages.outbox(reports), hours).in_place())
             settings |= message_setting(messages)
         store.commit(*writes, *other_writes, progress=progress, settings=settings)
 

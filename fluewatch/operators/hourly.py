@@ -52,7 +52,11 @@ def signal_totals(readings: DataFrame, clock: ReportClock = DEFAULT_CLOCK) -> Da
 
 def device_means(totals: DataFrame, sensors: DataFrame, period: Sequence[str] = HOURLY) -> DataFrame:
     """Per period and series: the pooled totals of its sensors, and their `mean_value`."""
-    pooled = totals.join(broadcast_if_small(sensors), "signal_no").groupBy(*period, *SERIES).agg(*merged_totals())
+    return _pooled(totals.join(broadcast_if_small(sensors), "signal_no"), [*period, *SERIES])
+
+
+def _pooled(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    pooled = totals.groupBy(*keys).agg(*merged_totals())
     return pooled.withColumn("mean_value", mean_of(F.col("value_sum"), F.col("n_valid")))
 
 
@@ -83,16 +87,18 @@ def device_flows(totals: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def with_flow(means: DataFrame, period: Sequence[str] = HOURLY) -> DataFrame:
     """The pollutant means, each beside its device's mean `flow`, pooled over customers."""
-    # The unlinked sensors of all customers share the null device, which is therefore split by customer.
-    unlinked_customer = F.when(F.col("device_no").isNull(), F.col("customer_id"))
+    return _beside_flow(_with_unlinked_customer(means), period)
+
+
+def _with_unlinked_customer(rows: DataFrame) -> DataFrame:
+    """The unlinked sensors of all customers share the null device, which is therefore split by customer."""
+    return rows.withColumn("_unlinked_customer", F.when(F.col("device_no").isNull(), F.col("customer_id")))
+
+
+def _beside_flow(means: DataFrame, period: Sequence[str]) -> DataFrame:
     device_hour = Window.partitionBy("device_no", *period, "_unlinked_customer")
     total, count = (F.sum(F.when(is_flow(), F.col(name))).over(device_hour) for name in ("value_sum", "n_valid"))
-    return (
-        means.withColumn("_unlinked_customer", unlinked_customer)
-        .withColumn("flow", mean_of(total, count))
-        .where(is_pollutant())
-        .drop("_unlinked_customer")
-    )
+    return means.withColumn("flow", mean_of(total, count)).where(is_pollutant()).drop("_unlinked_customer")
 
 
 def with_emission(pairs: DataFrame) -> DataFrame:
@@ -110,3 +116,14 @@ def device_emissions(means: DataFrame, period: Sequence[str] = HOURLY) -> DataFr
     `emission` is 0 where the mean or the flow is missing; `mean_value` and `flow` stay null there.
     """
     return zero_filled(with_emission(with_flow(means, period)), "emission")
+
+
+def pooled_emissions(totals: DataFrame, sensors: DataFrame, period: Sequence[str] = HOURLY) -> DataFrame:
+    """The `device_emissions` of the `device_means`, with one shuffle serving both steps.
+
+    Further columns of `sensors` must describe the device, and are handed on.
+    """
+    device_hour = ["device_no", *period, "_unlinked_customer"]
+    dealt = _with_unlinked_customer(totals.join(broadcast_if_small(sensors), "signal_no")).repartition(*device_hour)
+    means = _pooled(dealt, [*period, *SERIES, *sensors.drop("signal_no", *SERIES).columns, "_unlinked_customer"])
+    return zero_filled(with_emission(_beside_flow(means, period)), "emission")

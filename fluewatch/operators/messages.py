@@ -1,7 +1,8 @@
 """Reports as JSON: messages for downstream consumers and response documents for customers.
 
-Records are rendered where the report rows lie, so the task that assembles a message only sorts and
-joins text. A message grows with its customer's devices; `paged_messages` bounds that too.
+Records are rendered where the report rows lie. For an outbox the rows are first brought to the task that
+writes their message, so no text is shuffled. A message grows with its customer's devices; `paged_messages`
+bounds that too.
 """
 
 import json
@@ -37,6 +38,14 @@ class MessageFormat:
             return report_messages(reports, self.topic_prefix)
         return paged_messages(reports, self.records_per_page, self.topic_prefix)
 
+    def outbox(self, reports: DataFrame) -> DataFrame:
+        """The messages of `render` without their count of pages, each task holding a range of hours and customers."""
+        place = ["hour_start", "customer_id", "report"]
+        if self.records_per_page is None:
+            return report_messages(reports.repartitionByRange(*place), self.topic_prefix)
+        dealt = _with_page(reports, self.records_per_page).repartitionByRange(*place, "page")
+        return _page_messages(_record_arrays(dealt, [*_MESSAGE, "page"]), self.topic_prefix)
+
 
 WHOLE_MESSAGES = MessageFormat()
 
@@ -79,19 +88,24 @@ def paged_messages(reports: DataFrame, records_per_page: int, topic_prefix: str
     The key ends in the page's number alone, so a page that is published again replaces its predecessor.
     No task holds a whole customer. Reads `reports` several times.
     """
+    pages = _record_arrays(_with_page(reports, records_per_page), [*_MESSAGE, "page"]).select("*", _message_key())
+    n_pages = F.ceil(F.count("*") / records_per_page).cast("int").alias("n_pages")
+    sizes = reports.groupBy("report", _message_key()).agg(n_pages)
+    counted = lookup_join(pages, sizes.where("n_pages > 1"), ["report", "key"], "left").fillna({"n_pages": 1})
+    return _page_messages(counted, topic_prefix, "page", "n_pages")
+
+
+def _with_page(reports: DataFrame, records_per_page: int) -> DataFrame:
     if records_per_page < 1:
         raise ValueError("a page holds at least one record")
-    message, order = ["report", "key"], ["device_no", "branch_factory"]
     keyed = reports.select("*", _message_key())
-    sizes = keyed.groupBy(*message).agg(F.ceil(F.count("*") / records_per_page).cast("int").alias("n_pages"))
-    numbered = with_running_total(keyed, "number", F.lit(1), message, order)
-    dealt = numbered.withColumn("page", F.ceil(F.col("number") / records_per_page).cast("int"))
-    return (
-        lookup_join(_record_arrays(dealt, [*_MESSAGE, "key", "page"]), sizes.where("n_pages > 1"), message, "left")
-        .fillna({"n_pages": 1})
-        .withColumns({"key": F.concat_ws("/", "key", "page"), "value": F.col("records")})
-        .select(_topic(topic_prefix), "hour_start", "customer_id", "page", "n_pages", "key", "n_records", "value")
-    )
+    numbered = with_running_total(keyed, "number", F.lit(1), ["report", "key"], ["device_no", "branch_factory"])
+    return numbered.select(*reports.columns, F.ceil(F.col("number") / records_per_page).cast("int").alias("page"))
+
+
+def _page_messages(pages: DataFrame, topic_prefix: str, *details: str) -> DataFrame:
+    key, value = F.concat_ws("/", _message_key(), "page").alias("key"), F.col("records").alias("value")
+    return pages.select(_topic(topic_prefix), "hour_start", "customer_id", *details, key, "n_records", value)
 
 
 def with_document(wanted: DataFrame, reports: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fluewatch.functions.emission import exact_sum
 from fluewatch.functions.labels import first_that_applies
 from fluewatch.operators.catalog import Catalog, counted_sensors, registered_devices
-from fluewatch.operators.hourly import HOURLY, SERIES, device_emissions, device_means, zero_filled
+from fluewatch.operators.hourly import HOURLY, SERIES, pooled_emissions, zero_filled
 from fluewatch.plans.joins import left_join_spreading_nulls
 from fluewatch.settings import POLLUTANTS
 
@@ -30,7 +30,7 @@ STACKED_KEY = ("report", "hour_start", "customer_id", "branch_factory", "device_
 
 def emissions_from_totals(totals: DataFrame, catalog: Catalog, period: Sequence[str] = HOURLY) -> DataFrame:
     """The device emissions that per-sensor totals amount to under this catalog."""
-    return device_emissions(device_means(totals, counted_sensors(catalog), period), period)
+    return pooled_emissions(totals, counted_sensors(catalog).select("signal_no", *SERIES), period)
 
 
 def with_device_attributes(rows: DataFrame, devices: DataFrame, *attributes: str) -> DataFrame:
@@ -92,9 +92,13 @@ def _is_reported(level: str) -> Column:
 
 def all_reports(totals: DataFrame, catalog: Catalog, period: Sequence[str] = HOURLY) -> DataFrame:
     """The three reports from per-sensor totals, stacked and named in `report`, in one aggregation."""
-    emissions = emissions_from_totals(totals, catalog, period)
-    placed = with_device_attributes(emissions, registered_devices(catalog), "branch_factory", "owner_id")
-    return stacked_reports(placed, period)
+    return stacked_reports(pooled_emissions(totals, placed_sensors(catalog), period), period)
+
+
+def placed_sensors(catalog: Catalog) -> DataFrame:
+    """The counted sensors with their device's `branch_factory` and `owner_id`, which spares the hours that join."""
+    sensors = counted_sensors(catalog).select("signal_no", *SERIES)
+    return with_device_attributes(sensors, registered_devices(catalog), "branch_factory", "owner_id")
 
 
 def stacked_reports(placed: DataFrame, period: Sequence[str] = HOURLY) -> DataFrame:

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Spark's default codec only removes repeats, which does little for digits and times.
+COMPRESSED = {"compression": "zstd"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +42,7 @@ def written(rows: DataFrame) -> DataFrame:
     Loops need this, since a checkpoint inherits a size estimate that every further join squares.
     """
     folder = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    rows.write.options(**COMPRESSED).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

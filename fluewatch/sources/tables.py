@@ -1,7 +1,7 @@
 """Output tables: their columns, how their rows are laid out in files, and the ways of writing to them."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fluewatch.functions.clock import utc_date, utc_hour
+from fluewatch.plans.lineage import COMPRESSED
 
 # The label that Spark gives the partition of rows without a time.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -137,7 +138,7 @@ class Table:
             # Parquet leaves the filter out where a column has a dictionary, which a reader would have to load whole.
             options[f"parquet.enable.dictionary#{name}"] = False
         rows = dealt.sortWithinPartitions(*self.order()) if self.sorted_by else dealt
-        return rows.write.options(**options).partitionBy(*self.divided_by)
+        return rows.write.options(**COMPRESSED, **options).partitionBy(*self.divided_by)
 
     def save(self, rows: DataFrame, path: str) -> None:
         self.writer(self.dealt(self.labelled(rows))).parquet(path)
@@ -153,3 +154,17 @@ class Write:
     clears_own: bool = False
     last_wins: bool = False
     rearranged: frozenset[str] | None = None
+    is_dealt: bool = False
+
+    def in_place(self) -> "Write":
+        """The same write without a shuffle of its own, for rows that lie in suitable tasks already.
+
+        Each task leaves a sorted file in every partition that it has rows for.
+        """
+        return replace(self, is_dealt=True)
+
+    def save(self, path: str) -> None:
+        if self.is_dealt:
+            self.table.writer(self.table.labelled(self.rows)).parquet(path)
+        else:
+            self.table.save(self.rows, path)
