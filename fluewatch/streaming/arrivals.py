@@ -70,7 +70,7 @@ def follow_arrivals(
     `with_periods` gives each reading once per period, with its `period_start` and `deadline`, or once with a
     null deadline. A reading counts in a period if it was stored before the deadline.
     """
-    note = f"arrival_clock:{job}"
+    note = _clock_note(job)
 
     def apply(readings: DataFrame, notes: Mapping[str, int], is_last: bool) -> None:
         before = store.progress.get(note, _BEGINNING)
@@ -87,6 +87,17 @@ def follow_arrivals(
             timely = totals.where("deadline IS NOT NULL AND missed IS NULL").drop("missed", "last_arrival")
             step(timely, F.timestamp_micros(F.lit(now)), Progress(writes, {**notes, note: now}, now // MICROS))
 
+    _apply_to_the_end(feed, store, note, apply)
+
+
+def _clock_note(job: str) -> str:
+    return f"arrival_clock:{job}"
+
+
+def _apply_to_the_end(
+    feed: Feed, store: Store, note: str, apply: Callable[[DataFrame, Mapping[str, int], bool], None]
+) -> None:
+    """Apply each batch, saying whether it ends the feed. If none did and the feed has ended, an empty one does."""
     is_one_batch = feed.is_one_batch()
     feed.apply_batches(feed.readings(), store, lambda readings, notes: apply(readings, notes, is_one_batch))
     if feed.is_final and store.progress.get(note) != _END:
@@ -120,3 +131,43 @@ def close_periods(
         store.discard_own_superseded(table)
 
     follow_arrivals(feed, store, job, with_periods, close)
+
+
+def close_overlapping_periods(
+    feed: Feed,
+    store: Store,
+    job: str,
+    with_periods: Callable[[DataFrame], DataFrame],
+    on_close: Callable[[DataFrame, Column, DataFrame, Progress], None],
+) -> None:
+    """Like `close_periods`, for periods that overlap, whose per-sensor totals can outnumber the readings.
+
+    Such totals are made only for the periods that stay open. `on_close` gets the batch's readings as they are,
+    the test of whether one counts in a period that closes now, and what earlier batches left for those periods.
+    """
+    note, table = _clock_note(job), open_table(job)
+
+    def apply(readings: DataFrame, notes: Mapping[str, int], is_last: bool) -> None:
+        before, deadline = store.progress.get(note, _BEGINNING), F.unix_micros("deadline")
+        counts = F.col("stored_at") < F.col("deadline")
+        is_missed, is_timely = counts & (deadline <= before), counts & (deadline > before)
+        with cached(with_value(readings)) as batch:
+            periods, earlier = with_periods(batch), store.read(table)
+            figures = F.unix_micros(F.max("stored_at")), F.count_if(is_missed), F.min(F.when(is_timely, deadline))
+            arrived, n_missed, first_due = periods.agg(*figures).first()
+            now = _END if is_last else max(before, _BEGINNING if arrived is None else arrived)
+            opened = periods.where(is_timely & (deadline > now)).groupBy(*_PERIOD)
+            opened = opened.agg(*value_totals(), F.max("value").alias("max_value"))
+            still_open = earlier.where(deadline > now).unionByName(opened).groupBy(*_PERIOD)
+            writes = [table.overwrite(still_open.agg(*merged_totals(), F.max("max_value").alias("max_value")))]
+            if n_missed:
+                missed = periods.where(is_missed).withColumn("missed", F.struct("ts", "val", "stored_at"))
+                writes.append(missed_write(job, missed.withColumn("n_rows", F.lit(1))))
+            progress, closing = Progress(writes, {**notes, note: now}, now // MICROS), earlier.where(deadline <= now)
+            if (first_due is None or first_due > now) and closing.isEmpty():
+                store.commit(*progress.writes, progress=progress.notes)
+            else:
+                on_close(batch, is_timely & (deadline <= now), closing, progress)
+        store.discard_own_superseded(table)
+
+    _apply_to_the_end(feed, store, note, apply)

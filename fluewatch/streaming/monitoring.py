@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, MICROS, MINUTE, floor_time, period_number, plus_seconds
+from fluewatch.functions.clock import DAY, DEFAULT_CLOCK, HOUR, MICROS, MINUTE, floor_time, period_number, plus_seconds
 from fluewatch.functions.values import mean_of
 from fluewatch.operators.catalog import linked, pollutant_sensors
 from fluewatch.operators.compliance import cleaning_sensors, follow_alerts, hourly_limits
 from fluewatch.operators.hourly import device_means
 from fluewatch.operators.readings import has_key
-from fluewatch.plans.joins import lookup_join
+from fluewatch.plans.joins import ROWS_PER_TASK, lookup_join, size_limit
 from fluewatch.plans.lineage import cached
 from fluewatch.sources.store import Store
 from fluewatch.sources.tables import Table, by_day
-from fluewatch.streaming.arrivals import Progress, close_periods, follow_arrivals
+from fluewatch.streaming.arrivals import Progress, close_overlapping_periods, follow_arrivals
 from fluewatch.streaming.feed import Feed
 from fluewatch.streaming.reports import close_hours
 
@@ -51,7 +51,11 @@ def track_sliding_means(
     step_seconds: int = 15 * MINUTE,
     grace_seconds: int = 10 * MINUTE,
 ) -> None:
-    """Append each device's mean and peak concentration per sliding window, at the window's deadline."""
+    """Append each device's mean and peak concentration per sliding window, at the window's deadline.
+
+    A reading is shuffled once, to its series and day, and only there repeated for each of its windows. If a series
+    has too many for one task, the batch's windows are summed before the shuffle instead.
+    """
 
     def with_windows(readings: DataFrame) -> DataFrame:
         newest = floor_time("ts", step_seconds)
@@ -60,17 +64,36 @@ def track_sliding_means(
         windows = readings.withColumn("period_start", F.explode_outer(F.when(_is_usable(), starts)))
         return windows.withColumn("deadline", F.when(F.col("ts") < end, plus_seconds(end, grace_seconds)))
 
-    def append(totals: DataFrame, progress: Progress) -> None:
+    def append(readings: DataFrame, closes: Column, earlier: DataFrame, progress: Progress) -> None:
         sensors = linked(pollutant_sensors(feed.inputs.catalog())).select("signal_no", *_PLACE).distinct()
-        windows = lookup_join(totals, sensors, ["signal_no"]).withColumnRenamed("period_start", "window_start")
-        means = windows.groupBy("window_start", *_PLACE).agg(
-            F.sum("n_valid").alias("n_readings"),
-            mean_of(F.sum("value_sum"), F.sum("n_valid")).alias("mean_value"),
-            F.max("max_value").cast("double").alias("max_value"),
+        usable = readings.where(_is_usable()).drop("val")
+        kept = earlier.select("signal_no", F.struct("period_start", "n_valid", "value_sum", "max_value").alias("kept"))
+        placed = lookup_join(usable.unionByName(kept, allowMissingColumns=True), sensors, ["signal_no"])
+        ends = (F.coalesce("kept.period_start", plus_seconds("ts", -back)) for back in (length_seconds, 0))
+        dated = placed.withColumn("day", F.explode(F.sequence(*(period_number(end, DAY) for end in ends))))
+        if not _has_flooded_day(usable, sensors):
+            dated = dated.repartition("day", *_PLACE)
+        n_valid = F.sum(F.coalesce("kept.n_valid", F.lit(1)))
+        means = (
+            with_windows(dated)
+            .withColumn("window_start", F.coalesce("kept.period_start", F.when(closes, F.col("period_start"))))
+            .where(period_number("window_start", DAY) == F.col("day"))
+            .groupBy("day", *_PLACE, "window_start")
+            .agg(
+                n_valid.alias("n_readings"),
+                mean_of(F.sum(F.coalesce("kept.value_sum", "value")), n_valid).alias("mean_value"),
+                F.max(F.coalesce("kept.max_value", "value")).cast("double").alias("max_value"),
+            )
         )
-        store.commit(SLIDING_MEANS.append(means), *progress.writes, progress=progress.notes)
+        store.commit(SLIDING_MEANS.append(means).in_place(), *progress.writes, progress=progress.notes)
+
+    close_overlapping_periods(feed, store, "sliding_means", with_windows, append)
+
 
-    close_periods(feed, store, "sliding_means", with_windows, append)
+def _has_flooded_day(readings: DataFrame, sensors: DataFrame) -> bool:
+    by_sensor = readings.groupBy("signal_no", period_number("ts", DAY).alias("day")).count()
+    counts = by_sensor.join(sensors, "signal_no").groupBy("day", *_PLACE).agg(F.sum("count").alias("count"))
+    return not counts.where(F.col("count") > size_limit(readings, ROWS_PER_TASK)).isEmpty()
 
 
 def raise_limit_alerts(feed: Feed, store: Store, grace_seconds: int = 0, hours_to_raise: int = 3) -> None:
