@@ -55,8 +55,8 @@ def refresh_rollup(store: Store, readings: DataFrame, arrived_before: datetime |
         touched = arrivals.select("arrival_day", utc_date("hour_start").cast("string").alias("day")).distinct()
         dates = dict(touched.groupBy("arrival_day").agg(F.collect_list("day")).collect())
         for day, count in grown.items():
-            others = rollups.parts_of(store.read(SIGNAL_ROLLUP, dates.get(day, [])), rollups.ROLLUP_KEY, [day])
-            merged = rollups.rollup_of(others.unionByName(arrivals.where(F.col("arrival_day") == day)))
+            stored = store.read(SIGNAL_ROLLUP, dates.get(day, []))
+            merged = rollups.rollup_with_day(stored, arrivals.where(F.col("arrival_day") == day), day)
             taken = taken | {day: count}
             store.commit(SIGNAL_ROLLUP.replace(merged), progress={_ROLLED_UP: taken})
     return list(grown)

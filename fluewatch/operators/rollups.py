@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fluewatch.functions.clock import DEFAULT_CLOCK, utc_date, utc_hour
 from fluewatch.operators.hourly import counted_readings, merged_totals, value_totals
 from fluewatch.operators.readings import with_value
+from fluewatch.plans.joins import broadcast_if_small
 
 ROLLUP_KEY = ("signal_no", "hour_start")
 ARCHIVE_KEY = (*ROLLUP_KEY, "last_second")
@@ -32,6 +33,21 @@ def rollup_of(parts: DataFrame) -> DataFrame:
     return _summaries(parts, ROLLUP_KEY, *extremes, F.max("arrival_day").cast("date").alias("last_batch"))
 
 
+def rollup_with_day(stored: DataFrame, parts: DataFrame, day: str) -> DataFrame:
+    """The `stored` summaries, with `parts` in the place of what they had from that day of arrival.
+
+    Only sensors' hours that may be on both sides are grouped again. For hours of the day itself those are the ones
+    stored ahead of it, and for any other the ones that arrive late or early. All the rest stay in their tasks.
+    """
+    key, is_that_day = list(ROLLUP_KEY), utc_date("hour_start").cast("string") == day
+    is_affected = is_that_day | F.array_contains("parts.arrival_day", day)
+    shared = stored.where(is_affected).select(*key).union(parts.where(~is_that_day).select(*key))
+    shared = broadcast_if_small(shared.distinct())
+    both = parts_of(stored, key, [day]).unionByName(parts).join(shared, key, "left_semi")
+    new = _alone(parts.join(shared, key, "left_anti"), key).withColumn("last_batch", F.col("arrival_day").cast("date"))
+    return stored.join(shared, key, "left_anti").unionByName(new.drop("arrival_day")).unionByName(rollup_of(both))
+
+
 def archive_parts(readings: DataFrame) -> DataFrame:
     """Totals and the first and last valid reading per sensor, hour and day of arrival.
 
@@ -55,6 +71,11 @@ def parts_of(summaries: DataFrame, key: Sequence[str], without_days: Sequence[st
     return summaries.select(*key, F.inline("parts")).where(~F.col("arrival_day").isin(*without_days))
 
 
+def _alone(parts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `parts` to parts that are the only ones of their summaries."""
+    return parts.withColumn("parts", F.array(F.struct(*parts.drop(*key).columns)))
+
+
 def _summaries(parts: DataFrame, key: Sequence[str], *figures: Column) -> DataFrame:
     part = F.struct(*parts.drop(*key).columns)
     return parts.groupBy(*key).agg(*merged_totals(), *figures, F.collect_list(part).alias("parts"))
