@@ -3,7 +3,7 @@
 Any number of these loads may run at once, also on the same days. Each reading is stored once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -14,7 +14,7 @@ from fluewatch.functions.row_keys import SECONDS, TimeSuffix
 from fluewatch.jobs.races import Insertion, insert_unseen, redone_on_conflict
 from fluewatch.operators.keys import resolve_keys
 from fluewatch.operators.readings import decode_cells, has_key, invalid_readings, latest_per_second, with_status
-from fluewatch.plans.lineage import cached, written
+from fluewatch.plans.lineage import COMPRESSED, cached, written
 from fluewatch.sources.schemas import INPUT_SCHEMAS
 from fluewatch.sources.store import Store
 from fluewatch.sources.tables import SELECTIVE_READS, Table, by_day, days_between
@@ -59,6 +59,8 @@ def ingest_by_catalog(
 
     A row that an earlier catalog could not resolve leaves the quarantine when it comes again and this one can.
     So the quarantine itself may be given as the export, to try it again.
+
+    A first load is not shuffled. An export is sorted by key, so each of its sensors lies in few tasks already.
     """
     is_ok = F.col("status") == "ok"
     decoded = written(resolve_keys(raw_cells, signals, suffixes).withColumn("cells", F.when(~is_ok, F.col("cells"))))
@@ -66,8 +68,9 @@ def ingest_by_catalog(
 
     def ingest() -> None:
         waiting = store.read(UNRESOLVED_CELLS).join(decoded, "row_key", "left_anti")
+        added = STORED_READINGS.append(_beyond_stored(store, accepted))
         store.commit(
-            STORED_READINGS.append(_beyond_stored(store, accepted)),
+            added if store.partitions(STORED_READINGS) else added.in_place(),
             UNRESOLVED_CELLS.overwrite(waiting.union(decoded.where(~is_ok).select(*waiting.columns))),
         )
 
@@ -114,10 +117,14 @@ def merge_feed(store: Store, feed: DataFrame) -> None:
         redone_on_conflict(store, merge)
 
 
-def write_sorted_export(raw_cells: DataFrame, folder: str) -> None:
+def write_sorted_export(
+    raw_cells: DataFrame, folder: str, settle: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Write cells to a new folder, as files sorted by key whose key ranges do not overlap.
 
-    A bulk load needs that order, and `select_cells` skips row groups and pages by it.
+    A bulk load needs that order, and `select_cells` skips row groups and pages by it. If the rows are versions
+    of cells, `settle` groups them by `row_key` into the cells themselves, in the shuffle that sorts them.
     """
-    ordered = raw_cells.repartitionByRange("row_key").sortWithinPartitions("row_key")
-    ordered.write.options(**SELECTIVE_READS).parquet(folder)
+    dealt = raw_cells.repartitionByRange("row_key")
+    ordered = (settle(dealt) if settle else dealt).sortWithinPartitions("row_key")
+    ordered.write.options(**COMPRESSED, **SELECTIVE_READS).parquet(folder)

@@ -90,15 +90,23 @@ def cells_between(
 
 def keyed_readings(readings: DataFrame, suffix: TimeSuffix = SECONDS) -> DataFrame:
     """The feed as the key-value store would hold it: (row_key, val, n_versions), the last version winning."""
-    encodable = readings.where(has_key() & row_keys.is_encodable("ts", suffix) & F.col("val").isNotNull())
-    versions = encodable.groupBy(row_keys.encode_key("signal_no", "ts", suffix).alias("row_key"))
+    versions = key_versions(readings, suffix).groupBy("row_key")
     return versions.agg(F.max(F.struct("stored_at", "val"))["val"].alias("val"), F.count("*").alias("n_versions"))
 
 
+def key_versions(readings: DataFrame, suffix: TimeSuffix = SECONDS) -> DataFrame:
+    """Each feed row that the key-value store can hold, as (row_key, stored_at, val)."""
+    encodable = readings.where(has_key() & row_keys.is_encodable("ts", suffix) & F.col("val").isNotNull())
+    return encodable.select(row_keys.encode_key("signal_no", "ts", suffix).alias("row_key"), "stored_at", "val")
+
+
+def cells_of(val: Column) -> Column:
+    return F.create_map(F.lit(row_keys.VALUE_CELL), val.cast("binary"))
+
+
 def encode_cells(keyed: DataFrame) -> DataFrame:
     """`keyed_readings` in the binary layout of the store's export."""
-    cells = F.create_map(F.lit(row_keys.VALUE_CELL), F.col("val").cast("binary"))
-    return keyed.select(F.col("row_key").cast("binary").alias("row_key"), cells.alias("cells"))
+    return keyed.select(F.col("row_key").cast("binary").alias("row_key"), cells_of(F.col("val")).alias("cells"))
 
 
 def stack_sources(**sources: DataFrame) -> DataFrame:
