@@ -58,7 +58,7 @@ def refresh_rollup(store: Store, readings: DataFrame, arrived_before: datetime |
             stored = store.read(SIGNAL_ROLLUP, dates.get(day, []))
             merged = rollups.rollup_with_day(stored, arrivals.where(F.col("arrival_day") == day), day)
             taken = taken | {day: count}
-            store.commit(SIGNAL_ROLLUP.replace(merged), progress={_ROLLED_UP: taken})
+            store.commit(SIGNAL_ROLLUP.replace(merged).in_place(), progress={_ROLLED_UP: taken})
     return list(grown)
 
 
