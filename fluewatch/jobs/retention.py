@@ -105,12 +105,13 @@ def downsample(store: Store, cutoff: datetime) -> None:
     is_retired = has_key() & within("ts", None, cutoff)
     old = store.read(RAW_READINGS, days_between(store.partitions(RAW_READINGS), None, cutoff))
     dates = RAW_READINGS.partitions_of(old.where(is_retired))
-    raw, archived = store.read(RAW_READINGS, dates), rollups.parts_of(store.read(ARCHIVE, dates), rollups.ARCHIVE_KEY)
-    store.commit(
-        ARCHIVE.replace(rollups.archive_of(archived.unionByName(rollups.archive_parts(raw.where(is_retired))))),
-        RAW_READINGS.replace(raw.where(~is_retired), dates),
-        progress={_RETIRED_BEFORE: epoch_seconds(cutoff)},
-    )
+    raw = store.read(RAW_READINGS, dates)
+    with cached(rollups.archive_parts(raw.where(is_retired))) as parts:
+        store.commit(
+            ARCHIVE.replace(rollups.archive_with_parts(store.read(ARCHIVE, dates), parts)).in_place(),
+            RAW_READINGS.replace(raw.where(~is_retired), dates),
+            progress={_RETIRED_BEFORE: epoch_seconds(cutoff)},
+        )
     store.discard_own_superseded(RAW_READINGS)
 
 

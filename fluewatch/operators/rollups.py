@@ -67,6 +67,22 @@ def archive_of(parts: DataFrame) -> DataFrame:
     return _summaries(parts, ARCHIVE_KEY, *ends)
 
 
+def archive_with_parts(stored: DataFrame, parts: DataFrame) -> DataFrame:
+    """The `stored` summaries, with `archive_parts` added.
+
+    Only parts that may meet another are grouped again: those of hours that the archive has already, and those of
+    sensors' hours with readings that arrived on another day. All the rest stay in their tasks.
+    """
+    key, is_same_day = list(ARCHIVE_KEY), utc_date("hour_start").cast("string").eqNullSafe(F.col("arrival_day"))
+    # One row per hour of the calendar.
+    archived = parts.join(F.broadcast(stored.select("hour_start").distinct()), "hour_start", "left_semi")
+    shared = broadcast_if_small(archived.select(*key).union(parts.where(~is_same_day).select(*key)).distinct())
+    both = parts_of(stored, key).unionByName(parts).join(shared, key, "left_semi")
+    ends = {"first_value": F.col("earliest.value"), "last_value": F.col("latest.value")}
+    new = _alone(parts.join(shared, key, "left_anti"), key).withColumns(ends).select(*stored.columns)
+    return stored.join(shared, key, "left_anti").unionByName(new).unionByName(archive_of(both))
+
+
 def parts_of(summaries: DataFrame, key: Sequence[str], without_days: Sequence[str] = ()) -> DataFrame:
     return summaries.select(*key, F.inline("parts")).where(~F.col("arrival_day").isin(*without_days))
 
