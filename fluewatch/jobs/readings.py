@@ -109,9 +109,9 @@ def merge_feed(store: Store, feed: DataFrame) -> None:
 
     def merge() -> None:
         keyed = feed.where(has_key())
-        merged = latest_per_second(store.read_overlap(STORED_READINGS, keyed).unionByName(keyed))
+        merged = latest_per_second(store.read_overlap(STORED_READINGS, keyed).unionByName(keyed), in_ranges=True)
         rejected = store.unseen(REJECTED_READINGS, with_status(feed.where(~has_key())))
-        store.commit(STORED_READINGS.replace(merged), REJECTED_READINGS.append(rejected))
+        store.commit(STORED_READINGS.replace(merged).in_place(), REJECTED_READINGS.append(rejected))
 
     with cached(feed):
         redone_on_conflict(store, merge)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fluewatch.functions import row_keys
-from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, floor_time, within
+from fluewatch.functions.clock import DEFAULT_CLOCK, HOUR, ReportClock, floor_time, utc_hour, within
 from fluewatch.functions.labels import first_that_applies
 from fluewatch.functions.row_keys import SECONDS, TimeSuffix
 from fluewatch.functions.values import has_value, reading_value
@@ -140,22 +140,29 @@ def as_tagged(joined: DataFrame, sensors: DataFrame) -> DataFrame:
     return with_value(joined).select("signal_no", "ts", "value", *sensors.drop("signal_no").columns)
 
 
-def latest_per_second(readings: DataFrame) -> DataFrame:
+def latest_per_second(readings: DataFrame, in_ranges: bool = False) -> DataFrame:
     """One reading per sensor and whole second: the last to arrive, and of those the greatest text.
 
-    A row without `stored_at`, as from the store's export, loses to any that has one.
+    A row without `stored_at`, as from the store's export, loses to any that has one. With `in_ranges`, the
+    shuffle that brings the versions together also leaves each task a range of hours, sensors and times.
     """
-    second = F.timestamp_seconds(F.unix_seconds("ts")).alias("ts")
+    key = ["signal_no", "ts"]
+    versions = readings.where(has_key()).withColumn("ts", F.timestamp_seconds(F.unix_seconds("ts")))
+    if in_ranges:
+        key = ["hour_start", *key]
+        versions = versions.withColumn("hour_start", utc_hour("ts")).repartitionByRange(*key)
     return (
-        readings.where(has_key())
-        .groupBy(second, "signal_no")
+        versions.groupBy(*key)
         .agg(F.max(F.struct("stored_at", "val")).alias("latest"), F.count("*").alias("n_versions"))
         .select("signal_no", "ts", "latest.val", "latest.stored_at", "n_versions")
     )
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The readings `after` a merge of feed rows into exported ones, with the `action` that led to each."""
+    """The readings `after` a merge of feed rows into exported ones, with the `action` that led to each.
+
+    Only readings of the hours that the export covers are shuffled to meet it.
+    """
     original = before.select("signal_no", "ts", F.struct("val").alias("original"))
     actions = {
         "kept": F.col("stored_at").isNull(),
@@ -163,7 +170,12 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
         "unchanged": F.col("val").eqNullSafe(F.col("original.val")),
     }
     action = first_that_applies(actions, otherwise="updated").alias("action")
-    return after.join(original, ["signal_no", "ts"], "left").select("signal_no", "ts", "val", action)
+    # One row per hour of the calendar.
+    hours = F.broadcast(before.select(utc_hour("ts").alias("exported_hour")).distinct())
+    is_covered = utc_hour("ts") == F.col("exported_hour")
+    compared = after.join(hours, is_covered, "left_semi").join(original, ["signal_no", "ts"], "left")
+    whole = compared.unionByName(after.join(hours, is_covered, "left_anti"), allowMissingColumns=True)
+    return whole.select("signal_no", "ts", "val", action)
 
 
 def sliced_samples(readings: DataFrame) -> DataFrame:
