@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import MINUTE, period_number
@@ -31,21 +31,25 @@ def ingest_feed(feed: Feed, store: Store) -> None:
 
     A copy may come any time later, so no watermark could bound a deduplicating state. The table
     itself is the memory instead, and a batch meets only the stored readings of its own sensors and minutes.
+    One shuffle brings a batch's copies together and gives each file a range of minutes.
     """
     key = ["signal_no", "minute", "ts", "value"]
 
     def ingest(readings: DataFrame, progress: Mapping[str, int]) -> None:
         with cached(readings):
             valid = valid_readings(readings).withColumn("minute", period_number("ts", MINUTE))
-            fresh = valid.groupBy(*key).agg(F.min("stored_at").alias("first_stored_at"))
+            copies = valid.select(*key, "stored_at")
             if store.partitions(CLEAN_READINGS):
                 stored = store.read_overlap(CLEAN_READINGS, valid).where(_in_minutes_of(valid))
                 stored = lookup_join(stored, valid.select(*key[:2]).distinct(), key[:2], "left_semi")
-                fresh = fresh.join(stored, key, "left_anti")
+                copies = copies.join(stored, key, "left_anti")
             else:
                 store.rest_on(CLEAN_READINGS)
+            dealt = copies.repartitionByRange("minute", "signal_no", "ts", "value")
+            copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.asc_nulls_last("stored_at")))
+            fresh = dealt.withColumns({"copy": copy, "first_stored_at": F.col("stored_at")}).where("copy = 1")
             rejected = REJECTED_READINGS.append(invalid_readings(readings))
-            store.commit(CLEAN_READINGS.append(fresh), rejected, progress=progress)
+            store.commit(CLEAN_READINGS.append(fresh).in_place(), rejected, progress=progress)
 
     feed.apply_batches(feed.readings(), store, ingest)
 
