@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fluewatch.functions.clock import DAY, epoch_seconds
 from fluewatch.operators.ranges import REQUEST, days_asked, narrowed, readings_in_ranges, with_unanswered
-from fluewatch.plans.lineage import checkpoint
+from fluewatch.plans.lineage import checkpoint, written
 from fluewatch.sources.store import Store
 from fluewatch.sources.tables import Table, days_between
 
@@ -24,4 +24,5 @@ def fetch_ranges(store: Store, table: Table, requests: DataFrame, keep_unanswere
     midnights = [epoch_seconds(day.replace(tzinfo=timezone.utc)) for day in dates] or [0]
     wanted = narrowed(requests, *(F.timestamp_seconds(F.lit(end)) for end in (midnights[0], midnights[-1] + DAY)))
     answers = readings_in_ranges(store.read(table, days_asked(wanted)), wanted)
-    return with_unanswered(answers, requests) if keep_unanswered else answers
+    # Finding the unanswered requests reads the answers again, which must not repeat the join.
+    return with_unanswered(written(answers), requests) if keep_unanswered else answers

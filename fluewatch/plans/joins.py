@@ -14,6 +14,8 @@ ROWS_PER_TASK = ("spark.fluewatch.rowsPerTask", 1_000_000)
 
 # No key outside this many largest ones can hold more than a ten-thousandth of the rows.
 _SALTED_KEYS = 10_000
+# A Bloom filter of this many 64-bit words still fits a broadcast.
+_FILTER_WORDS = 2**20 - 1
 
 
 def size_limit(rows: DataFrame, setting: tuple[str, int]) -> int:
@@ -34,14 +36,34 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """An inner, left, semi or anti join that never sends a large key's facts to a single task.
 
     The lookup table is measured. A small one is broadcast and the facts stay where they are;
-    otherwise the large keys are salted.
+    otherwise the large keys are salted, and an inner or semi join first drops most facts that match nothing.
     """
     lookup = checkpoint(lookup)
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
+    if how in ("inner", "left_semi"):
+        facts = likely_matches(facts, lookup, keys)
     return salted_join(facts, lookup, keys, how)
 
 
+def likely_matches(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All facts whose key is in `lookup`, and a few others, without a shuffle of the facts.
+
+    The keys are broadcast as a Bloom filter of bounded size. The more there are, the more others pass.
+    """
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        # Equal keys of different types have different hashes.
+        return facts
+    key_hash = F.xxhash64(*keys)
+    word, one = F.pmod(key_hash, F.lit(_FILTER_WORDS)), F.lit(1).cast("long")
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (32, 48))
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second)
+    words = checkpoint(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return facts.join(F.broadcast(words), passes, "left_semi")
+
+
 def left_join_spreading_nulls(rows: DataFrame, other: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """A left join in which the rows without a key, which match nothing, do not all meet in one task."""
 

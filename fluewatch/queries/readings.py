@@ -16,7 +16,7 @@ from fluewatch.operators import readings
 from fluewatch.operators.catalog import metric_signals
 from fluewatch.operators.compliance import evidence_requests, exceedance_episodes
 from fluewatch.operators.keys import select_cells
-from fluewatch.plans.lineage import new_folder, written
+from fluewatch.plans.lineage import checkpoint, new_folder, written
 from fluewatch.queries.views import FROM_FILES, CatalogSource, Views, open_store
 from fluewatch.settings import METRICS
 from fluewatch.sources.inputs import Inputs
@@ -129,7 +129,8 @@ def serve_signal_ranges(
         feed, progress = retention.first_copy(views.readings)
         store.commit(feed, progress=progress)
     if requests_dir is None:
-        requests = evidence_requests(exceedance_episodes(views.emissions, views.limits), views.sensors, margin_seconds)
+        episodes = checkpoint(exceedance_episodes(views.emissions, views.limits))
+        requests = evidence_requests(episodes, views.sensors, margin_seconds)
     else:
         requests = spark.read.parquet(requests_dir)
     return fetch_ranges(store, _reading_table(store, table), requests, keep_unanswered=True).drop("lane", "minute")

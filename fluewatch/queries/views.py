@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fluewatch.functions.clock import DEFAULT_CLOCK, ReportClock
 from fluewatch.operators.catalog import Catalog, counted_sensors, linked, pollutant_sensors, registered_devices
 from fluewatch.operators.compliance import hourly_limits
-from fluewatch.operators.hourly import device_emissions, device_flows, device_means, signal_totals
+from fluewatch.operators.hourly import device_flows, device_means, signal_totals
+from fluewatch.operators.reports import emissions_from_totals
 from fluewatch.plans.lineage import new_folder
 from fluewatch.sources.database import Database
 from fluewatch.sources.inputs import Inputs
@@ -86,4 +87,4 @@ class Views:
 
     @cached_property
     def emissions(self) -> DataFrame:
-        return device_emissions(self.means)
+        return emissions_from_totals(self.totals, self.catalog)
