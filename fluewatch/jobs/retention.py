@@ -66,14 +66,20 @@ def read_rollup(store: Store) -> DataFrame:
     return store.read(SIGNAL_ROLLUP).drop("parts")
 
 
-def adopt_readings(store: Store, readings: DataFrame) -> None:
+def adopt_readings(store: Store, readings: DataFrame, retiring_before: datetime | None = None) -> None:
     """Bring the copy of the readings that `downsample` works on up to date with the feed.
 
     What had been taken from a day that has grown since, be it raw or archived, makes way for all of that day.
+    Readings from before `retiring_before` are about to be retired, so they are not shuffled into ranges of sensors.
     """
     if not (load := next_load(store, RAW_READINGS, readings, _ADOPTED)):
         return
-    writes = [RAW_READINGS.substitute(load.rows, load.dates)]
+    if retiring_before is None:
+        writes = [RAW_READINGS.substitute(load.rows, load.dates)]
+    else:
+        is_passing = has_key() & within("ts", None, retiring_before)
+        staying, passing = load.rows.where(~is_passing), load.rows.where(is_passing)
+        writes = [RAW_READINGS.substitute(staying, load.dates), RAW_READINGS.append(passing).in_place()]
     if load.retaken:
         archived = rollups.parts_of(store.read(ARCHIVE, load.dates), rollups.ARCHIVE_KEY, load.retaken)
         writes.append(ARCHIVE.replace(rollups.archive_of(archived), load.dates))

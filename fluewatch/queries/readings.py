@@ -206,7 +206,7 @@ def downsample_old_readings(
 ) -> DataFrame:
     """Replace old raw readings, in the job's own copy, by hourly summaries, and return that archive."""
     store = open_store(spark, output_dir)
-    retention.adopt_readings(store, Inputs(spark, data_dir).readings())
+    retention.adopt_readings(store, Inputs(spark, data_dir).readings(), cutoff)
     retention.downsample(store, cutoff)
     return retention.read_archive(store)
 

@@ -227,7 +227,7 @@ def reports_from_archive(
     inputs, store = catalog.inputs(spark, data_dir), open_store(spark, output_dir)
     clock = ClockChoice("UTC").for_store(store)
     for arrived_before in (cutoff, None) if load_feed else ():
-        retention.adopt_readings(store, inputs.readings().where(within("stored_at", None, arrived_before)))
+        retention.adopt_readings(store, inputs.readings().where(within("stored_at", None, arrived_before)), cutoff)
         retention.downsample(store, cutoff)
     with cached(retention.retained_totals(store, clock.include_last_second)) as totals:
         stacked, hours = reports.all_reports(totals, inputs.catalog()), jobs.OUTBOX.partitions_of(totals)
