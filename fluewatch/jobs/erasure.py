@@ -18,6 +18,7 @@ from fluewatch.functions.row_keys import MILLISECONDS, SECONDS, is_good_key, key
 from fluewatch.plans.concurrency import side_by_side
 from fluewatch.plans.joins import lookup_join
 from fluewatch.plans.lineage import checkpoint
+from fluewatch.sources.buckets import BucketedTable
 from fluewatch.sources.inputs import SNAPSHOT_TABLES
 from fluewatch.sources.store import Staged, Store
 from fluewatch.sources.tables import Table, Write
@@ -122,5 +123,7 @@ def _rewritten(store: Store, table: Table, mark: Callable[[DataFrame], DataFrame
     if not n_deleted:
         return _Outcome(n_before, 0, n_before)
     touched = {label: n_rows for label, n_rows, n_going in counts if n_going}
-    staged = store.stage(table.replace(mark(store.read(table, touched)).where(~F.col("_goes")), touched))
+    write = table.replace(mark(store.read(table, touched)).where(~F.col("_goes")), touched)
+    # The remaining rows are read in the table's layout, and only buckets have to be dealt again.
+    staged = store.stage(write if isinstance(table, BucketedTable) else write.in_place())
     return _Outcome(n_before, n_deleted, n_before - sum(touched.values()) + store.read_staged(staged).count(), staged)
