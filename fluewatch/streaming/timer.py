@@ -98,7 +98,7 @@ def _gather(store: Store, readings: DataFrame, progress: Mapping[str, int], cloc
     missed = F.when(is_missed, F.struct("ts", "val", "stored_at")).alias("missed")
     groups = counted.where(is_open | is_missed).groupBy(*SENSOR_HOUR, overdue_at, missed)
     with cached(groups.agg(*value_totals())) as totals:
-        writes = [UNPUBLISHED_TOTALS.append(totals.where("missed IS NULL"))]
+        writes = [UNPUBLISHED_TOTALS.append(totals.where("missed IS NULL")).in_place()]
         if not totals.dropna(subset="missed").isEmpty():
             writes.append(missed_write(REPORTS_JOB, totals.withColumnRenamed("hour_start", "period_start")))
         store.commit(*writes, progress=progress)
@@ -123,12 +123,14 @@ def _publish(
     closing = gathered.join(F.broadcast(hours.withColumnRenamed("published_at", "closed_at")), "hour_start")
     in_time = closing.where(F.col("overdue_at").isNull() | (F.col("overdue_at") < F.col("closed_at")))
     remaining = gathered.where(F.unix_seconds("hour_start") >= stop).groupBy(*SENSOR_HOUR, "overdue_at")
-    with cached(in_time.groupBy(*SENSOR_HOUR, "closed_at").agg(*merged_totals())) as totals:
+    # One shuffle serves both the summing and the files, which hold a range of hours each.
+    dealt = in_time.repartitionByRange("hour_start", "signal_no")
+    with cached(dealt.groupBy(*SENSOR_HOUR, "closed_at").agg(*merged_totals())) as totals:
         publish_reports(
             store,
             all_reports(totals, feed.inputs.catalog()),
             due,
-            keep_timely(totals, due),
+            keep_timely(totals, due).in_place(),
             PUBLISHED_HOURS.append(hours),
             UNPUBLISHED_TOTALS.overwrite(remaining.agg(*merged_totals())),
             clock=clock,
