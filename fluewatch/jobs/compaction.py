@@ -78,8 +78,10 @@ def _dealt(store: Store, table: Table, due: Mapping[str, int], rows_per_task: in
     dealt = read(due.keys() - large).repartition(*table.divided_by)
     if not large:
         return dealt
-    placed = read(large).withColumn("position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    ranges = placed.repartitionByRange(sum(map(due.get, large)) // rows_per_task, *table.order(), "position")
+    n_ranges = sum(map(due.get, large)) // rows_per_task
+    # Lets a range end among equal rows. A whole hash would add eight bytes to each row that do not compress.
+    position = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(64 * n_ranges))
+    ranges = read(large).withColumn("position", position).repartitionByRange(n_ranges, *table.order(), "position")
     return dealt.union(ranges.drop("position"))
 
 

@@ -10,7 +10,7 @@ from fluewatch.jobs.loading import arrived_on, grown_days, next_load
 from fluewatch.operators import rollups
 from fluewatch.operators.hourly import signal_totals
 from fluewatch.operators.readings import has_key
-from fluewatch.plans.lineage import cached
+from fluewatch.plans.lineage import COMPRESSED, cached, checkpoint
 from fluewatch.sources.schemas import INPUT_SCHEMAS
 from fluewatch.sources.store import Store
 from fluewatch.sources.tables import Table, Write, by_day, days_between
@@ -43,6 +43,7 @@ ARCHIVE = Table(
 )
 
 _ROLLED_UP, _ADOPTED, _RETIRED_BEFORE = "rolled_up_rows", "adopted_rows", "retired_before"
+_ROWS_WORTH_A_FILE = 20_000
 
 
 def refresh_rollup(store: Store, readings: DataFrame, arrived_before: datetime | None = None) -> list[str]:
@@ -92,11 +93,22 @@ def first_copy(readings: DataFrame) -> tuple[Write, dict]:
 
 
 def load_by_arrival_hour(store: Store, readings: DataFrame) -> None:
-    """Make the first copy of the readings with each hour's arrivals in files of their own, as hourly loads do."""
+    """Make the first copy of the readings with each hour's arrivals in files of their own, as hourly loads do.
+
+    An hour's arrivals are shuffled only if they lie scattered, in small pieces, over the tasks that read them.
+    """
     load = period_number("stored_at", HOUR).alias("load")
-    rows = readings.select("*", RAW_READINGS.partitioning.column(), load).hint("rebalance", "load")
+    rows = readings.select("*", RAW_READINGS.partitioning.column(), load)
+    pieces = rows.select("load", F.spark_partition_id().alias("task")).groupBy("load", "task").count()
+    is_scattered = (F.count("*") > 1) & (F.avg("count") < _ROWS_WORTH_A_FILE)
+    # One row per hour of the calendar.
+    loads = checkpoint(pieces.groupBy(F.col("load").alias("hour")).agg(is_scattered.alias("is_scattered")))
+    scattered, is_listed = F.broadcast(loads.where("is_scattered")), F.col("load").eqNullSafe(F.col("hour"))
+    gathered = rows.join(scattered, is_listed, "left_semi").hint("rebalance", "load")
+    rows = gathered.union(rows.join(scattered, is_listed, "left_anti"))
     write, progress = first_copy(readings)
-    store.commit(store.stage(write, rows.write.partitionBy(*RAW_READINGS.divided_by, "load")), progress=progress)
+    writer = rows.write.options(**COMPRESSED).partitionBy(*RAW_READINGS.divided_by, "load")
+    store.commit(store.stage(write, writer), progress=progress)
 
 
 def downsample(store: Store, cutoff: datetime) -> None:
