@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fluewatch.functions.clock import HOUR, floor_time, seconds_between, utc_date, utc_hour
 from fluewatch.operators.catalog import linked
 from fluewatch.operators.readings import is_late, is_valid, tag_valid_readings, with_value
-from fluewatch.plans.joins import lookup_join
+from fluewatch.plans.joins import likely_matches, lookup_join
 from fluewatch.plans.lineage import written
 from fluewatch.plans.ordering import slice_length
 
@@ -77,7 +77,7 @@ def audit_sample(readings: DataFrame, sensors: DataFrame, size: int = 5, seed: i
 
     The readings are first only counted, per sensor and slice of time. Each draw is a place in its group's
     order by sensor, time and value, so every copy of a row has the chance of any other row, and the layout
-    of the input plays no part. Only the slices that hold a drawn place are then shuffled and put in order.
+    of the input plays no part. Only the slices that may hold a drawn place are then shuffled and put in order.
     """
     group, cell = ["device_no", "metric", "day"], ["signal_no", "slice"]
     placed = linked(sensors).groupBy("signal_no", "device_no", "metric").agg(F.count("*").alias("weight"))
@@ -99,10 +99,12 @@ def audit_sample(readings: DataFrame, sensors: DataFrame, size: int = 5, seed: i
         .where(F.col("place").between(F.col("before"), F.col("before") + n_rows - 1))
         .selectExpr(*group, *cell, "draw + 1 AS draw", "n_population", "(place - before) div weight AS place")
     )
-    drawn_from = with_value(lookup_join(valid, picks.select(*cell).distinct(), cell, "left_semi"))
     if seconds == HOUR:
-        # No slice is too large, copies included, so one shuffle can serve both the counting and the ordering.
-        drawn_from = drawn_from.repartition(*cell)
+        # No slice is too large, copies included, so one shuffle can serve the counting, the ordering and the join,
+        # which drops the slices that the filter let through without a draw.
+        drawn_from = with_value(likely_matches(valid, picks, cell).repartition(*cell))
+    else:
+        drawn_from = with_value(lookup_join(valid, picks.select(*cell).distinct(), cell, "left_semi"))
     return (
         drawn_from.groupBy(*cell, "ts", "value")
         .count()
